@@ -26,7 +26,7 @@ from wardsight.learners import validation
 from wardsight.learners.ensemble import Ensemble, Node
 from wardsight.learners.task import LearningTask
 from wardsight.operators import metrics
-from wardsight.operators.columns import assign
+from wardsight.operators.columns import as_literals, assign
 from wardsight.operators.weights import balanced_weight
 from wardsight.sources import filesystem
 
@@ -108,13 +108,12 @@ class Forest:
 
 def _convert(saved: DataFrame, task: LearningTask) -> Ensemble:
     """A model from the node table that Spark ML saves, in which a value equal to the threshold goes left."""
-    names = ", ".join(map(repr, task.features))
     fills = ", ".join(double(task.fill(feature)) for feature in task.features)
     nodes = saved.selectExpr("treeID", "nodeData.*").selectExpr(
         f"'{Forest.kind}' AS model_name",
         "CAST(treeID AS BIGINT) AS tree_no",
         "CAST(id AS BIGINT) AS node_no",
-        f"coalesce(get(array({names}), split.featureIndex), 'leaf') AS feature",
+        f"coalesce(get({as_literals(task.features)}, split.featureIndex), 'leaf') AS feature",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         "CAST(leftChild AS BIGINT) AS left_no",
         "CAST(rightChild AS BIGINT) AS right_no",

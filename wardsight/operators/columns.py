@@ -24,8 +24,7 @@ def other_columns(frame: DataFrame, roles: Iterable[str]) -> list[str]:
 
 def assign(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, given as SQL, in one projection."""
-    columns = {name: f"`{name}`" for name in frame.columns} | dict(expressions)
-    return frame.selectExpr(*[f"{sql} AS `{name}`" for name, sql in columns.items()])
+    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
@@ -40,6 +39,27 @@ def aggregate_to_rows(frame: DataFrame, keys: Sequence[str], rows: Sequence[Mapp
     return packed.select(*keys, F.inline("_rows"))
 
 
+def aggregate_by_column(frame: DataFrame, columns: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
+    """One row for each of the numeric ``columns``, named in ``feature``, with SQL aggregates of its ``value``.
+
+    Each cell has ``weight`` 1. A null cell of weight 0 is added to every column, so that an empty table has rows too.
+    """
+    cells = frame.selectExpr(f"posexplode({as_doubles(columns)}) AS (place, value)", "1 AS weight")
+    blanks = frame.sparkSession.sql(f"SELECT explode(sequence(0, {len(columns) - 1})), CAST(NULL AS DOUBLE), 0")
+    figures = aggregate(cells.union(blanks), ["place"], expressions)
+    return figures.selectExpr(f"{as_literals(columns)}[place] AS feature", *expressions)
+
+
+def as_doubles(columns: Sequence[str]) -> str:
+    """SQL for an array of the columns' values."""
+    return f"array({', '.join(f'CAST(`{column}` AS DOUBLE)' for column in columns)})"
+
+
+def as_literals(names: Iterable[str]) -> str:
+    """SQL for an array of the names themselves."""
+    return f"array({', '.join(map(repr, names))})"
+
+
 def finite_only(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, so that fills and aggregates treat them as not measured."""
     floating = [field.name for field in frame.schema if isinstance(field.dataType, DoubleType | FloatType)]

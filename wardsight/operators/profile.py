@@ -7,7 +7,7 @@ from pyspark.sql.types import FractionalType, IntegralType
 
 from wardsight import runtime, schema
 from wardsight.functions.numbers import ratio
-from wardsight.operators.columns import aggregate, aggregate_to_rows, assign
+from wardsight.operators.columns import aggregate, aggregate_to_rows, as_doubles, as_literals, assign
 from wardsight.operators.series import Series, running_total
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -24,10 +24,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]
 
     Readings repeat a lot, so this is far smaller than the rows, and it holds all that a distribution needs.
     """
-    values = ", ".join(f"CAST(`{column}` AS DOUBLE)" for column in columns)
-    cells = rows.selectExpr(*groups, f"posexplode(array({values})) AS (place, value)").where("value IS NOT NULL")
+    cells = rows.selectExpr(*groups, f"posexplode({as_doubles(columns)}) AS (place, value)").where("value IS NOT NULL")
     counts = aggregate(cells, ["place", *groups, "value"], {"frequency": "count(*)"})
-    return counts.selectExpr(f"array({', '.join(map(repr, columns))})[place] AS column_name", *groups, "value", "frequency")
+    return counts.selectExpr(f"{as_literals(columns)}[place] AS column_name", *groups, "value", "frequency")
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

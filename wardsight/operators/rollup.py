@@ -74,7 +74,7 @@ def condense(
     """
     stretch = f"CASE WHEN from_end = 1 THEN 1 WHEN from_end <= {last_lines} THEN 2 ELSE {max(last_lines, 1) + 1} END"
     peaks = _maxima([column for column in statics if column not in cohort])
-    means = {signal: f"avg(`{signal}`)" for signal in signals}
+    means = {signal: f"sum(`{signal}`) / count(*)" for signal in signals}
     return series.transform(
         lambda rows: aggregate(
             assign(rows, {"from_end": stretch}),

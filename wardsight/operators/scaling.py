@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardsight import runtime, schema
 from wardsight.functions.numbers import double
-from wardsight.operators.columns import aggregate_to_rows, assign
+from wardsight.operators.columns import aggregate_by_column, assign
 
 # Means of equal readings can differ in their last bits; a relative range this small is still a constant.
 CONSTANT_TOLERANCE = 1e-13
@@ -17,18 +17,9 @@ CONSTANT_TOLERANCE = 1e-13
 
 def scaling_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column (``feature``), its ``non_null`` count, ``center`` and ``spread``. A constant column has spread 1."""
-
-    def statistics(column: str) -> dict[str, str]:
-        value = f"CAST(`{column}` AS DOUBLE)"
-        constant = f"max({value}) - min({value}) <= {double(CONSTANT_TOLERANCE)} * abs(max({value}))"
-        return {
-            "feature": f"'{column}'",
-            "non_null": f"count({value})",
-            "center": f"avg({value})",
-            "spread": f"IF({constant}, 1D, stddev_pop({value}))",
-        }
-
-    return aggregate_to_rows(rows, [], [statistics(column) for column in columns])
+    constant = f"max(value) - min(value) <= {double(CONSTANT_TOLERANCE)} * abs(max(value))"
+    statistics = {"non_null": "count(value)", "center": "avg(value)", "spread": f"IF({constant}, 1D, stddev_pop(value))"}
+    return aggregate_by_column(rows, columns, statistics)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ the last value before it, comes from a table with one row per segment. The cut p
 the order column, so gaps in it do not matter, and they affect only the balance of tasks, never a result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -18,10 +19,11 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from wardsight import runtime
 from wardsight.operators.columns import aggregate, assign
 
-MIN_SEGMENT_ROWS_SETTING = "spark.wardsight.minSegmentRows"
-MIN_SEGMENT_ROWS = 10_000
-SEGMENTS_PER_TASK = 4
-DRAWS_PER_SEGMENT = 16
+# A key is oversized if it has more than one task's share of the rows, and more than this many.
+MIN_SPLIT_ROWS = 50_000
+MIN_SPLIT_ROWS_SETTING = "spark.wardsight.minSplitRows"
+SEGMENTS_PER_SHARE = 4
+DRAWS_PER_SEGMENT = 32
 
 _SEGMENT_COLUMNS = ("_is_split", "_segment")
 
@@ -158,7 +160,7 @@ class Series:
                 )
                 .drop("_starts")
             )
-        return self.transform(lambda rows: rows.join(facts, self.segment_keys, "left"))
+        return self.transform(lambda rows: rows.repartition(*self.segment_keys).join(facts, self.segment_keys, "left"))
 
     def sweep(self, sweeps: Mapping[str, Sweep]) -> Self:
         """Add or replace columns in one sorted pass. Every sweep sees the columns as they were before it."""
@@ -166,7 +168,7 @@ class Series:
         if self.segment_starts is not None:
             slots = {name: f"_carried_{number}" for number, name in enumerate(sweeps)}
             carries = self._carries({slots[name]: sweep for name, sweep in sweeps.items()})
-            rows = rows.join(F.broadcast(carries), self.segment_keys, "left")
+            rows = rows.repartition(*self.segment_keys).join(F.broadcast(carries), self.segment_keys, "left")
         frames = _frames(self.segment_keys, self.order)
         results = {name: sweep.result.format(carried=slots.get(name, "NULL"), **frames) for name, sweep in sweeps.items()}
         return replace(self, segmented=assign(rows, results).drop(*slots.values()))
@@ -194,7 +196,7 @@ def _frames(keys: Sequence[str], order: str) -> dict[str, str]:
 
 
 def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[tuple, list]:
-    """For each key with more than a segment of rows, the order values at which its later segments begin.
+    """For each oversized key, the order values at which its second and later segments begin.
 
     They are read off a random draw of keys and positions. A segment is a fixed fraction of one task's
     share of the table, so the size of the draw and the number of starts depend on the number of tasks
@@ -202,15 +204,11 @@ def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[
     """
     spark = rows.sparkSession
     row_count = rows.count()
-    segment_rows = max(
-        int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS))),
-        row_count // (runtime.parallelism(spark) * SEGMENTS_PER_TASK),
-    )
-    if row_count <= segment_rows:
+    share = max(row_count // runtime.parallelism(spark), int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS))))
+    if row_count <= share:
         return {}
-    draws = min(DRAWS_PER_SEGMENT, segment_rows)
-    drawn = rows.select(*keys, order).dropna().sample(draws / segment_rows, seed=0).collect()
-    starts = {
-        key: [row[-1] for row in group][draws::draws] for key, group in groupby(sorted(drawn), key=lambda row: row[:-1])
-    }
-    return {key: points for key, points in starts.items() if points}
+    segment_rows = math.ceil(share / SEGMENTS_PER_SHARE)
+    step = min(DRAWS_PER_SEGMENT, segment_rows)
+    drawn = rows.select(*keys, order).dropna().sample(step / segment_rows, seed=0).collect()
+    positions = {key: [row[-1] for row in group] for key, group in groupby(sorted(drawn), key=lambda row: row[:-1])}
+    return {key: found[step::step] for key, found in positions.items() if len(found) > step * SEGMENTS_PER_SHARE}

@@ -10,7 +10,7 @@ from wardsight import runtime
 from wardsight.functions.bands import assign_band
 from wardsight.learners import importance
 from wardsight.operators import metrics
-from wardsight.operators.columns import aggregate_to_rows, assign
+from wardsight.operators.columns import aggregate_by_column, assign
 from wardsight.operators.metrics import Slice
 from wardsight.schema import (
     AGE_GROUPS,
@@ -75,15 +75,14 @@ def analyze(scored: DataFrame, nodes: DataFrame, reports: str, keys: Sequence[st
 
 def feature_shift(features: DataFrame) -> DataFrame:
     """Per scaled feature, how its z-scores are distributed. Patients like the training ones give mean 0, deviation 1."""
-    figures = [
+    return aggregate_by_column(
+        features,
+        SCALED_FEATURES,
         {
-            "feature": f"'{feature}'",
-            "patients": f"count({feature})",
-            "null_patients": f"count(*) - count({feature})",
-            "mean_z": f"avg({feature})",
-            "deviation_z": f"stddev_pop({feature})",
-            "outside_bands": f"count_if({feature} < {Z_SCORE_EDGES[0]} OR {feature} >= {Z_SCORE_EDGES[-1]})",
-        }
-        for feature in SCALED_FEATURES
-    ]
-    return aggregate_to_rows(features, [], figures)
+            "patients": "count(value)",
+            "null_patients": "sum(weight) - count(value)",
+            "mean_z": "avg(value)",
+            "deviation_z": "stddev_pop(value)",
+            "outside_bands": f"count_if(value < {Z_SCORE_EDGES[0]} OR value >= {Z_SCORE_EDGES[-1]})",
+        },
+    )

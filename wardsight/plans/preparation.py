@@ -42,8 +42,9 @@ def whole_charts(lines: DataFrame) -> Series:
 
 def cut_charts(lines: DataFrame) -> Series:
     """`whole_charts`, each ended at its label onset. Lines without a label column stay whole."""
-    charts = whole_charts(lines)
-    return truncate_at_onset(charts, LABEL) if LABEL in lines.columns else charts
+    if LABEL not in lines.columns:
+        return whole_charts(lines)
+    return truncate_at_onset(Series.of(lines, patient_keys(lines), LINE), LABEL).transform(columns.finite_only)
 
 
 def with_age_group(charts: Series) -> Series:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardsight import runtime, schema
 from wardsight.functions.names import file_stem, parent_folder
-from wardsight.operators.columns import aggregate, assign
+from wardsight.operators.columns import aggregate, as_literals, assign
 from wardsight.sources import filesystem
 
 SUFFIX = ".psv"
@@ -22,7 +22,7 @@ IS_CHART = f"endswith(file_path, '{SUFFIX}')"
 
 _DECIMAL_NUMBER = r"r'^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z'"
 _JUNK = "CAST('inf' AS DOUBLE)"
-_HEADER_NAMES = f"array({', '.join(map(repr, schema.HEADER_NAMES.values()))})"
+_HEADER_NAMES = as_literals(schema.HEADER_NAMES.values())
 
 
 def read_chart_folder(spark: SparkSession, root: str) -> DataFrame:
