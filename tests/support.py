@@ -1,13 +1,20 @@
 """Helpers for comparing Spark results with SQL and with expected rows."""
 
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from wardsight.sources import filesystem
 from wardsight.sources.catalog import TABLES
+from wardsight.sources.tables import COMPLETE_MARKER
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -19,10 +26,20 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_queries(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[Callable, Future[pa.Table]]:
+    """Run queries a few at a time, as small ones mostly wait for Spark. A failure shows when its result is asked for."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """The table with instants as plain numbers, sorted by its exact columns and then by the others."""
-    table = pa.table({name: column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
-                      for name, column in zip(table.column_names, table.columns, strict=True)})
+    plain = [values.cast(pa.int64()) if pa.types.is_timestamp(values.type) else values for values in table.columns]
+    table = pa.table(plain, names=table.column_names)
     order = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
     return table.sort_by([(name, "ascending") for name in order])
 
@@ -56,3 +73,26 @@ def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
     """The frame's rows, or the named columns of them, as sorted tuples."""
     chosen = frame.select(*names or frame.columns)
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def write_files(root: Path, texts: Mapping[str, str]) -> str:
+    """Store texts byte for byte under their paths beneath ``root``."""
+    root.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+@contextmanager
+def failing_upsert(table_name: str) -> Iterator[None]:
+    """Expect the block to stop when it has written, but not yet completed, a version of the named table."""
+    create = filesystem.create
+
+    def create_or_stop(spark: SparkSession, path: str, content: bytes = b"") -> None:
+        if Path(path).match(f"{table_name}/*/{COMPLETE_MARKER}"):
+            raise InterruptedError("stopped on purpose")
+        create(spark, path, content)
+
+    with patch.object(filesystem, "create", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield

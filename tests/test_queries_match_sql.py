@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table, run_queries, run_sql
 from wardsight.queries import (
     features,
     features_sql,
@@ -86,9 +86,15 @@ STATEMENTS = {
     streams.stream_run_metrics: runs_sql.RUN_QUALITY_BY_STAY_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def results(request, spark, splitting_spark):
+    """A data folder and the result of every query on it. The odd tables go through the plans for oversized charts."""
+    data_dir = request.getfixturevalue(request.param)
+    return data_dir, run_queries(splitting_spark if request.param == "odd_dir" else spark, data_dir, STATEMENTS)
 
-@every_query
-def test_on_the_sample_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STATEMENTS[query], small_dir)
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(results, query):
+    data_dir, by_query = results
+    assert_same_table(by_query[query].result(), run_sql(STATEMENTS[query], data_dir))

@@ -10,13 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardsight import runtime, schema
-from wardsight.learners.task import as_matrix
+from wardsight.learners.task import ROUNDING_NOISE, as_matrix
 from wardsight.operators.columns import aggregate, aggregate_to_rows
 from wardsight.operators.profile import QUANTILE_ACCURACY
 
-# Values this close above a quantile are the same reading up to rounding, and stay in its bin.
-ROUNDING_NOISE = 1e-7
-
 _EXTENTS = schema.struct(feature=schema.LONG, bin=schema.LONG, low=schema.DOUBLE, high=schema.DOUBLE)
 
 

@@ -24,6 +24,9 @@ from wardsight.learners.task import LearningTask
 BINS = 31
 MIN_GAIN = 1e-6
 
+# Sums travel in single precision, so a side with less than this share of a node's cover may really be empty.
+SUM_PRECISION = 1e-5
+
 _NODE = np.dtype(
     [
         ("tree_no", np.int32),
@@ -55,6 +58,10 @@ class Boosting:
     min_leaf_cover: float = 1.0
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.max_depth, self.l2_penalty, self.min_leaf_cover, self.subsample) <= 0:
+            raise ValueError("max_depth, l2_penalty, min_leaf_cover and subsample must be positive.")
+
     def fit(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """Train on ``rows``. Each split learns which way a null goes."""
         binning = self._binning(rows, task)
@@ -86,15 +93,19 @@ class Boosting:
         weight = np.where(labels == 1, self.positive_weight, 1.0)
         return weight * (probability - labels) + 1j * (weight * probability * (1 - probability))
 
-    def step(self, sums: np.ndarray) -> np.ndarray:
-        """The bounded Newton step, before the rate, for summed `derivatives`."""
-        step = -sums.real / (sums.imag + self.l2_penalty)
-        return step if self.leaf_cap is None else np.clip(step, -self.leaf_cap, self.leaf_cap)
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        """What leaves add to the margin, given their summed `derivatives`."""
+        return self.learning_rate * self._newton_step(sums.real, sums.imag + self.l2_penalty)
+
+    def merit(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """Twice the loss that the full step of a leaf with these sums would save."""
+        curvature = hessian + self.l2_penalty
+        step = self._newton_step(gradient, curvature)
+        return step * (-2 * gradient - curvature * step)
 
-    def merit(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that `step` saves."""
-        step = self.step(sums)
-        return -step * (2 * sums.real + (sums.imag + self.l2_penalty) * step)
+    def _newton_step(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        step = -gradient / curvature
+        return step if self.leaf_cap is None else np.minimum(np.maximum(step, -self.leaf_cap), self.leaf_cap)
 
 
 class GrowingTrees(passes.Learner):
@@ -194,7 +205,7 @@ class GrowingTrees(passes.Learner):
         if self.pass_no - self.completed == self.settings.max_depth:
             members = self.nodes["tree_no"] == self.completed
             leaves = members & (self.nodes["right_codes"] == 0)
-            self.nodes["value"][leaves] = self.settings.learning_rate * self.settings.step(node_sums[leaves])
+            self.nodes["value"][leaves] = self.settings.leaf_values(node_sums[leaves])
             self.nodes["cover"][leaves] = node_sums[leaves].imag
             tree = _extract(self.nodes, members)
             self.completed += 1
@@ -221,28 +232,34 @@ class GrowingTrees(passes.Learner):
         Categories are ranked by their mean gradient, since the best partition is a prefix of that order.
         """
         settings = self.settings
-        by_node = histograms.transpose(1, 0, 2)
-        total = by_node[:, 0].sum(axis=1)
-        known, missing = by_node[..., :BINS].copy(), by_node[..., BINS:]
-        ranks = np.broadcast_to(np.arange(BINS, dtype=np.int8), known.shape).copy()
-        for feature in self.unordered:
-            sums = known[:, feature]
-            order = np.argsort(sums.real / (sums.imag + settings.l2_penalty), axis=1, kind="stable")
-            known[:, feature], ranks[:, feature] = np.take_along_axis(sums, order, axis=1), order.argsort(axis=1)
-
+        total = histograms[0].sum(axis=1)
+        known, missing = histograms[..., :BINS], histograms[..., BINS:]
         below = known.cumsum(axis=2)
-        left = np.stack([below, below + missing], axis=1).reshape(len(total), -1)
-        right = total[:, None] - left
-        allowed = np.minimum(left.imag, right.imag) >= settings.min_leaf_cover
+        orders = {}
+        for feature in self.unordered:
+            sums = known[feature]
+            orders[feature] = np.argsort(sums.real / (sums.imag + settings.l2_penalty), axis=1, kind="stable")
+            below[feature] = np.take_along_axis(sums, orders[feature], axis=1).cumsum(axis=1)
+
+        # Nulls go right, and the features that have any are tried once more with their nulls on the left.
+        with_nulls = np.flatnonzero(missing.any(axis=(1, 2)))
+        left = np.concatenate([below, below[with_nulls] + missing[with_nulls]]).transpose(1, 0, 2).reshape(len(total), -1)
+        gradient, hessian = left.real.copy(), left.imag.copy()
+        right_gradient, right_hessian = total.real[:, None] - gradient, total.imag[:, None] - hessian
         with np.errstate(divide="ignore", invalid="ignore"):
-            merit = np.where(allowed, settings.merit(left) + settings.merit(right), -np.inf)
+            merit = settings.merit(gradient, hessian) + settings.merit(right_gradient, right_hessian)
+        least_cover = np.maximum(settings.min_leaf_cover, SUM_PRECISION * total.imag[:, None])
+        merit[np.minimum(hessian, right_hessian) < least_cover] = -np.inf
 
         node, best = np.arange(len(total)), merit.argmax(axis=1)
-        missing_left, feature, last_left = np.unravel_index(best, (2, *known.shape[1:]))
-        goes_right = np.column_stack([ranks[node, feature] > last_left[:, None], missing_left == 0])
-        right_codes = goes_right @ (1 << np.arange(BINS + 1))
-        gain = np.where(right_codes > 0, merit[node, best] - settings.merit(total), 0)
-        return gain, feature, right_codes, left[node, best], total
+        option, last_left = np.divmod(best, BINS)
+        features = np.concatenate([np.arange(len(known)), with_nulls])[option]
+        goes_right = np.column_stack([np.arange(BINS) > last_left[:, None], option < len(known)])
+        for feature, order in orders.items():
+            chosen = features == feature
+            goes_right[chosen, :BINS] = order[chosen].argsort(axis=1) > last_left[chosen, None]
+        gain = merit[node, best] - settings.merit(total.real, total.imag)
+        return gain, features, goes_right @ (1 << np.arange(BINS + 1)), left[node, best], total
 
 
 def _extract(nodes: np.ndarray, members: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from wardsight import runtime
 from wardsight.functions.numbers import double
 from wardsight.learners import validation
 from wardsight.learners.ensemble import Ensemble, Node
-from wardsight.learners.task import LearningTask
+from wardsight.learners.task import ROUNDING_NOISE, LearningTask
 from wardsight.operators import metrics
 from wardsight.operators.columns import as_literals, assign
 from wardsight.operators.weights import balanced_weight
@@ -100,7 +100,9 @@ class Forest:
             featureSubsetStrategy=str(self._feature_count(task)),
             seed=self.seed,
         )
-        model = regressor.fit(assembler.transform(assign(ordered, task.filled_features())).withColumn("_weight", weight))
+        grid = double(ROUNDING_NOISE)
+        rounded = {name: f"rint({value} / {grid}) * {grid} + 0D" for name, value in task.filled_features().items()}
+        model = regressor.fit(assembler.transform(assign(ordered, rounded)).withColumn("_weight", weight))
         path = runtime.scratch_path(spark, "forest")
         model.save(path)
         return _convert(spark.read.parquet(filesystem.join(path, "data")), task)

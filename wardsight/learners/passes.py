@@ -14,27 +14,38 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
-from wardsight import runtime
+from wardsight import runtime, schema
 from wardsight.learners.task import LearningTask, as_matrix
 from wardsight.operators import metrics
 
-MIN_SHARDS = 2
+LEARNERS_PER_TASK = 64
+
+# Below this many rows, a shard's sums cost more to ship than to compute.
 MIN_SHARD_ROWS = 4_000
-MAX_SHARD_ROWS = 2_000_000
-LEARNERS_PER_TASK = 128
+
+# The most rows times learners that one task works on. More rows mean more shards, however few cores there are.
+MAX_TASK_LOAD = 2_000_000
 
 # How many partial sums may be merged in one place.
 FAN_IN = 128
 
+# Storing margins costs about as much as this many replay lookups: once, and per row and learner.
+STORE_OVERHEAD = 40_000_000
+STORE_COST = 40
+
 type Sums = tuple[np.ndarray, ...]
 
-_PARCELS = "key LONG, shard LONG, payload BINARY"
+_PARCELS = schema.struct(key=schema.LONG, shard=schema.LONG, payload=BinaryType())
+_ARROW_PARCELS = to_arrow_schema(_PARCELS)
 
 
 @dataclass
@@ -128,33 +139,38 @@ def train(
     row_count = rows.count()
     if row_count == 0:
         return steps
-    active = {number: learner for number, learner in enumerate(learners) if not learner.finished}
+    states = {number: pickle.dumps(learner) for number, learner in enumerate(learners) if not learner.finished}
     with _Shards(rows, task, encode, row_count, len(learners)) as shards:
-        while active:
-            for number, learner, step in shards.run_pass(active):
-                active[number] = learner
-                if step is not None:
-                    steps[number].append(step)
-            active = {number: learner for number, learner in active.items() if not learner.finished}
-            shards.store_margins_if_due(active)
+        while states:
+            outcomes = shards.run_pass(states)
+            for outcome in outcomes:
+                if outcome.step is not None:
+                    steps[outcome.number].append(outcome.step)
+            states = {outcome.number: outcome.state for outcome in outcomes if not outcome.finished}
+            states = shards.store_margins_if_due(states, sum(outcome.replay_cost for outcome in outcomes))
     return steps
 
 
+class _Outcome(NamedTuple):
+    """A learner after a pass. Its ``state`` stays pickled until a task works on it again."""
+
+    number: int
+    state: bytes
+    finished: bool
+    replay_cost: int
+    step: object
+
+
 class _Shards:
     """The cached blocks. Learners are dealt into teams, and each team has its own copy of every shard."""
 
-    # Storing margins costs about as much as this many replay lookups: once, and per row and learner.
-    STORE_OVERHEAD = 40_000_000
-    STORE_COST = 150
-
     def __init__(self, rows: DataFrame, task: LearningTask, encode: Callable, row_count: int, learner_count: int):
         spark = rows.sparkSession
         runtime.ship_package(spark)
         self.cores = spark.sparkContext.defaultParallelism
         self.teams = math.ceil(learner_count / LEARNERS_PER_TASK)
-        self.count = max(
-            MIN_SHARDS, min(row_count // MIN_SHARD_ROWS, self.cores // self.teams), math.ceil(row_count / MAX_SHARD_ROWS)
-        )
+        worthwhile = min(row_count // MIN_SHARD_ROWS, self.cores // self.teams)
+        self.count = max(worthwhile, math.ceil(row_count * learner_count / self.teams / MAX_TASK_LOAD))
         self.rows_per_task = row_count / self.count / self.teams
         self.replayed = 0.0
         dealt = (
@@ -177,41 +193,42 @@ class _Shards:
     def __exit__(self, *error) -> None:
         self.blocks.unpersist()
 
-    def run_pass(self, learners: dict[int, Learner]) -> list[tuple[int, Learner, object]]:
-        """Measure all shards and advance each learner once; returns its number, new state and step."""
-        states = _freeze(learners)
+    def run_pass(self, states: dict[int, bytes]) -> list[_Outcome]:
+        """Measure all shards and advance each learner once."""
+        if self.count == 1:
+            outcomes = self.blocks.mapInArrow(partial(_measure_and_advance, states, self.teams), _PARCELS)
+            return [pickle.loads(row.payload) for row in outcomes.collect()]
         sums = self.blocks.mapInArrow(partial(_measure, states, self.teams), _PARCELS)
         sources = self.count
         while sources > FAN_IN:
             sources = math.ceil(sources / FAN_IN)
             gathered = sums.repartition(self.cores, "key", F.expr(f"shard DIV {FAN_IN}"))
-            sums = gathered.sortWithinPartitions("key", "shard").mapInArrow(_merge, _PARCELS)
-        if sources * len(learners) <= FAN_IN:
+            sums = gathered.sortWithinPartitions("key", "shard").mapInArrow(partial(_merge, FAN_IN), _PARCELS)
+        if sources * len(states) <= FAN_IN:
             return list(_advance(states, sorted(sums.collect())))
-        tasks = min(self.cores, len(learners))
-        gathered = sums.repartition(tasks, "key").sortWithinPartitions("key", "shard")
-        advanced = gathered.mapInArrow(partial(_advance_in_task, states), _PARCELS).collect()
-        return [pickle.loads(row.payload) for row in advanced]
-
-    def store_margins_if_due(self, learners: dict[int, Learner]) -> None:
-        """Checkpoint up-to-date margins once replaying steps has cost as much as that will."""
-        self.replayed += self.rows_per_task * sum(learner.replay_cost() for learner in learners.values())
-        if not learners or self.replayed < self.STORE_OVERHEAD + self.STORE_COST * self.rows_per_task * len(learners):
-            return
-        updated = runtime.checkpoint(self.blocks.mapInArrow(partial(_update, _freeze(learners), self.teams), _PARCELS))
+        gathered = sums.repartitionById(min(self.cores, len(states)), F.expr("CAST(key AS INT)"))
+        outcomes = gathered.sortWithinPartitions("key", "shard").mapInArrow(partial(_advance_in_task, states), _PARCELS)
+        return [pickle.loads(row.payload) for row in outcomes.collect()]
+
+    def store_margins_if_due(self, states: dict[int, bytes], replay_cost: int) -> dict[int, bytes]:
+        """Checkpoint up-to-date margins once replaying has cost as much as that will; return the states to go on with."""
+        self.replayed += self.rows_per_task * replay_cost
+        if not states or self.replayed < STORE_OVERHEAD + STORE_COST * self.rows_per_task * len(states):
+            return states
+        updated = runtime.checkpoint(self.blocks.mapInArrow(partial(_update, states, self.teams), _PARCELS))
         self.blocks.unpersist()
         self.blocks, self.replayed = updated.persist(), 0.0
-        for learner in learners.values():
-            learner.forget()
+        return {number: _forget(state) for number, state in states.items()}
 
 
-def _freeze(learners: dict[int, Learner]) -> dict[int, bytes]:
-    """Pickle learners one by one, so that a task restores only those it works on."""
-    return {number: pickle.dumps(learner) for number, learner in learners.items()}
+def _forget(state: bytes) -> bytes:
+    learner = pickle.loads(state)
+    learner.forget()
+    return pickle.dumps(learner)
 
 
 def _parcel(key: int, shard: int, content: object) -> pa.RecordBatch:
-    return pa.record_batch({"key": [key], "shard": [shard], "payload": [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]})
+    return pa.record_batch([[key], [shard], [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]], schema=_ARROW_PARCELS)
 
 
 def _parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Buffer]]:
@@ -264,17 +281,22 @@ def _measure(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBa
         yield _parcel(number, shard, sums)
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (number, source), parcels in groupby(_parcels(batches), lambda parcel: (parcel[0], parcel[1] // FAN_IN)):
+def _merge(fan_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (number, source), parcels in groupby(_parcels(batches), lambda parcel: (parcel[0], parcel[1] // fan_in)):
         yield _parcel(number, source, _total(parcels))
 
 
-def _advance(states: dict[int, bytes], sums: Iterable[tuple]) -> Iterator[tuple[int, Learner, object]]:
+def _advance(states: dict[int, bytes], sums: Iterable[tuple]) -> Iterator[_Outcome]:
     for number, parcels in groupby(sums, itemgetter(0)):
         learner = pickle.loads(states[number])
-        yield number, learner, learner.advance(_total(parcels))
+        step = learner.advance(_total(parcels))
+        yield _Outcome(number, pickle.dumps(learner), learner.finished, learner.replay_cost(), step)
 
 
 def _advance_in_task(states: dict[int, bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for outcome in _advance(states, _parcels(batches)):
-        yield _parcel(outcome[0], 0, outcome)
+        yield _parcel(outcome.number, 0, outcome)
+
+
+def _measure_and_advance(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _advance_in_task(states, _measure(states, teams, batches))

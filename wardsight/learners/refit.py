@@ -29,7 +29,7 @@ def refit_leaves(
     patients, sums = np.zeros(node_count, np.int64), np.zeros(node_count, np.complex128)
     if steps:
         patients, sums = map(np.concatenate, zip(*steps, strict=True))
-    values = settings.learning_rate * settings.step(sums) + 0.0
+    values = settings.leaf_values(sums) + 0.0
     cover = sums.imag.copy()
     splits = np.flatnonzero(model.nodes["left_no"].to_numpy() != -1)
     for _ in range(walker.depth):
@@ -57,7 +57,7 @@ class FreshLeaves(passes.Learner):
         return np.bincount(leaves, minlength=size), sums
 
     def advance(self, sums: passes.Sums) -> passes.Sums:
-        self.recent_values[self.tree_no] = self.settings.learning_rate * self.settings.step(sums[1])
+        self.recent_values[self.tree_no] = self.settings.leaf_values(sums[1])
         self.tree_no += 1
         self.finished = self.tree_no == len(self.sizes)
         return sums

@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
+# Standardized values this close are the same reading, summed in another order. No split may part them.
+ROUNDING_NOISE = 1e-7
+
 
 @dataclass(frozen=True)
 class LearningTask:

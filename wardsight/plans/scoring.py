@@ -37,13 +37,17 @@ def export_predictions(predictions: DataFrame, group: str, path: str) -> DataFra
     return numbered
 
 
-def score_folders(files: DataFrame, bundle: Bundle, output: str, kind: str | None = None) -> DataFrame:
-    """Predict every chart file that has a usable line, and publish each folder's ``predictions``."""
-    scored = score_charts(ingest.read_charts(files, output), bundle, kind)
+def publish_folder_predictions(scored: DataFrame, output: str) -> DataFrame:
+    """`export_predictions` for scored chart files, as the table ``predictions``."""
     predictions = scored.withColumnsRenamed({PATIENT: "id", "predicted": "prediction"})
     return export_predictions(predictions, "folder", filesystem.join(output, "predictions"))
 
 
+def score_folders(files: DataFrame, bundle: Bundle, output: str, kind: str | None = None) -> DataFrame:
+    """Predict every chart file that has a usable line, and publish each folder's ``predictions``."""
+    return publish_folder_predictions(score_charts(ingest.read_charts(files, output), bundle, kind), output)
+
+
 def hourly_features(charts: Series, bundle: Bundle) -> DataFrame:
     """For every line, the features that its chart would have had if it had ended there.
 

@@ -20,7 +20,7 @@ from wardsight.plans import analysis, ingest
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import cut_charts, fit_features, whole_charts
 from wardsight.plans.recipes import RECIPES, Recipe
-from wardsight.plans.scoring import score_with_every_model
+from wardsight.plans.scoring import publish_folder_predictions, score_with_every_model
 from wardsight.schema import DATA_SETS, LABEL, PATIENT
 from wardsight.sources import filesystem, tables
 
@@ -82,14 +82,21 @@ def train_from_folders(files: DataFrame, output: str, recipe: Recipe = RECIPES["
     """Train on the chart files of folder 'train' and return the patients of all other folders, scored.
 
     ``output`` receives the merged tables, which a restart reuses, what `train_and_evaluate` publishes,
-    and the `analysis.analyze` reports for folder 'test'.
+    the `analysis.analyze` reports for folder 'test', and the ``predictions`` of each held-out folder.
     """
     spark = files.sparkSession
     merged = [folder.lines for folder in ingest.merge_once(files, output)]
     lines = union_tables([runtime.local_frame(spark, [], schema.MERGED_LINES), *merged])
     bundle, scored = _train_and_publish(whole_charts(lines), recipe, output, "folder")
-    analysis.analyze(scored.where("folder = 'test'"), bundle.nodes(spark), output)
-    return scored.where("folder != 'train'")
+    held_out = scored.where("folder != 'train'")
+    runtime.run_together(
+        spark,
+        [
+            partial(analysis.analyze, scored.where("folder = 'test'"), bundle.nodes(spark), output),
+            partial(publish_folder_predictions, held_out, output),
+        ],
+    )
+    return held_out
 
 
 def compare_learners(

@@ -25,9 +25,17 @@ _JUNK = "CAST('inf' AS DOUBLE)"
 _HEADER_NAMES = as_literals(schema.HEADER_NAMES.values())
 
 
-def read_chart_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file beneath ``root``: its ``file_path`` from there, ``modified_at`` and ``file_text``."""
-    return _as_chart_files(spark.read.load(str(root), "binaryFile", recursiveFileLookup=True), root)
+def read_chart_folder(spark: SparkSession, root: str, include_empty: bool = False) -> DataFrame:
+    """One row per file beneath ``root``: its ``file_path`` from there, ``modified_at`` and ``file_text``.
+
+    Spark lists files of no bytes but does not read them; ``include_empty`` adds them from that listing.
+    """
+    files = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
+    if include_empty:
+        addresses = runtime.local_frame(spark, zip(files.inputFiles()), schema.struct(address=schema.TEXT))
+        listed = addresses.selectExpr("regexp_replace(url_decode(replace(address, '+', '%2B')), ':///', ':/') AS path")
+        files = assign(listed.join(files, "path", "left"), {"content": "coalesce(content, X'')"})
+    return _as_chart_files(files, root)
 
 
 def watch_chart_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

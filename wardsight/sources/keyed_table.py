@@ -3,9 +3,9 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardsight import runtime, schema
@@ -14,7 +14,7 @@ from wardsight.sources import filesystem, tables
 
 MAX_LAYERS = 8
 
-_LAYER_LIST = "layers.json"
+MANIFEST = "layers.json"
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,12 @@ class KeyedTable:
     layout: StructType
     keys: Sequence[str]
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that is stored at ``path``, with the columns and keys it was written with."""
+        manifest = _read_manifest(spark, tables.locate(spark, path))
+        return cls(spark, path, StructType.fromJson(manifest["layout"]), manifest["keys"])
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, was stored completely."""
         return tables.current_version(self.spark, self.path) is not None
@@ -53,11 +59,12 @@ class KeyedTable:
             if len(layers) > MAX_LAYERS:
                 kept = self._settled(layers)
                 layers[kept:] = [self._write(self._flatten(layers[kept:]), f"{version}/merged")]
-            filesystem.create(self.spark, filesystem.join(folder, _LAYER_LIST), json.dumps(layers).encode())
+            manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "layers": layers}
+            filesystem.create(self.spark, filesystem.join(folder, MANIFEST), json.dumps(manifest).encode())
 
     def _layers(self) -> list[str]:
         current = tables.current_version(self.spark, self.path)
-        return json.loads(filesystem.read(self.spark, filesystem.join(current, _LAYER_LIST))) if current else []
+        return _read_manifest(self.spark, current)["layers"] if current else []
 
     def _write(self, rows: DataFrame, layer: str) -> str:
         rows.write.parquet(filesystem.join(self.path, layer))
@@ -81,5 +88,9 @@ class KeyedTable:
             stacked = union_tagged(dict(enumerate(newer)), "_layer")
             newest = aggregate(stacked, self.keys, {"_layer": "max(_layer)"})
             changes = stacked.join(newest, [*self.keys, "_layer"], "semi").drop("_layer")
-        changed_keys = changes.select(*map(F.col, self.keys)).distinct()
+        changed_keys = changes.select(*self.keys).distinct()
         return oldest.join(changed_keys, list(self.keys), "anti").unionByName(changes)
+
+
+def _read_manifest(spark: SparkSession, version: str) -> dict:
+    return json.loads(filesystem.read(spark, filesystem.join(version, MANIFEST)))

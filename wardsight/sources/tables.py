@@ -5,6 +5,7 @@ and marks it complete last; reading takes the newest complete one. So a new tabl
 a single step, a stopped job leaves the old one in force, and nothing is ever overwritten or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from wardsight import schema
 from wardsight.operators.columns import finite_only
 from wardsight.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 
 _VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9][0-9]*"
@@ -51,6 +54,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = filesystem.join(path, f"v{max(taken, default=0) + 1:06d}")
     yield folder
     filesystem.create(spark, filesystem.join(folder, COMPLETE_MARKER))
+    logger.info("Published %s", folder)
 
 
 def locate(spark: SparkSession, path: str) -> str:
