@@ -27,6 +27,7 @@ COMMANDS = {
     "prepare {lines} {output}": "prepared cohort_means",
     "prepare {lines} {output} --bundle {bundle}": "prepared",
     "train {merged} {lines} {output} --recipe adaboost": "cut_train cut_test metrics scored_test",
+    "features {merged} {lines} {output}": "feature_matrix feature_vectors",
     "compare {lines} {lines} {output}": "comparison",
     "tune {merged} {output} --learner forest": "candidates best",
     "tune-rollup {lines} {output} --learner adaboost": "rollups",
@@ -88,3 +89,10 @@ def test_scoring_a_flat_folder_repeats_the_predictions_made_at_training(spark, p
 def test_a_stream_that_scores_needs_a_bundle(spark):
     with pytest.raises(SystemExit, match="--bundle"):
         run(spark, "stream risk source output", {})
+
+
+def test_superseded_lists_all_but_the_current_version(spark, tmp_path, capsys):
+    for _ in range(2):
+        tables.write_parquet(spark.range(1), tmp_path)
+    run(spark, "superseded {table}", {"table": tmp_path})
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/v00000001"]

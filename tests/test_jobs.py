@@ -48,7 +48,7 @@ def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
 
 def test_only_absent_and_unfinished_tables_are_merged(spark, tmp_path):
     ingest.merge_once(chart_table(spark, {"train/p.psv": "HR\n1"}), tmp_path)
-    spark.range(5).write.parquet(f"{ingest.folder_home(tmp_path, 'test')}/merged/v000001")
+    spark.range(5).write.parquet(f"{ingest.folder_home(tmp_path, 'test')}/merged/v00000001")
 
     texts = {"train/p.psv": "HR\n9", "train/inner/p.psv": "HR\n2", "test/p.psv": "HR\n3", "p.psv": "HR", "stray/p.bak": "HR\n4"}
     merged = ingest.merge_once(chart_table(spark, texts), tmp_path)
@@ -86,7 +86,7 @@ def test_a_bundle_comes_back_exactly_as_it_was_saved(spark, bundle, tmp_path):
 @pytest.mark.parametrize("lost", [tables.COMPLETE_MARKER, "manifest.json", "cohorts/*.parquet", "trees/*.parquet"])
 def test_an_incomplete_bundle_is_refused(spark, bundle, tmp_path, lost):
     bundle.save(tmp_path)
-    next((tmp_path / "v000001").glob(lost)).unlink()
+    next((tmp_path / "v00000001").glob(lost)).unlink()
     with pytest.raises(BundleError, match="complete"):
         Bundle.load(spark, tmp_path)
 

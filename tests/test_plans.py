@@ -8,7 +8,7 @@ import pytest
 from wardsight import runtime
 from wardsight.plans import preparation
 from wardsight.queries import features, lines, profiles, runs
-from wardsight.sources import chart_files
+from wardsight.sources import chart_files, filesystem
 from wardsight.sources.catalog import table
 
 
@@ -79,3 +79,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    outside = runtime.stage(spark.range(3))
+    with runtime.scratch_scope(spark):
+        [inside] = runtime.run_together(spark, [lambda: runtime.stage(spark.range(3)).inputFiles()[0]])
+        assert filesystem.exists(spark, inside)
+    assert not filesystem.exists(spark, inside)
+    assert outside.count() == 3

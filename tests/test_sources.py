@@ -115,7 +115,7 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
 
 
 def test_a_table_that_was_never_completed_is_not_read(spark, tmp_path):
-    spark.range(2).write.parquet(str(tmp_path / "v000001"))
+    spark.range(2).write.parquet(str(tmp_path / "v00000001"))
     with pytest.raises(FileNotFoundError):
         tables.read_parquet(spark, tmp_path)
 
@@ -148,6 +148,10 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
         expected = {key: values for key, values in expected.items() if key not in deleted} | changed
         assert rows_of(table.read()) == sorted((key, value) for key, values in expected.items() for value in values)
 
+    superseded = {Path(folder).name for folder in handover.superseded_versions(spark, tmp_path)}
+    assert superseded
+    assert not superseded & {Path(file).parts[-3] for file in table.read().inputFiles()}
+
 
 def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema.struct(id=schema.LONG), ["id"])

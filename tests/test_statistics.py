@@ -146,3 +146,11 @@ def test_feature_bins_hold_equal_weights(approximations):
         assert own.edge.is_monotonic_increasing
         assert ((values < points - 1e-9) @ weights <= (shares + 0.002) * total + 8).all()
         assert ((values <= points + 1e-9) @ weights >= (shares - 0.002) * total - 8).all()
+
+
+def test_merged_sketches_keep_their_accuracy_on_millions_of_distinct_values(spark):
+    size = 3_000_000
+    rows = spark.range(0, size, 1, 24)
+    quartiles = column(profile.approximate_quartiles(rows, ["id"]), "estimate", "quartile")
+    assert quartiles == pytest.approx([size / 4, size / 2, 3 * size / 4], abs=size / 2000)
+    assert profile.approximate_coverage(rows, ["id"], ["id"], 85).first().patients == pytest.approx(size, rel=0.03)

@@ -19,7 +19,7 @@ from wardsight.plans.recipes import GRIDS, RECIPES
 from wardsight.sources import chart_files, filesystem, tables
 from wardsight.sources.catalog import parquet_stream
 from wardsight.sources.chart_files import read_chart_folder
-from wardsight.sources.handover import read_line_table, read_table
+from wardsight.sources.handover import read_line_table, read_table, superseded_versions
 from wardsight.streaming import feed, files, monitors
 from wardsight.streaming.job import StreamJob
 
@@ -45,6 +45,7 @@ ARGUMENTS = {
     "messages": {"help": "Parquet table of ward messages"},
     "source": {"help": "folder in which Parquet files arrive"},
     "bundle": {"help": "the bundle that a training job saved"},
+    "table": {"help": "a table that a job published"},
     "output": {"help": "folder that receives the job's tables"},
     "recipe": {"help": "which model to train", "choices": RECIPES},
     "learner": {"help": "which kind of model", "choices": GRIDS},
@@ -96,6 +97,15 @@ def prepare(spark: SparkSession, lines: str, output: str, bundle: str | None = N
     tables.write_parquet(prepared, filesystem.join(output, "prepared"))
 
 
+def features(spark: SparkSession, lines: str, test_lines: str, output: str) -> None:
+    """Build the standardized features of both data sets, as columns and as vectors for other learners."""
+    both = preparation.both_data_sets(read_line_table(spark, lines), read_line_table(spark, test_lines))
+    fitted, matrix = preparation.fit_features(preparation.cut_charts(both), training=preparation.IS_TRAINING)
+    stored = tables.write_parquet(matrix, filesystem.join(output, "feature_matrix"))
+    tables.write_parquet(preparation.assemble_features(stored), filesystem.join(output, "feature_vectors"))
+    Bundle(fitted).save(filesystem.join(output, "bundle"))
+
+
 def train(spark: SparkSession, lines: str, test_lines: str, output: str, recipe: str = "boosting") -> None:
     """Train, evaluate and save a model."""
     data = read_line_table(spark, lines), read_line_table(spark, test_lines)
@@ -188,6 +198,12 @@ def stream(
     _run_stream(build(parquet_stream(spark, source, layout), output, *extras), every)
 
 
+def superseded(spark: SparkSession, table: str) -> None:
+    """List the old versions of a published table that may be removed."""
+    for folder in superseded_versions(spark, table):
+        print(folder)
+
+
 def _run_stream(job: StreamJob, every: str | None) -> None:
     if every is None:
         job.drain()
@@ -201,6 +217,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     audit_lines,
     explore,
     prepare,
+    features,
     train,
     train_folders,
     compare,
@@ -215,6 +232,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     apply_feed,
     watch_charts,
     stream,
+    superseded,
 )
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from wardsight import runtime, schema
 from wardsight.learners.task import ROUNDING_NOISE, as_matrix
-from wardsight.operators.columns import aggregate, aggregate_to_rows
-from wardsight.operators.profile import QUANTILE_ACCURACY
+from wardsight.operators.columns import aggregate, aggregate_by_column
+
+# An edge is off by at most one part in this many of the total weight.
+EDGE_ACCURACY = 2_000
 
 _EXTENTS = schema.struct(feature=schema.LONG, bin=schema.LONG, low=schema.DOUBLE, high=schema.DOUBLE)
 
@@ -23,16 +25,9 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int, weight: s
     ``weight`` is SQL for a small whole number. The edges come from mergeable sketches, in one pass.
     """
     shares = ", ".join(f"{edge / bins!r}D" for edge in range(1, bins))
-    sketches = [
-        {
-            "feature": f"'{column}'",
-            "total_weight": f"count(`{column}`)",
-            "edges": f"percentile_approx(CAST(`{column}` AS DOUBLE), array({shares}), {QUANTILE_ACCURACY})",
-        }
-        for column in columns
-    ]
+    sketch = {"total_weight": "count(value)", "edges": f"percentile_approx(value, array({shares}), {EDGE_ACCURACY})"}
     copies = rows.selectExpr("*", f"explode(sequence(1, {weight})) AS _copy")
-    return aggregate_to_rows(copies, [], sketches).where("total_weight > 0")
+    return aggregate_by_column(copies, columns, sketch).where("total_weight > 0")
 
 
 @dataclass(frozen=True)

@@ -22,12 +22,10 @@ from wardsight.operators.columns import assign
 # A model travels with every scoring task, at about 40 bytes per node.
 MAX_NODES = 2_000_000
 
-# SQL for the probability that each kind of model means by its score.
-PROBABILITY = {
-    "boosting": "1 / (1 + exp(-score))",
-    "adaboost": "1 / (1 + exp(-2 * score))",
-    "forest": "score",
-}
+# SQL for the probability that each kind of model means by its score. Rounding must not bring the probability
+# of the slightest positive margin down to one half, or it would contradict the prediction.
+_LOGISTIC = "greatest(1 / (1 + exp(-{} * score)), IF(score > 0, 0.5000000000000001D, 0D))"
+PROBABILITY = {"boosting": _LOGISTIC.format(1), "adaboost": _LOGISTIC.format(2), "forest": "score"}
 
 _NODE_LAYOUT = StructType([field for field in schema.TREE_NODES if field.name != "model_name"])
 _SIZE_COUNTS = schema.struct(trees=schema.INT, **dict.fromkeys(metrics.CELLS, schema.LONG))
@@ -80,7 +78,8 @@ class Ensemble:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The nodes in the form that `from_table` reads."""
-        return spark.createDataFrame(self.nodes, _NODE_LAYOUT).selectExpr(f"'{self.kind}' AS model_name", "*")
+        nodes = spark.createDataFrame(self.nodes, _NODE_LAYOUT).coalesce(1)
+        return nodes.selectExpr(f"'{self.kind}' AS model_name", "*")
 
     def with_columns(self, **columns: np.ndarray) -> Self:
         """The same trees with other numbers, such as ``leaf_value``, given in the order of ``nodes``."""

@@ -33,8 +33,7 @@ from wardsight.sources import filesystem
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 CLASS_WEIGHTS = ("balanced", "none")
 
-MIN_PARTITIONS = 2
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -82,11 +81,8 @@ class Forest:
         row_count = rows.count()
         if row_count == 0:
             return Ensemble.from_nodes(self.kind, [Node(tree_no, 0) for tree_no in range(self.trees)])
-        partitions = max(
-            MIN_PARTITIONS,
-            min(row_count // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism),
-            math.ceil(row_count / MAX_PARTITION_ROWS),
-        )
+        worthwhile = min(row_count // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+        partitions = max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS))
         weight = balanced_weight(rows, task.label) if self.class_weights == "balanced" else F.lit(1.0)
         # Bootstrap draws follow the order of rows, so fix it: a retried task must draw the same ones.
         ordered = rows.repartition(partitions, task.id_column).sortWithinPartitions(task.id_column)

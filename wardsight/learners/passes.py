@@ -42,6 +42,9 @@ FAN_IN = 128
 STORE_OVERHEAD = 40_000_000
 STORE_COST = 40
 
+# A Python worker that is sent less than this waits some 40 ms for a delayed TCP acknowledgement on every pass.
+MIN_BLOCK_BYTES = 128 * 1024
+
 type Sums = tuple[np.ndarray, ...]
 
 _PARCELS = schema.struct(key=schema.LONG, shard=schema.LONG, payload=BinaryType())
@@ -227,8 +230,9 @@ def _forget(state: bytes) -> bytes:
     return pickle.dumps(learner)
 
 
-def _parcel(key: int, shard: int, content: object) -> pa.RecordBatch:
-    return pa.record_batch([[key], [shard], [pickle.dumps(content, pickle.HIGHEST_PROTOCOL)]], schema=_ARROW_PARCELS)
+def _parcel(key: int, shard: int, content: object, min_bytes: int = 0) -> pa.RecordBatch:
+    payload = pickle.dumps(content, pickle.HIGHEST_PROTOCOL).ljust(min_bytes)
+    return pa.record_batch([[key], [shard], [payload]], schema=_ARROW_PARCELS)
 
 
 def _parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Buffer]]:
@@ -253,7 +257,7 @@ def _make_blocks(encode: Callable, batches: Iterator[pa.RecordBatch]) -> Iterato
         team, hashes, shard, labels, folds = (column.to_numpy() for column in batch.columns[:5])
         features = as_matrix(batch.columns[5:]).reshape(-1, batch.num_rows)
         block = Block(encode(features), labels.astype(np.int8), folds.astype(np.int8), hashes.astype(np.uint32))
-        yield _parcel(int(team[0]), int(shard[0]), (block, {}))
+        yield _parcel(int(team[0]), int(shard[0]), (block, {}), MIN_BLOCK_BYTES)
 
 
 def _current_margins(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -269,7 +273,7 @@ def _current_margins(states: dict[int, bytes], teams: int, batches: Iterator[pa.
 def _update(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for team, shard, block, members, margins in _current_margins(states, teams, batches):
         stored = {number: margins[number].astype(learner.margin_type) for number, learner in members.items()}
-        yield _parcel(team, shard, (block, stored))
+        yield _parcel(team, shard, (block, stored), MIN_BLOCK_BYTES)
 
 
 def _measure(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Summary statistics and missingness of many columns at once. Pass rows through `finite_only` first."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, IntegralType
@@ -12,10 +12,13 @@ from wardsight.operators.series import Series, running_total
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# A quantile sketch of this accuracy errs by 0.01% of the rows; a distinct sketch of 2^14 buckets by about 0.8%.
-QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this size errs by about 0.03% of the rows; a distinct sketch of 2^14 buckets by about 0.8%.
+QUANTILE_SKETCH_SIZE = 12_000
 DISTINCT_SKETCH_BITS = 14
 
+# The sketches of all input partitions are merged into this many before they meet in one task.
+SKETCH_LANES = 512
+
 _KINDS = {"integer": "BIGINT", "decimal": "DOUBLE", "text": "STRING"}
 
 
@@ -56,8 +59,13 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "maximum": "max(value)",
         },
     )
-    names = runtime.local_frame(rows.sparkSession, zip(columns), schema.struct(column_name=schema.TEXT))
-    return names.join(summary, "column_name", "left").fillna({"non_null": 0})
+    return _for_every_column(summary, columns, counts=["non_null"])
+
+
+def _for_every_column(report: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The report with a row for each column. Columns without any value get 0 for ``counts`` and otherwise null."""
+    names = runtime.local_frame(report.sparkSession, zip(columns), schema.struct(column_name=schema.TEXT))
+    return names.join(report, "column_name", "left").fillna(0, list(counts))
 
 
 def describe_text(rows: DataFrame, column: str) -> DataFrame:
@@ -78,19 +86,27 @@ def describe_text(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column and ``quartile`` 1 to 3, an ``estimate`` from a mergeable sketch, in one pass."""
-    shares = ", ".join(map(str, QUARTILES.values()))
-    sketches = [
-        {
-            "column_name": f"'{column}'",
-            "non_null": f"count(`{column}`)",
-            "estimates": f"percentile_approx(CAST(`{column}` AS DOUBLE), array({shares}), {QUANTILE_ACCURACY})",
-        }
+def _sketch_by_lane(rows: DataFrame, columns: Sequence[str], sketch: Callable[[str], str]) -> DataFrame:
+    """Up to `SKETCH_LANES` rows per ``column_name``, with a ``non_null`` count and a ``sketch`` to be merged."""
+    figures = [
+        {"column_name": repr(column), "non_null": f"count(`{column}`)", "sketch": sketch(f"`{column}`")}
         for column in columns
     ]
+    return aggregate_to_rows(assign(rows, {"_lane": f"spark_partition_id() % {SKETCH_LANES}"}), ["_lane"], figures)
+
+
+def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and ``quartile`` 1 to 3, an ``estimate`` from a mergeable sketch, in one pass."""
+    lanes = _sketch_by_lane(
+        rows, columns, lambda value: f"kll_sketch_agg_double(CAST({value} AS DOUBLE), {QUANTILE_SKETCH_SIZE})"
+    )
+    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
+    estimates = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), array({shares}))"
+    merged = aggregate(
+        lanes.where("non_null > 0"), ["column_name"], {"non_null": "sum(non_null)", "estimates": estimates}
+    )
     return (
-        aggregate_to_rows(rows, [], sketches)
+        _for_every_column(merged, columns, counts=["non_null"])
         .selectExpr("*", "explode(sequence(1, 3)) AS quartile")
         .selectExpr("column_name", "quartile", "non_null", "get(estimates, quartile - 1) AS estimate")
     )
@@ -121,21 +137,19 @@ def coverage(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], perce
 
 def approximate_coverage(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], percent: float) -> DataFrame:
     """Like `coverage`, but from one distinct-count sketch per column, so that no key is shuffled."""
-
-    def distinct(key: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({key}, {DISTINCT_SKETCH_BITS}))"
-
-    sketches = [
-        {
-            "column_name": f"'{column}'",
-            "non_null": f"count(`{column}`)",
-            "patients_with_value": distinct(f"nvl2(`{column}`, _key, NULL)"),
-            "patients": distinct("_key"),
-        }
-        for column in columns
-    ]
-    estimates = aggregate_to_rows(assign(rows, {"_key": f"xxhash64({', '.join(keys)})"}), [], sketches)
-    return assign(estimates, {"likely_relevant": f"patients_with_value * 100 > patients * {percent}"})
+    hashed = assign(rows, {"_key": f"xxhash64({', '.join(keys)})"})
+    lanes = _sketch_by_lane(
+        hashed, ["_key", *columns], lambda value: f"hll_sketch_agg(nvl2({value}, _key, NULL), {DISTINCT_SKETCH_BITS})"
+    )
+    merged = aggregate(
+        lanes,
+        ["column_name"],
+        {"non_null": "sum(non_null)", "patients_with_value": "hll_sketch_estimate(hll_union_agg(sketch))"},
+    )
+    estimates = _for_every_column(merged, ["_key", *columns], counts=["non_null", "patients_with_value"])
+    estimates = assign(estimates, {"patients": "max(IF(column_name = '_key', patients_with_value, 0)) OVER ()"})
+    relevant = f"patients_with_value * 100 > patients * {percent}"
+    return assign(estimates.where("column_name != '_key'"), {"likely_relevant": relevant})
 
 
 def inventory(rows: DataFrame, measured_texts: Sequence[str] = ()) -> DataFrame:

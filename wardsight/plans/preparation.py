@@ -4,6 +4,7 @@ The order of the steps matters. Charts are cut before they are filled, so that n
 leaks backwards, and filled before their last lines are taken, so that an old reading still counts.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -20,7 +21,7 @@ from wardsight.operators.rollup import Rollup, condense
 from wardsight.operators.scaling import Scaler
 from wardsight.operators.series import Series, latest, latest_or_first, rows_from_end
 from wardsight.operators.weights import labelled
-from wardsight.schema import AGE_EDGES, COHORT, LABEL, LINE, PATIENT, SCALED_FEATURES, SIGNALS, STATICS
+from wardsight.schema import AGE_EDGES, COHORT, FEATURES, LABEL, LINE, PATIENT, SCALED_FEATURES, SIGNALS, STATICS
 from wardsight.sources import filesystem, tables
 
 FILLED_COLUMNS = (*SIGNALS, "age", *COHORT)
@@ -28,6 +29,7 @@ MODELED_COLUMNS = (*FILLED_COLUMNS, "iculos", LABEL)
 RECENT_MEAN = Rollup(last_lines=10, mean_kind="plain")
 RECENT_WEIGHTED_MEAN = Rollup(last_lines=10, mean_kind="weighted")
 FOLDS = 3
+IS_TRAINING = "data_set = 'train'"
 
 
 def patient_keys(rows: DataFrame) -> list[str]:
@@ -35,6 +37,13 @@ def patient_keys(rows: DataFrame) -> list[str]:
     return [*(name for name in ("data_set", "folder") if name in rows.columns), PATIENT]
 
 
+def both_data_sets(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Training and test rows in one table, told apart by ``data_set``, so that one plan prepares both."""
+    both = columns.union_tagged({"train": train, "test": test}, "data_set")
+    # Keys must not be null, which a folder would be if only one of the tables has that column.
+    return both.fillna({"folder": ""}) if "folder" in both.columns else both
+
+
 def whole_charts(lines: DataFrame) -> Series:
     """Each patient's lines in order, with non-finite numbers as null."""
     return Series.of(lines, patient_keys(lines), LINE).transform(columns.finite_only)
@@ -142,6 +151,11 @@ def fit_features(charts: Series, rollup: Rollup = RECENT_MEAN, training: str = "
     return preparation, preparation.features(stretches)
 
 
+def assemble_features(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Keys, label and one array ``features`` that holds the named features in their order, and nothing else."""
+    return features.selectExpr(*patient_keys(features), LABEL, f"{columns.as_doubles(names)} AS features")
+
+
 def outcomes(rows: DataFrame) -> DataFrame:
     """The patients whose last lines make their label 0 or 1, stored; from lines or stretches with ``from_end``."""
     labels = RECENT_MEAN.apply(rows, patient_keys(rows), statics=[LABEL], signals=[]).drop("line_count")

@@ -66,12 +66,15 @@ def hourly_features(charts: Series, bundle: Bundle) -> DataFrame:
     own_and_blank = {f"{signal}_own": signal for signal in SIGNALS} | dict.fromkeys(SIGNALS, "CAST(NULL AS DOUBLE)")
     seen = {f"{name}_so_far": f"{name}_so_far IS NOT NULL" for name in (*SIGNALS, *COHORT)}
     borrowed = fill_from_cohorts(assign(filled, own_and_blank | seen), preparation.cohort_means, COHORT, SIGNALS)
-    windows = {name: f"avg({name})" for name in own_and_blank} | {name: f"max({name})" for name in (*COHORT, "iculos")}
+    windows = {name: f"max({name})" for name in (*COHORT, "iculos")} | {"recent_lines": "count(*)"}
+    for signal in SIGNALS:
+        windows |= {signal: f"avg({signal})", f"{signal}_own": f"sum({signal}_own)"}
     recent = trailing(borrowed, charts.keys, "position", preparation.rollup.last_lines, windows)
 
     cohort_seen = " AND ".join(f"{name}_so_far" for name in COHORT)
     known = {name: f"IF({name}_so_far, {name}, NULL)" for name in COHORT} | {"iculos_scaled": "CAST(iculos AS DOUBLE)"}
-    known |= {name: f"CASE WHEN {name}_so_far THEN {name}_own WHEN {cohort_seen} THEN {name} END" for name in SIGNALS}
+    for name in SIGNALS:
+        known[name] = f"CASE WHEN {name}_so_far THEN {name}_own / recent_lines WHEN {cohort_seen} THEN {name} END"
     return preparation.scaler.apply(assign(recent, known).selectExpr(*charts.keys, LINE, LABEL, *schema.FEATURES))
 
 

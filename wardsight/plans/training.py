@@ -12,13 +12,13 @@ from wardsight import runtime, schema
 from wardsight.learners import importance
 from wardsight.learners.refit import refit_leaves
 from wardsight.operators import metrics
-from wardsight.operators.columns import union_tables, union_tagged
+from wardsight.operators.columns import union_tables
 from wardsight.operators.ranking import rank_report
 from wardsight.operators.series import Series
 from wardsight.operators.weights import labelled
 from wardsight.plans import analysis, ingest
 from wardsight.plans.bundle import Bundle
-from wardsight.plans.preparation import cut_charts, fit_features, whole_charts
+from wardsight.plans.preparation import IS_TRAINING, both_data_sets, cut_charts, fit_features, whole_charts
 from wardsight.plans.recipes import RECIPES, Recipe
 from wardsight.plans.scoring import publish_folder_predictions, score_with_every_model
 from wardsight.schema import DATA_SETS, LABEL, PATIENT
@@ -51,12 +51,11 @@ def _stored_cut_charts(train_lines: DataFrame, test_lines: DataFrame, output: st
     """Both data sets, cut at onset and kept in ``output``, where a restarted job finds them."""
     spark = train_lines.sparkSession
 
-    def ensure(name: str, lines: DataFrame) -> tuple[str, DataFrame]:
-        stored, _ = tables.materialize_once(spark, filesystem.join(output, f"cut_{name}"), lambda: cut_charts(lines).rows)
-        return name, stored
+    def ensure(name: str, lines: DataFrame) -> DataFrame:
+        return tables.materialize_once(spark, filesystem.join(output, f"cut_{name}"), lambda: cut_charts(lines).rows)[0]
 
     stored = runtime.run_together(spark, [partial(ensure, "train", train_lines), partial(ensure, "test", test_lines)])
-    return whole_charts(union_tagged(dict(stored), "data_set"))
+    return whole_charts(both_data_sets(*stored))
 
 
 def _train_and_publish(charts: Series, recipe: Recipe, output: str, source: str) -> tuple[Bundle, DataFrame]:
@@ -106,8 +105,7 @@ def compare_learners(
 
     ``output`` receives the ``comparison``, and the ``bundle`` of the model with the best test F1.
     """
-    charts = cut_charts(union_tagged(dict(zip(DATA_SETS, (train_lines, test_lines), strict=True)), "data_set"))
-    bundle, features = fit_bundle(charts, recipes, training="data_set = 'train'")
+    bundle, features = fit_bundle(cut_charts(both_data_sets(train_lines, test_lines)), recipes, IS_TRAINING)
     keys = ["model_name", "data_set"]
     counts = metrics.confusion(score_with_every_model(features, bundle), keys, LABEL)
     counts = metrics.sum_cells(counts, keys, product(bundle.models, DATA_SETS))

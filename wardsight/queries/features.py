@@ -54,7 +54,9 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized features of the training and the test patients, by statistics of the former."""
-    return preparation.fit_features(cut_charts(train_and_test_hours(spark, data_dir)), training="data_set = 'train'")[1]
+    charts = cut_charts(train_and_test_hours(spark, data_dir))
+    _, features = preparation.fit_features(charts, training=preparation.IS_TRAINING)
+    return features
 
 
 def saved_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 import io
 import tempfile
 import threading
-import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ CONCURRENT_JOBS = 6
 
 _lock = threading.RLock()
 _scratch_roots: dict[str, TemporaryFolder] = {}
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 _shipped_to: set[str] = set()
 
 
@@ -35,8 +37,6 @@ def build_session(name: str, master: str | None = None, settings: dict[str, str]
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            # Boosting runs hundreds of short Python tasks in a row, and each waits about 40 ms on loopback TCP.
-            "spark.python.unix.domain.socket.enabled": "true",
             **(settings or {}),
         }
     )
@@ -65,14 +65,29 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in this application's own part of the shared folder."""
+def _application_scratch(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _scratch_roots:
-            root = filesystem.join(shared_folder(spark), f"wardsight-{uuid.uuid4().hex}")
-            _scratch_roots[application] = TemporaryFolder(spark, root)
-        return filesystem.join(_scratch_roots[application].path, f"{name}-{uuid.uuid4().hex[:12]}")
+            _scratch_roots[application] = TemporaryFolder(spark, shared_folder(spark), "wardsight")
+        return _scratch_roots[application]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in this application's own part of the shared folder."""
+    return filesystem.unused_path((_scoped_scratch.get() or _application_scratch(spark)).path, name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block puts at a `scratch_path` as soon as it ends, as a job that runs for months must."""
+    folder = TemporaryFolder(spark, _application_scratch(spark).path, "scope")
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.remove()
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -99,7 +114,7 @@ def stage(frame: DataFrame) -> DataFrame:
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few literal rows, which Spark plans with their exact size and reads without Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -113,7 +128,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 
@@ -128,7 +143,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_path(spark, package.name)}.zip"
+        path = f"{filesystem.unused_path(_application_scratch(spark).path, package.name)}.zip"
         filesystem.create(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
         _shipped_to.add(application)

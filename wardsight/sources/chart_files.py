@@ -20,7 +20,7 @@ PAGE_LINES = 1000
 
 IS_CHART = f"endswith(file_path, '{SUFFIX}')"
 
-_DECIMAL_NUMBER = r"r'^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z'"
+_DECIMAL_NUMBER = r"r'^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
 _JUNK = "CAST('inf' AS DOUBLE)"
 _HEADER_NAMES = as_literals(schema.HEADER_NAMES.values())
 
@@ -61,10 +61,23 @@ def with_chart_keys(files: DataFrame) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add a file's non-empty ``text_lines`` and the field names of its ``header``, null if it has no line."""
+    """Add the field names in each file's first non-empty line as ``header``, which is null if there is none."""
+    first_line = r"regexp_extract(file_text, r'\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)')"
+    return assign(files, {"header": rf"transform(split(nullif({first_line}, ''), r'\|'), name -> trim(name))"})
+
+
+def _pages(files: DataFrame, source: Sequence[str]) -> DataFrame:
+    """The lines after each header in runs of `PAGE_LINES`, with the header's ``width`` and the chart columns' ``places``."""
     text = "IF(startswith(file_text, '\ufeff'), substring(file_text, 2), file_text)"
-    lined = assign(files, {"text_lines": rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"})
-    return assign(lined, {"header": r"transform(split(get(text_lines, 0), r'\|'), name -> trim(name))"})
+    lined = assign(_with_header(files), {"lines": rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"})
+    starts = f"sequence(1, greatest(size(lines) - 1, 1), {PAGE_LINES})"
+    page = f"named_struct('first_line', first, 'page', slice(lines, first + 1, {PAGE_LINES}))"
+    return lined.selectExpr(
+        *source,
+        "size(header) AS width",
+        f"transform({_HEADER_NAMES}, name -> CAST(array_position(header, name) AS INT) - 1) AS places",
+        f"inline(transform({starts}, first -> {page}))",
+    )
 
 
 def parse_lines(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -75,51 +88,40 @@ def parse_lines(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     finite decimal number that fits its column. Files are dealt out in pages, so many tasks share a huge one.
     """
     source = ["file_path", *carry]
-    page_starts = f"sequence(1, greatest(size(text_lines) - 1, 1), {PAGE_LINES})"
-    pages = (
-        _with_header(files.where(IS_CHART))
-        .selectExpr(
-            *source,
-            "size(header) AS width",
-            f"transform({_HEADER_NAMES}, name -> CAST(array_position(header, name) AS INT) - 1) AS places",
-            f"""inline(transform({page_starts},
-                first -> named_struct('first_line', first, 'page', slice(text_lines, first + 1, {PAGE_LINES}))))""",
-        )
-        .repartition(runtime.parallelism(files.sparkSession), "file_path", "first_line")
-    )
+    pages = _pages(files.where(IS_CHART), source).repartition("file_path", "first_line")
     lines = pages.selectExpr(*source, "width", "places", "first_line", "posexplode(page) AS (offset, text)")
-    fields = assign(lines, {"fields": r"split(text, r'\|')"})
-    tokens = assign(fields, {"tokens": "transform(places, place -> trim(get(fields, place)))", "torn": "size(fields) != width"})
-    numbers = assign(
-        tokens,
-        {
-            "numbers": f"""transform(tokens, token -> CASE
-                WHEN token IS NULL OR token = 'NaN' OR token = '' THEN NULL
-                WHEN token RLIKE {_DECIMAL_NUMBER} THEN CAST(token AS DOUBLE)
-                ELSE {_JUNK} END)"""
-        },
-    )
-    values, misfits = {}, []
-    for place, (column, data_type) in enumerate(schema.CHART_TYPES.items()):
-        values[column] = f"numbers[{place}]"
-        if data_type != schema.DOUBLE:
-            values[column] = _whole_number(f"tokens[{place}]", f"numbers[{place}]", data_type.simpleString())
-            misfits.append(f"(numbers[{place}] IS NOT NULL AND {column} IS NULL)")
-    bad = " OR ".join(["torn", f"array_contains(numbers, {_JUNK})", f"array_contains(numbers, -{_JUNK})", *misfits])
-    return assign(numbers, values).selectExpr(
+    # Every field is read as a number, junk as infinity. Only junk in a chart column makes the line bad.
+    numbers = rf"""transform(split(text, r'\|'), field -> CASE
+        WHEN field = 'NaN' THEN NULL
+        WHEN field RLIKE {_DECIMAL_NUMBER} THEN CAST(field AS DOUBLE)
+        WHEN trim(field) NOT IN ('', 'NaN') THEN {_JUNK} END)"""
+    values, faults = {}, ["size(numbers) != width"]
+    for index, (column, data_type) in enumerate(schema.CHART_TYPES.items()):
+        number = f"get(numbers, places[{index}])"
+        if data_type == schema.DOUBLE:
+            values[column] = number
+            faults.append(f"abs({column}) = {_JUNK}")
+        else:
+            field = f"substring_index(substring_index(text, '|', places[{index}] + 1), '|', -1)"
+            values[column] = _whole_number(field, number, data_type.simpleString())
+            faults.append(f"({number} IS NOT NULL AND {column} IS NULL)")
+    return assign(assign(lines, {"numbers": numbers}), values).selectExpr(
         *source,
         f"CAST(first_line + offset AS BIGINT) AS {schema.LINE}",
         *schema.CHART_COLUMNS,
-        f"IF({bad}, text, NULL) AS bad_text",
+        f"IF({' OR '.join(faults)}, text, NULL) AS bad_text",
     )
 
 
-def _whole_number(token: str, number: str, type_name: str) -> str:
-    """The number as an integer type, or null if it is fractional or too large. A double is exact to 15 digits."""
-    exact = f"try_cast({token} AS DECIMAL(38, 19))"
+def _whole_number(field: str, number: str, type_name: str) -> str:
+    """The field's number as an integer type, or null if it is fractional or too large.
+
+    A double is exact to 15 digits; longer fields are read again as decimals.
+    """
+    exact = f"try_cast({field} AS DECIMAL(38, 19))"
     return f"""CASE
-        WHEN {number} != rint({number}) OR abs({number}) > 1e19D THEN NULL
-        WHEN length({token}) <= 15 AND abs({number}) < 1e15D OR {number} = 0 THEN try_cast({number} AS {type_name})
+        WHEN {number} IS NULL OR {number} != rint({number}) OR abs({number}) > 1e19D THEN NULL
+        WHEN {number} = 0 OR abs({number}) < 1e15D AND length({field}) <= 15 THEN try_cast({number} AS {type_name})
         WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {type_name}) END"""
 
 

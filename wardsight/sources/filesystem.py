@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def unused_path(folder: str, prefix: str) -> str:
+    """A path beneath ``folder`` whose name is random after ``prefix``."""
+    return join(folder, f"{prefix}-{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -67,11 +73,11 @@ def read(spark: SparkSession, path: str) -> bytes:
 class TemporaryFolder:
     """A folder that did not exist before this object made it, and the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._location = _locate(spark, path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = unused_path(parent, prefix)
+        self._system, self._location = _locate(spark, self.path)
         if self._system.exists(self._location):
-            raise FileExistsError(path)
+            raise FileExistsError(self.path)
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:

@@ -1,4 +1,4 @@
-"""Reading line tables and scored tables that a user points a job at, in whatever form they were saved."""
+"""Working with a table that a user points at, in whatever form it was saved."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return frame.toDF(*[_OTHER_NAMES.get(name, name) for name in frame.columns])
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The older version folders, finished or not, that the table at ``path`` no longer needs.
+
+    The library leaves them alone. A retention job may remove them once no reader is still using them.
+    """
+    in_use = set()
+    if filesystem.find(spark, tables.locate(spark, path), keyed_table.MANIFEST):
+        in_use = keyed_table.KeyedTable.open(spark, path).versions_in_use()
+    return [folder for folder in tables.older_versions(spark, path) if folder.rpartition("/")[2] not in in_use]
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """`read_table` with all chart columns, in their declared types; those that the table lacks are null.
 

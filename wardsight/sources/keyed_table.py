@@ -62,6 +62,10 @@ class KeyedTable:
             manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "layers": layers}
             filesystem.create(self.spark, filesystem.join(folder, MANIFEST), json.dumps(manifest).encode())
 
+    def versions_in_use(self) -> set[str]:
+        """The names of the versions that hold the layers in force."""
+        return {layer.partition("/")[0] for layer in self._layers()}
+
     def _layers(self) -> list[str]:
         current = tables.current_version(self.spark, self.path)
         return _read_manifest(self.spark, current)["layers"] if current else []

@@ -1,6 +1,6 @@
 """Reading tables, and publishing them so that a reader never sees half a result.
 
-A published table is a folder of numbered versions (``v000001``, ``v000002``, ...). Writing adds a version
+A published table is a folder of numbered versions (``v00000001`` and so on). Writing adds a version
 and marks it complete last; reading takes the newest complete one. So a new table replaces the old one in
 a single step, a stopped job leaves the old one in force, and nothing is ever overwritten or deleted.
 """
@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,10 @@ logger = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
 
-_VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9][0-9]*"
+_VERSION_DIGITS = 8
+_VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
+# The subfolder name of the empty text. URL encoding never yields brackets, so no other value has it.
+_UNNAMED = "(none)"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -35,23 +39,29 @@ def _version_number(folder: str) -> int:
     return int(folder.rpartition("/v")[2])
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the complete versions at ``path``, oldest first."""
-    markers = filesystem.find(spark, path, f"{_VERSION_PATTERN}/{COMPLETE_MARKER}")
-    return sorted((marker.rpartition("/")[0] for marker in markers), key=_version_number)
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(filesystem.find(spark, path, _VERSION_PATTERN), key=_version_number)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version at ``path``, if there is one."""
-    versions = complete_versions(spark, path)
-    return versions[-1] if versions else None
+    for folder in reversed(_versions(spark, path)):
+        if filesystem.exists(spark, filesystem.join(folder, COMPLETE_MARKER)):
+            return folder
+    return None
+
+
+def older_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all versions before the current one."""
+    current = current_version(spark, path)
+    return list(takewhile(lambda folder: folder != current, _versions(spark, path))) if current else []
 
 
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Give an unused folder to write to, which becomes the current version if the block ends normally."""
-    taken = map(_version_number, filesystem.find(spark, path, _VERSION_PATTERN))
-    folder = filesystem.join(path, f"v{max(taken, default=0) + 1:06d}")
+    taken = map(_version_number, _versions(spark, path))
+    folder = filesystem.join(path, f"v{max(taken, default=0) + 1:0{_VERSION_DIGITS}d}")
     yield folder
     filesystem.create(spark, filesystem.join(folder, COMPLETE_MARKER))
     logger.info("Published %s", folder)
@@ -95,7 +105,7 @@ def write_csv(frame: DataFrame, path: str, split_by: str | None = None, order_by
     frame = finite_only(frame)
     splits = [split_by] if split_by else []
     if split_by:
-        frame = frame.withColumn(split_by, F.url_encode(split_by))
+        frame = frame.withColumn(split_by, F.regexp_replace(F.url_encode(split_by), "^$", _UNNAMED))
     if order_by:
         frame = frame.orderBy(*splits, order_by).drop(order_by)
     with new_version(frame.sparkSession, path) as folder:
@@ -131,7 +141,7 @@ def read_csv(
         )
     frame = finite_only(spark.read.csv(folder, schema=layout, enforceSchema=False, **options))
     if split_by:
-        frame = frame.withColumn(split_by, F.coalesce(F.url_decode(split_by), F.lit("")))
+        frame = frame.withColumn(split_by, F.url_decode(F.replace(split_by, F.lit(_UNNAMED))))
     return frame.selectExpr(*[f"`{name}`" for name in layout.names])
 
 

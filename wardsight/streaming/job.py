@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardsight import runtime
 from wardsight.sources import filesystem
 from wardsight.sources.keyed_table import KeyedTable
 
@@ -36,5 +37,9 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", filesystem.join(self.output, "progress"))
-            .foreachBatch(lambda batch, _batch_id: self.absorb(batch))
+            .foreachBatch(self._run_batch)
         )
+
+    def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with runtime.scratch_scope(batch.sparkSession):
+            self.absorb(batch)
