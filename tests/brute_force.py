@@ -42,6 +42,10 @@ def assert_leaves_are_newton_steps(model: Ensemble, cases: pd.DataFrame, setting
         gradients, hessians = weights * (chance - labels), weights * chance * (1 - chance)
         for leaf in (node for node in tree.values() if node.left_no == -1):
             members = reached == leaf.node_no
-            value = settings.learning_rate * np.clip(-gradients[members].sum() / (hessians[members].sum() + 1), -cap, cap)
-            assert (leaf.leaf_value, leaf.cover) == pytest.approx((value, hessians[members].sum()), rel=tolerance, abs=tolerance)
+            value = settings.learning_rate * np.clip(
+                -gradients[members].sum() / (hessians[members].sum() + 1), -cap, cap
+            )
+            assert (leaf.leaf_value, leaf.cover) == pytest.approx(
+                (value, hessians[members].sum()), rel=tolerance, abs=tolerance
+            )
             margins[members] += value

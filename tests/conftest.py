@@ -46,5 +46,7 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """No rows anywhere, except in the saved scaler and trees, which are always whole."""
-    tables = {name: rows if name in ("saved_scaler", "saved_trees") else [] for name, rows in odd_tables.build(7).items()}
+    tables = {
+        name: rows if name in ("saved_scaler", "saved_trees") else [] for name, rows in odd_tables.build(7).items()
+    }
     return odd_tables.write(tables, tmp_path_factory.mktemp("empty"))

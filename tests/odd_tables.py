@@ -57,21 +57,27 @@ LABEL_PATTERNS = (
     [0] * 3 + [1] * 9,
     [0, 1] + [0] * 12,
 )
-ODD_FIELDS = ("", " ", " 7 ", "1.2e2", "+.5", "5.", "1.0", "-0", "1E+1", "nan", "err", "37,5", ">500", "1d", "0x1p3", "inf")
-ODD_FIELDS += ("1e999", "-1e999", "1.5", "3000000000", "1e19", "\t7", '"7"', "\u0663", "1_0", ".", "-", "1e")
+ODD_FIELDS = (
+    *("", " ", " 7 ", "1.2e2", "+.5", "5.", "1.0", "-0", "1E+1", "1.5", "3000000000", "1e19", "1e999", "-1e999"),
+    *("nan", "inf", "err", "37,5", ">500", "1d", "0x1p3", "\t7", '"7"', "\u0663", "1_0", ".", "-", "1e"),
+)
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def _chart(random: Random, labels: list) -> list[dict]:
     """Lines with gaps everywhere, a constant column, a column that is never measured, and changing cohorts."""
     measured = {name: random.choice([0, 0.1, 0.5, 0.9]) for name in MEASUREMENTS}
-    ages = random.choice([[None], [0.0], [18.0], [30.0, None], [45.5], [45.5], [70.0, 70.5, None], [100.0, 111.0], [math.nan, 62.0]])
+    ages = random.choice(
+        [[None], [0.0], [18.0], [30.0, None], [45.5], [45.5], [70.0, 70.5, None], [100.0, 111.0], [math.nan, 62.0]]
+    )
     genders = random.choice([[0], [0], [1], [1], [None], [0, 1, None], [2]])
     lines, hour = [], random.choice([0, 0, 25, 50, 395])
     for label in labels:
         hour += random.choice([1, 1, 1, 1, 1, 0, 3, -2])
         line = {
-            name: round(random.gauss(50, 10), 1) if random.random() < share else random.choice([None, None, math.nan, math.inf])
+            name: round(random.gauss(50, 10), 1) if random.random() < share else random.choice(
+                [None, None, math.nan, math.inf]
+            )
             for name, share in measured.items()
         }
         line |= {"magnesium": random.choice([2.0, None]), "calcium": None, "hosp_adm_time": -3.5}
@@ -145,7 +151,9 @@ def _feed(random: Random, train: list[dict]) -> list[dict]:
         {
             "message_id": message_id,
             "sent_at": START + timedelta(days=random.randrange(3)),
-            "charted_at": random.choice([None, START - timedelta(microseconds=1), START + timedelta(hours=random.randrange(72))]),
+            "charted_at": random.choice(
+                [None, START - timedelta(microseconds=1), START + timedelta(hours=random.randrange(72))]
+            ),
             **line,
         }
         for message_id, line in zip(random.sample(range(10_000), len(lines)), lines, strict=True)
@@ -217,7 +225,8 @@ def build(seed: int) -> dict[str, list[dict]]:
             for gender in (0, 1)
         ],
         "saved_scaler": [
-            {"feature": feature, "center": random.gauss(50, 2), "spread": random.uniform(5, 10)} for feature in SCALED_FEATURES
+            {"feature": feature, "center": random.gauss(50, 2), "spread": random.uniform(5, 10)}
+            for feature in SCALED_FEATURES
         ],
         "saved_trees": [
             {"model_name": kind, **node._asdict()}

@@ -27,7 +27,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def run_queries(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[Callable, Future[pa.Table]]:
-    """Run queries a few at a time, as small ones mostly wait for Spark. A failure shows when its result is asked for."""
+    """Run queries a few at a time, as small ones mostly wait for Spark. A failure shows in its result."""
 
     def run(query: Callable) -> pa.Table:
         return query(spark, data_dir).toArrow()
@@ -47,12 +47,16 @@ def _comparable(table: pa.Table) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows in any order. Doubles may differ by rounding, but null is never NaN."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
             np.testing.assert_array_equal(actual[name].is_null(), expected[name].is_null(), err_msg=name)
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name
+            )
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             got, wanted = next((got, wanted) for got, wanted in pairs if got[name] != wanted[name])

@@ -16,7 +16,9 @@ from wardsight.plans.recipes import GRIDS, RECIPES
 from wardsight.sources import tables
 from wardsight.sources.handover import read_table
 
-EXPLORATION = "column_summary correlations patient_histograms patient_curves signal_histograms signal_curves headline_figures"
+EXPLORATION = (
+    "column_summary correlations patient_histograms patient_curves signal_histograms signal_curves headline_figures"
+)
 
 # Each command line with the tables that it must publish in the output folder.
 COMMANDS = {
@@ -35,7 +37,7 @@ COMMANDS = {
     "refit {lines} {bundle} {output}": "",
     "analyze {trained}/scored_test {bundle} {output}": "subgroups split_importance impurity_importance",
     "score {charts} {bundle} {output}": "predictions quarantine",
-    "backtest {lines} {bundle} {output}": "hourly_risk",
+    "backtest {lines} {bundle} {output}": "hourly_risk alert_lead_times",
     "apply-uploads {charts} {data}/chart_uploads.parquet {output}": "charts quarantine",
     "apply-feed {lines} {data}/hour_feed.parquet {output} --bundle {bundle}": "lines scores score_changes",
     "watch-charts {charts} {output}": "merged quarantine",

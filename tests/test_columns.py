@@ -29,15 +29,26 @@ def test_stay_bands_are_closed_on_the_left(spark):
 
 def test_only_the_suffix_is_taken_off_a_file_name(spark):
     paths = numbered(spark, ["train/steps.psv", "a/b/p.psv.psv", "top.psv"], "string")
-    parts = paths.select("place", names.parent_folder("value").alias("folder"), names.file_stem("value", ".psv").alias("stem"))
+    parts = paths.select(
+        "place", names.parent_folder("value").alias("folder"), names.file_stem("value", ".psv").alias("stem")
+    )
     assert rows_of(parts) == [(0, "train", "steps"), (1, "a/b", "p.psv"), (2, "", "top")]
 
 
 def test_ids_are_numbered_by_their_last_number(splitting_spark):
-    ordered = ["p_000", "P_2", "p_2", "s3_p_007", *(f"p_{n}" for n in range(10, 300)), "p_" + "9" * 22, "p_1" + "0" * 22]
+    ordered = [
+        "p_000",
+        "P_2",
+        "p_2",
+        "s3_p_007",
+        *(f"p_{n}" for n in range(10, 300)),
+        "p_" + "9" * 22,
+        "p_1" + "0" * 22,
+    ]
     ordered += ["", "Zed", "abc"]
     ids = splitting_spark.createDataFrame([("run", name) for name in reversed(ordered)], "run string, id string")
-    assert rows_of(ranking.number_by_numeric_id(ids, ["run"], "id"), "row_no", "id") == list(enumerate(ordered, start=1))
+    numbered_ids = ranking.number_by_numeric_id(ids, ["run"], "id")
+    assert rows_of(numbered_ids, "row_no", "id") == list(enumerate(ordered, start=1))
 
 
 def test_folds_are_consecutive_blocks_of_each_class(splitting_spark):

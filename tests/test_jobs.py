@@ -22,7 +22,11 @@ from wardsight.sources import chart_files, tables
 from wardsight.sources.catalog import table
 from wardsight.sources.keyed_table import KeyedTable
 
-QUICK_RECIPES = [Recipe(Boosting(trees=3, max_depth=2)), Recipe(AdaBoost(rounds=3)), Recipe(Forest(trees=3, max_depth=2))]
+QUICK_RECIPES = [
+    Recipe(Boosting(trees=3, max_depth=2)),
+    Recipe(AdaBoost(rounds=3)),
+    Recipe(Forest(trees=3, max_depth=2)),
+]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +46,9 @@ def test_merging_again_replaces_the_earlier_tables(spark, tmp_path):
 
 
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
-    merged = ingest.merge_charts(chart_files.read_chart_folder(spark, write_files(tmp_path / "in", {})), tmp_path / "out")
+    merged = ingest.merge_charts(
+        chart_files.read_chart_folder(spark, write_files(tmp_path / "in", {})), tmp_path / "out"
+    )
     assert (merged.columns, merged.count()) == (schema.MERGED_LINES.names, 0)
 
 
@@ -50,7 +56,13 @@ def test_only_absent_and_unfinished_tables_are_merged(spark, tmp_path):
     ingest.merge_once(chart_table(spark, {"train/p.psv": "HR\n1"}), tmp_path)
     spark.range(5).write.parquet(f"{ingest.folder_home(tmp_path, 'test')}/merged/v00000001")
 
-    texts = {"train/p.psv": "HR\n9", "train/inner/p.psv": "HR\n2", "test/p.psv": "HR\n3", "p.psv": "HR", "stray/p.bak": "HR\n4"}
+    texts = {
+        "train/p.psv": "HR\n9",
+        "train/inner/p.psv": "HR\n2",
+        "test/p.psv": "HR\n3",
+        "p.psv": "HR",
+        "stray/p.bak": "HR\n4",
+    }
     merged = ingest.merge_once(chart_table(spark, texts), tmp_path)
     assert [(folder, built, rows_of(lines, "hr")) for folder, lines, built in merged] == [
         ("", True, []),
@@ -78,7 +90,10 @@ def test_a_bundle_comes_back_exactly_as_it_was_saved(spark, bundle, tmp_path):
     original.save(tmp_path)
     loaded = Bundle.load(spark, tmp_path)
     assert rows_of(loaded.preparation.cohort_means) == rows_of(original.preparation.cohort_means)
-    assert (loaded.preparation.scaler, loaded.preparation.rollup) == (original.preparation.scaler, original.preparation.rollup)
+    assert (loaded.preparation.scaler, loaded.preparation.rollup) == (
+        original.preparation.scaler,
+        original.preparation.rollup,
+    )
     assert loaded.feature_names == original.feature_names
     assert rows_of(loaded.nodes(spark)) == rows_of(original.nodes(spark))
 
@@ -103,7 +118,9 @@ def test_a_bundle_that_names_an_unknown_feature_or_lacks_a_model_says_so(bundle)
 def test_test_data_never_influences_the_model(spark, odd_dir, tmp_path, recipe):
     train, test = table(spark, odd_dir, "train_hours"), table(spark, odd_dir, "test_hours")
     scored = training.train_and_evaluate(train, test, tmp_path / "first", recipe)
-    other = training.train_and_evaluate(train, test.withColumn("hr", test.hr * 100).limit(300), tmp_path / "second", recipe)
+    other = training.train_and_evaluate(
+        train, test.withColumn("hr", test.hr * 100).limit(300), tmp_path / "second", recipe
+    )
     assert_same_table(*(result.where("data_set = 'train'").toArrow() for result in (scored, other)))
 
 
@@ -145,7 +162,9 @@ def test_a_search_publishes_its_results_even_with_empty_folds(spark, odd_dir, tm
 
 def test_refitting_saves_a_new_bundle_and_leaves_the_old_one(spark, odd_dir, bundle, tmp_path):
     bundle.save(tmp_path / "old")
-    leaves = training.refresh_boosting(table(spark, odd_dir, "train_hours"), Bundle.load(spark, tmp_path / "old"), tmp_path)
+    leaves = training.refresh_boosting(
+        table(spark, odd_dir, "train_hours"), Bundle.load(spark, tmp_path / "old"), tmp_path
+    )
     assert Bundle.load(spark, tmp_path / "old").model().nodes.equals(bundle.model().nodes)
     saved = Bundle.load(spark, tmp_path / "bundle").model("boosting").to_table(spark).where("left_no = -1")
     assert rows_of(saved, "tree_no", "node_no", "leaf_value") == rows_of(leaves, "tree_no", "node_no", "leaf_value")

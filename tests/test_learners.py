@@ -22,13 +22,17 @@ from wardsight.learners.validation import Grid
 from wardsight.operators import metrics
 
 TASK = LearningTask("id", "label", ("strong", "gappy", "noise", "ward"), categories={"ward": 6}, fills={"ward": -1.0})
-SMALL_LEARNERS = [Boosting(trees=6, max_depth=3, learning_rate=0.5, positive_weight=2), AdaBoost(rounds=8), Forest(trees=12)]
+SMALL_LEARNERS = [
+    Boosting(trees=6, max_depth=3, learning_rate=0.5, positive_weight=2),
+    AdaBoost(rounds=8),
+    Forest(trees=12),
+]
 
 every_learner = pytest.mark.parametrize("estimator", SMALL_LEARNERS, ids=lambda estimator: estimator.kind)
 
 
 def planted(size: int, seed: int) -> pd.DataFrame:
-    """Rows that are positive for a high ``strong``, a null ``gappy`` and the wards 1 and 4. Features have few values."""
+    """Coarse features, with a label that rises with ``strong``, a null ``gappy`` and the wards 1 and 4."""
     random = np.random.default_rng(seed)
     cases = pd.DataFrame({name: random.integers(-8, 9, size) / 4 for name in ("strong", "gappy", "noise")})
     cases["gappy"] = cases.gappy.where(random.random(size) > 0.15)
@@ -47,12 +51,11 @@ def rows(spark, cases):
     return spark.createDataFrame(pa.table(cases))
 
 
-@pytest.fixture(params=["one shard", "collected sums", "merged sums"])
+@pytest.fixture(params=["collected sums", "merged sums"])
 def sharding(request, monkeypatch):
     """Each of the ways in which a pass gets from the shards to the total."""
-    if request.param != "one shard":
-        monkeypatch.setattr(passes, "MAX_TASK_LOAD", 200)
     if request.param == "merged sums":
+        monkeypatch.setattr(passes, "MAX_TASK_LOAD", 200)
         monkeypatch.setattr(passes, "FAN_IN", 3)
 
 
@@ -71,9 +74,10 @@ def test_a_planted_signal_is_found_and_carries_over_to_new_rows(spark, rows, est
     combine = np.mean if model.kind == "forest" else np.sum
     assert column(scored, "score", "id") == pytest.approx(combine(values, axis=0))
 
-    shares = dict(rows_of(importance.impurity_importance(model.to_table(spark), TASK.features), "feature", "importance"))
-    assert shares["strong"] > shares["noise"]
-    assert sum(shares.values()) == pytest.approx(1)
+    nodes = model.to_table(spark)
+    by_gain = importance.split_importance(nodes, TASK.features).where("importance_type = 'gain'")
+    assert column(by_gain, "feature", "rank_no")[::3] == ["strong", "noise"]
+    assert sum(column(importance.impurity_importance(nodes, TASK.features), "importance")) == pytest.approx(1)
 
 
 @every_learner
@@ -90,7 +94,9 @@ def test_training_survives_an_absent_class(rows, estimator, condition, predictio
 
 @every_learner
 def test_training_survives_a_single_row_of_nulls(spark, rows, estimator):
-    blank = spark.createDataFrame([(1, 0, None, None, None, None)], "id int, label int, strong double, gappy double, noise double, ward int")
+    blank = spark.createDataFrame(
+        [(1, 0, None, None, None, None)], "id int, label int, strong double, gappy double, noise double, ward int"
+    )
     assert estimator.fit(blank, TASK).transform(rows).where("probability BETWEEN 0 AND 0.5").count() == 900
 
 
@@ -139,7 +145,7 @@ def test_each_tree_draws_its_own_share_of_the_rows(rows):
 def test_refitted_leaves_are_newton_steps_on_the_old_splits(spark, rows, cases, sharding):
     old = Forest(trees=4, max_depth=6).fit(spark.createDataFrame(pa.table(planted(3000, seed=2))), TASK)
     settings = Boosting(learning_rate=0.5)
-    model, reached = refit_leaves(Ensemble("boosting", old.nodes), rows, "id", "label", settings)
+    model, reached = refit_leaves(Ensemble("boosting", old.nodes), rows, "id", "label", settings.objective)
     assert model.nodes.drop_columns(["leaf_value", "cover"]).equals(old.nodes.drop_columns(["leaf_value", "cover"]))
     assert_leaves_are_newton_steps(model, cases, settings, tolerance=1e-10)
     assert reached[model.walker.roots].tolist() == [900] * 4
@@ -155,7 +161,8 @@ def test_one_adaboost_stump_worked_by_hand(spark):
 
 @pytest.mark.parametrize("rate", [0.5, 1.0])
 def test_adaboost_matches_brute_force(rows, cases, sharding, rate):
-    filled, signs, margins = cases.fillna({"gappy": 0, "ward": -1}), 2 * cases.label.to_numpy() - 1, np.zeros(len(cases))
+    filled = cases.fillna({"gappy": 0, "ward": -1})
+    signs, margins = 2 * cases.label.to_numpy() - 1, np.zeros(len(cases))
     stumps = AdaBoost(rounds=6, learning_rate=rate).stumps(rows, TASK)
     assert len(stumps) == 6
 
@@ -206,6 +213,7 @@ def test_forest_leaves_hold_the_weighted_share_of_positives(rows, cases, class_w
     "grid",
     [
         Grid(Boosting(learning_rate=0.3, subsample=0.75), {"trees": (2, 4), "max_depth": (1, 2)}),
+        Grid(Boosting(trees=4, max_depth=3), {"learning_rate": (0.1, 0.9), "leaf_cap": (0.3, 2.0)}),
         Grid(AdaBoost(), {"learning_rate": (0.5, 1.0), "rounds": (1, 4)}),
         Grid(Forest(max_depth=3), {"trees": (3, 6), "class_weights": ("balanced", "none")}),
     ],
@@ -213,14 +221,15 @@ def test_forest_leaves_hold_the_weighted_share_of_positives(rows, cases, class_w
 )
 def test_a_shared_search_scores_like_separate_fits(rows, grid, monkeypatch):
     with monkeypatch.context() as many_shards:
-        many_shards.setattr(passes, "LEARNERS_PER_TASK", 3)
+        many_shards.setattr(passes, "MODELS_PER_TASK", 3)
         many_shards.setattr(passes, "MAX_TASK_LOAD", 900)
         many_shards.setattr(passes, "FAN_IN", 4)
         results = grid.search(rows, TASK, 3).orderBy("candidate").collect()
     assert [row.rank_no for row in sorted(results, key=lambda row: (-row.mean_f1, row.candidate))] == [1, 2, 3, 4]
     for row in results[2:] if grid.base.kind == "forest" else results:
         fold = row.candidate % 3
-        model = replace(grid.base, **{name: row[name] for name in grid.choices}).fit(rows.where(f"fold != {fold}"), TASK)
+        candidate = replace(grid.base, **{name: row[name] for name in grid.choices})
+        model = candidate.fit(rows.where(f"fold != {fold}"), TASK)
         assert row[f"f1_fold{fold}"] == pytest.approx(f1_of(model, rows.where(f"fold = {fold}")))
         assert row.mean_f1 == pytest.approx((row.f1_fold0 + row.f1_fold1 + row.f1_fold2) / 3)
 

@@ -56,7 +56,10 @@ def test_only_the_needed_columns_are_read(large_spark, sample_dir, query, column
 def test_parsing_and_preparation_stay_in_the_jvm_and_pair_nothing_up(large_spark, sample_dir):
     frames = [
         chart_files.parse_lines(table(large_spark, sample_dir, "chart_files")),
-        *(query(large_spark, sample_dir) for query in (lines.cohort_means, lines.imputation_sources, runs.run_disagreement)),
+        *(
+            query(large_spark, sample_dir)
+            for query in (lines.cohort_means, lines.imputation_sources, runs.run_disagreement)
+        ),
     ]
     for frame in frames:
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(frame))

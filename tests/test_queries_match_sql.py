@@ -22,6 +22,7 @@ from wardsight.queries import (
 
 STATEMENTS = {
     ingest.read_chart_lines: ingest_sql.CHART_LINES_SQL,
+    ingest.quarantined_lines: ingest_sql.QUARANTINED_LINES_SQL,
     ingest.chart_file_audit: ingest_sql.CHART_FILE_AUDIT_SQL,
     ingest.chart_consistency_audit: ingest_sql.CHART_CONSISTENCY_AUDIT_SQL,
     ingest.merge_chart_files: ingest_sql.MERGED_LINES_SQL,
@@ -73,6 +74,7 @@ STATEMENTS = {
     saved_models.ensemble_size_curve: saved_models_sql.ENSEMBLE_SIZE_CURVE_SQL,
     saved_models.f1_by_cutoff: saved_models_sql.F1_BY_CUTOFF_SQL,
     saved_models.hourly_risk_backtest: saved_models_sql.HOURLY_RISK_SQL,
+    saved_models.alert_lead_times: saved_models_sql.ALERT_LEAD_TIMES_SQL,
     saved_models.rescore_changed_patients: saved_models_sql.RESCORED_PATIENTS_SQL,
     saved_models.split_importance: saved_models_sql.SPLIT_IMPORTANCE_SQL,
     saved_models.impurity_importance: saved_models_sql.IMPURITY_IMPORTANCE_SQL,

@@ -159,4 +159,6 @@ def test_trailing_windows_reach_across_blocks(spark):
     size = 2 * rollup.TRAILING_BLOCK_ROWS + 5
     rows = spark.range(1, size + 1).selectExpr("'long' AS key", "id AS place")
     summed = rollup.trailing(rows, ["key"], "place", 10, {"recent": "sum(place)"})
-    assert column(summed, "recent", "place") == [sum(range(max(place - 9, 1), place + 1)) for place in range(1, size + 1)]
+    assert column(summed, "recent", "place") == [
+        sum(range(max(place - 9, 1), place + 1)) for place in range(1, size + 1)
+    ]

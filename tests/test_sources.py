@@ -78,7 +78,24 @@ def test_a_real_folder_is_read_and_audited(spark, tmp_path):
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\r", "NaN", "null", "#", "\u00e9"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        "a\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "NaN",
+        "null",
+        "#",
+        "\u00e9",
+    ]
     numbers = [None, math.nan, -math.inf, 0.1 + 0.2, 5e-324, 1e300, *[1.0] * 10]
     rows = list(zip(range(16), texts, numbers, strict=True))
     tables.write_csv(spark.createDataFrame(rows, "place int, text string, number double"), tmp_path)
@@ -123,7 +140,9 @@ def test_a_table_that_was_never_completed_is_not_read(spark, tmp_path):
 @pytest.mark.parametrize("as_parquet", [False, True])
 def test_a_merged_table_from_another_tool_gets_chart_columns_and_line_numbers(spark, tmp_path, as_parquet):
     path = tmp_path / "merged.csv"
-    path.write_bytes(b"HR,Unit,ICULOS,SepsisLabel,patient_id\r\n80.5,a,9.0,0,007\r\n,a,2.0,0,007\r\nNaN,b,5.0,1,007\r\n")
+    path.write_bytes(
+        b"HR,Unit,ICULOS,SepsisLabel,patient_id\r\n80.5,a,9.0,0,007\r\n,a,2.0,0,007\r\nNaN,b,5.0,1,007\r\n"
+    )
     if as_parquet:
         handover.read_table(spark, path).write.parquet(str(path := tmp_path / "merged"))
     lines = handover.read_line_table(spark, path)
@@ -141,7 +160,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
 
     expected = {}
     for size in (3000, 5, 0, 5, 5, 3000, 5):
-        changed = {key: [random.random() for _ in range(random.choice([1, 2]))] for key in random.sample(range(size + 9), size)}
+        changed = {
+            key: [random.random() for _ in range(random.choice([1, 2]))] for key in random.sample(range(size + 9), size)
+        }
         deleted = random.sample(range(12), 3)
         rows = runtime.local_frame(spark, [(key, value) for key, values in changed.items() for value in values], layout)
         table.upsert(rows, delete=runtime.local_frame(spark, zip(deleted), schema.struct(key=schema.LONG)))

@@ -13,11 +13,15 @@ from wardsight.schema import CHART_COLUMNS, SCALED_FEATURES
 
 def distributions_of(spark, groups: dict[int, list[float]]) -> Distributions:
     rows = spark.createDataFrame([(group, x) for group, xs in groups.items() for x in xs], "group_value int, x double")
-    return Distributions.of(profile.value_counts(rows, ["x"], ["group_value"]).withColumnRenamed("column_name", "chart"))
+    return Distributions.of(
+        profile.value_counts(rows, ["x"], ["group_value"]).withColumnRenamed("column_name", "chart")
+    )
 
 
 def test_quartiles_are_interpolated(spark):
-    rows = spark.createDataFrame([(1, 9, None), (2, None, None), (3, None, None), (4, None, None)], "a int, b int, c int")
+    rows = spark.createDataFrame(
+        [(1, 9, None), (2, None, None), (3, None, None), (4, None, None)], "a int, b int, c int"
+    )
     assert rows_of(profile.describe(rows, ["a", "b", "c"])) == [
         ("a", 4, 2.5, pytest.approx(1.290994), 1.0, 1.75, 2.5, 3.25, 4.0),
         ("b", 1, 9.0, None, 9.0, 9.0, 9.0, 9.0, 9.0),
@@ -40,13 +44,16 @@ def test_correlation_uses_only_the_rows_that_a_pair_shares(spark):
 def test_correlation_survives_a_large_offset(spark):
     x, noise = np.random.default_rng(0).normal(size=(2, 3000))
     a, b = x + 1e7, x + noise - 1e7
-    pairs = correlation_pairs(spark.createDataFrame(zip(a.tolist(), b.tolist(), strict=True), "a double, b double"), ["a", "b"])
+    pairs = correlation_pairs(
+        spark.createDataFrame(zip(a.tolist(), b.tolist(), strict=True), "a double, b double"), ["a", "b"]
+    )
     assert pairs.first().correlation == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
 
 
 def test_a_column_is_relevant_only_strictly_above_the_threshold(spark):
     rows = spark.range(20).selectExpr("id", "IF(id < 17, 1, NULL) AS a", "IF(id < 18, 1, NULL) AS b")
-    assert rows_of(profile.coverage(rows, ["id"], ["a", "b"], 85), "column_name", "relevant") == [("a", False), ("b", True)]
+    coverage = profile.coverage(rows, ["id"], ["a", "b"], 85)
+    assert rows_of(coverage, "column_name", "relevant") == [("a", False), ("b", True)]
 
 
 def test_groups_share_their_bins_and_each_has_area_one(spark):
@@ -64,7 +71,9 @@ def test_a_density_curve_uses_scotts_bandwidth_and_needs_two_values(spark):
 def test_a_merged_curve_stays_close_when_an_outlier_puts_the_bulk_between_its_points(spark):
     bulk = np.random.default_rng(0).normal(27.5, 0.5, 4000).tolist()
     distributions = distributions_of(spark, {0: bulk, 1: [0.0, 995.0]})
-    exact, merged = (column(distributions.curves(200, cells), "density", "group_value", "point_no") for cells in (None, 128))
+    exact, merged = (
+        column(distributions.curves(200, cells), "density", "group_value", "point_no") for cells in (None, 128)
+    )
     assert merged == pytest.approx(exact, rel=0.01, abs=1e-12)
 
 
@@ -91,13 +100,19 @@ def test_a_probability_on_a_cutoff_does_not_clear_it(spark):
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def approximations(request, spark):
     data_dir = request.getfixturevalue(request.param)
-    queries = [profiles.approx_quartiles, profiles.approx_coverage, profiles.signal_density_curves, features.approx_feature_bins]
+    queries = [
+        profiles.approx_quartiles,
+        profiles.approx_coverage,
+        profiles.signal_density_curves,
+        features.approx_feature_bins,
+    ]
     return data_dir, run_queries(spark, data_dir, queries)
 
 
 def test_sketched_quartiles_are_within_a_thousandth_of_their_rank(approximations):
     data_dir, results = approximations
-    lines, estimates = run_sql(lines_sql.TRAIN_LINES_SQL, data_dir), results[profiles.approx_quartiles].result().to_pylist()
+    lines = run_sql(lines_sql.TRAIN_LINES_SQL, data_dir)
+    estimates = results[profiles.approx_quartiles].result().to_pylist()
     assert len(estimates) == 3 * len(CHART_COLUMNS)
     for row in estimates:
         values, share = lines[row["column_name"]].drop_null().to_numpy(), row["quartile"] / 4

@@ -121,7 +121,7 @@ def train_folders(spark: SparkSession, charts: str, output: str, recipe: str = "
 def compare(spark: SparkSession, lines: str, test_lines: str, output: str) -> None:
     """Train boosting, AdaBoost and a forest on the same features, and save the best."""
     data = read_line_table(spark, lines), read_line_table(spark, test_lines)
-    _show(training.compare_learners(*data, output, [RECIPES[kind] for kind in GRIDS]), "data_set", "rank_no")
+    _show(training.compare_learners(*data, output), "data_set", "rank_no")
 
 
 def tune(spark: SparkSession, lines: str, output: str, learner: str = "boosting") -> None:
@@ -162,14 +162,18 @@ def score(spark: SparkSession, charts: str, bundle: str, output: str, model: str
 
 
 def backtest(spark: SparkSession, lines: str, bundle: str, output: str, model: str | None = None) -> None:
-    """Score every hour of each chart from what was known by then."""
-    hourly = scoring.hourly_risk(preparation.cut_charts(read_line_table(spark, lines)), Bundle.load(spark, bundle), model)
-    tables.write_parquet(hourly, filesystem.join(output, "hourly_risk"))
+    """Score every hour of each chart from what was known by then, and tell how early the model warns."""
+    charts = preparation.cut_charts(read_line_table(spark, lines))
+    hourly = scoring.hourly_risk(charts, Bundle.load(spark, bundle), model)
+    hourly = tables.write_parquet(hourly, filesystem.join(output, "hourly_risk"))
+    leads = _publish(analysis.alert_lead_times(hourly, charts.keys), output, "alert_lead_times")
+    _show(leads.groupBy("outcome").count(), "outcome")
 
 
 def apply_uploads(spark: SparkSession, charts: str, uploads: str, output: str) -> None:
     """Merge new, corrected and withdrawn files into the stored charts."""
-    updates.apply_uploads(read_chart_folder(spark, charts), tables.read_parquet(spark, uploads, schema.CHART_UPLOADS), output)
+    deliveries = tables.read_parquet(spark, uploads, schema.CHART_UPLOADS)
+    updates.apply_uploads(read_chart_folder(spark, charts), deliveries, output)
 
 
 def apply_feed(spark: SparkSession, lines: str, messages: str, output: str, bundle: str | None = None) -> None:

@@ -6,15 +6,19 @@ from itertools import pairwise
 from wardsight.functions.numbers import double
 
 
-def _first_match(conditions: Sequence[str]) -> str:
-    return f"CASE {' '.join(f'WHEN {condition} THEN {code}' for code, condition in enumerate(conditions))} END"
-
-
 def bin_right_closed(column: str, edges: Sequence[float]) -> str:
     """SQL for the number, from 0, of the interval ``(low, high]`` that holds the column's value."""
-    return _first_match([f"`{column}` > {double(low)} AND `{column}` <= {double(high)}" for low, high in pairwise(edges)])
+    return _interval_number(f"`{column}` > {{low}} AND `{column}` <= {{high}}", edges)
 
 
 def assign_band(column: str, edges: Sequence[float]) -> str:
     """SQL for the number, from 0, of the interval ``[low, high)`` that holds the column's value."""
-    return _first_match([f"`{column}` >= {double(low)} AND `{column}` < {double(high)}" for low, high in pairwise(edges)])
+    return _interval_number(f"`{column}` >= {{low}} AND `{column}` < {{high}}", edges)
+
+
+def _interval_number(within: str, edges: Sequence[float]) -> str:
+    branches = [
+        f"WHEN {within.format(low=double(low), high=double(high))} THEN {number}"
+        for number, (low, high) in enumerate(pairwise(edges))
+    ]
+    return f"CASE {' '.join(branches)} END"

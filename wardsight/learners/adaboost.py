@@ -6,15 +6,18 @@ Each stump comes from one pass that sums the row weights by feature, bin and cla
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from wardsight.learners import passes, validation
+from wardsight.learners.additive import Block, Learner, Sums
 from wardsight.learners.binning import Binning
 from wardsight.learners.ensemble import Ensemble, Node
 from wardsight.learners.task import LearningTask
+from wardsight.learners.validation import Trial
 from wardsight.operators.columns import assign
 
 BINS = 255
@@ -43,6 +46,10 @@ class AdaBoost:
     rounds: int = 170
     learning_rate: float = 1.0
 
+    def __post_init__(self):
+        if min(self.rounds, self.learning_rate) <= 0:
+            raise ValueError("rounds and learning_rate must be positive.")
+
     def stumps(self, rows: DataFrame, task: LearningTask) -> list[Stump]:
         """Train on ``rows``. There are fewer stumps than asked for only if one is perfect or no split exists."""
         filled, binning = _fill_and_bin(rows, task)
@@ -51,21 +58,17 @@ class AdaBoost:
 
     def fit(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """The `stumps` as a model."""
-        stumps = enumerate(self.stumps(rows, task))
-        return Ensemble.from_nodes(self.kind, (node for number, stump in stumps for node in _export(number, stump, task)))
+        trees = [_export(tree_no, stump, task) for tree_no, stump in enumerate(self.stumps(rows, task))]
+        return Ensemble.from_nodes(self.kind, chain.from_iterable(trees))
 
     @staticmethod
     def cross_validate(candidates: Sequence[Self], rows: DataFrame, task: LearningTask, folds: int) -> DataFrame:
         """The confusion cells per ``candidate`` and held-out ``fold``."""
         filled, binning = _fill_and_bin(rows, task)
         longest = max(candidate.rounds for candidate in candidates)
+        trials = [Trial(replace(candidate, rounds=longest), None, candidate.rounds) for candidate in candidates]
         return validation.cross_validate_additive(
-            [(replace(candidate, rounds=longest), candidate.rounds) for candidate in candidates],
-            lambda settings: GrowingStumps(settings, task, binning),
-            filled,
-            task,
-            binning.encode,
-            folds,
+            trials, lambda settings, _: GrowingStumps(settings, task, binning), filled, task, binning.encode, folds
         )
 
 
@@ -81,7 +84,7 @@ def _export(tree_no: int, stump: Stump, task: LearningTask) -> Iterator[Node]:
     yield Node(tree_no, 2, leaf_value=stump.right_value, cover=stump.right_cover)
 
 
-class GrowingStumps(passes.Learner):
+class GrowingStumps(Learner):
     """All stumps so far, folded into one value per feature and bin, so that replaying them never gets dearer."""
 
     def __init__(self, settings: AdaBoost, task: LearningTask, binning: Binning):
@@ -90,8 +93,8 @@ class GrowingStumps(passes.Learner):
         self.log_loss = 0.0
         self.count = 0
 
-    def replay(self, block: passes.Block) -> np.ndarray:
-        return sum(values.take(codes) for values, codes in zip(self.values, block.codes, strict=True))
+    def replay(self, block: Block) -> np.ndarray:
+        return sum(values.take(codes) for values, codes in zip(self.values, block.codes, strict=True))[None]
 
     def replay_cost(self) -> int:
         return 0
@@ -99,14 +102,15 @@ class GrowingStumps(passes.Learner):
     def forget(self) -> None:
         self.values = np.zeros_like(self.values)
 
-    def measure(self, block: passes.Block, margins: np.ndarray) -> passes.Sums:
+    def measure(self, block: Block, margins: np.ndarray) -> Sums:
         """Weight by feature, bin and class. Dividing by the current loss keeps it finite at any rate."""
-        weights = np.exp(self.settings.learning_rate * np.where(block.labels == 1, -margins, margins) - self.log_loss)
+        errors = np.where(block.labels == 1, -margins[0], margins[0])
+        weights = np.exp(self.settings.learning_rate * errors - self.log_loss)
         classes = block.labels.astype(np.intp) * BINS
         sums = [np.bincount(classes + codes, weights, 2 * BINS) for codes in block.codes]
         return (np.reshape(sums, (-1, 2, BINS)),)
 
-    def advance(self, sums: passes.Sums) -> Stump | None:
+    def advance(self, sums: Sums) -> Stump | None:
         weights = sums[0] / sums[0][0].sum()
         # Each side is summed on its own: a difference of sums would turn an absent class into rounding noise.
         sides = np.stack([weights.cumsum(axis=2)[..., :-1], weights[..., ::-1].cumsum(axis=2)[..., -2::-1]])
@@ -123,6 +127,7 @@ class GrowingStumps(passes.Learner):
         values = np.log(shares[:, 1] / shares[:, 0]) / 2
         self.values[feature] += np.where(np.arange(BINS) <= last_left, *values)
         shrinkage = math.log((chosen * np.exp(self.settings.learning_rate * np.outer(values, (1, -1)))).sum())
+        # Up to rate 2 a stump cannot raise the loss, so an apparent rise is rounding.
         self.log_loss += min(shrinkage, 0.0) if self.settings.learning_rate <= 2 else shrinkage
         self.count += 1
         self.finished = self.count == self.settings.rounds or not chosen.min(axis=1).any()

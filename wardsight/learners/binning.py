@@ -16,6 +16,9 @@ from wardsight.operators.columns import aggregate, aggregate_by_column
 # An edge is off by at most one part in this many of the total weight.
 EDGE_ACCURACY = 2_000
 
+# This many times the needed edges are sketched, so that a feature with few values can give its rare ones a bin too.
+EDGE_SURPLUS = 4
+
 _EXTENTS = schema.struct(feature=schema.LONG, bin=schema.LONG, low=schema.DOUBLE, high=schema.DOUBLE)
 
 
@@ -48,8 +51,9 @@ class Binning:
 
         Each threshold lies midway between two neighbouring values, so rounding cannot move a row across it.
         """
-        edges = {row.feature: row.edges for row in quantile_edges(rows, features, bins, weight).collect()}
-        draft = cls([np.unique(edges.get(feature, [])) + ROUNDING_NOISE for feature in features], bins)
+        sketched = quantile_edges(rows, features, bins * EDGE_SURPLUS, weight)
+        edges = {row.feature: row.edges for row in sketched.collect()}
+        draft = cls([_thin_out(edges.get(feature, []), bins) + ROUNDING_NOISE for feature in features], bins)
         runtime.ship_package(rows.sparkSession)
         extents = aggregate(
             rows.select(*features).mapInArrow(draft._extents, _EXTENTS),
@@ -68,7 +72,7 @@ class Binning:
 
     def encode(self, matrix: np.ndarray) -> np.ndarray:
         """The codes of a matrix with one row per feature."""
-        codes = [np.searchsorted(points, values, "right") for points, values in zip(self.thresholds, matrix, strict=True)]
+        codes = [points.searchsorted(values, "right") for points, values in zip(self.thresholds, matrix, strict=True)]
         return np.where(np.isnan(matrix), self.missing_code, codes).astype(np.min_scalar_type(self.missing_code))
 
     def _extents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,3 +85,9 @@ class Binning:
                 np.fmax.at(high[feature], codes, matrix[feature])
         used = low <= high
         yield pa.record_batch([*np.nonzero(used), low[used], high[used]], names=_EXTENTS.names)
+
+
+def _thin_out(edges: Sequence[float], bins: int) -> np.ndarray:
+    """The distinct values among every n-th edge, for the least n that makes at most ``bins`` bins."""
+    choices = (np.unique(edges[stride - 1 :: stride]) for stride in range(1, EDGE_SURPLUS + 1))
+    return next(points for points in choices if len(points) < bins)

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees with logistic loss and bounded second-order leaf values (Chen and Guestrin, 2016).
+"""Gradient-boosted trees with bounded second-order leaf values.
 
 Spark ML's boosted trees take first-order steps and cannot bound them, and they need a Spark job for every
 level of every tree. Here each pass sums gradient histograms over all rows and deepens several trees by one
@@ -7,26 +7,27 @@ last splits and all its leaf values therefore rest on the exact gradients after
 its upper splits were chosen a few trees earlier.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, Self
+from functools import partial
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from wardsight.learners import passes, validation
+from wardsight.learners.additive import Block, Learner, Sums
 from wardsight.learners.binning import Binning
 from wardsight.learners.ensemble import Ensemble, Node
+from wardsight.learners.objective import Objective
+from wardsight.learners.splits import BINS, best_splits
 from wardsight.learners.task import LearningTask
+from wardsight.learners.validation import Trial
 
-# With the code of a null these fill the 32 bits in which a split lists the codes that go right.
-BINS = 31
 MIN_GAIN = 1e-6
 
-# Sums travel in single precision, so a side with less than this share of a node's cover may really be empty.
-SUM_PRECISION = 1e-5
-
 _NODE = np.dtype(
     [
         ("tree_no", np.int32),
@@ -36,12 +37,23 @@ _NODE = np.dtype(
         ("gain", np.float32),
         ("cover", np.float32),
         ("feature", np.uint16),
+        ("model", np.uint16),
         ("is_root", np.bool_),
         ("is_open", np.bool_),
     ]
 )
 
 
+class Shape(NamedTuple):
+    """The settings that models must share in order to grow in the same arrays."""
+
+    trees: int
+    max_depth: int
+    subsample: float
+    min_leaf_cover: float
+    seed: int
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Settings of a boosted model. ``leaf_cap`` bounds a leaf's step before the rate; None leaves it unbounded."""
@@ -59,27 +71,33 @@ class Boosting:
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.max_depth, self.l2_penalty, self.min_leaf_cover, self.subsample) <= 0:
-            raise ValueError("max_depth, l2_penalty, min_leaf_cover and subsample must be positive.")
+        if min(self.trees, self.max_depth, self.l2_penalty, self.min_leaf_cover, self.subsample) <= 0:
+            raise ValueError("trees, max_depth, l2_penalty, min_leaf_cover and subsample must be positive.")
+
+    @property
+    def objective(self) -> Objective:
+        """The loss that the model lowers."""
+        leaf_cap = math.inf if self.leaf_cap is None else self.leaf_cap
+        return Objective(self.learning_rate, self.positive_weight, leaf_cap, self.l2_penalty)
+
+    @property
+    def shape(self) -> Shape:
+        """All other settings."""
+        return Shape(self.trees, self.max_depth, self.subsample, self.min_leaf_cover, self.seed)
 
     def fit(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """Train on ``rows``. Each split learns which way a null goes."""
         binning = self._binning(rows, task)
-        [trees] = passes.train(rows, task, binning.encode, [GrowingTrees(self, task)])
+        [trees] = passes.train(rows, task, binning.encode, [GrowingTrees(task, self.shape, [self.objective])])
         return Ensemble.from_nodes(self.kind, (node for tree in trees for node in _export(tree, task, binning)))
 
     @staticmethod
     def cross_validate(candidates: Sequence[Self], rows: DataFrame, task: LearningTask, folds: int) -> DataFrame:
-        """The confusion cells per ``candidate`` and held-out ``fold``."""
+        """The confusion cells per ``candidate`` and held-out ``fold``. All candidates use the first one's bins."""
         longest = max(candidate.trees for candidate in candidates)
-        return validation.cross_validate_additive(
-            [(replace(candidate, trees=longest), candidate.trees) for candidate in candidates],
-            lambda settings: GrowingTrees(settings, task),
-            rows,
-            task,
-            candidates[0]._binning(rows, task).encode,
-            folds,
-        )
+        trials = [Trial(replace(each, trees=longest).shape, each.objective, each.trees) for each in candidates]
+        encode = candidates[0]._binning(rows, task).encode
+        return validation.cross_validate_additive(trials, partial(GrowingTrees, task), rows, task, encode, folds)
 
     def _binning(self, rows: DataFrame, task: LearningTask) -> Binning:
         if any(codes > BINS for codes in task.categories.values()):
@@ -87,199 +105,153 @@ class Boosting:
         weight = f"IF(`{task.label}` = 1, {max(round(self.positive_weight), 1)}, 1)"
         return Binning.fit(rows, task.features, BINS, task.categories, weight)
 
-    def derivatives(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        """Each row's weighted gradient and hessian, as the two parts of a complex number so that one sum adds both."""
-        probability = 0.5 + 0.5 * np.tanh(margins / 2)
-        weight = np.where(labels == 1, self.positive_weight, 1.0)
-        return weight * (probability - labels) + 1j * (weight * probability * (1 - probability))
-
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        """What leaves add to the margin, given their summed `derivatives`."""
-        return self.learning_rate * self._newton_step(sums.real, sums.imag + self.l2_penalty)
 
-    def merit(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """Twice the loss that the full step of a leaf with these sums would save."""
-        curvature = hessian + self.l2_penalty
-        step = self._newton_step(gradient, curvature)
-        return step * (-2 * gradient - curvature * step)
+class GrowingTrees(Learner):
+    """The recent and the unfinished trees of one model per objective, as a single array of nodes.
 
-    def _newton_step(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        step = -gradient / curvature
-        return step if self.leaf_cap is None else np.minimum(np.maximum(step, -self.leaf_cap), self.leaf_cap)
-
-
-class GrowingTrees(passes.Learner):
-    """The recent and the unfinished trees of a boosted model, as one array of nodes.
-
-    A split's children are neighbours, and a leaf is its own left child. Each step is a completed tree.
+    A split's children are neighbours, and a leaf is its own left child. An open node is a leaf that the
+    next pass may split. Each step holds the nodes of the trees that it completed.
     """
 
     margin_type = np.float32
 
-    def __init__(self, settings: Boosting, task: LearningTask):
-        self.settings = settings
+    def __init__(self, task: LearningTask, shape: Shape, objectives: Sequence[Objective]):
+        self.shape = shape
+        self.model_count = len(objectives)
+        self.objectives = Objective(*np.array(objectives, np.float32).T)
         self.unordered = [place for place, feature in enumerate(task.features) if feature in task.categories]
         self.nodes = np.zeros(0, _NODE)
         self.pass_no = 0
         self.completed = 0
         self._plant()
 
-    def _plant(self) -> None:
-        self.finished = self.completed == self.settings.trees
-        if self.pass_no < self.settings.trees:
-            root = self._append_leaves(np.array([self.pass_no]))
-            self.nodes["is_root"][root] = self.nodes["is_open"][root] = True
-
-    def _append_leaves(self, tree_nos: np.ndarray) -> np.ndarray:
-        leaves = np.zeros(len(tree_nos), _NODE)
-        leaves["tree_no"] = tree_nos
-        leaves["left_child"] = len(self.nodes) + np.arange(len(leaves))
-        self.nodes = np.concatenate([self.nodes, leaves])
-        return leaves["left_child"]
+    def measure(self, block: Block, margins: np.ndarray) -> Sums:
+        """Derivatives summed by feature, open node and code, and by the leaves of the oldest unfinished trees."""
+        derivatives = self.objectives.of(np.arange(self.model_count)[:, None]).derivatives(block.labels, margins)
+        roots = self._roots(self.nodes["tree_no"] >= self.completed)
+        reached = self._descend(block.codes, roots)
+        nowhere = len(self.nodes)
+        if self.shape.subsample < 1:
+            reached = np.where(self._drawn(block.draws, self.nodes["tree_no"][roots[:, :1]]), reached, nowhere)
+        leaf_sums = np.zeros(nowhere + 1, np.complex128)
+        np.add.at(leaf_sums, reached[0].ravel(), derivatives.ravel())
 
-    def _roots(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the roots of the completed trees, and of the unfinished ones; oldest first."""
-        roots = np.flatnonzero(self.nodes["is_root"])
-        done = self.nodes["tree_no"][roots] < self.completed
-        return roots[done], roots[~done]
+        is_open = np.append(self.nodes["is_open"], False)
+        counted = is_open.take(reached)
+        first_cell = ((is_open.cumsum() - 1) * (BINS + 1)).take(reached[counted])
+        rows = np.broadcast_to(np.arange(len(block.labels)), reached.shape)[counted]
+        derivatives = np.broadcast_to(derivatives, reached.shape)[counted]
+        histograms = np.zeros((len(block.codes), np.count_nonzero(is_open), BINS + 1), np.complex128)
+        for histogram, codes in zip(histograms, block.codes, strict=True):
+            np.add.at(histogram.reshape(-1), first_cell + codes.take(rows), derivatives)
+        return histograms.astype(np.complex64), leaf_sums[:nowhere]
 
-    def _descend(self, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """For each root and row, the place of the deepest node that the row reaches."""
-        rows = np.arange(codes.shape[1])
-        offsets = self.nodes["feature"].astype(np.intp) * len(rows)
-        left_child, right_codes = self.nodes["left_child"].astype(np.intp), self.nodes["right_codes"].copy()
-        levels = np.minimum(self.pass_no - self.nodes["tree_no"][roots], self.settings.max_depth)
-        below_root = right_codes[roots, None] >> codes[self.nodes["feature"][roots]] & 1
-        reached = left_child[roots, None] + below_root
-        for level in range(1, levels.max(initial=0)):
-            node = reached[: np.count_nonzero(levels > level)]
-            goes_right = right_codes.take(node) >> codes.take(offsets.take(node) + rows) & 1
-            np.add(left_child.take(node), goes_right, out=node)
-        return reached
+    def advance(self, sums: Sums) -> np.ndarray | None:
+        histograms, node_sums = sums
+        parents = np.flatnonzero(self.nodes["is_open"])
+        self.nodes["is_open"] = False
+        if len(parents):
+            node_sums = np.concatenate([node_sums, self._split(parents, histograms)])
+        self.pass_no += 1
+        trees = self._complete_oldest(node_sums) if self.pass_no - self.completed == self.shape.max_depth else None
+        if self.pass_no < self.shape.trees:
+            self._plant()
+        return trees
 
-    def replay(self, block: passes.Block) -> np.ndarray:
-        reached = self._descend(block.codes, self._roots()[0])
+    def replay(self, block: Block) -> np.ndarray:
+        reached = self._descend(block.codes, self._roots(self.nodes["tree_no"] < self.completed))
         return self.nodes["value"].astype(np.float64).take(reached).sum(axis=0)
 
     def replay_cost(self) -> int:
-        return len(self._roots()[0]) * self.settings.max_depth
+        return self._roots(self.nodes["tree_no"] < self.completed).size * self.shape.max_depth
 
     def forget(self) -> None:
         self.nodes = _extract(self.nodes, self.nodes["tree_no"] >= self.completed)
 
-    def measure(self, block: passes.Block, margins: np.ndarray) -> passes.Sums:
-        """Derivatives summed by feature, open node and code, and by the leaves of the oldest unfinished tree."""
-        derivatives = self.settings.derivatives(block.labels, margins)
-        roots = self._roots()[1]
-        reached = self._descend(block.codes, roots)
-        nowhere = len(self.nodes)
-        if self.settings.subsample < 1:
-            reached = np.where(self._drawn(block.draws, self.nodes["tree_no"][roots]), reached, nowhere)
-        leaf_sums = np.zeros(nowhere + 1, np.complex128)
-        np.add.at(leaf_sums, reached[0], derivatives)
+    def _roots(self, among: np.ndarray) -> np.ndarray:
+        """The places of the roots among some nodes, by tree (oldest first) and model."""
+        return np.flatnonzero(self.nodes["is_root"] & among).reshape(-1, self.model_count)
 
-        is_open = np.append(self.nodes["is_open"], False)
-        members = np.flatnonzero(is_open.take(reached))
-        first_cell = ((is_open.cumsum() - 1) * (BINS + 1)).take(reached.take(members))
-        rows = np.tile(np.arange(len(margins)), len(roots)).take(members)
-        derivatives = derivatives.take(rows)
-        histograms = np.zeros((len(block.codes), np.count_nonzero(is_open), BINS + 1), np.complex128)
-        for histogram, codes in zip(histograms, block.codes, strict=True):
-            np.add.at(histogram.reshape(-1), first_cell + codes.take(rows), derivatives)
-        return histograms.astype(np.complex64), leaf_sums[:nowhere].astype(np.complex64)
+    def _descend(self, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """By tree, model and row, the place of the deepest node that the row reaches."""
+        rows = np.arange(codes.shape[1])
+        offsets = self.nodes["feature"].astype(np.intp) * len(rows)
+        left_child, right_codes = self.nodes["left_child"].astype(np.intp), self.nodes["right_codes"].copy()
+        reached = np.empty((*roots.shape, len(rows)), np.intp)
+        for tree, root in enumerate(roots):
+            node = left_child[root, None] + (right_codes[root, None] >> codes[self.nodes["feature"][root]] & 1)
+            for _ in range(1, min(self.pass_no - self.nodes["tree_no"][root[0]], self.shape.max_depth)):
+                goes_right = right_codes.take(node) >> codes.take(offsets.take(node) + rows) & 1
+                node = left_child.take(node) + goes_right
+            reached[tree] = node
+        return reached
 
     def _drawn(self, draws: np.ndarray, tree_nos: np.ndarray) -> np.ndarray:
         """Which rows each tree sees, by multiplicative hashing: the same on every pass and after any retry."""
-        keys = (tree_nos.astype(np.uint64) + np.uint64((self.settings.seed << 32) + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        keys = (tree_nos.astype(np.uint64) + np.uint64((self.shape.seed << 32) + 1)) * np.uint64(0x9E3779B97F4A7C15)
         multipliers = ((keys ^ keys >> np.uint64(29)) * keys >> np.uint64(32)).astype(np.uint32) | 1
-        return draws * multipliers[:, None] < np.uint32(self.settings.subsample * 2**32)
+        return draws * multipliers[..., None] < np.uint32(self.shape.subsample * 2**32)
 
-    def advance(self, sums: passes.Sums) -> np.ndarray | None:
-        histograms, node_sums = sums
-        parents = np.flatnonzero(self.nodes["is_open"])
-        self.nodes["is_open"] = False
-        if len(parents):
-            node_sums = np.concatenate([node_sums, self._split(parents, histograms)])
-        self.pass_no += 1
-        tree = None
-        if self.pass_no - self.completed == self.settings.max_depth:
-            members = self.nodes["tree_no"] == self.completed
-            leaves = members & (self.nodes["right_codes"] == 0)
-            self.nodes["value"][leaves] = self.settings.leaf_values(node_sums[leaves])
-            self.nodes["cover"][leaves] = node_sums[leaves].imag
-            tree = _extract(self.nodes, members)
-            self.completed += 1
-        self._plant()
-        return tree
+    def _append_leaves(self, tree_nos: np.ndarray | int, models: np.ndarray) -> np.ndarray:
+        leaves = np.zeros(len(models), _NODE)
+        leaves["tree_no"], leaves["model"] = tree_nos, models
+        leaves["left_child"] = len(self.nodes) + np.arange(len(leaves))
+        self.nodes = np.concatenate([self.nodes, leaves])
+        return leaves["left_child"]
+
+    def _plant(self) -> None:
+        roots = self._append_leaves(self.pass_no, np.arange(self.model_count))
+        self.nodes["is_root"][roots] = self.nodes["is_open"][roots] = True
 
     def _split(self, parents: np.ndarray, histograms: np.ndarray) -> np.ndarray:
         """Give each parent its best split, if it has one. Returns the summed derivatives of the new nodes."""
-        gain, feature, right_codes, left, total = self._best_splits(histograms)
-        worthwhile = gain > MIN_GAIN
+        objective = self.objectives.of(self.nodes["model"][parents])
+        splits = best_splits(histograms, objective, self.shape.min_leaf_cover, self.unordered)
+        worthwhile = splits.gain > MIN_GAIN
         parents = parents[worthwhile]
-        child_sums = np.column_stack([left, total - left])[worthwhile].ravel()
-        children = self._append_leaves(self.nodes["tree_no"][parents].repeat(2))
+        children = self._append_leaves(self.nodes["tree_no"][parents].repeat(2), self.nodes["model"][parents].repeat(2))
         self.nodes["left_child"][parents] = children[::2]
-        for name, values in {"feature": feature, "right_codes": right_codes, "gain": gain, "cover": total.imag}.items():
-            self.nodes[name][parents] = values[worthwhile]
-        may_deepen = self.pass_no - self.nodes["tree_no"][children] < self.settings.max_depth - 1
-        self.nodes["is_open"][children] = may_deepen & (child_sums.imag >= 2 * self.settings.min_leaf_cover)
+        self.nodes["feature"][parents] = splits.feature[worthwhile]
+        self.nodes["right_codes"][parents] = splits.right_codes[worthwhile]
+        self.nodes["gain"][parents] = splits.gain[worthwhile]
+        self.nodes["cover"][parents] = splits.total.imag[worthwhile]
+
+        child_sums = np.column_stack([splits.left, splits.total - splits.left])[worthwhile].ravel()
+        may_deepen = self.pass_no - self.nodes["tree_no"][children] < self.shape.max_depth - 1
+        self.nodes["is_open"][children] = may_deepen & (child_sums.imag >= 2 * self.shape.min_leaf_cover)
         return child_sums
 
-    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per open node: the best gain, its feature and right-going codes, and the sums of its left side and of all.
-
-        Categories are ranked by their mean gradient, since the best partition is a prefix of that order.
-        """
-        settings = self.settings
-        total = histograms[0].sum(axis=1)
-        known, missing = histograms[..., :BINS], histograms[..., BINS:]
-        below = known.cumsum(axis=2)
-        orders = {}
-        for feature in self.unordered:
-            sums = known[feature]
-            orders[feature] = np.argsort(sums.real / (sums.imag + settings.l2_penalty), axis=1, kind="stable")
-            below[feature] = np.take_along_axis(sums, orders[feature], axis=1).cumsum(axis=1)
-
-        # Nulls go right, and the features that have any are tried once more with their nulls on the left.
-        with_nulls = np.flatnonzero(missing.any(axis=(1, 2)))
-        left = np.concatenate([below, below[with_nulls] + missing[with_nulls]]).transpose(1, 0, 2).reshape(len(total), -1)
-        gradient, hessian = left.real.copy(), left.imag.copy()
-        right_gradient, right_hessian = total.real[:, None] - gradient, total.imag[:, None] - hessian
-        with np.errstate(divide="ignore", invalid="ignore"):
-            merit = settings.merit(gradient, hessian) + settings.merit(right_gradient, right_hessian)
-        least_cover = np.maximum(settings.min_leaf_cover, SUM_PRECISION * total.imag[:, None])
-        merit[np.minimum(hessian, right_hessian) < least_cover] = -np.inf
-
-        node, best = np.arange(len(total)), merit.argmax(axis=1)
-        option, last_left = np.divmod(best, BINS)
-        features = np.concatenate([np.arange(len(known)), with_nulls])[option]
-        goes_right = np.column_stack([np.arange(BINS) > last_left[:, None], option < len(known)])
-        for feature, order in orders.items():
-            chosen = features == feature
-            goes_right[chosen, :BINS] = order[chosen].argsort(axis=1) > last_left[chosen, None]
-        gain = merit[node, best] - settings.merit(total.real, total.imag)
-        return gain, features, goes_right @ (1 << np.arange(BINS + 1)), left[node, best], total
+    def _complete_oldest(self, node_sums: np.ndarray) -> np.ndarray:
+        """Give the oldest unfinished trees their leaf values, and return their nodes."""
+        members = self.nodes["tree_no"] == self.completed
+        leaves = members & (self.nodes["right_codes"] == 0)
+        self.nodes["value"][leaves] = self.objectives.of(self.nodes["model"][leaves]).leaf_values(node_sums[leaves])
+        self.nodes["cover"][leaves] = node_sums[leaves].imag
+        self.completed += 1
+        self.finished = self.completed == self.shape.trees
+        return _extract(self.nodes, members)
 
 
 def _extract(nodes: np.ndarray, members: np.ndarray) -> np.ndarray:
     """The nodes of some whole trees, with their child links renumbered."""
-    extracted = nodes[members]
+    extracted = nodes.compress(members)
     extracted["left_child"] = (members.cumsum() - 1)[extracted["left_child"]]
     return extracted
 
 
 def _export(tree: np.ndarray, task: LearningTask, binning: Binning) -> Iterator[Node]:
     """A completed tree's nodes, with codes turned back into feature values."""
-    for node_no, (tree_no, left_no, right_codes, value, gain, cover, place, _, _) in enumerate(tree.tolist()):
+    for node_no, (tree_no, left_no, right_codes, value, gain, cover, place, *_) in enumerate(tree.tolist()):
         if not right_codes:
             yield Node(tree_no, node_no, leaf_value=value, cover=cover)
             continue
         missing_right, known_right = divmod(right_codes, 1 << BINS)
         feature = task.features[place]
-        split = Node(tree_no, node_no, feature, 0.0, left_no, left_no + 1, not missing_right, 0.0, gain, cover)
+        split = Node(tree_no, node_no, feature, 0.0, left_no, left_no + 1, not missing_right, gain=gain, cover=cover)
         if feature in task.categories:
             yield split._replace(right_categories=known_right % (1 << task.categories[feature]))
         else:
-            last_left, thresholds = BINS - known_right.bit_count() - 1, binning.thresholds[place]
-            yield split._replace(threshold=thresholds[last_left] if last_left < len(thresholds) else sys.float_info.max)
+            # Beyond the last threshold, the split parts the nulls from all values.
+            thresholds = [*binning.thresholds[place], sys.float_info.max]
+            last_left = BINS - known_right.bit_count() - 1
+            yield split._replace(threshold=thresholds[min(last_left, len(thresholds) - 1)])

@@ -1,10 +1,6 @@
-"""One table of nodes for every kind of tree ensemble, and scoring rows with it.
+"""One table of nodes for every kind of tree ensemble, and scoring rows with it."""
 
-Written as nested CASE expressions, a few hundred trees would far exceed what Spark can compile. They are
-walked with numpy instead, a whole Arrow batch at a time.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wardsight import runtime, schema
 from wardsight.learners.task import as_matrix
+from wardsight.learners.walker import TreeWalker
 from wardsight.operators import metrics
 from wardsight.operators.columns import assign
 
@@ -29,7 +26,6 @@ PROBABILITY = {"boosting": _LOGISTIC.format(1), "adaboost": _LOGISTIC.format(2),
 
 _NODE_LAYOUT = StructType([field for field in schema.TREE_NODES if field.name != "model_name"])
 _SIZE_COUNTS = schema.struct(trees=schema.INT, **dict.fromkeys(metrics.CELLS, schema.LONG))
-_CACHE_SIZED_WALK = 32_768
 
 
 class Node(NamedTuple):
@@ -83,7 +79,8 @@ class Ensemble:
 
     def with_columns(self, **columns: np.ndarray) -> Self:
         """The same trees with other numbers, such as ``leaf_value``, given in the order of ``nodes``."""
-        return type(self)(self.kind, pa.table({name: columns.get(name, self.nodes[name]) for name in _NODE_LAYOUT.names}))
+        changed = {name: columns.get(name, self.nodes[name]) for name in _NODE_LAYOUT.names}
+        return type(self)(self.kind, pa.table(changed))
 
     def score(self, spark: SparkSession) -> Column:
         """The model's score, from the columns named like its features."""
@@ -113,12 +110,10 @@ class Ensemble:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 values = as_matrix(batch.columns)
-                cells = {}
-                for truth, alerted, passed in ((1, "tp", "fn"), (0, "fp", "tn")):
-                    members = values[1:, values[0] == truth]
-                    cells[alerted] = sum((scores > walker.boundary).sum(axis=1) for scores in walker.running_scores(members))
-                    cells[passed] = members.shape[1] - cells[alerted]
-                yield pa.record_batch([sizes, *(cells[cell] for cell in metrics.CELLS)], names=_SIZE_COUNTS.names)
+                positives, negatives = (values[1:, values[0] == truth] for truth in (1, 0))
+                tp, fp = walker.alerts_by_size(positives), walker.alerts_by_size(negatives)
+                fn, tn = positives.shape[1] - tp, negatives.shape[1] - fp
+                yield pa.record_batch({"trees": sizes, "tp": tp, "fp": fp, "fn": fn, "tn": tn})
 
         counts = rows.selectExpr(f"`{label}`", *self._inputs()).mapInArrow(count, _SIZE_COUNTS)
         return metrics.sum_cells(counts, ["trees"], zip(sizes.tolist()))
@@ -126,77 +121,3 @@ class Ensemble:
     def _inputs(self) -> list[str]:
         """SQL for the walker's features. A model without splits still needs one column to count the rows by."""
         return [f"`{feature}`" for feature in self.walker.features] or ["0D"]
-
-
-class TreeWalker:
-    """The nodes of an ensemble as flat arrays, which send many rows down all trees at once.
-
-    Its methods take a matrix with one row for each of its ``features`` and one column per case.
-    """
-
-    def __init__(self, nodes: pa.Table, averages: bool):
-        tree_no, node_no, left_no, right_no = (nodes[name].to_numpy() for name in ("tree_no", "node_no", "left_no", "right_no"))
-        splits = np.flatnonzero(left_no != -1)
-        self.averages = averages
-        self.boundary = 0.5 if averages else 0.0
-        self.roots = np.flatnonzero(node_no == 0)
-        self.values = nodes["leaf_value"].to_numpy()
-
-        # A leaf is its own child, so a row that arrives early stays put.
-        self.children = np.repeat(np.arange(len(node_no)), 2).reshape(-1, 2)
-        place = {key: index for index, key in enumerate(zip(tree_no.tolist(), node_no.tolist(), strict=True))}
-        for side, child_no in enumerate((left_no, right_no)):
-            children = zip(tree_no[splits].tolist(), child_no[splits].tolist(), strict=True)
-            self.children[splits, side] = [place.get(child, -1) for child in children]
-        if (self.children < 0).any() or len(self.roots) != len(np.unique(tree_no)):
-            raise ValueError("The model is incomplete: a tree lacks its root or the child of a split.")
-        self.depth = self._measure_depth(left_no != -1)
-
-        # Splits that see a feature the same way share one prepared view of it, which is free of nulls.
-        described = (nodes[name].take(splits).to_pylist() for name in ("feature", "missing_left", "right_categories"))
-        wanted = list(zip(*described, strict=True))
-        self.views = {view: number for number, view in enumerate(dict.fromkeys(wanted))}
-        self.features = tuple(sorted({feature for feature, _, _ in self.views}))
-        self.view_of = np.zeros(len(node_no), np.intp)
-        self.view_of[splits] = [self.views[view] for view in wanted]
-        self.thresholds = np.where(nodes["right_categories"].is_null().to_numpy(), nodes["threshold"].to_numpy(), 0.5)
-
-    def _measure_depth(self, is_split: np.ndarray) -> int:
-        level = self.roots
-        for depth in range(len(is_split)):
-            level = np.unique(self.children[level[is_split[level]]])
-            if not len(level):
-                return depth
-        raise ValueError("The model is malformed: a tree has a cycle.")
-
-    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """For successive runs of cases, the place among the nodes of the leaf reached in each tree."""
-        views = self._prepare(matrix)
-        cases = matrix.shape[1]
-        offsets = self.view_of * cases
-        run = max(_CACHE_SIZED_WALK // len(self.roots), 1)
-        for first in range(0, max(cases, 1), run):
-            case = np.arange(first, min(first + run, cases))
-            node = np.repeat(self.roots[:, None], len(case), axis=1)
-            for _ in range(self.depth):
-                goes_right = views.take(offsets.take(node) + case) >= self.thresholds.take(node)
-                node = self.children.take(2 * node + goes_right)
-            yield node
-
-    def running_scores(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """For successive runs of cases, the score after each tree."""
-        for leaves in self.leaves(matrix):
-            sums = self.values.take(leaves).cumsum(axis=0)
-            yield sums / np.arange(1, len(sums) + 1)[:, None] if self.averages else sums
-
-    def _prepare(self, matrix: np.ndarray) -> np.ndarray:
-        views = np.empty((len(self.views), matrix.shape[1]))
-        for (feature, missing_left, right_categories), number in self.views.items():
-            values = matrix[self.features.index(feature)]
-            known = values if right_categories is None else np.isin(values, _set_bits(right_categories))
-            views[number] = np.where(np.isnan(values), -np.inf if missing_left else np.inf, known)
-        return views
-
-
-def _set_bits(mask: int) -> Sequence[int]:
-    return [bit for bit in range(mask.bit_length()) if mask >> bit & 1]

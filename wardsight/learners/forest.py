@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, product
 from typing import ClassVar, Self
 
 import numpy as np
@@ -50,8 +51,10 @@ class Forest:
     seed: int = 0
 
     def __post_init__(self):
-        if self.features_tried not in FEATURE_RULES or self.class_weights not in CLASS_WEIGHTS:
-            raise ValueError(f"features_tried is one of {tuple(FEATURE_RULES)}, and class_weights one of {CLASS_WEIGHTS}.")
+        if self.features_tried not in FEATURE_RULES:
+            raise ValueError(f"features_tried must be one of {', '.join(FEATURE_RULES)}.")
+        if self.class_weights not in CLASS_WEIGHTS:
+            raise ValueError(f"class_weights must be one of {', '.join(CLASS_WEIGHTS)}.")
 
     def fit(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """Train on bootstrap samples of ``rows``."""
@@ -68,9 +71,9 @@ class Forest:
         for number, candidate in enumerate(candidates):
             family = candidate._feature_count(task), candidate.class_weights, candidate.seed
             families.setdefault(family, {})[number] = candidate
-        jobs = [partial(_validate_family, family, rows, task, fold) for family in families.values() for fold in range(folds)]
+        jobs = [partial(_validate_family, rows, task, *run) for run in product(families.values(), range(folds))]
         results = runtime.run_together(rows.sparkSession, jobs)
-        return runtime.local_frame(rows.sparkSession, (row for result in results for row in result), validation.FOLD_CELLS)
+        return runtime.local_frame(rows.sparkSession, chain.from_iterable(results), validation.FOLD_CELLS)
 
     def _feature_count(self, task: LearningTask) -> int:
         return max(int(FEATURE_RULES[self.features_tried](len(task.features))), 1)
@@ -81,8 +84,8 @@ class Forest:
         row_count = rows.count()
         if row_count == 0:
             return Ensemble.from_nodes(self.kind, [Node(tree_no, 0) for tree_no in range(self.trees)])
-        worthwhile = min(row_count // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
-        partitions = max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS))
+        cores = spark.sparkContext.defaultParallelism
+        partitions = runtime.partition_count(row_count, cores, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
         weight = balanced_weight(rows, task.label) if self.class_weights == "balanced" else F.lit(1.0)
         # Bootstrap draws follow the order of rows, so fix it: a retried task must draw the same ones.
         ordered = rows.repartition(partitions, task.id_column).sortWithinPartitions(task.id_column)
@@ -140,7 +143,8 @@ def _cut_back(grown: Ensemble, depth: int) -> Ensemble:
     return Ensemble(grown.kind, pa.table(columns).take(np.union1d(np.flatnonzero(is_split), level)))
 
 
-def _validate_family(family: dict[int, Forest], rows: DataFrame, task: LearningTask, fold: int) -> list[tuple]:
+def _validate_family(rows: DataFrame, task: LearningTask, family: dict[int, Forest], fold: int) -> list[tuple]:
+    """The confusion cells on one fold for forests, by candidate number, that differ only in size and depth."""
     members = list(family.values())
     depths = {member.max_depth for member in members}
     largest = replace(members[0], trees=max(member.trees for member in members), max_depth=max(depths))

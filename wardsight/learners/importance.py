@@ -38,4 +38,5 @@ def impurity_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
         {"feature": f"'{feature}'", "importance": ratio(f"sum(try_divide({gain}, _gain))", "count_if(_gain > 0)")}
         for feature, gain in zip(features, gains, strict=True)
     ]
-    return rank_report(aggregate_to_rows(trees, ["model_name"], shares), "importance", ["feature"], within=["model_name"])
+    report = aggregate_to_rows(trees, ["model_name"], shares)
+    return rank_report(report, "importance", ["feature"], within=["model_name"])

@@ -1,20 +1,19 @@
 """Training additive models by repeated Spark aggregations over a partitioned table.
 
-The training table is shuffled once into shards and cached as compact numpy blocks. In each pass, every
-task sums a learner's statistics over its own shard; Spark merges the sums, and the learner takes its next
-step from the total. Rows never leave their shard, and what moves is bounded by the model, not by the data.
-Any number of learners share the same passes, so a whole grid search costs as many Spark jobs as one fit.
+The training table is shuffled once into shards and kept as compact numpy blocks, checkpointed and cached.
+In each pass, every task sums a learner's statistics over its own shard; the sums are merged, and the learner
+takes its next step from the total. Rows never leave their shard, and what moves is bounded by the model, not
+by the data. Any number of learners share the same passes, so a grid search takes as many Spark jobs as one
+fit. When they are too many for one task they are dealt into teams, each with its own copy of every shard.
 """
 
 import math
 import pickle
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple
+from operator import attrgetter
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,116 +23,56 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from wardsight import runtime, schema
+from wardsight.learners.additive import Block, Learner, Sums
 from wardsight.learners.task import LearningTask, as_matrix
-from wardsight.operators import metrics
 
-LEARNERS_PER_TASK = 64
+MODELS_PER_TASK = 128
 
 # Below this many rows, a shard's sums cost more to ship than to compute.
 MIN_SHARD_ROWS = 4_000
 
-# The most rows times learners that one task works on. More rows mean more shards, however few cores there are.
-MAX_TASK_LOAD = 2_000_000
+# The most rows times models that one task works on.
+MAX_TASK_LOAD = 4_000_000
 
 # How many partial sums may be merged in one place.
 FAN_IN = 128
 
-# Storing margins costs about as much as this many replay lookups: once, and per row and learner.
+# Storing margins costs about as much as this many replay lookups: once, and per row and model.
 STORE_OVERHEAD = 40_000_000
 STORE_COST = 40
 
 # A Python worker that is sent less than this waits some 40 ms for a delayed TCP acknowledgement on every pass.
 MIN_BLOCK_BYTES = 128 * 1024
 
-type Sums = tuple[np.ndarray, ...]
+type Batches = Iterator[pa.RecordBatch]
+type Encoder = Callable[[np.ndarray], np.ndarray]
 
-_PARCELS = schema.struct(key=schema.LONG, shard=schema.LONG, payload=BinaryType())
-_ARROW_PARCELS = to_arrow_schema(_PARCELS)
-
-
-@dataclass
-class Block:
-    """Some thousand training rows, one per column of ``codes``. ``draws`` are random bits fixed by each row's id."""
-
-    codes: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    draws: np.ndarray
-    _outside: dict[int, "Block"] = field(default_factory=dict, repr=False)
-
-    def outside(self, fold: int) -> "Block":
-        """The rows that are not in ``fold``."""
-        if fold not in self._outside:
-            kept = self.folds != fold
-            self._outside[fold] = Block(*(part.compress(kept, -1) for part in (self.codes, self.labels, self.folds, self.draws)))
-        return self._outside[fold]
-
-
-class Learner(ABC):
-    """A model in training. Its margin on a row is the sum of the steps it has taken.
-
-    Margins are stored with the blocks, but brought up to date only now and then. In between, the learner
-    remembers its recent steps and tasks replay them.
-    """
+# Pickled learners by number. A task restores only those that it works on.
+type States = dict[int, bytes]
 
-    finished = False
-    margin_type: type = np.float64
-
-    @abstractmethod
-    def measure(self, block: Block, margins: np.ndarray) -> Sums:
-        """The statistics that decide the next step, in a form that adds up over blocks."""
-
-    @abstractmethod
-    def advance(self, sums: Sums) -> object | None:
-        """Act on the statistics of all rows, and return the step that this completes, if any."""
-
-    @abstractmethod
-    def replay(self, block: Block) -> np.ndarray:
-        """What the remembered steps add to each row's margin."""
-
-    @abstractmethod
-    def replay_cost(self) -> int:
-        """About how many array lookups per row `replay` would be spared by `forget`."""
-
-    @abstractmethod
-    def forget(self) -> None:
-        """Drop the remembered steps, which are now part of the stored margins."""
-
-
-class HeldOut(Learner):
-    """Trains a learner outside one fold. Its steps are ``(size, cells)``: the fold's confusion at each model size."""
+_PARCELS = schema.struct(owner=schema.INT, shard=schema.INT, payload=BinaryType())
+_ARROW_PARCELS = to_arrow_schema(_PARCELS)
 
-    def __init__(self, learner: Learner, fold: int):
-        self.learner, self.fold, self.size = learner, fold, 0
-        self.margin_type = learner.margin_type
 
-    def measure(self, block: Block, margins: np.ndarray) -> Sums:
-        inside = block.folds == self.fold
-        outcomes = np.bincount(2 * block.labels[inside] + (margins[inside] > 0), minlength=4)
-        if self.learner.finished:
-            return (outcomes,)
-        return (outcomes, *self.learner.measure(block.outside(self.fold), margins[~inside]))
+class _Parcel(NamedTuple):
+    """A row of the frames in a pass: a team's block with its margins, or a learner's sums or outcome."""
 
-    def advance(self, sums: Sums) -> tuple[int, tuple[int, ...]]:
-        report = self.size, tuple(int(sums[0][2 * truth + guess]) for truth, guess in metrics.CELLS.values())
-        self.finished = self.learner.finished
-        if not self.finished and self.learner.advance(sums[1:]) is not None:
-            self.size += 1
-        return report
+    owner: int
+    shard: int
+    payload: bytes
 
-    def replay(self, block: Block) -> np.ndarray:
-        return self.learner.replay(block)
 
-    def replay_cost(self) -> int:
-        return self.learner.replay_cost()
+class _Outcome(NamedTuple):
+    """A learner after a pass."""
 
-    def forget(self) -> None:
-        self.learner.forget()
+    number: int
+    state: bytes
+    finished: bool
+    replay_cost: int
+    step: object
 
 
-def train(
-    rows: DataFrame, task: LearningTask, encode: Callable[[np.ndarray], np.ndarray], learners: Sequence[Learner]
-) -> list[list]:
+def train(rows: DataFrame, task: LearningTask, encode: Encoder, learners: Sequence[Learner]) -> list[list]:
     """Run passes over ``rows`` until all learners have finished, and return the steps of each.
 
     ``encode`` turns a matrix of feature values into the codes of a `Block`. A ``fold`` column is optional.
@@ -142,8 +81,8 @@ def train(
     row_count = rows.count()
     if row_count == 0:
         return steps
-    states = {number: pickle.dumps(learner) for number, learner in enumerate(learners) if not learner.finished}
-    with _Shards(rows, task, encode, row_count, len(learners)) as shards:
+    states = {number: pickle.dumps(learner) for number, learner in enumerate(learners)}
+    with _Shards(rows, row_count, task, encode, learners) as shards:
         while states:
             outcomes = shards.run_pass(states)
             for outcome in outcomes:
@@ -154,73 +93,64 @@ def train(
     return steps
 
 
-class _Outcome(NamedTuple):
-    """A learner after a pass. Its ``state`` stays pickled until a task works on it again."""
-
-    number: int
-    state: bytes
-    finished: bool
-    replay_cost: int
-    step: object
-
-
 class _Shards:
-    """The cached blocks. Learners are dealt into teams, and each team has its own copy of every shard."""
+    """The cached blocks of one training, and the Spark jobs that run over them."""
 
-    def __init__(self, rows: DataFrame, task: LearningTask, encode: Callable, row_count: int, learner_count: int):
+    def __init__(
+        self, rows: DataFrame, row_count: int, task: LearningTask, encode: Encoder, learners: Sequence[Learner]
+    ):
         spark = rows.sparkSession
         runtime.ship_package(spark)
         self.cores = spark.sparkContext.defaultParallelism
-        self.teams = math.ceil(learner_count / LEARNERS_PER_TASK)
-        worthwhile = min(row_count // MIN_SHARD_ROWS, self.cores // self.teams)
-        self.count = max(worthwhile, math.ceil(row_count * learner_count / self.teams / MAX_TASK_LOAD))
-        self.rows_per_task = row_count / self.count / self.teams
-        self.replayed = 0.0
+        model_count = sum(learner.model_count for learner in learners)
+        self.teams = min(math.ceil(model_count / MODELS_PER_TASK), len(learners))
+        max_rows = MAX_TASK_LOAD // math.ceil(model_count / self.teams)
+        self.count = runtime.partition_count(row_count, self.cores // self.teams, MIN_SHARD_ROWS, max_rows)
+        self.row_count = row_count
+        self.store_cost = STORE_OVERHEAD * self.count * self.teams + STORE_COST * row_count * model_count
+        self.lookups_replayed = 0
         dealt = (
             rows.selectExpr(
-                f"explode(sequence(0L, {self.teams - 1})) AS _team",
+                f"explode(sequence(0, {self.teams - 1})) AS _team",
                 f"xxhash64(`{task.id_column}`) AS _hash",
-                f"pmod(shiftright(_hash, 32), {self.count}) AS _shard",
+                f"CAST(pmod(shiftright(_hash, 32), {self.count}) AS INT) AS _shard",
                 f"`{task.label}`",
                 "fold" if "fold" in rows.columns else "-1 AS fold",
                 *[f"`{feature}`" for feature in task.features],
             )
-            .repartitionById(self.teams * self.count, F.expr(f"CAST(_team * {self.count} + _shard AS INT)"))
+            .repartitionById(self.teams * self.count, F.expr(f"_team * {self.count} + _shard"))
             .sortWithinPartitions("_hash")
         )
         self.blocks = runtime.checkpoint(dealt.mapInArrow(partial(_make_blocks, encode), _PARCELS)).persist()
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
         self.blocks.unpersist()
 
-    def run_pass(self, states: dict[int, bytes]) -> list[_Outcome]:
-        """Measure all shards and advance each learner once."""
-        if self.count == 1:
-            outcomes = self.blocks.mapInArrow(partial(_measure_and_advance, states, self.teams), _PARCELS)
-            return [pickle.loads(row.payload) for row in outcomes.collect()]
+    def run_pass(self, states: States) -> list[_Outcome]:
+        """Measure all shards and advance each learner once. Sums are added in shard order, so results repeat."""
         sums = self.blocks.mapInArrow(partial(_measure, states, self.teams), _PARCELS)
         sources = self.count
         while sources > FAN_IN:
             sources = math.ceil(sources / FAN_IN)
-            gathered = sums.repartition(self.cores, "key", F.expr(f"shard DIV {FAN_IN}"))
-            sums = gathered.sortWithinPartitions("key", "shard").mapInArrow(partial(_merge, FAN_IN), _PARCELS)
+            gathered = sums.repartition(self.cores, "owner", F.expr(f"shard DIV {FAN_IN}"))
+            sums = gathered.sortWithinPartitions("owner", "shard").mapInArrow(partial(_merge, FAN_IN), _PARCELS)
         if sources * len(states) <= FAN_IN:
             return list(_advance(states, sorted(sums.collect())))
-        gathered = sums.repartitionById(min(self.cores, len(states)), F.expr("CAST(key AS INT)"))
-        outcomes = gathered.sortWithinPartitions("key", "shard").mapInArrow(partial(_advance_in_task, states), _PARCELS)
-        return [pickle.loads(row.payload) for row in outcomes.collect()]
-
-    def store_margins_if_due(self, states: dict[int, bytes], replay_cost: int) -> dict[int, bytes]:
-        """Checkpoint up-to-date margins once replaying has cost as much as that will; return the states to go on with."""
-        self.replayed += self.rows_per_task * replay_cost
-        if not states or self.replayed < STORE_OVERHEAD + STORE_COST * self.rows_per_task * len(states):
+        gathered = sums.repartitionById(min(self.cores, len(states)), "owner").sortWithinPartitions("owner", "shard")
+        outcomes = gathered.mapInArrow(partial(_advance_in_task, states), _PARCELS)
+        return [pickle.loads(parcel.payload) for parcel in outcomes.collect()]
+
+    def store_margins_if_due(self, states: States, replay_cost: int) -> States:
+        """Checkpoint up-to-date margins once replaying has cost as much as that will; return the states to use."""
+        self.lookups_replayed += self.row_count * replay_cost
+        if not states or self.lookups_replayed < self.store_cost:
             return states
         updated = runtime.checkpoint(self.blocks.mapInArrow(partial(_update, states, self.teams), _PARCELS))
         self.blocks.unpersist()
-        self.blocks, self.replayed = updated.persist(), 0.0
+        self.blocks, self.lookups_replayed = updated.persist(), 0
         return {number: _forget(state) for number, state in states.items()}
 
 
@@ -230,77 +160,71 @@ def _forget(state: bytes) -> bytes:
     return pickle.dumps(learner)
 
 
-def _parcel(key: int, shard: int, content: object, min_bytes: int = 0) -> pa.RecordBatch:
+def _pack(owner: int, shard: int, content: object, min_bytes: int = 0) -> pa.RecordBatch:
     payload = pickle.dumps(content, pickle.HIGHEST_PROTOCOL).ljust(min_bytes)
-    return pa.record_batch([[key], [shard], [payload]], schema=_ARROW_PARCELS)
+    return pa.record_batch([[owner], [shard], [payload]], schema=_ARROW_PARCELS)
 
 
-def _parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Buffer]]:
+def _unpack(batches: Batches) -> Iterator[_Parcel]:
     for batch in batches:
-        for key, shard, payload in zip(*batch.columns, strict=True):
-            yield key.as_py(), shard.as_py(), payload.as_buffer()
+        for owner, shard, payload in zip(*batch.columns, strict=True):
+            yield _Parcel(owner.as_py(), shard.as_py(), payload.as_buffer())
 
 
-def _add(total: Sums | None, sums: Sums) -> Sums:
-    return sums if total is None else tuple(map(np.add, total, sums))
+def _add(left: Sums, right: Sums) -> Sums:
+    return tuple(map(np.add, left, right))
 
 
-def _total(parcels: Iterable[tuple]) -> Sums:
-    total = None
-    for _, _, payload in parcels:
-        total = _add(total, pickle.loads(payload))
-    return total
+def _total(parcels: Iterable[_Parcel]) -> Sums:
+    return reduce(_add, (pickle.loads(parcel.payload) for parcel in parcels))
 
 
-def _make_blocks(encode: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _make_blocks(encode: Encoder, batches: Batches) -> Batches:
     for batch in batches:
         team, hashes, shard, labels, folds = (column.to_numpy() for column in batch.columns[:5])
         features = as_matrix(batch.columns[5:]).reshape(-1, batch.num_rows)
         block = Block(encode(features), labels.astype(np.int8), folds.astype(np.int8), hashes.astype(np.uint32))
-        yield _parcel(int(team[0]), int(shard[0]), (block, {}), MIN_BLOCK_BYTES)
+        yield _pack(team[0], shard[0], (block, {}), MIN_BLOCK_BYTES)
 
 
-def _current_margins(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each block: its team, its shard, the block, the team's learners and their up-to-date margins."""
-    for team, parcels in groupby(_parcels(batches), itemgetter(0)):
-        members = {number: pickle.loads(state) for number, state in states.items() if number % teams == team}
-        for _, shard, payload in parcels:
-            block, stored = pickle.loads(payload)
-            margins = {number: stored.get(number, 0.0) + learner.replay(block) for number, learner in members.items()}
-            yield team, shard, block, members, margins
+def _with_margins(states: States, teams: int, batches: Batches) -> Iterator[tuple[_Parcel, Block, list]]:
+    """Each block with, for every learner of its team, the learner's number, itself and its up-to-date margins."""
+    for team, parcels in groupby(_unpack(batches), attrgetter("owner")):
+        members = [(number, pickle.loads(state)) for number, state in states.items() if number % teams == team]
+        for parcel in parcels:
+            block, stored = pickle.loads(parcel.payload)
+            current = [(number, learner, stored.get(number, 0) + learner.replay(block)) for number, learner in members]
+            yield parcel, block, current
 
 
-def _update(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for team, shard, block, members, margins in _current_margins(states, teams, batches):
-        stored = {number: margins[number].astype(learner.margin_type) for number, learner in members.items()}
-        yield _parcel(team, shard, (block, stored), MIN_BLOCK_BYTES)
+def _update(states: States, teams: int, batches: Batches) -> Batches:
+    for parcel, block, current in _with_margins(states, teams, batches):
+        stored = {number: margins.astype(learner.margin_type) for number, learner, margins in current}
+        yield _pack(parcel.owner, parcel.shard, (block, stored), MIN_BLOCK_BYTES)
 
 
-def _measure(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(states: States, teams: int, batches: Batches) -> Batches:
     totals = {}
-    for _, shard, block, members, margins in _current_margins(states, teams, batches):
-        for number, learner in members.items():
-            totals[number, shard] = _add(totals.get((number, shard)), learner.measure(block, margins[number]))
+    for parcel, block, current in _with_margins(states, teams, batches):
+        for number, learner, margins in current:
+            key, sums = (number, parcel.shard), learner.measure(block, margins)
+            totals[key] = _add(totals[key], sums) if key in totals else sums
     for (number, shard), sums in totals.items():
-        yield _parcel(number, shard, sums)
+        yield _pack(number, shard, sums)
 
 
-def _merge(fan_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (number, source), parcels in groupby(_parcels(batches), lambda parcel: (parcel[0], parcel[1] // fan_in)):
-        yield _parcel(number, source, _total(parcels))
+def _merge(fan_in: int, batches: Batches) -> Batches:
+    for (number, source), parcels in groupby(_unpack(batches), lambda parcel: (parcel.owner, parcel.shard // fan_in)):
+        yield _pack(number, source, _total(parcels))
 
 
-def _advance(states: dict[int, bytes], sums: Iterable[tuple]) -> Iterator[_Outcome]:
-    for number, parcels in groupby(sums, itemgetter(0)):
+def _advance(states: States, sums: Iterable[_Parcel]) -> Iterator[_Outcome]:
+    for number, parcels in groupby(sums, attrgetter("owner")):
         learner = pickle.loads(states[number])
         step = learner.advance(_total(parcels))
         yield _Outcome(number, pickle.dumps(learner), learner.finished, learner.replay_cost(), step)
 
 
-def _advance_in_task(states: dict[int, bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for outcome in _advance(states, _parcels(batches)):
-        yield _parcel(outcome.number, 0, outcome)
-
-
-def _measure_and_advance(states: dict[int, bytes], teams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _advance_in_task(states, _measure(states, teams, batches))
+def _advance_in_task(states: States, batches: Batches) -> Batches:
+    for outcome in _advance(states, _unpack(batches)):
+        yield _pack(outcome.number, 0, outcome)

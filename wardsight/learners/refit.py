@@ -6,13 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wardsight.learners import passes
-from wardsight.learners.boosting import Boosting
-from wardsight.learners.ensemble import Ensemble, TreeWalker
+from wardsight.learners.additive import Block, Learner, Sums
+from wardsight.learners.ensemble import Ensemble
+from wardsight.learners.objective import Objective
 from wardsight.learners.task import LearningTask
+from wardsight.learners.walker import TreeWalker
 
 
 def refit_leaves(
-    model: Ensemble, rows: DataFrame, id_column: str, label: str, settings: Boosting
+    model: Ensemble, rows: DataFrame, id_column: str, label: str, objective: Objective
 ) -> tuple[Ensemble, np.ndarray]:
     """The model with fresh leaf values and covers, and how many rows reach each of its nodes.
 
@@ -24,13 +26,15 @@ def refit_leaves(
     starts = np.flatnonzero(np.diff(model.nodes["tree_no"].to_numpy(), prepend=-1))
     sizes = np.diff(starts, append=node_count)
     encode = partial(_leaf_codes, walker, starts, np.min_scalar_type(sizes.max()))
-    [steps] = passes.train(rows, LearningTask(id_column, label, walker.features), encode, [FreshLeaves(settings, sizes)])
+    task = LearningTask(id_column, label, walker.features)
+    [steps] = passes.train(rows, task, encode, [FreshLeaves(objective, sizes)])
 
     patients, sums = np.zeros(node_count, np.int64), np.zeros(node_count, np.complex128)
     if steps:
         patients, sums = map(np.concatenate, zip(*steps, strict=True))
-    values = settings.leaf_values(sums) + 0.0
+    values = objective.leaf_values(sums) + 0.0
     cover = sums.imag.copy()
+    # A split's figures are those of the leaves beneath it.
     splits = np.flatnonzero(model.nodes["left_no"].to_numpy() != -1)
     for _ in range(walker.depth):
         for total in (patients, cover):
@@ -42,29 +46,29 @@ def _leaf_codes(walker: TreeWalker, starts: np.ndarray, code_type: np.dtype, mat
     return np.hstack([(leaves - starts[:, None]).astype(code_type) for leaves in walker.leaves(matrix)])
 
 
-class FreshLeaves(passes.Learner):
+class FreshLeaves(Learner):
     """Works on codes that name the leaf reached in each tree. A step is a tree's row counts and derivative sums."""
 
-    def __init__(self, settings: Boosting, sizes: np.ndarray):
-        self.settings, self.sizes = settings, sizes
+    def __init__(self, objective: Objective, sizes: np.ndarray):
+        self.objective, self.sizes = objective, sizes
         self.tree_no = 0
         self.recent_values: dict[int, np.ndarray] = {}
 
-    def measure(self, block: passes.Block, margins: np.ndarray) -> passes.Sums:
+    def measure(self, block: Block, margins: np.ndarray) -> Sums:
         leaves, size = block.codes[self.tree_no], self.sizes[self.tree_no]
         sums = np.zeros(size, np.complex128)
-        np.add.at(sums, leaves, self.settings.derivatives(block.labels, margins))
+        np.add.at(sums, leaves, self.objective.derivatives(block.labels, margins[0]))
         return np.bincount(leaves, minlength=size), sums
 
-    def advance(self, sums: passes.Sums) -> passes.Sums:
-        self.recent_values[self.tree_no] = self.settings.leaf_values(sums[1])
+    def advance(self, sums: Sums) -> Sums:
+        self.recent_values[self.tree_no] = self.objective.leaf_values(sums[1])
         self.tree_no += 1
         self.finished = self.tree_no == len(self.sizes)
         return sums
 
-    def replay(self, block: passes.Block) -> np.ndarray:
+    def replay(self, block: Block) -> np.ndarray:
         added = (values.take(block.codes[tree_no]) for tree_no, values in self.recent_values.items())
-        return sum(added, np.zeros(len(block.labels)))
+        return sum(added, np.zeros((1, len(block.labels))))
 
     def replay_cost(self) -> int:
         return len(self.recent_values) // 2

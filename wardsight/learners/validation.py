@@ -1,14 +1,16 @@
 """Cross-validated grid search."""
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from typing import ClassVar, Protocol, Self
+from typing import ClassVar, NamedTuple, Protocol, Self
 
 from pyspark.sql import DataFrame
 
 from wardsight import runtime, schema
 from wardsight.learners import passes
+from wardsight.learners.additive import HeldOut, Learner
 from wardsight.learners.ensemble import Ensemble
 from wardsight.learners.task import LearningTask
 from wardsight.operators import metrics
@@ -61,24 +63,39 @@ def fold_scores(cells: DataFrame, keys: Sequence[str], folds: int) -> DataFrame:
     return assign(by_fold, {"mean_f1": f"({' + '.join(scores)}) / {folds}"})
 
 
+class Trial(NamedTuple):
+    """A candidate as the first ``size`` steps of one ``model`` among those that a learner of its ``family`` trains."""
+
+    family: Hashable
+    model: Hashable
+    size: int
+
+
 def cross_validate_additive(
-    candidates: Sequence[tuple[Hashable, int]],
-    start: Callable[[Hashable], passes.Learner],
+    trials: Sequence[Trial],
+    start: Callable[[Hashable, list], Learner],
     rows: DataFrame,
     task: LearningTask,
-    encode: Callable,
+    encode: passes.Encoder,
     folds: int,
 ) -> DataFrame:
-    """`FOLD_CELLS` for candidates given as the settings of a training and the number of its steps to use.
+    """`FOLD_CELLS` for ``trials``, where ``start`` makes the learner for a family and its models.
 
-    Candidates that differ only in that number share a training, and all trainings share their passes.
+    Candidates that differ only in size share a model, and all models share their passes over ``rows``.
     """
-    trainings = list(product(dict.fromkeys(settings for settings, _ in candidates), range(folds)))
-    curves = passes.train(rows, task, encode, [passes.HeldOut(start(settings), fold) for settings, fold in trainings])
-    by_size = {training: {0: (0, 0, 0, 0)} | dict(curve) for training, curve in zip(trainings, curves, strict=True)}
-    cells = [
-        (number, fold, *by_size[settings, fold][min(size, max(by_size[settings, fold]))])
-        for number, (settings, size) in enumerate(candidates)
-        for fold in range(folds)
-    ]
-    return runtime.local_frame(rows.sparkSession, cells, FOLD_CELLS)
+    families = defaultdict(list)
+    for family, model in dict.fromkeys((trial.family, trial.model) for trial in trials):
+        families[family].append(model)
+    runs = list(product(families, range(folds)))
+    reports = passes.train(rows, task, encode, [HeldOut(start(key, families[key]), fold) for key, fold in runs])
+    confusion_by_size = {run: dict(report) for run, report in zip(runs, reports, strict=True)}
+
+    def cells(trial: Trial, fold: int) -> list[int]:
+        by_size = confusion_by_size[trial.family, fold]
+        if not by_size:
+            return [0] * len(metrics.CELLS)
+        confusion = by_size[min(trial.size, max(by_size))][families[trial.family].index(trial.model)]
+        return [int(confusion[cell]) for cell in metrics.CELLS.values()]
+
+    results = [(number, fold, *cells(trial, fold)) for number, trial in enumerate(trials) for fold in range(folds)]
+    return runtime.local_frame(rows.sparkSession, results, FOLD_CELLS)

@@ -35,11 +35,10 @@ def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     spread_a, spread_b = (f"sqrt(sum(squares_{side} + n * pow(mean_{side} - center_{side}, 2)))" for side in "ab")
     products = "sum(products + n * (mean_a - center_a) * (mean_b - center_b))"
     both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    merged = aggregate(
-        moments.join(F.broadcast(centers), ["a", "b"]),
-        ["a", "b"],
-        {"line_count": "sum(n)", "correlation": f"IF({both_vary}, try_divide({products}, {spread_a} * {spread_b}), NULL)"},
-    )
+    correlation = f"IF({both_vary}, try_divide({products}, {spread_a} * {spread_b}), NULL)"
+    # There is one row of centers per pair of columns, however many rows the table has.
+    centered = moments.join(F.broadcast(centers), ["a", "b"])
+    merged = aggregate(centered, ["a", "b"], {"line_count": "sum(n)", "correlation": correlation})
     pairs = runtime.local_frame(
         spark,
         [(a, b, columns[a], columns[b]) for a in range(len(columns)) for b in range(a)],
@@ -54,7 +53,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "stack(2, column_a, column_b, column_b, column_a) AS (column_name, other)", "correlation"
     )
     cells = {
-        column: f"IF(column_name = '{column}', 1D, max(IF(other = '{column}', correlation, NULL)))" for column in columns
+        column: f"IF(column_name = '{column}', 1D, max(IF(other = '{column}', correlation, NULL)))"
+        for column in columns
     }
     return aggregate(mirrored, ["column_name"], cells)
 

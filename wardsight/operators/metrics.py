@@ -47,14 +47,17 @@ def confusion(scored: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
 def confusion_matrix(scored: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Four rows per key, with the number of ``patients`` for each true and predicted label."""
     counts = cell_counts(label)
-    rows = [{label: str(truth), "predicted": str(guess), "patients": counts[cell]} for cell, (truth, guess) in CELLS.items()]
+    rows = [
+        {label: str(truth), "predicted": str(guess), "patients": counts[cell]} for cell, (truth, guess) in CELLS.items()
+    ]
     return aggregate_to_rows(scored, keys, rows)
 
 
 def confusion_by_slice(scored: DataFrame, keys: Sequence[str], label: str, slices: Sequence[Slice]) -> DataFrame:
     """The four `CELLS` per key and slice, empty slices included, from one pass. Slices may overlap."""
     rows = [
-        {name: repr(value) for name, value in part.names.items()} | cell_counts(label, part.condition) for part in slices
+        {name: repr(value) for name, value in part.names.items()} | cell_counts(label, part.condition)
+        for part in slices
     ]
     return aggregate_to_rows(scored, keys, rows)
 
@@ -99,11 +102,13 @@ def pairwise_agreement(scored: DataFrame, run: str, entity: str, label: str) ->
         aggregate(patterns, ["outcomes"], {"entities": "count(*)"})
         .selectExpr("*", "posexplode(outcomes) AS (place, a)")
         .selectExpr("entities", "a", "explode(slice(outcomes, place + 2, size(outcomes))) AS b")
-        .selectExpr("*", "a.run AS run_a", "b.run AS run_b", "a.truth = a.guess AS a_right", "b.truth = b.guess AS b_right")
+        .selectExpr("*", "a.run AS run_a", "b.run AS run_b")
+        .selectExpr("*", "a.truth = a.guess AS a_right", "b.truth = b.guess AS b_right")
     )
 
     def f1(side: str) -> str:
-        return ratio(f"sum(2 * entities * {side}.truth * {side}.guess)", f"sum(entities * ({side}.truth + {side}.guess))")
+        truth, guess = f"{side}.truth", f"{side}.guess"
+        return ratio(f"sum(2 * entities * {truth} * {guess})", f"sum(entities * ({truth} + {guess}))")
 
     return aggregate(
         pairs,

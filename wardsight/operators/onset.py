@@ -35,10 +35,10 @@ def truncate_at_onset(series: Series, label: str) -> Series:
 
 def flag_changes(series: Series, label: str) -> Series:
     """Add ``starts_run``: true on a first row, where the label changes, and on or after a null label."""
-    compared = series.sweep({"_last_label": previous(f"`{label}`"), "_follows_label": previous(f"`{label}` IS NOT NULL")})
+    looks_back = {"_last_label": previous(f"`{label}`"), "_follows_label": previous(f"`{label}` IS NOT NULL")}
     continues = f"coalesce(_follows_label AND `{label}` = _last_label, false)"
-    return compared.transform(
-        lambda rows: assign(rows, {"starts_run": f"NOT {continues}"}).drop("_last_label", "_follows_label")
+    return series.sweep(looks_back).transform(
+        lambda rows: assign(rows, {"starts_run": f"NOT {continues}"}).drop(*looks_back)
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from wardsight import runtime, schema
 from wardsight.functions.numbers import ratio
@@ -19,7 +19,7 @@ DISTINCT_SKETCH_BITS = 14
 # The sketches of all input partitions are merged into this many before they meet in one task.
 SKETCH_LANES = 512
 
-_KINDS = {"integer": "BIGINT", "decimal": "DOUBLE", "text": "STRING"}
+_KIND_TYPES = {"integer": "BIGINT", "decimal": "DOUBLE", "text": "STRING"}
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +114,8 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def observation_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, its ``line_count`` and, as ``n_<column>``, on how many lines each column has a value."""
-    return aggregate(rows, keys, {"line_count": "count(*)", **{f"n_{column}": f"count(`{column}`)" for column in columns}})
+    counts = {f"n_{column}": f"count(`{column}`)" for column in columns}
+    return aggregate(rows, keys, {"line_count": "count(*)", **counts})
 
 
 def coverage_figures(column: str, percent: float) -> dict[str, str]:
@@ -158,29 +159,40 @@ def inventory(rows: DataFrame, measured_texts: Sequence[str] = ()) -> DataFrame:
     The ``measured_texts`` also get the total length of their values. Two tables with the same inventory
     very likely hold the same data, which makes it a check on a hand-over.
     """
-    cells, layout = [], []
-    for number, field in enumerate(rows.schema, start=1):
-        whole, fractional = (isinstance(field.dataType, kind) for kind in (IntegralType, FractionalType))
-        kind = "integer" if whole else "decimal" if fractional else "text"
-        slots = (f"CAST({f'`{field.name}`' if kind == slot else 'NULL'} AS {sql_type})" for slot, sql_type in _KINDS.items())
-        cells.append("named_struct('column_no', {}, 'whole', {}, 'fraction', {}, 'text', {})".format(number, *slots))
-        layout.append((field.name, number, kind, 0 if field.name in measured_texts else None))
-    values = rows.selectExpr(f"inline(array({', '.join(cells)}))").dropna(thresh=2)
+    kinds = {field.name: _kind(field.dataType) for field in rows.schema}
+    cells = ", ".join(_tagged_cell(name, kind) for name, kind in kinds.items())
+    values = rows.selectExpr(f"inline(array({cells}))").dropna("all", subset=list(_KIND_TYPES))
     figures = aggregate(
         aggregate(values, values.columns, {"frequency": "count(*)"}),
-        ["column_no"],
+        ["column_name"],
         {
             "non_null": "sum(frequency)",
             "distinct_values": "count(*)",
-            "minimum": "min(coalesce(fraction, whole))",
-            "maximum": "max(coalesce(fraction, whole))",
+            "minimum": "min(coalesce(`decimal`, `integer`))",
+            "maximum": "max(coalesce(`decimal`, `integer`))",
             "total_length": "sum(frequency * length(text))",
         },
     )
-    described = schema.struct(column_name=schema.TEXT, column_no=schema.INT, kind=schema.TEXT, no_length=schema.LONG)
-    return (
-        runtime.local_frame(rows.sparkSession, layout, described)
-        .join(figures, "column_no", "left")
-        .fillna(0, ["non_null", "distinct_values", "total_length"])
-        .selectExpr(*described.names[:3], *figures.columns[1:-1], "no_length + total_length AS total_length")
+    return _for_every_column(figures, rows.columns, counts=["non_null", "distinct_values", "total_length"]).selectExpr(
+        "column_name",
+        f"CAST(array_position({as_literals(kinds)}, column_name) AS INT) AS column_no",
+        f"element_at({as_literals(kinds.values())}, column_no) AS kind",
+        "non_null",
+        "distinct_values",
+        "minimum",
+        "maximum",
+        f"IF(array_contains({as_literals(measured_texts)}, column_name), total_length, NULL) AS total_length",
     )
+
+
+def _kind(data_type: DataType) -> str:
+    if isinstance(data_type, IntegralType):
+        return "integer"
+    return "decimal" if isinstance(data_type, FractionalType) else "text"
+
+
+def _tagged_cell(column: str, kind: str) -> str:
+    """SQL for a struct of the column's name and one slot per kind, with the value in its own, so no digit is lost."""
+    slots = dict.fromkeys(_KIND_TYPES, "NULL") | {kind: f"`{column}`"}
+    fields = ", ".join(f"'{slot}', CAST({value} AS {_KIND_TYPES[slot]})" for slot, value in slots.items())
+    return f"named_struct('column_name', {column!r}, {fields})"

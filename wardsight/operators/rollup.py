@@ -84,15 +84,17 @@ def condense(
     ).rows
 
 
-def trailing(rows: DataFrame, keys: Sequence[str], position: str, span: int, aggregates: Mapping[str, str]) -> DataFrame:
+def trailing(
+    rows: DataFrame, keys: Sequence[str], position: str, span: int, aggregates: Mapping[str, str]
+) -> DataFrame:
     """Add or replace columns with SQL aggregates over each row and the ``span - 1`` rows before it.
 
     ``position`` numbers each key's rows from 1 without gaps. A long series is handled in blocks, each of
     which also receives the tail of the block before it.
     """
     block_rows = max(TRAILING_BLOCK_ROWS, span)
-    own_block = f"`{position}` DIV {block_rows}"
-    copies = rows.selectExpr("*", f"explode(sequence({own_block}, (`{position}` + {span - 1}) DIV {block_rows})) AS _block")
+    own_block, last_block = f"`{position}` DIV {block_rows}", f"(`{position}` + {span - 1}) DIV {block_rows}"
+    copies = assign(rows, {"_block": f"explode(sequence({own_block}, {last_block}))"})
     window = f"PARTITION BY {', '.join(keys)}, _block ORDER BY `{position}` ROWS {span - 1} PRECEDING"
     windowed = assign(copies, {name: f"{sql} OVER ({window})" for name, sql in aggregates.items()})
     return windowed.where(f"_block = {own_block}").drop("_block")

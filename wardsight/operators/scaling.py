@@ -18,8 +18,8 @@ CONSTANT_TOLERANCE = 1e-13
 def scaling_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column (``feature``), its ``non_null`` count, ``center`` and ``spread``. A constant column has spread 1."""
     constant = f"max(value) - min(value) <= {double(CONSTANT_TOLERANCE)} * abs(max(value))"
-    statistics = {"non_null": "count(value)", "center": "avg(value)", "spread": f"IF({constant}, 1D, stddev_pop(value))"}
-    return aggregate_by_column(rows, columns, statistics)
+    spread = f"IF({constant}, 1D, stddev_pop(value))"
+    return aggregate_by_column(rows, columns, {"non_null": "count(value)", "center": "avg(value)", "spread": spread})
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardsight import runtime
 from wardsight.operators.columns import aggregate, assign
@@ -123,10 +123,9 @@ class Series:
         starts = _segment_starts(rows, keys, order)
         if not starts:
             return cls(rows, keys, order, None)
-        fields = [*(rows.schema[key] for key in keys), StructField("_starts", ArrayType(rows.schema[order].dataType))]
-        table = F.broadcast(
-            runtime.local_frame(rows.sparkSession, [(*key, points) for key, points in starts.items()], StructType(fields))
-        )
+        layout = StructType([rows.schema[key] for key in keys]).add("_starts", ArrayType(rows.schema[order].dataType))
+        listed = [(*key, points) for key, points in starts.items()]
+        table = F.broadcast(runtime.local_frame(rows.sparkSession, listed, layout))
         located = assign(rows.join(table, list(keys), "left"), {"_is_split": "_starts IS NOT NULL", "_segment": "0"})
         # A binary search of the starts, unrolled so that it stays inside generated code.
         for bit in reversed(range(max(map(len, starts.values())).bit_length())):
@@ -170,7 +169,9 @@ class Series:
             carries = self._carries({slots[name]: sweep for name, sweep in sweeps.items()})
             rows = rows.repartition(*self.segment_keys).join(F.broadcast(carries), self.segment_keys, "left")
         frames = _frames(self.segment_keys, self.order)
-        results = {name: sweep.result.format(carried=slots.get(name, "NULL"), **frames) for name, sweep in sweeps.items()}
+        results = {
+            name: sweep.result.format(carried=slots.get(name, "NULL"), **frames) for name, sweep in sweeps.items()
+        }
         return replace(self, segmented=assign(rows, results).drop(*slots.values()))
 
     def _carries(self, sweeps: Mapping[str, Sweep]) -> DataFrame:
@@ -204,7 +205,8 @@ def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[
     """
     spark = rows.sparkSession
     row_count = rows.count()
-    share = max(row_count // runtime.parallelism(spark), int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS))))
+    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
+    share = max(row_count // runtime.parallelism(spark), min_rows)
     if row_count <= share:
         return {}
     segment_rows = math.ceil(share / SEGMENTS_PER_SHARE)

@@ -10,7 +10,7 @@ from wardsight import runtime
 from wardsight.functions.bands import assign_band
 from wardsight.learners import importance
 from wardsight.operators import metrics
-from wardsight.operators.columns import aggregate_by_column, assign
+from wardsight.operators.columns import aggregate, aggregate_by_column, assign
 from wardsight.operators.metrics import Slice
 from wardsight.schema import (
     AGE_GROUPS,
@@ -18,6 +18,7 @@ from wardsight.schema import (
     FEATURES,
     GENDERS,
     LABEL,
+    LINE,
     SCALED_FEATURES,
     STAY_BANDS,
     STAY_EDGES,
@@ -40,7 +41,8 @@ def quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quality_by_subgroup(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`quality` by stay, heart rate and temperature band, gender and age group; empty subgroups included."""
-    banded = assign(scored.where(JUDGEABLE), {column: assign_band(column, edges) for column, edges in _BAND_EDGES.items()})
+    bands = {column: assign_band(column, edges) for column, edges in _BAND_EDGES.items()}
+    banded = assign(scored.where(JUDGEABLE), bands)
     slices = [
         Slice({"slice_by": column, "slice_no": number}, f"{column} = {number}")
         for column, numbers in _SLICE_NUMBERS.items()
@@ -54,7 +56,23 @@ def quality_by_stay(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     keys = ["model_name", "data_set", "stay_band"]
     counts = metrics.confusion(assign(scored, {"stay_band": STAY_BAND}), keys, LABEL)
     with_totals = assign(counts, {"stay_band": "explode(array(stay_band, 'all'))"}).where("stay_band != 'other'")
-    return metrics.with_measures(metrics.sum_cells(with_totals, keys, product(model_names, DATA_SETS, (*STAY_BANDS, "all"))))
+    every_row = product(model_names, DATA_SETS, (*STAY_BANDS, "all"))
+    return metrics.with_measures(metrics.sum_cells(with_totals, keys, every_row))
+
+
+def alert_lead_times(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From scored lines, per patient with an onset or an alert: the first line of each, and how they relate.
+
+    ``outcome`` is 'early', 'at_onset' or 'late' if there are both, else 'missed' or 'false_alarm'.
+    """
+    firsts = {
+        "onset_line": f"min(IF({LABEL} = 1, {LINE}, NULL))",
+        "alert_line": f"min(IF(predicted = 1, {LINE}, NULL))",
+    }
+    patients = aggregate(hourly.where(f"{LABEL} = 1 OR predicted = 1"), keys, firsts)
+    outcome = """CASE WHEN alert_line IS NULL THEN 'missed' WHEN onset_line IS NULL THEN 'false_alarm'
+        WHEN alert_line < onset_line THEN 'early' WHEN alert_line = onset_line THEN 'at_onset' ELSE 'late' END"""
+    return assign(patients, {"lead_lines": "try_subtract(onset_line, alert_line)", "outcome": outcome})
 
 
 def analyze(scored: DataFrame, nodes: DataFrame, reports: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +92,7 @@ def analyze(scored: DataFrame, nodes: DataFrame, reports: str, keys: Sequence[st
 
 
 def feature_shift(features: DataFrame) -> DataFrame:
-    """Per scaled feature, how its z-scores are distributed. Patients like the training ones give mean 0, deviation 1."""
+    """Per scaled feature, how its z-scores lie. Patients like the training ones give mean 0 and deviation 1."""
     return aggregate_by_column(
         features,
         SCALED_FEATURES,

@@ -46,7 +46,8 @@ def signal_counts(cut_lines: DataFrame) -> DataFrame:
 
 
 def _counts_by_label(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return profile.value_counts(rows, columns, [LABEL]).withColumnsRenamed({"column_name": "chart", LABEL: "group_value"})
+    counts = profile.value_counts(rows, columns, [LABEL])
+    return counts.withColumnsRenamed({"column_name": "chart", LABEL: "group_value"})
 
 
 def patient_distributions(patients: DataFrame) -> Distributions:
@@ -118,7 +119,8 @@ def headline_figures(cut_lines: DataFrame) -> DataFrame:
     figures = [figure(name, "'all'", amount) for name, amount in overall.items()]
     for column in CHART_COLUMNS:
         coverage = profile.coverage_figures(column, RELEVANT_PERCENT)
-        figures += [figure(name, f"'{column}'", coverage[name]) for name in ("null_lines", "patients_with_value", "relevant")]
+        for name in ("null_lines", "patients_with_value", "relevant"):
+            figures.append(figure(name, repr(column), coverage[name]))
     gender_figures = [
         figure("gender_patients", "CAST(gender AS STRING)", "count(*)"),
         figure("gender_positive_patients", "CAST(gender AS STRING)", "count_if(positive_lines > 0)"),

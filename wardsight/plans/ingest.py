@@ -46,7 +46,10 @@ def read_charts(files: DataFrame, output: str) -> Series:
 
 
 def merge_charts(files: DataFrame, output: str) -> DataFrame:
-    """Publish the cut charts as ``merged``, one CSV table per folder, in place of any earlier ones; return them as stored."""
+    """Publish the cut charts as ``merged``, one CSV table per folder, in place of any earlier ones.
+
+    Returns them as stored.
+    """
     path = filesystem.join(output, "merged")
     tables.write_csv(read_charts(files, output).rows.select(*schema.MERGED_LINES.names), path, split_by="folder")
     return tables.read_csv(files.sparkSession, path, schema.MERGED_LINES, split_by="folder")
@@ -71,8 +74,8 @@ def merge_once(files: DataFrame, output: str, folders: Iterable[str] | None = No
     def ensure(folder: str) -> MergedFolder:
         home = folder_home(output, folder)
         own = files.where(F.col("file_path").startswith(folder) & (parent_folder("file_path") == folder))
-        lines, built = tables.materialize_once(spark, filesystem.join(home, "merged"), lambda: read_charts(own, home).rows)
-        return MergedFolder(folder, lines, built)
+        path = filesystem.join(home, "merged")
+        return MergedFolder(folder, *tables.materialize_once(spark, path, lambda: read_charts(own, home).rows))
 
     return runtime.run_together(spark, [partial(ensure, folder) for folder in folders])
 

@@ -78,8 +78,9 @@ def prepare_training_lines(charts: Series, output: str) -> DataFrame:
     """Fill charts within each patient and then from their own cohort means, which are published as ``cohort_means``."""
     filled = runtime.stage(_fill_within_patients(charts))
     signals = _signals_of(filled)
-    means = tables.write_parquet(imputation.fit_cohort_means(filled, COHORT, signals), filesystem.join(output, "cohort_means"))
-    return imputation.fill_from_cohorts(filled, runtime.broadcast_if_small(means), COHORT, signals)
+    means = runtime.broadcast_if_small(imputation.fit_cohort_means(filled, COHORT, signals))
+    tables.write_parquet(means, filesystem.join(output, "cohort_means"))
+    return imputation.fill_from_cohorts(filled, means, COHORT, signals)
 
 
 def prepare_lines(charts: Series, cohort_means: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ from wardsight.plans.preparation import RECENT_MEAN, RECENT_WEIGHTED_MEAN
 from wardsight.schema import AGE_GROUPS, COHORT, FEATURES, LABEL, PATIENT, SIGNALS
 
 # Where a learner needs a number for a null, a z-score gets the training mean and a cohort column its own code.
-SEPSIS = LearningTask(PATIENT, LABEL, FEATURES, categories={"age_group": len(AGE_GROUPS)}, fills=dict.fromkeys(COHORT, -1.0))
+SEPSIS = LearningTask(
+    PATIENT, LABEL, FEATURES, categories={"age_group": len(AGE_GROUPS)}, fills=dict.fromkeys(COHORT, -1.0)
+)
+SEPSIS_WITHOUT_STAY = replace(SEPSIS, features=(*SIGNALS, *COHORT))
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,11 @@ RECIPES = {
     "boosting_weighted": Recipe(
         Boosting(trees=150, max_depth=6, learning_rate=0.3, positive_weight=12, leaf_cap=None), RECENT_WEIGHTED_MEAN
     ),
-    "adaboost_weighted": Recipe(AdaBoost(rounds=170), RECENT_WEIGHTED_MEAN, replace(SEPSIS, features=(*SIGNALS, *COHORT))),
+    "adaboost_weighted": Recipe(AdaBoost(rounds=170), RECENT_WEIGHTED_MEAN, SEPSIS_WITHOUT_STAY),
 }
 
+ONE_OF_EACH_KIND = (RECIPES["boosting"], RECIPES["adaboost"], RECIPES["forest"])
+
 GRIDS = {
     "boosting": Grid(
         RECIPES["boosting"].estimator,

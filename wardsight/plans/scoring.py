@@ -30,7 +30,10 @@ def score_with_every_model(features: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def export_predictions(predictions: DataFrame, group: str, path: str) -> DataFrame:
-    """Publish ``id`` and ``prediction`` as one CSV table per ``group``, in numeric id order; return them with ``row_no``."""
+    """Publish ``id`` and ``prediction`` as one CSV table per ``group``, in numeric id order.
+
+    Returns them with their ``row_no`` in that order.
+    """
     stored = runtime.checkpoint(predictions.select(group, "id", "prediction"))
     numbered = runtime.checkpoint(number_by_numeric_id(stored, [group], "id").select(*stored.columns, "row_no"))
     tables.write_csv(numbered, path, split_by=group, order_by="row_no")

@@ -19,7 +19,7 @@ from wardsight.operators.weights import labelled
 from wardsight.plans import analysis, ingest
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import IS_TRAINING, both_data_sets, cut_charts, fit_features, whole_charts
-from wardsight.plans.recipes import RECIPES, Recipe
+from wardsight.plans.recipes import ONE_OF_EACH_KIND, RECIPES, Recipe
 from wardsight.plans.scoring import publish_folder_predictions, score_with_every_model
 from wardsight.schema import DATA_SETS, LABEL, PATIENT
 from wardsight.sources import filesystem, tables
@@ -99,7 +99,7 @@ def train_from_folders(files: DataFrame, output: str, recipe: Recipe = RECIPES["
 
 
 def compare_learners(
-    train_lines: DataFrame, test_lines: DataFrame, output: str, recipes: Sequence[Recipe]
+    train_lines: DataFrame, test_lines: DataFrame, output: str, recipes: Sequence[Recipe] = ONE_OF_EACH_KIND
 ) -> DataFrame:
     """Train learners of different kinds side by side on the same features, and rank them by F1 on each data set.
 
@@ -110,7 +110,8 @@ def compare_learners(
     counts = metrics.confusion(score_with_every_model(features, bundle), keys, LABEL)
     counts = metrics.sum_cells(counts, keys, product(bundle.models, DATA_SETS))
     sized = counts.selectExpr(*keys, f"{metrics.JUDGED} AS patients", "tp + fn AS positives", *metrics.CELLS)
-    comparison = runtime.checkpoint(rank_report(metrics.with_measures(sized), "f1", ["model_name"], within=["data_set"]))
+    ranked = rank_report(metrics.with_measures(sized), "f1", ["model_name"], within=["data_set"])
+    comparison = runtime.checkpoint(ranked)
     tables.write_csv(comparison, filesystem.join(output, "comparison"))
     best = comparison.where("data_set = 'test' AND rank_no = 1").first().model_name
     replace(bundle, models={best: bundle.models[best]}).save(filesystem.join(output, "bundle"))
@@ -129,7 +130,8 @@ def refresh_boosting(train_lines: DataFrame, bundle: Bundle, output: str) -> Dat
     Returns one row per leaf, with the number of ``patients`` who reach it.
     """
     patients = runtime.checkpoint(labelled(bundle.features(cut_charts(train_lines)), LABEL))
-    model, reached = refit_leaves(bundle.model("boosting"), patients, PATIENT, LABEL, RECIPES["boosting"].estimator)
+    objective = RECIPES["boosting"].estimator.objective
+    model, reached = refit_leaves(bundle.model("boosting"), patients, PATIENT, LABEL, objective)
     replace(bundle, models={**bundle.models, model.kind: model}).save(filesystem.join(output, "bundle"))
     nodes = train_lines.sparkSession.createDataFrame(model.nodes.append_column("patients", pa.array(reached)))
     return nodes.where("left_no = -1").select("tree_no", "node_no", "patients", "cover", "leaf_value")

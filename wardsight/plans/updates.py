@@ -50,7 +50,10 @@ def apply_uploads(snapshot: DataFrame, uploads: DataFrame, output: str) -> DataF
         replaced = chart_files.with_chart_keys(files.where(chart_files.IS_CHART))
         runtime.run_together(
             spark,
-            [lambda: charts.upsert(cut_charts(good).rows, delete=replaced), lambda: quarantine.upsert(bad, delete=replaced)],
+            [
+                lambda: charts.upsert(cut_charts(good).rows, delete=replaced),
+                lambda: quarantine.upsert(bad, delete=replaced),
+            ],
         )
         # Recorded last: until then a restart sees these files as new and stores them again.
         versions.upsert(files.fillna({"upload_id": _SNAPSHOT_UPLOAD_ID}))

@@ -11,7 +11,8 @@ _WEIGHTED_MEAN = "(sum({0}) + arg_max_null({0}, line_no)) / (count(*) + 1) AS {0
 
 def rolled_up(prepared: str, mean: str = _PLAIN_MEAN, keys: str = "patient_id") -> str:
     """One row per chart from its last ten prepared lines."""
-    return f"""SELECT {keys}, count(*) AS line_count, {each("max({0}) AS {0}", _STATICS.split(", "))}, {each(mean, SIGNALS)}
+    return f"""SELECT {keys}, count(*) AS line_count, {each("max({0}) AS {0}", _STATICS.split(", "))},
+        {each(mean, SIGNALS)}
         FROM ({last_ten(prepared, keys)}) GROUP BY {keys}"""
 
 
@@ -27,7 +28,8 @@ def scaled(patients: str, scaler: str, keys: str = "patient_id") -> str:
     """Patients with z-scores in place of their signals."""
     wide = "max(center) FILTER (feature = '{0}') AS {0}_center, max(spread) FILTER (feature = '{0}') AS {0}_spread"
     return f"""SELECT {keys}, {_STATICS}, {each("({0} - {0}_center) / {0}_spread AS {0}", SCALED_FEATURES)}
-        FROM (SELECT *, iculos AS iculos_scaled FROM ({patients})), (SELECT {each(wide, SCALED_FEATURES)} FROM ({scaler}))"""
+        FROM (SELECT *, iculos AS iculos_scaled FROM ({patients})),
+             (SELECT {each(wide, SCALED_FEATURES)} FROM ({scaler}))"""
 
 
 def saved_features(lines: str, keys: str = "patient_id") -> str:
@@ -71,12 +73,15 @@ FROM ({_OUTCOMES})"""
 
 STRATIFIED_FOLDS_SQL = f"""
 SELECT *, (3 * class_row // count(*) OVER (PARTITION BY sepsis_label))::INT AS fold
-FROM (SELECT *, row_number() OVER (PARTITION BY sepsis_label ORDER BY patient_id) - 1 AS class_row FROM ({_OUTCOMES}))"""
+FROM (SELECT *, row_number() OVER (PARTITION BY sepsis_label ORDER BY patient_id) - 1 AS class_row
+      FROM ({_OUTCOMES}))"""
 
 
 def _held_out_fold(fold: int) -> str:
     means = lines_sql.means_by_cohort(f"FROM filled WHERE fold != {fold}")
-    others, own = (rolled_up(lines_sql.filled_from_cohorts(f"FROM filled WHERE fold {test} {fold}", means)) for test in ("!=", "="))
+    others, own = (
+        rolled_up(lines_sql.filled_from_cohorts(f"FROM filled WHERE fold {test} {fold}", means)) for test in ("!=", "=")
+    )
     return f"SELECT patient_id, {fold} AS fold, * EXCLUDE (patient_id) FROM ({scaled(own, scaler_of(others))})"
 
 

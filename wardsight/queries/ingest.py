@@ -13,6 +13,12 @@ def read_chart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_lines(table(spark, data_dir, "chart_files"), scratch_path(spark, "lines"))
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that reading rejects, with the path, line number and text needed to repair them."""
+    _, bad = ingest.split_lines(table(spark, data_dir, "chart_files"))
+    return bad
+
+
 def chart_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, whether it is usable, damaged or empty, and how its header differs."""
     return chart_files.audit_files(table(spark, data_dir, "chart_files"))

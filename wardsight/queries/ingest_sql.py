@@ -21,7 +21,8 @@ def _fits(column: str) -> str:
     number = f"TRY_CAST({column} AS DOUBLE)"
     fits = rf"regexp_full_match({column}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite({number})"
     if CHART_TYPES[column] != DOUBLE:
-        fits += f" AND {number} = floor({number}) AND TRY_CAST({column} AS {CHART_TYPES[column].simpleString()}) IS NOT NULL"
+        fits += f" AND {number} = floor({number})"
+        fits += f" AND TRY_CAST({column} AS {CHART_TYPES[column].simpleString()}) IS NOT NULL"
     return f"({column} IS NULL OR coalesce({fits}, false))"
 
 
@@ -31,9 +32,12 @@ def parsed(files: str) -> str:
         f"nullif(nullif(trim(fields[list_position(header, '{name}')], ' '), ''), 'NaN') AS {column}"
         for column, name in HEADER_NAMES.items()
     ]
-    typed = [f"TRY_CAST({column} AS {data_type.simpleString()}) AS {column}" for column, data_type in CHART_TYPES.items()]
-    return f"""SELECT file_path, line_no, complete AND {" AND ".join(map(_fits, CHART_COLUMNS))} AS good, {", ".join(typed)}
-        FROM (SELECT file_path, line_no, len(fields) = len(header) AS complete, {", ".join(fields)}
+    typed = [
+        f"TRY_CAST({column} AS {data_type.simpleString()}) AS {column}" for column, data_type in CHART_TYPES.items()
+    ]
+    return f"""SELECT file_path, line_no, fields, complete AND {" AND ".join(map(_fits, CHART_COLUMNS))} AS good,
+        {", ".join(typed)}
+        FROM (SELECT file_path, line_no, fields, len(fields) = len(header) AS complete, {", ".join(fields)}
               FROM (SELECT file_path, header, generate_subscripts(text_lines, 1) - 1 AS line_no,
                            string_split(unnest(text_lines), '|') AS fields
                     FROM ({_with_header(files)}))
@@ -53,12 +57,17 @@ def merged_lines(files: str) -> str:
 CHART_LINES_SQL = good_lines("FROM chart_files")
 MERGED_LINES_SQL = merged_lines("FROM chart_files")
 
+QUARANTINED_LINES_SQL = f"""
+SELECT file_path, line_no, array_to_string(fields, '|') AS line_text
+FROM ({parsed("FROM chart_files")}) WHERE NOT good"""
+
 CHART_FILE_AUDIT_SQL = f"""
 SELECT file_path,
        CASE WHEN NOT ends_with(file_path, '.psv') THEN 'skipped' WHEN header IS NULL THEN 'empty'
             WHEN len(text_lines) = 1 THEN 'header_only' WHEN bad > 0 THEN 'damaged' ELSE 'ok' END AS status,
        coalesce(usable, 0) AS good_lines, coalesce(bad, 0) AS bad_lines, first_bad_line,
-       IF(header IS NULL, NULL, len([name FOR name IN {_NAMES} IF NOT list_contains(header, name)]))::INT AS absent_columns,
+       IF(header IS NULL, NULL,
+          len([name FOR name IN {_NAMES} IF NOT list_contains(header, name)]))::INT AS absent_columns,
        len([name FOR name IN header IF NOT list_contains({_NAMES}, name)])::INT AS unknown_columns,
        list_contains(header, 'SepsisLabel') AS has_label
 FROM chart_files LEFT JOIN ({_with_header("FROM chart_files")}) USING (file_path)
@@ -68,13 +77,17 @@ LEFT JOIN (SELECT file_path, count(*) FILTER (good) AS usable, count(*) FILTER (
 
 CHART_CONSISTENCY_AUDIT_SQL = f"""
 SELECT *, ages = 1 AND genders = 1
-          AND greatest(null_hours, repeated_hours, backward_steps, forward_jumps, null_labels, label_drops) = 0 AS consistent
+          AND greatest(null_hours, repeated_hours, backward_steps, forward_jumps, null_labels, label_drops) = 0
+          AS consistent
 FROM (SELECT patient_id, count(*) AS line_count, count(*) - count(iculos) AS null_hours,
              count(iculos) - count(DISTINCT iculos) AS repeated_hours,
-             count(*) FILTER (iculos < last_hour) AS backward_steps, count(*) FILTER (iculos > last_hour + 1) AS forward_jumps,
-             count(DISTINCT age) AS ages, count(DISTINCT gender) AS genders, count(*) - count(sepsis_label) AS null_labels,
+             count(*) FILTER (iculos < last_hour) AS backward_steps,
+             count(*) FILTER (iculos > last_hour + 1) AS forward_jumps,
+             count(DISTINCT age) AS ages, count(DISTINCT gender) AS genders,
+             count(*) - count(sepsis_label) AS null_labels,
              count(*) FILTER (sepsis_label = 0 AND last_label = 1) AS label_drops
-      FROM (SELECT *, lag(iculos IGNORE NULLS) OVER chart AS last_hour, lag(sepsis_label IGNORE NULLS) OVER chart AS last_label
+      FROM (SELECT *, lag(iculos IGNORE NULLS) OVER chart AS last_hour,
+                   lag(sepsis_label IGNORE NULLS) OVER chart AS last_label
             FROM ({TRAIN_LINES_SQL}) WINDOW chart AS (PARTITION BY patient_id ORDER BY line_no))
       GROUP BY patient_id)"""
 

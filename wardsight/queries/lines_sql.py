@@ -32,8 +32,10 @@ def windows(keys: str = "patient_id") -> str:
 
 def with_runs(lines: str, keys: str = "patient_id") -> str:
     """Lines with the number of their label run."""
-    starts = f"SELECT *, coalesce(sepsis_label != lag(sepsis_label) OVER chart, true) AS starts FROM ({lines}) {windows(keys)}"
-    return f"SELECT * EXCLUDE (starts), CAST(sum(starts::INT) OVER so_far AS BIGINT) AS run_no FROM ({starts}) {windows(keys)}"
+    return f"""SELECT * EXCLUDE (starts), CAST(sum(starts::INT) OVER so_far AS BIGINT) AS run_no
+        FROM (SELECT *, coalesce(sepsis_label != lag(sepsis_label) OVER chart, true) AS starts
+              FROM ({lines}) {windows(keys)})
+        {windows(keys)}"""
 
 
 def cut(lines: str, keys: str = "patient_id") -> str:
@@ -60,7 +62,8 @@ def means_by_cohort(filled: str) -> str:
 def filled_from_cohorts(filled: str, means: str) -> str:
     """Lines whose remaining gaps hold their cohort's mean."""
     return f"""SELECT line.* REPLACE ({each("coalesce(line.{0}, cohort.{0}) AS {0}", SIGNALS)})
-        FROM ({filled}) line LEFT JOIN ({means}) cohort ON line.age_group = cohort.age_group AND line.gender = cohort.gender"""
+        FROM ({filled}) line LEFT JOIN ({means}) cohort
+        ON line.age_group = cohort.age_group AND line.gender = cohort.gender"""
 
 
 def last_ten(lines: str, keys: str = "patient_id") -> str:
@@ -85,10 +88,12 @@ BACKWARD_FILL_SQL = f"""
 SELECT patient_id, line_no, {each("last_value({0} IGNORE NULLS) OVER from_here AS {0}", MEASUREMENTS)}
 FROM ({TRAIN_LINES_SQL}) {windows()}"""
 
-LAST_TEN_LINES_SQL = f"SELECT patient_id, line_no, from_end, {', '.join(CHART_COLUMNS)} FROM ({last_ten(TRAIN_LINES_SQL)})"
+LAST_TEN_LINES_SQL = f"""
+SELECT patient_id, line_no, from_end, {", ".join(CHART_COLUMNS)} FROM ({last_ten(TRAIN_LINES_SQL)})"""
 
 COHORT_MEANS_SQL = means_by_cohort(filled_within_patients(ONSET_CUT_SQL))
-SAVED_COHORTS_SQL = f"SELECT age_group, gender, {each('IF(isfinite({0}), {0}, NULL) AS {0}', SIGNALS)} FROM saved_cohorts"
+SAVED_COHORTS_SQL = f"""
+SELECT age_group, gender, {each("IF(isfinite({0}), {0}, NULL) AS {0}", SIGNALS)} FROM saved_cohorts"""
 
 PREPARE_TRAIN_SQL = filled_from_cohorts(filled_within_patients(ONSET_CUT_SQL), COHORT_MEANS_SQL)
 PREPARE_TEST_SQL = filled_from_cohorts(filled_within_patients(CUT_TEST_LINES_SQL), COHORT_MEANS_SQL)
@@ -100,7 +105,8 @@ def _cell_sources(data_set: str, lines: str, prepared: str) -> str:
         WHEN count(raw.{0}) OVER whole > 0 THEN 'carried_back' WHEN prepared.{0} IS NOT NULL THEN 'from_cohort'
         ELSE 'unfilled' END"""
     cases = ("observed", "carried_forward", "carried_back", "from_cohort", "unfilled")
-    return f"""SELECT '{data_set}' AS data_set, signal_name, {each("count(*) FILTER (sources[place] = '{0}') AS {0}", cases)}
+    return f"""SELECT '{data_set}' AS data_set, signal_name,
+        {each("count(*) FILTER (sources[place] = '{0}') AS {0}", cases)}
         FROM (SELECT unnest({list(SIGNALS)}) AS signal_name, unnest(range(1, {len(SIGNALS) + 1})) AS place)
         LEFT JOIN (SELECT [{each(source, SIGNALS)}] AS sources
                    FROM ({lines}) raw JOIN ({prepared}) prepared USING (patient_id, line_no) {windows()}) ON true

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight import runtime
 from wardsight.operators import correlation, profile
-from wardsight.operators.columns import finite_only, union_tagged
+from wardsight.operators.columns import assign, finite_only, union_tagged
 from wardsight.operators.distribution import Distributions
 from wardsight.plans import exploration
 from wardsight.plans.exploration import HISTOGRAM_BINS, RELEVANT_PERCENT
@@ -85,9 +85,8 @@ def cohort_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per age bin and gender, for everybody and for sepsis patients."""
     bins = Distributions.of(exploration.age_counts(patient_snapshot(spark, data_dir))).histograms(HISTOGRAM_BINS)
-    return bins.selectExpr(
-        "replace(chart, 'age_') AS population", "group_value AS gender", "bin_no", "bin_lo", "bin_hi", "frequency AS patients"
-    )
+    named = assign(bins.drop("density"), {"chart": "replace(chart, 'age_')"})
+    return named.withColumnsRenamed({"chart": "population", "group_value": "gender", "frequency": "patients"})
 
 
 def stay_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +97,8 @@ def stay_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curves over the histograms of age, stay and admission time."""
-    patients = runtime.checkpoint(patient_snapshot(spark, data_dir).select("age", "gender", "iculos", "hosp_adm_time", LABEL))
-    return exploration.patient_curves(exploration.patient_distributions(patients))
+    patients = patient_snapshot(spark, data_dir).select("age", "gender", "iculos", "hosp_adm_time", LABEL)
+    return exploration.patient_curves(exploration.patient_distributions(runtime.checkpoint(patients)))
 
 
 def signal_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,11 @@ def _histograms(values: str) -> str:
     return f"""
     WITH binned AS (
         SELECT *, least(floor((value - lo) * 60 / (hi - lo)), 59) AS own_bin, (hi - lo) / 60 AS width
-        FROM (SELECT * REPLACE (IF(lo = hi, lo - 0.5, lo) AS lo, IF(lo = hi, hi + 0.5, hi) AS hi) FROM ({_with_range(values)}))
+        FROM (SELECT * REPLACE (IF(lo = hi, lo - 0.5, lo) AS lo, IF(lo = hi, hi + 0.5, hi) AS hi)
+              FROM ({_with_range(values)}))
     )
-    SELECT chart, group_value, bin_no::INT AS bin_no, lo + bin_no * width AS bin_lo, lo + (bin_no + 1) * width AS bin_hi,
+    SELECT chart, group_value, bin_no::INT AS bin_no, lo + bin_no * width AS bin_lo,
+           lo + (bin_no + 1) * width AS bin_hi,
            count(*) FILTER (own_bin = bin_no) AS frequency, frequency / (count(*) * width) AS density
     FROM binned, range(60) bins(bin_no) GROUP BY chart, group_value, bin_no, lo, width"""
 
@@ -81,7 +83,8 @@ _COVERAGE = f"""null_lines: count(*) - count({{0}}), null_share: (count(*) - cou
     relevant: {_COVERED} * 100 > count(DISTINCT patient_id) * 85"""
 COLUMN_COVERAGE_SQL = _per_column(_COVERAGE)
 
-PATIENT_SNAPSHOT_SQL = f"SELECT patient_id, {each('max({0}) AS {0}', CHART_COLUMNS)} FROM ({ONSET_CUT_SQL}) GROUP BY patient_id"
+PATIENT_SNAPSHOT_SQL = f"""
+SELECT patient_id, {each("max({0}) AS {0}", CHART_COLUMNS)} FROM ({ONSET_CUT_SQL}) GROUP BY patient_id"""
 
 _AGE_RANGE = """min(age) AS min_age, max(age) AS max_age, min(age) FILTER (sepsis_label = 1) AS min_age_positive,
     max(age) FILTER (sepsis_label = 1) AS max_age_positive"""
@@ -89,7 +92,8 @@ _AGE_RANGE = """min(age) AS min_age, max(age) AS max_age, min(age) FILTER (sepsi
 COHORT_PREVALENCE_SQL = f"""
 SELECT coalesce(age_code, 'all') AS age_band, coalesce(gender_code, 'all') AS gender_band, count(*) AS patients,
        count(*) FILTER (sepsis_label = 1) AS positives, positives / patients AS prevalence, {_AGE_RANGE}
-FROM (SELECT *, coalesce(({AGE_GROUP_SQL})::TEXT, 'unknown') AS age_code, coalesce(gender::TEXT, 'unknown') AS gender_code
+FROM (SELECT *, coalesce(({AGE_GROUP_SQL})::TEXT, 'unknown') AS age_code,
+             coalesce(gender::TEXT, 'unknown') AS gender_code
       FROM ({PATIENT_SNAPSHOT_SQL}))
 GROUP BY CUBE (age_code, gender_code) HAVING count(*) > 0"""
 
@@ -121,14 +125,17 @@ SELECT chart[5:] AS population, group_value AS gender, bin_no, bin_lo, bin_hi, f
 FROM ({_histograms(_AGES)})"""
 
 STAY_HISTOGRAMS_SQL = f"""
-SELECT * RENAME (chart AS column_name, group_value AS sepsis_label, frequency AS patients) FROM ({_histograms(_STAYS)})"""
+SELECT * RENAME (chart AS column_name, group_value AS sepsis_label, frequency AS patients)
+FROM ({_histograms(_STAYS)})"""
 
 SIGNAL_HISTOGRAMS_SQL = f"""
-SELECT * RENAME (chart AS column_name, group_value AS sepsis_label, frequency AS line_count) FROM ({_histograms(_SIGNALS)})"""
+SELECT * RENAME (chart AS column_name, group_value AS sepsis_label, frequency AS line_count)
+FROM ({_histograms(_SIGNALS)})"""
 
 PATIENT_DENSITY_CURVES_SQL = f"""
 SELECT chart, group_value, point_no, x, bandwidth, IF(drawn < 1e-12, 0, drawn) AS height
-FROM (SELECT *, density * IF(chart LIKE 'age%', count_scale, 1) AS drawn FROM ({_curves(f"{_AGES} UNION ALL {_STAYS}")}))"""
+FROM (SELECT *, density * IF(chart LIKE 'age%', count_scale, 1) AS drawn
+      FROM ({_curves(f"{_AGES} UNION ALL {_STAYS}")}))"""
 
 # What the approximate curves of the signals must come close to.
 EXACT_SIGNAL_CURVES_SQL = f"""

@@ -20,9 +20,9 @@ def _predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's confusion counts, accuracy, precision, recall, F1 and RMSE, ranked by F1."""
-    counts = aggregate(_predictions(spark, data_dir, LABEL), ["run_name"], {"scored": "count(*)", **metrics.cell_counts(LABEL)})
-    sized = counts.selectExpr("run_name", f"{metrics.JUDGED} AS patients", "scored - patients AS skipped", *metrics.CELLS)
-    return rank_report(metrics.with_measures(sized), "f1", ["run_name"])
+    sizes = {"patients": f"count_if({analysis.JUDGEABLE})", "skipped": f"count(*) - count_if({analysis.JUDGEABLE})"}
+    counts = aggregate(_predictions(spark, data_dir, LABEL), ["run_name"], sizes | metrics.cell_counts(LABEL))
+    return rank_report(metrics.with_measures(counts), "f1", ["run_name"])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def run_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's quality by subgroup, after writing it along with the saved models' feature importances."""
     scored = _predictions(spark, data_dir, LABEL, *COHORT, "iculos", "hr", "temp_c")
-    return analysis.analyze(scored, table(spark, data_dir, "saved_trees"), scratch_path(spark, "analysis"), ["run_name"])
+    nodes = table(spark, data_dir, "saved_trees")
+    return analysis.analyze(scored, nodes, scratch_path(spark, "analysis"), ["run_name"])
 
 
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from wardsight.schema import DOUBLE, SCORED_PATIENTS, TEXT
 
-CELLS_SQL = """count(*) FILTER (sepsis_label = 1 AND predicted = 1) AS tp, count(*) FILTER (sepsis_label = 0 AND predicted = 1) AS fp,
-    count(*) FILTER (sepsis_label = 1 AND predicted = 0) AS fn, count(*) FILTER (sepsis_label = 0 AND predicted = 0) AS tn"""
+CELLS_SQL = """count(*) FILTER (sepsis_label = 1 AND predicted = 1) AS tp,
+    count(*) FILTER (sepsis_label = 0 AND predicted = 1) AS fp,
+    count(*) FILTER (sepsis_label = 1 AND predicted = 0) AS fn,
+    count(*) FILTER (sepsis_label = 0 AND predicted = 0) AS tn"""
 F1_SQL = "2 * tp / greatest(2 * tp + fp + fn, 1) AS f1"
 HIT_RATES_SQL = f'tp / greatest(tp + fp, 1) AS "precision", tp / greatest(tp + fn, 1) AS recall, {F1_SQL}'
 MEASURES_SQL = f"""(tp + tn) / greatest(tp + fp + fn + tn, 1) AS accuracy, {HIT_RATES_SQL},
@@ -37,7 +39,8 @@ def _f1_of(side: str) -> str:
 RUN_DISAGREEMENT_SQL = f"""
 WITH judged AS (SELECT *, sepsis_label = predicted AS correct FROM ({_JUDGED}))
 SELECT a.run_name AS run_a, b.run_name AS run_b, count(*) AS patients,
-       count(*) FILTER (a.correct AND b.correct) AS both_right, count(*) FILTER (a.correct AND NOT b.correct) AS only_a_right,
+       count(*) FILTER (a.correct AND b.correct) AS both_right,
+       count(*) FILTER (a.correct AND NOT b.correct) AS only_a_right,
        count(*) FILTER (b.correct AND NOT a.correct) AS only_b_right,
        count(*) FILTER (NOT a.correct AND NOT b.correct) AS both_wrong, {_f1_of("a")}, {_f1_of("b")}
 FROM judged a JOIN judged b ON a.patient_id = b.patient_id AND a.run_name < b.run_name GROUP BY run_a, run_b"""
@@ -73,9 +76,12 @@ def _inventory(column_no: int, name: str) -> str:
     else:
         value = number = f"IF(isfinite({name}), {name}, NULL)"
         kind, length = "decimal" if SCORED_PATIENTS[name].dataType == DOUBLE else "integer", "NULL"
-    return f"""SELECT '{name}' AS column_name, {column_no} AS column_no, IF(count({value}) = 0, 'text', '{kind}') AS kind,
+    return f"""SELECT '{name}' AS column_name, {column_no} AS column_no,
+        IF(count({value}) = 0, 'text', '{kind}') AS kind,
         count({value}) AS non_null, count(DISTINCT {value}) AS distinct_values, min({number}::DOUBLE) AS minimum,
         max({number}::DOUBLE) AS maximum, {length}::BIGINT AS total_length FROM past_predictions"""
 
 
-SCORED_TABLE_INVENTORY_SQL = " UNION ALL ".join(_inventory(*column) for column in enumerate(SCORED_PATIENTS.names, start=1))
+SCORED_TABLE_INVENTORY_SQL = " UNION ALL ".join(
+    _inventory(*column) for column in enumerate(SCORED_PATIENTS.names, start=1)
+)

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsight import runtime
 from wardsight.learners import importance
 from wardsight.operators import metrics
 from wardsight.operators.columns import assign, union_tagged
 from wardsight.operators.ranking import rank_report
+from wardsight.operators.series import Series
 from wardsight.operators.weights import labelled
 from wardsight.plans import analysis, scoring, training, updates
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import cut_charts
+from wardsight.runtime import checkpoint, scratch_path
 from wardsight.schema import FEATURES, LABEL, PATIENT
 from wardsight.sources import tables
 from wardsight.sources.catalog import table, train_and_test_hours
@@ -24,18 +25,22 @@ def saved_bundle(spark: SparkSession, data_dir: str, *kinds: str) -> Bundle:
     return Bundle.from_tables(*parts, kinds)
 
 
+def _test_charts(spark: SparkSession, data_dir: str) -> Series:
+    return cut_charts(table(spark, data_dir, "test_hours"))
+
+
 def score_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's prediction for every chart file, after writing them per folder in numeric id order."""
     bundle = saved_bundle(spark, data_dir, "boosting")
-    return scoring.score_folders(table(spark, data_dir, "chart_files"), bundle, runtime.scratch_path(spark, "scoring"))
+    return scoring.score_folders(table(spark, data_dir, "chart_files"), bundle, scratch_path(spark, "scoring"))
 
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test patient's score and prediction by each saved model, as stored."""
     bundle = saved_bundle(spark, data_dir, *SAVED_KINDS)
-    scored = scoring.score_with_every_model(bundle.features(cut_charts(table(spark, data_dir, "test_hours"))), bundle)
+    scored = scoring.score_with_every_model(bundle.features(_test_charts(spark, data_dir)), bundle)
     return tables.write_parquet(
-        scored.select("model_name", PATIENT, LABEL, "score", "predicted"), runtime.scratch_path(spark, "scored")
+        scored.select("model_name", PATIENT, LABEL, "score", "predicted"), scratch_path(spark, "scored")
     )
 
 
@@ -49,34 +54,39 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's test F1 when only its first 1, 2, ... trees vote."""
     bundle = saved_bundle(spark, data_dir, *SAVED_KINDS)
-    patients = runtime.checkpoint(labelled(bundle.features(cut_charts(table(spark, data_dir, "test_hours"))), LABEL))
+    patients = checkpoint(labelled(bundle.features(_test_charts(spark, data_dir)), LABEL))
     curves = {kind: model.confusion_by_size(patients, LABEL) for kind, model in bundle.models.items()}
     return metrics.with_measures(union_tagged(curves, "model_name"), ["f1"])
 
 
 def f1_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's test quality at each probability cutoff, with the ``best`` one marked."""
-    scored = scoring.score_charts(cut_charts(table(spark, data_dir, "test_hours")), saved_bundle(spark, data_dir, "boosting"))
+    scored = scoring.score_charts(_test_charts(spark, data_dir), saved_bundle(spark, data_dir, "boosting"))
     measured = metrics.with_measures(metrics.confusion_by_cutoff(scored, LABEL), ["precision", "recall", "f1"])
     return assign(rank_report(measured, "f1", ["cutoff_percent"]), {"best": "rank_no = 1"}).drop("rank_no")
 
 
 def hourly_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's score for every hour of the cut test charts, from what was known by then."""
-    return scoring.hourly_risk(cut_charts(table(spark, data_dir, "test_hours")), saved_bundle(spark, data_dir, "boosting"))
+    return scoring.hourly_risk(_test_charts(spark, data_dir), saved_bundle(spark, data_dir, "boosting"))
+
+
+def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test patient with sepsis or an alert, by how many lines the first alert came before the onset."""
+    return analysis.alert_lead_times(hourly_risk_backtest(spark, data_dir), [PATIENT])
 
 
 def rescore_changed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new boosting score of each patient whose chart the ward feed changed."""
     lines, messages = table(spark, data_dir, "train_hours"), table(spark, data_dir, "hour_feed")
     bundle = saved_bundle(spark, data_dir, "boosting")
-    return updates.rescore_changed(lines, messages, bundle, runtime.scratch_path(spark, "rescoring"))
+    return updates.rescore_changed(lines, messages, bundle, scratch_path(spark, "rescoring"))
 
 
 def refit_boosting_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of the boosting model after refitting them on the training patients and saving a new bundle."""
     bundle = saved_bundle(spark, data_dir, "boosting")
-    return training.refresh_boosting(table(spark, data_dir, "train_hours"), bundle, runtime.scratch_path(spark, "refit"))
+    return training.refresh_boosting(table(spark, data_dir, "train_hours"), bundle, scratch_path(spark, "refit"))
 
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def reached_leaves(features: str, carry: str, models: str = "'boosting'") -> str
     return f"""
     WITH RECURSIVE cases AS MATERIALIZED (SELECT *, row_number() OVER () AS case_no FROM ({features})),
     walk AS (
-        SELECT case_no, model_name, tree_no, node_no FROM cases, saved_trees WHERE node_no = 0 AND model_name IN ({models})
+        SELECT case_no, model_name, tree_no, node_no FROM cases, saved_trees
+        WHERE node_no = 0 AND model_name IN ({models})
         UNION ALL
         SELECT case_no, model_name, tree_no, IF(coalesce({value} < threshold, missing_left), left_no, right_no)
         FROM walk JOIN saved_trees USING (model_name, tree_no, node_no) JOIN cases USING (case_no) WHERE left_no != -1
@@ -28,7 +29,8 @@ def reached_leaves(features: str, carry: str, models: str = "'boosting'") -> str
 
 def scores(features: str, carry: str, models: str = "'boosting'") -> str:
     """Each model's score and prediction per row of features, which the ``carry`` columns identify."""
-    return f"""SELECT model_name, {carry}, IF(model_name = 'forest', avg(leaf_value), sum(leaf_value)) AS score, {_PREDICTED}
+    return f"""SELECT model_name, {carry}, IF(model_name = 'forest', avg(leaf_value), sum(leaf_value)) AS score,
+        {_PREDICTED}
         FROM ({reached_leaves(features, carry, models)}) GROUP BY model_name, {carry}"""
 
 
@@ -73,7 +75,8 @@ SELECT *, row_number() OVER (ORDER BY f1 DESC, cutoff_percent) = 1 AS best FROM
         GROUP BY cutoff))"""
 
 _FILLED = (*SIGNALS, "age_group", "gender")
-_NEIGHBOURS = """last_value({0} IGNORE NULLS) OVER so_far AS {0}_earlier, last_value({0} IGNORE NULLS) OVER from_here AS {0}_later,
+_NEIGHBOURS = """last_value({0} IGNORE NULLS) OVER so_far AS {0}_earlier,
+    last_value({0} IGNORE NULLS) OVER from_here AS {0}_later,
     min(IF({0} IS NULL, NULL, line_no)) OVER from_here AS {0}_later_line"""
 _KNOWN_THEN = "coalesce(past.{0}_earlier, IF(past.{0}_later_line <= present.line_no, past.{0}_later, NULL)) AS {0}"
 _CHARTS_SO_FAR = f"""
@@ -87,13 +90,23 @@ _CHARTS_SO_FAR = f"""
 _HOURLY_MEANS = f"""
     SELECT patient_id, line_no, sepsis_label, {each("max({0}) AS {0}", ("age_group", "gender", "iculos"))},
            {each("avg({0}) AS {0}", SIGNALS)}
-    FROM ({lines_sql.filled_from_cohorts(_CHARTS_SO_FAR, lines_sql.SAVED_COHORTS_SQL)}) GROUP BY patient_id, line_no, sepsis_label"""
+    FROM ({lines_sql.filled_from_cohorts(_CHARTS_SO_FAR, lines_sql.SAVED_COHORTS_SQL)})
+    GROUP BY patient_id, line_no, sepsis_label"""
 
 HOURLY_RISK_SQL = f"""
 SELECT * EXCLUDE (model_name), predicted = 1 AND sum(predicted) OVER so_far = 1 AS first_alert
 FROM ({scores(scaled(_HOURLY_MEANS, "FROM saved_scaler", "patient_id, line_no"), "patient_id, line_no, sepsis_label")})
 {lines_sql.windows()}"""
 
+ALERT_LEAD_TIMES_SQL = f"""
+SELECT *, onset_line - alert_line AS lead_lines,
+       coalesce(['late', 'at_onset', 'early'][sign(lead_lines) + 2],
+                IF(alert_line IS NULL, 'missed', 'false_alarm')) AS outcome
+FROM (SELECT patient_id, min(line_no) FILTER (sepsis_label = 1) AS onset_line,
+             max(line_no) FILTER (first_alert) AS alert_line
+      FROM ({HOURLY_RISK_SQL}) GROUP BY patient_id)
+WHERE coalesce(onset_line, alert_line) IS NOT NULL"""
+
 RESCORED_PATIENTS_SQL = f"""
 SELECT patient_id, earlier.score AS old_score, later.score AS new_score,
        CASE WHEN earlier.score IS NULL THEN 'new' WHEN later.predicted = earlier.predicted THEN 'same'

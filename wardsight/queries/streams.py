@@ -47,4 +47,5 @@ def stream_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model run's quality by length of stay, over the scored patients that arrived."""
-    return monitors.run_quality(table_stream(spark, data_dir, "past_predictions"), scratch_path(spark, "stream")).drain()
+    scored = table_stream(spark, data_dir, "past_predictions")
+    return monitors.run_quality(scored, scratch_path(spark, "stream")).drain()

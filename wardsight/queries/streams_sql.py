@@ -33,8 +33,10 @@ FROM ({CURRENT_MESSAGES_SQL}) GROUP BY patient_id"""
 ONSETS_SQL = f"""
 SELECT patient_id, line_no AS onset_line, iculos AS onset_iculos, charted_at AS onset_at, runs, last_kept_line
 FROM ({CURRENT_MESSAGES_SQL})
-JOIN (SELECT patient_id, max(run_no) AS runs FROM ({with_runs(CURRENT_MESSAGES_SQL)}) GROUP BY patient_id) USING (patient_id)
-JOIN (SELECT patient_id, max(line_no) AS last_kept_line FROM ({cut(CURRENT_MESSAGES_SQL)}) GROUP BY patient_id) USING (patient_id)
+JOIN (SELECT patient_id, max(run_no) AS runs FROM ({with_runs(CURRENT_MESSAGES_SQL)}) GROUP BY patient_id)
+      USING (patient_id)
+JOIN (SELECT patient_id, max(line_no) AS last_kept_line FROM ({cut(CURRENT_MESSAGES_SQL)}) GROUP BY patient_id)
+      USING (patient_id)
 WHERE sepsis_label = 1 QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY line_no) = 1"""
 
 PATIENT_RISK_SQL = f"""

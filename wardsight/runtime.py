@@ -1,6 +1,7 @@
 """Sessions, shared scratch space, and the size-checked ways in and out of the cluster."""
 
 import io
+import math
 import tempfile
 import threading
 import zipfile
@@ -48,6 +49,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partition_count(row_count: int, cores: int, min_rows: int, max_rows: int) -> int:
+    """Into how many partitions to deal rows for many passes over them.
+
+    There is one per core while each gets ``min_rows``, but never fewer than two, nor so few that one
+    would hold more than ``max_rows``.
+    """
+    return max(2, min(row_count // min_rows, cores), math.ceil(row_count / max_rows))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

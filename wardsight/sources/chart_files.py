@@ -8,7 +8,6 @@ array expressions instead.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardsight import runtime, schema
 from wardsight.functions.names import file_stem, parent_folder
@@ -67,7 +66,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _pages(files: DataFrame, source: Sequence[str]) -> DataFrame:
-    """The lines after each header in runs of `PAGE_LINES`, with the header's ``width`` and the chart columns' ``places``."""
+    """Runs of `PAGE_LINES` lines, each with its header's ``width`` and the ``places`` of the chart columns in it."""
     text = "IF(startswith(file_text, '\ufeff'), substring(file_text, 2), file_text)"
     lined = assign(_with_header(files), {"lines": rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"})
     starts = f"sequence(1, greatest(size(lines) - 1, 1), {PAGE_LINES})"

@@ -28,7 +28,9 @@ _LINES = schema.struct(
     patient_id=TEXT, line_no=LONG, message_id=LONG, sent_at=INSTANT, charted_at=INSTANT, **schema.CHART_TYPES
 )
 _LATEST = schema.struct(patient_id=TEXT, line_count=LONG, last_line=LONG, **dict.fromkeys(SIGNALS, DOUBLE))
-_ONSETS = schema.struct(patient_id=TEXT, onset_line=LONG, onset_iculos=LONG, onset_at=INSTANT, runs=LONG, last_kept_line=LONG)
+_ONSETS = schema.struct(
+    patient_id=TEXT, onset_line=LONG, onset_iculos=LONG, onset_at=INSTANT, runs=LONG, last_kept_line=LONG
+)
 _RISKS = schema.struct(patient_id=TEXT, last_line=LONG, score=DOUBLE, probability=DOUBLE, predicted=INT)
 
 

@@ -12,7 +12,7 @@ from wardsight.plans.preparation import cut_charts
 from wardsight.plans.scoring import score_charts
 from wardsight.plans.updates import BAD_UPLOAD_LINES, CHART_KEYS, FILE_VERSIONS, UPLOAD_VERSION
 from wardsight.schema import DOUBLE, INSTANT, INT, LONG, TEXT
-from wardsight.sources import chart_files, filesystem
+from wardsight.sources import filesystem
 from wardsight.sources.keyed_table import KeyedTable
 from wardsight.streaming.job import StreamJob
 
@@ -65,4 +65,4 @@ def _predict(files: DataFrame, lines: DataFrame, bundle: Bundle) -> DataFrame:
     keys = list(CHART_KEYS)
     sizes = aggregate(charts.rows, [*keys, "upload_id"], {"line_count": "count(*)"})
     scored = score_charts(charts, bundle).selectExpr(*keys, "score", "predicted AS prediction")
-    return scored.join(sizes, keys).join(files.where(chart_files.IS_CHART).select("upload_id", "file_path"), "upload_id")
+    return scored.join(sizes, keys).join(files.select("upload_id", "file_path"), "upload_id")
