@@ -14,9 +14,15 @@ from wardsight.operators.series import MIN_SPLIT_ROWS_SETTING
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests run thousands of tiny queries, so compiling and describing them is most of the work.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
     }
     session = runtime.build_session("wardsight-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -40,13 +46,12 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    return odd_tables.write(odd_tables.build(seed=7), tmp_path_factory.mktemp("odd"))
+    return odd_tables.write(odd_tables.build(odd_tables.SEED), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """No rows anywhere, except in the saved scaler and trees, which are always whole."""
-    tables = {
-        name: rows if name in ("saved_scaler", "saved_trees") else [] for name, rows in odd_tables.build(7).items()
-    }
+    tables = odd_tables.build(odd_tables.SEED)
+    tables |= {name: [] for name in tables if name not in ("saved_scaler", "saved_trees")}
     return odd_tables.write(tables, tmp_path_factory.mktemp("empty"))

@@ -13,6 +13,7 @@ from wardsight.learners.ensemble import Node
 from wardsight.schema import FEATURES, HEADER_NAMES, MEASUREMENTS, SCALED_FEATURES, SIGNALS
 from wardsight.sources.catalog import TABLES
 
+SEED = 7
 ODD_IDS = (
     "",
     " p_1",

@@ -9,7 +9,6 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.sources import filesystem
@@ -26,14 +25,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def run_queries(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[Callable, Future[pa.Table]]:
-    """Run queries a few at a time, as small ones mostly wait for Spark. A failure shows in its result."""
+def side_by_side[Case, Result](run: Callable[[Case], Result], cases: Iterable[Case]) -> dict[Case, Future[Result]]:
+    """Run cases a few at a time, as small Spark jobs leave most cores idle. A failure shows in its result."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(run, case) for case in cases}
 
-    def run(query: Callable) -> pa.Table:
-        return query(spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(5) as pool:
-        return {query: pool.submit(run, query) for query in queries}
+def run_queries(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> dict[Callable, Future[pa.Table]]:
+    """The result of each query on a data folder."""
+    return side_by_side(lambda query: query(spark, data_dir).toArrow(), queries)
 
 
 def _comparable(table: pa.Table) -> pa.Table:
@@ -89,14 +89,14 @@ def write_files(root: Path, texts: Mapping[str, str]) -> str:
 
 
 @contextmanager
-def failing_upsert(table_name: str) -> Iterator[None]:
-    """Expect the block to stop when it has written, but not yet completed, a version of the named table."""
+def stop_before_completing(*versions: Path) -> Iterator[None]:
+    """Make any job fail when it has written one of these table versions, just before it would mark it complete."""
     create = filesystem.create
 
     def create_or_stop(spark: SparkSession, path: str, content: bytes = b"") -> None:
-        if Path(path).match(f"{table_name}/*/{COMPLETE_MARKER}"):
+        if Path(path).name == COMPLETE_MARKER and Path(path).parent in versions:
             raise InterruptedError("stopped on purpose")
         create(spark, path, content)
 
-    with patch.object(filesystem, "create", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(filesystem, "create", create_or_stop):
         yield

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import write_files
+from tests.support import side_by_side, write_files
 from wardsight import cli
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.boosting import Boosting
@@ -72,12 +72,24 @@ def paths(spark, sample_dir, tmp_path_factory):
         yield paths
 
 
+@pytest.fixture(scope="module")
+def outputs(spark, paths, tmp_path_factory):
+    """The output folder of each command line, once it has run."""
+    folders = {line: tmp_path_factory.mktemp("output") for line in COMMANDS}
+
+    def run_into_folder(line: str) -> Path:
+        run(spark, line, paths | {"output": folders[line]})
+        return folders[line]
+
+    return side_by_side(run_into_folder, COMMANDS)
+
+
 @pytest.mark.parametrize("line", COMMANDS, ids=lambda line: line.split()[0])
-def test_command_publishes_its_tables(spark, paths, tmp_path, line):
-    run(spark, line, paths | {"output": tmp_path})
-    assert list(tmp_path.glob(f"*/*/{tables.COMPLETE_MARKER}"))
+def test_command_publishes_its_tables(spark, outputs, line):
+    output = outputs[line].result()
+    assert list(output.glob(f"*/*/{tables.COMPLETE_MARKER}"))
     for name in COMMANDS[line].split():
-        assert not read_table(spark, tmp_path / name).isEmpty()
+        assert not read_table(spark, output / name).isEmpty()
 
 
 def test_scoring_a_flat_folder_repeats_the_predictions_made_at_training(spark, paths, tmp_path):

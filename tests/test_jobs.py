@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_table, failing_upsert, rows_of, write_files
+from tests.support import assert_matches_sql, assert_same_table, rows_of, stop_before_completing, write_files
 from wardsight import runtime, schema
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.boosting import Boosting
@@ -173,7 +173,7 @@ def test_refitting_saves_a_new_bundle_and_leaves_the_old_one(spark, odd_dir, bun
 def test_uploads_give_the_same_charts_in_any_order_and_after_a_stop(spark, odd_dir, tmp_path):
     snapshot, uploads = table(spark, odd_dir, "chart_files"), table(spark, odd_dir, "chart_uploads")
     updates.apply_uploads(snapshot, uploads.where("upload_id % 2 = 0"), tmp_path)
-    with failing_upsert("file_versions"):
+    with stop_before_completing(tmp_path / "file_versions/v00000003"), pytest.raises(InterruptedError):
         updates.apply_uploads(snapshot, uploads.where("upload_id % 2 = 1"), tmp_path)
     for delivery in (uploads.where("upload_id % 2 = 1"), uploads):
         charts = updates.apply_uploads(snapshot.limit(0), delivery, tmp_path)
@@ -183,7 +183,7 @@ def test_uploads_give_the_same_charts_in_any_order_and_after_a_stop(spark, odd_d
 def test_messages_give_the_same_lines_in_any_order_and_after_a_stop(spark, odd_dir, tmp_path):
     lines, messages = table(spark, odd_dir, "train_hours"), table(spark, odd_dir, "hour_feed")
     updates.apply_feed(lines, messages.where("message_id % 2 = 0"), tmp_path)
-    with failing_upsert("lines"):
+    with stop_before_completing(tmp_path / "lines/v00000003"), pytest.raises(InterruptedError):
         updates.apply_feed(lines, messages.where("message_id % 2 = 1"), tmp_path)
     for delivery in (messages.where("message_id % 2 = 1"), messages):
         assert_matches_sql(updates.apply_feed(lines, delivery, tmp_path), ingest_sql.LINES_AFTER_FEED_SQL, odd_dir)

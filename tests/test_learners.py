@@ -115,6 +115,19 @@ def test_storing_margins_does_not_change_the_leaves(rows, cases, monkeypatch):
     assert_leaves_are_newton_steps(settings.fit(rows, TASK), cases, settings, tolerance=1e-4)
 
 
+def test_losing_the_cached_blocks_does_not_change_the_model(spark, rows, monkeypatch):
+    settings = Boosting(trees=4, max_depth=2, subsample=0.5)
+    undisturbed = settings.fit(rows, TASK)
+    run_pass = passes._Shards.run_pass
+
+    def run_pass_after_a_loss(shards, states):
+        spark.catalog.clearCache()
+        return run_pass(shards, states)
+
+    monkeypatch.setattr(passes._Shards, "run_pass", run_pass_after_a_loss)
+    assert settings.fit(rows, TASK).nodes.equals(undisturbed.nodes)
+
+
 @pytest.mark.parametrize("feature", TASK.features)
 def test_a_boosted_split_is_the_best_of_all_thresholds_null_sides_and_category_sets(rows, cases, feature):
     weights = np.where(cases.label == 1, 8, 1)

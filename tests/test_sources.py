@@ -151,6 +151,20 @@ def test_a_merged_table_from_another_tool_gets_chart_columns_and_line_numbers(sp
     assert [row[1:] for row in rows_of(lines, "line_no", "patient_id", "hr", "iculos", "wbc")] == expected
 
 
+def test_a_large_delimited_file_keeps_its_line_order_when_many_tasks_read_it(spark, tmp_path):
+    path = tmp_path / "merged.csv"
+    path.write_text("patient_id,ICULOS\n" + "".join(f"p,{hour}\n" for hour in range(20_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    assert tables.read_csv(session, path).rdd.getNumPartitions() > 5
+    assert column(handover.read_line_table(session, path), "iculos", "line_no") == list(range(20_000))
+
+
+def test_other_separators_and_the_nan_token_are_understood(spark, tmp_path):
+    (tmp_path / "chart.psv").write_text("HR|Temp\n80|NaN\n81|37.5\n")
+    assert rows_of(tables.read_csv(spark, tmp_path / "chart.psv", separator="|")) == [(80, None), (81, 37.5)]
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
     layout = schema.struct(key=schema.LONG, value=schema.DOUBLE)

@@ -4,9 +4,10 @@ import os
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, failing_upsert, rows_of, write_files
+from tests.support import assert_matches_sql, rows_of, side_by_side, stop_before_completing, write_files
 from wardsight.queries import ingest_sql, runs_sql, saved_models, streams_sql
 from wardsight.sources import chart_files
 from wardsight.sources.catalog import TABLES, parquet_stream
@@ -26,24 +27,34 @@ JOBS = {
 }
 
 
+def run_with_a_stop(spark, bundle, root, build):
+    """Deliver the job's odd rows in three files. Its run fails within the second, and the next run catches up."""
+    name, home = JOBS[build][0], root / build.__name__
+    rows, source = odd_tables.build(odd_tables.SEED)[name], home / "source"
+    source.mkdir(parents=True)
+
+    def deliver_and_drain(part: int):
+        odd_tables.write_rows(rows[part::3], name, source / f"{part}.parquet")
+        extras = [bundle] if build in (files.score_uploads, feed.patient_risk) else []
+        return build(parquet_stream(spark, source, TABLES[name], files_per_batch=1), home, *extras).drain()
+
+    deliver_and_drain(0)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        deliver_and_drain(1)
+    return deliver_and_drain(2)
+
+
+@pytest.fixture(scope="module")
+def final_tables(spark, odd_dir, tmp_path_factory):
+    root, bundle = tmp_path_factory.mktemp("streams"), saved_models.saved_bundle(spark, odd_dir, "boosting")
+    second_batches = [root / build.__name__ / last / "v00000002" for build, (_, last, _) in JOBS.items()]
+    with stop_before_completing(*second_batches):
+        return side_by_side(partial(run_with_a_stop, spark, bundle, root), JOBS)
+
+
 @pytest.mark.parametrize("build", JOBS, ids=lambda build: build.__name__)
-def test_batches_and_stops_do_not_change_the_result(spark, odd_dir, tmp_path, build):
-    name, written_last, statement = JOBS[build]
-    if build in (files.score_uploads, feed.patient_risk):
-        build = partial(build, bundle=saved_models.saved_bundle(spark, odd_dir, "boosting"))
-    rows, source = odd_tables.build(seed=7)[name], tmp_path / "source"
-    source.mkdir()
-
-    def drain():
-        return build(parquet_stream(spark, source, TABLES[name], files_per_batch=1), tmp_path / "output").drain()
-
-    odd_tables.write_rows(rows[0::3], name, source / "first.parquet")
-    drain()
-    odd_tables.write_rows(rows[1::3], name, source / "second.parquet")
-    with failing_upsert(written_last):
-        drain()
-    odd_tables.write_rows(rows[2::3], name, source / "third.parquet")
-    assert_matches_sql(drain(), statement, odd_dir)
+def test_batches_and_stops_do_not_change_the_result(final_tables, odd_dir, build):
+    assert_matches_sql(final_tables[build].result(), JOBS[build][2], odd_dir)
 
 
 def test_a_watched_folder_takes_files_with_old_timestamps_and_quarantines_bad_lines(spark, tmp_path):

@@ -111,7 +111,8 @@ class GrowingStumps(Learner):
         return (np.reshape(sums, (-1, 2, BINS)),)
 
     def advance(self, sums: Sums) -> Stump | None:
-        weights = sums[0] / sums[0][0].sum()
+        [weights] = sums
+        weights = weights / (weights[0].sum() or 1)
         # Each side is summed on its own: a difference of sums would turn an absent class into rounding noise.
         sides = np.stack([weights.cumsum(axis=2)[..., :-1], weights[..., ::-1].cumsum(axis=2)[..., -2::-1]])
         covers = sides.sum(axis=2)

@@ -17,9 +17,12 @@ from wardsight.plans.preparation import cut_charts, patient_keys
 from wardsight.schema import AGE_EDGES, CHART_COLUMNS, LABEL, LINE, PATIENT, PROFILED_SIGNALS
 from wardsight.sources import filesystem, tables
 
+# The resolution of the charts.
 HISTOGRAM_BINS = 60
 CURVE_POINTS = 200
 CURVE_CELLS_PER_BANDWIDTH = 128
+
+# A column is worth modeling if more than this share of the patients have it.
 RELEVANT_PERCENT = 85
 
 

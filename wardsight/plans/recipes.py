@@ -27,6 +27,7 @@ class Recipe:
     task: LearningTask = SEPSIS
 
 
+# The settings of the five standard models.
 RECIPES = {
     "boosting": Recipe(Boosting(trees=200, max_depth=6, learning_rate=0.05, positive_weight=8, leaf_cap=2)),
     "adaboost": Recipe(AdaBoost(rounds=170)),
@@ -39,6 +40,7 @@ RECIPES = {
 
 ONE_OF_EACH_KIND = (RECIPES["boosting"], RECIPES["adaboost"], RECIPES["forest"])
 
+# The values that each search tries. Candidates are numbered in this order, the last setting varying fastest.
 GRIDS = {
     "boosting": Grid(
         RECIPES["boosting"].estimator,
@@ -66,4 +68,5 @@ GRIDS = {
     ),
 }
 
+# The whole stay and its last ten lines, each by the plain and the last-weighted mean.
 ROLLUPS = (Rollup(0, "plain"), Rollup(0, "weighted"), RECENT_MEAN, RECENT_WEIGHTED_MEAN)

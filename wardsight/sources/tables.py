@@ -128,9 +128,10 @@ def read_csv(
     """
     folder = locate(spark, path)
     # A null token that no field holds keeps the quoted empty string apart from the empty field.
-    options = {**_CSV_DIALECT, "sep": separator, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    options = {**_CSV_DIALECT, "sep": separator, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
     if filesystem.exists(spark, filesystem.join(folder, COMPLETE_MARKER)):
-        options["lineSep"] = "\n"
+        # Values may hold line breaks, so each part file is read whole. Other tools' files can be huge, and are split.
+        options |= {"multiLine": True, "lineSep": "\n"}
     if layout is None:
         inferred = spark.read.csv(folder, inferSchema=True, **options).schema
         layout = StructType(
