@@ -247,6 +247,13 @@ def test_a_shared_search_scores_like_separate_fits(rows, grid, monkeypatch):
         assert row.mean_f1 == pytest.approx((row.f1_fold0 + row.f1_fold1 + row.f1_fold2) / 3)
 
 
+def test_the_sums_of_many_models_are_merged_on_the_executors(rows, monkeypatch):
+    # Workers import their own copy of the module, so this disables merging only in this process.
+    monkeypatch.setattr(passes, "_advance", None)
+    grid = Grid(Boosting(trees=1, max_depth=1), {"positive_weight": range(1, passes.FAN_IN)})
+    assert grid.search(rows, TASK, 3).count() == passes.FAN_IN - 1
+
+
 def test_a_value_on_the_threshold_goes_right_and_a_null_where_the_split_says(spark):
     def stump(tree_no: int, missing_left: bool, value: float) -> list[Node]:
         return [Node(tree_no, 0, "x", 2.0, 7, 3, missing_left), Node(tree_no, 7), Node(tree_no, 3, leaf_value=value)]

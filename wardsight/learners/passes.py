@@ -34,7 +34,7 @@ MIN_SHARD_ROWS = 4_000
 # The most rows times models that one task works on.
 MAX_TASK_LOAD = 4_000_000
 
-# How many partial sums may be merged in one place.
+# How many partial sums of a model may be merged in one task, or collected for all models together.
 FAN_IN = 128
 
 # Storing margins costs about as much as this many replay lookups: once, and per row and model.
@@ -102,12 +102,12 @@ class _Shards:
         spark = rows.sparkSession
         runtime.ship_package(spark)
         self.cores = spark.sparkContext.defaultParallelism
-        model_count = sum(learner.model_count for learner in learners)
-        self.teams = min(math.ceil(model_count / MODELS_PER_TASK), len(learners))
-        max_rows = MAX_TASK_LOAD // math.ceil(model_count / self.teams)
+        self.models = sum(learner.model_count for learner in learners)
+        self.teams = min(math.ceil(self.models / MODELS_PER_TASK), len(learners))
+        max_rows = MAX_TASK_LOAD // math.ceil(self.models / self.teams)
         self.count = runtime.partition_count(row_count, self.cores // self.teams, MIN_SHARD_ROWS, max_rows)
         self.row_count = row_count
-        self.store_cost = STORE_OVERHEAD * self.count * self.teams + STORE_COST * row_count * model_count
+        self.store_cost = STORE_OVERHEAD * self.count * self.teams + STORE_COST * row_count * self.models
         self.lookups_replayed = 0
         dealt = (
             rows.selectExpr(
@@ -137,7 +137,7 @@ class _Shards:
             sources = math.ceil(sources / FAN_IN)
             gathered = sums.repartition(self.cores, "owner", F.expr(f"shard DIV {FAN_IN}"))
             sums = gathered.sortWithinPartitions("owner", "shard").mapInArrow(partial(_merge, FAN_IN), _PARCELS)
-        if sources * len(states) <= FAN_IN:
+        if sources * self.models <= FAN_IN:
             return list(_advance(states, sorted(sums.collect())))
         gathered = sums.repartitionById(min(self.cores, len(states)), "owner").sortWithinPartitions("owner", "shard")
         outcomes = gathered.mapInArrow(partial(_advance_in_task, states), _PARCELS)
