@@ -27,6 +27,11 @@ QUICK_RECIPES = [
     Recipe(AdaBoost(rounds=3)),
     Recipe(Forest(trees=3, max_depth=2)),
 ]
+QUICK_GRIDS = [
+    Grid(Boosting(max_depth=2), {"trees": (1, 2)}),
+    Grid(AdaBoost(), {"rounds": (1, 2)}),
+    Grid(Forest(max_depth=2), {"trees": (1, 2)}),
+]
 
 
 @pytest.fixture(scope="module")
@@ -152,7 +157,7 @@ def test_the_comparison_saves_the_winner(request, spark, tmp_path, folder):
 
 
 @pytest.mark.parametrize("patients", ["true", "patient_id = 'long_stay'", "false"])
-@pytest.mark.parametrize("grid", [Grid(Boosting(max_depth=2), {"trees": (1, 2)}), Grid(AdaBoost(), {"rounds": (1, 2)})])
+@pytest.mark.parametrize("grid", QUICK_GRIDS, ids=lambda grid: grid.base.kind)
 def test_a_search_publishes_its_results_even_with_empty_folds(spark, odd_dir, tmp_path, grid, patients):
     results = tuning.tune(table(spark, odd_dir, "train_hours").where(patients), tmp_path, grid)
     assert results.where("mean_f1 BETWEEN 0 AND 1").count() == 2

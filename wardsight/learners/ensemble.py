@@ -120,4 +120,4 @@ class Ensemble:
 
     def _inputs(self) -> list[str]:
         """SQL for the walker's features. A model without splits still needs one column to count the rows by."""
-        return [f"`{feature}`" for feature in self.walker.features] or ["0D"]
+        return [f"`{feature}`" for feature in self.walker.features] or ["0D AS _unused"]
