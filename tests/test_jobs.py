@@ -147,6 +147,12 @@ def test_the_weighted_adaboost_does_not_see_the_stay(spark, odd_dir, tmp_path):
     assert_same_table(*(result.select("data_set", "patient_id", "probability").toArrow() for result in results))
 
 
+@pytest.mark.parametrize(("other", "problem"), [("adaboost_weighted", "share"), ("boosting", "each kind")])
+def test_recipes_that_cannot_share_a_bundle_are_refused(other, problem):
+    with pytest.raises(ValueError, match=problem):
+        training.fit_bundle(None, [RECIPES["boosting"], RECIPES[other]])
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_the_comparison_saves_the_winner(request, spark, tmp_path, folder):
     lines = [table(spark, request.getfixturevalue(folder), name) for name in ("train_hours", "test_hours")]

@@ -165,17 +165,19 @@ def test_other_separators_and_the_nan_token_are_understood(spark, tmp_path):
     assert rows_of(tables.read_csv(spark, tmp_path / "chart.psv", separator="|")) == [(80, None), (81, 37.5)]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("order", [None, "value"])
+def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(splitting_spark, tmp_path, monkeypatch, order):
+    spark = splitting_spark
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
     layout = schema.struct(key=schema.LONG, value=schema.DOUBLE)
-    table, random = KeyedTable(spark, str(tmp_path), layout, ["key"]), Random(0)
+    table, random = KeyedTable(spark, str(tmp_path), layout, ["key"], order), Random(0)
     assert not table.exists()
     assert table.read().count() == 0
 
     expected = {}
     for size in (3000, 5, 0, 5, 5, 3000, 5):
         changed = {
-            key: [random.random() for _ in range(random.choice([1, 2]))] for key in random.sample(range(size + 9), size)
+            key: [random.random() for _ in range(2000 if key == 4 else 2)] for key in random.sample(range(size + 9), size)
         }
         deleted = random.sample(range(12), 3)
         rows = runtime.local_frame(spark, [(key, value) for key, values in changed.items() for value in values], layout)

@@ -97,6 +97,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(self._feature_count(task)),
+            cacheNodeIds=True,
             seed=self.seed,
         )
         grid = double(ROUNDING_NOISE)

@@ -28,9 +28,13 @@ from wardsight.sources import filesystem, tables
 def fit_bundle(charts: Series, recipes: Sequence[Recipe], training: str = "true") -> tuple[Bundle, DataFrame]:
     """Fit a model per recipe on the labelled charts that meet the SQL condition ``training``.
 
-    The recipes share the first one's roll-up and features. Also returns the stored features of all charts.
+    Also returns the stored features of all charts.
     """
     first = recipes[0]
+    if any(replace(recipe, estimator=first.estimator) != first for recipe in recipes):
+        raise ValueError("The models of one bundle must share their roll-up and features.")
+    if len({recipe.estimator.kind for recipe in recipes}) < len(recipes):
+        raise ValueError("A bundle holds at most one model of each kind.")
     preparation, features = fit_features(charts, first.rollup, training)
     features = runtime.checkpoint(features)
     patients = labelled(features.where(training), LABEL)

@@ -41,8 +41,8 @@ def apply_uploads(snapshot: DataFrame, uploads: DataFrame, output: str) -> DataF
     uploads that are newer than the stored version of their file are parsed.
     """
     spark = uploads.sparkSession
-    charts = KeyedTable(spark, filesystem.join(output, "charts"), _UPLOADED_LINES, CHART_KEYS)
-    quarantine = KeyedTable(spark, filesystem.join(output, "quarantine"), BAD_UPLOAD_LINES, ["file_path"])
+    charts = KeyedTable(spark, filesystem.join(output, "charts"), _UPLOADED_LINES, CHART_KEYS, LINE)
+    quarantine = KeyedTable(spark, filesystem.join(output, "quarantine"), BAD_UPLOAD_LINES, ["file_path"], LINE)
     versions = KeyedTable(spark, filesystem.join(output, "file_versions"), FILE_VERSIONS, ["file_path"])
 
     def store(files: DataFrame) -> None:

@@ -10,31 +10,33 @@ from pyspark.sql.types import StructField, StructType
 
 from wardsight import runtime, schema
 from wardsight.operators.columns import aggregate, union_tables, union_tagged
+from wardsight.operators.series import Series
 from wardsight.sources import filesystem, tables
 
 MAX_LAYERS = 8
-
 MANIFEST = "layers.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows at ``path`` that are replaced by key. A key may have many rows, and there is one writer at a time.
+    """Rows at ``path`` that are replaced by key, by one writer at a time.
 
     Each version stores only a layer of changes and lists the layers in force. For each key, the newest
-    layer that mentions it counts.
+    layer that mentions it counts. If a key can have many rows, ``order`` names the column that numbers
+    them, by which a huge key is spread over tasks.
     """
 
     spark: SparkSession
     path: str
     layout: StructType
     keys: Sequence[str]
+    order: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The table that is stored at ``path``, with the columns and keys it was written with."""
         manifest = _read_manifest(spark, tables.locate(spark, path))
-        return cls(spark, path, StructType.fromJson(manifest["layout"]), manifest["keys"])
+        return cls(spark, path, StructType.fromJson(manifest["layout"]), manifest["keys"], manifest["order"])
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, was stored completely."""
@@ -49,17 +51,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """In one step, drop the stored rows of every key found in ``rows`` or ``delete``, and add ``rows``."""
+        layers = self._layers()
         changes = rows.selectExpr(*self.layout.names, "false AS _deleted")
-        if delete is not None:
+        if delete is not None and layers:
             changes = union_tables([changes, delete.selectExpr(*self.keys, "true AS _deleted")])
-        layers = self._layers()
         with tables.new_version(self.spark, self.path) as folder:
             version = folder.rpartition("/")[2]
             layers.append(self._write(changes, f"{version}/changes"))
             if len(layers) > MAX_LAYERS:
                 kept = self._settled(layers)
-                layers[kept:] = [self._write(self._flatten(layers[kept:]), f"{version}/merged")]
-            manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "layers": layers}
+                merged = self._flatten(layers[kept:])
+                # Deletions matter only while an older layer lies beneath them.
+                layers[kept:] = [self._write(merged if kept else merged.where("NOT _deleted"), f"{version}/merged")]
+            manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "order": self.order, "layers": layers}
             filesystem.create(self.spark, filesystem.join(folder, MANIFEST), json.dumps(manifest).encode())
 
     def versions_in_use(self) -> set[str]:
@@ -84,16 +88,16 @@ class KeyedTable:
 
     def _flatten(self, layers: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.layout, StructField("_deleted", schema.BOOLEAN)]))
-        oldest, *newer = (reader.parquet(filesystem.join(self.path, layer)) for layer in layers)
-        if not newer:
-            return oldest
-        changes = newer[0]
-        if len(newer) > 1:
-            stacked = union_tagged(dict(enumerate(newer)), "_layer")
-            newest = aggregate(stacked, self.keys, {"_layer": "max(_layer)"})
-            changes = stacked.join(newest, [*self.keys, "_layer"], "semi").drop("_layer")
-        changed_keys = changes.select(*self.keys).distinct()
-        return oldest.join(changed_keys, list(self.keys), "anti").unionByName(changes)
+        frames = [reader.parquet(filesystem.join(self.path, layer)) for layer in layers]
+        if len(frames) == 1:
+            return frames[0]
+        stacked = union_tagged(dict(enumerate(frames)), "_layer")
+        changed = aggregate(stacked.where("_layer > 0"), self.keys, {"_newest": "max(_layer)"})
+        if self.order is None:
+            compared = stacked.join(changed, list(self.keys), "left")
+        else:
+            compared = Series.of(stacked, self.keys, self.order).attach(changed).rows
+        return compared.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
 
 
 def _read_manifest(spark: SparkSession, version: str) -> dict:

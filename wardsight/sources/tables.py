@@ -92,6 +92,7 @@ def materialize_once(spark: SparkSession, path: str, build: Callable[[], DataFra
     current = current_version(spark, path)
     if current is None:
         return write_parquet(build(), path), True
+    logger.info("Reusing %s", current)
     return spark.read.parquet(current), False
 
 

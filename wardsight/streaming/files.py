@@ -11,7 +11,7 @@ from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import cut_charts
 from wardsight.plans.scoring import score_charts
 from wardsight.plans.updates import BAD_UPLOAD_LINES, CHART_KEYS, FILE_VERSIONS, UPLOAD_VERSION
-from wardsight.schema import DOUBLE, INSTANT, INT, LONG, TEXT
+from wardsight.schema import DOUBLE, INSTANT, INT, LINE, LONG, TEXT
 from wardsight.sources import filesystem
 from wardsight.sources.keyed_table import KeyedTable
 from wardsight.streaming.job import StreamJob
@@ -24,8 +24,8 @@ _PREDICTIONS = schema.struct(file_path=TEXT, upload_id=LONG, line_count=LONG, sc
 def merge_files(files: DataFrame, output: str) -> StreamJob:
     """Add each arriving file's cut lines to the ``merged`` table, and its bad lines to the ``quarantine``."""
     spark = files.sparkSession
-    merged = KeyedTable(spark, filesystem.join(output, "merged"), _DATED_LINES, CHART_KEYS)
-    quarantine = KeyedTable(spark, filesystem.join(output, "quarantine"), _BAD_LINES, ["file_path"])
+    merged = KeyedTable(spark, filesystem.join(output, "merged"), _DATED_LINES, CHART_KEYS, LINE)
+    quarantine = KeyedTable(spark, filesystem.join(output, "quarantine"), _BAD_LINES, ["file_path"], LINE)
 
     def absorb(batch: DataFrame) -> None:
         good, bad = ingest.split_lines(batch, carry=["modified_at"])
@@ -41,7 +41,7 @@ def score_uploads(uploads: DataFrame, output: str, bundle: Bundle) -> StreamJob:
     """
     spark = uploads.sparkSession
     predictions = KeyedTable(spark, filesystem.join(output, "predictions"), _PREDICTIONS, ["file_path"])
-    quarantine = KeyedTable(spark, filesystem.join(output, "quarantine"), BAD_UPLOAD_LINES, ["file_path"])
+    quarantine = KeyedTable(spark, filesystem.join(output, "quarantine"), BAD_UPLOAD_LINES, ["file_path"], LINE)
     versions = KeyedTable(spark, filesystem.join(output, "file_versions"), FILE_VERSIONS, ["file_path"])
 
     def absorb(batch: DataFrame) -> None:
