@@ -18,8 +18,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny queries, so compiling and describing them is most of the work.
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedJobs": "50",
         "spark.ui.retainedStages": "50",
@@ -32,9 +30,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that splits even short charts into segments, and whose time zone is far from UTC."""
+    """A session that splits even short charts, broadcasts no facts about them, and has a time zone far from UTC."""
     session = spark.newSession()
     session.conf.set(MIN_SPLIT_ROWS_SETTING, "1")
+    session.conf.set(runtime.BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

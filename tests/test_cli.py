@@ -29,7 +29,7 @@ COMMANDS = {
     "prepare {lines} {output}": "prepared cohort_means",
     "prepare {lines} {output} --bundle {bundle}": "prepared",
     "train {merged} {lines} {output} --recipe adaboost": "cut_train cut_test metrics scored_test",
-    "features {merged} {lines} {output}": "feature_matrix feature_vectors",
+    "features {merged} {lines} {output}": "feature_matrix",
     "compare {lines} {lines} {output}": "comparison",
     "tune {merged} {output} --learner forest": "candidates best",
     "tune-rollup {lines} {output} --learner adaboost": "rollups",

@@ -171,6 +171,23 @@ def test_a_search_publishes_its_results_even_with_empty_folds(spark, odd_dir, tm
     assert rows_of(tables.read_csv(spark, tmp_path / "best"), "rank_no") == [(1,)]
 
 
+def test_a_recipe_takes_over_the_settings_that_won_a_search(spark, odd_dir, tmp_path):
+    grid = Grid(Boosting(), {"trees": (1, 2), "learning_rate": (0.25,), "max_depth": (2,)})
+    best = tuning.tune(table(spark, odd_dir, "train_hours"), tmp_path, grid).where("rank_no = 1").first()
+    tuned = tuning.with_best_settings(spark, RECIPES["boosting"], tmp_path)
+    assert tuned == Recipe(Boosting(trees=best.trees, learning_rate=0.25, max_depth=2))
+    with pytest.raises(ValueError, match="tuned boosting, not forest"):
+        tuning.with_best_settings(spark, RECIPES["forest"], tmp_path)
+
+
+def test_the_published_vectors_hold_the_features_in_order_and_nothing_else(spark, odd_dir, tmp_path):
+    lines = [table(spark, odd_dir, name) for name in ("train_hours", "test_hours")]
+    preparation.publish_feature_matrix(*lines, tmp_path)
+    rows = tables.read_parquet(spark, tmp_path / "feature_matrix").collect()
+    assert {row.data_set for row in rows} == {"train", "test"}
+    assert all(row.features == [row[name] for name in schema.FEATURES] for row in rows)
+
+
 def test_refitting_saves_a_new_bundle_and_leaves_the_old_one(spark, odd_dir, bundle, tmp_path):
     bundle.save(tmp_path / "old")
     leaves = training.refresh_boosting(

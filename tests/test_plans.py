@@ -1,6 +1,8 @@
 """The shape of the physical plans, and the guards that keep data on the executors."""
 
+import io
 import re
+from contextlib import redirect_stdout
 from unittest.mock import Mock
 
 import pytest
@@ -32,6 +34,20 @@ def test_cutting_filling_and_rolling_up_shuffle_the_lines_once(large_spark, samp
     assert len(re.findall(r"- Window ", plan)) == 1
 
 
+def test_a_cut_alone_shuffles_the_lines_only_if_its_cut_points_are_too_many(large_spark, splitting_spark, odd_dir):
+    assert "Exchange hashpartitioning" not in plan_of(lines.onset_cut(large_spark, odd_dir))
+    assert re.search(r"ShuffledHashJoin \[patient_id.*_segment", plan_of(lines.onset_cut(splitting_spark, odd_dir)))
+
+
+def test_the_parser_is_short_enough_for_the_jit_compiler(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    parsed = chart_files.parse_lines(table(session, sample_dir, "chart_files"))
+    with redirect_stdout(io.StringIO()) as generated:
+        parsed.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue()))) < 8000
+
+
 def test_an_oversized_chart_is_windowed_by_segment(splitting_spark, odd_dir):
     plan = plan_of(preparation.condense_charts(preparation.cut_charts(table(splitting_spark, odd_dir, "train_hours"))))
     over_lines = re.findall(r"windowspecdefinition\(([^()]*)line_no", plan)

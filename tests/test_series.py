@@ -111,6 +111,12 @@ def test_the_onset_cut_follows_its_three_rules(session, label_charts):
     assert values_of(onset.truncate_at_onset(cut, "value")) == values_of(cut)
 
 
+def test_the_cut_is_the_same_without_ordering_the_series(session, label_charts):
+    charts = series_of(session, label_charts, "int")
+    unordered = onset.rows_until_onset(charts.rows, charts.keys, charts.order, "value")
+    assert rows_of(unordered) == rows_of(onset.truncate_at_onset(charts, "value").rows)
+
+
 def test_label_runs_match_brute_force(session, label_charts):
     expected = []
     for key, labels in label_charts.items():

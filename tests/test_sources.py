@@ -53,6 +53,13 @@ def test_a_field_must_be_a_finite_decimal_number_that_fits_its_column(spark, nam
     assert column(bad, "line_text", "line_no") == refused
 
 
+def test_lines_that_only_look_plain_are_still_checked_field_by_field(spark):
+    refused = ["-NaN|1", "NaNNaN|1", "1.2.3|1", "1-2|1", "-|1", "1|2|", "9" * 400 + "|1"]
+    good, bad = parse(spark, "\n".join(["HR|Temp", "-1.5|NaN", "2|", "|3", *refused]))
+    assert rows_of(good, "line_no", "hr", "temp_c") == [(1, -1.5, None), (2, 2.0, None), (3, None, 3.0)]
+    assert column(bad, "line_text", "line_no") == refused
+
+
 def test_lines_keep_their_numbers_across_the_pages_of_a_long_file(spark):
     size = 2 * chart_files.PAGE_LINES + 1
     good, _ = parse(spark, "\n".join(["ICULOS", *map(str, range(1, size + 1))]))
@@ -176,9 +183,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(splitting_s
 
     expected = {}
     for size in (3000, 5, 0, 5, 5, 3000, 5):
-        changed = {
-            key: [random.random() for _ in range(2000 if key == 4 else 2)] for key in random.sample(range(size + 9), size)
-        }
+        keys = random.sample(range(size + 9), size)
+        changed = {key: [random.random() for _ in range(2000 if key == 4 else 2)] for key in keys}
         deleted = random.sample(range(12), 3)
         rows = runtime.local_frame(spark, [(key, value) for key, values in changed.items() for value in values], layout)
         table.upsert(rows, delete=runtime.local_frame(spark, zip(deleted), schema.struct(key=schema.LONG)))

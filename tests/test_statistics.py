@@ -50,6 +50,21 @@ def test_correlation_survives_a_large_offset(spark):
     assert pairs.first().correlation == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
 
 
+def test_correlation_ignores_outliers_on_other_rows_and_sees_variation_between_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    a, noise = np.random.default_rng(0).normal(size=(2, 1000))
+    shared, steps = np.arange(1000) % 10 > 0, np.arange(1000) // 50 * 0.1
+    columns = [np.where(shared, a, 1e12), np.where(shared, a + noise, np.nan), steps, np.where(shared, 0.1, 7.0)]
+    rows = session.createDataFrame(np.transpose(columns).tolist(), "a double, b double, steps double, flat double")
+    pairs = correlation_pairs(rows.coalesce(2), rows.columns).where("'b' IN (column_a, column_b)")
+    assert dict(rows_of(pairs, "column_a", "correlation")) == {
+        "b": pytest.approx(np.corrcoef(a[shared], (a + noise)[shared])[0, 1], abs=1e-12),
+        "steps": pytest.approx(np.corrcoef(steps[shared], (a + noise)[shared])[0, 1], abs=1e-12),
+        "flat": None,
+    }
+
+
 def test_a_column_is_relevant_only_strictly_above_the_threshold(spark):
     rows = spark.range(20).selectExpr("id", "IF(id < 17, 1, NULL) AS a", "IF(id < 18, 1, NULL) AS b")
     coverage = profile.coverage(rows, ["id"], ["a", "b"], 85)

@@ -15,7 +15,7 @@ from wardsight import runtime, schema
 from wardsight.learners.ensemble import PROBABILITY
 from wardsight.plans import analysis, exploration, ingest, preparation, scoring, training, tuning, updates
 from wardsight.plans.bundle import Bundle
-from wardsight.plans.recipes import GRIDS, RECIPES
+from wardsight.plans.recipes import GRIDS, RECIPES, Recipe
 from wardsight.sources import chart_files, filesystem, tables
 from wardsight.sources.catalog import parquet_stream
 from wardsight.sources.chart_files import read_chart_folder
@@ -48,6 +48,7 @@ ARGUMENTS = {
     "table": {"help": "a table that a job published"},
     "output": {"help": "folder that receives the job's tables"},
     "recipe": {"help": "which model to train", "choices": RECIPES},
+    "tuned": {"help": "output folder of a `tune` run, whose best settings replace those of the recipe"},
     "learner": {"help": "which kind of model", "choices": GRIDS},
     "model": {"help": "which of the bundle's models to use, by default its first", "choices": PROBABILITY},
     "job": {"help": "which table to keep up to date", "choices": STREAMS},
@@ -65,6 +66,10 @@ def _publish(report: DataFrame, output: str, name: str) -> DataFrame:
     return report
 
 
+def _recipe(spark: SparkSession, name: str, tuned: str | None) -> Recipe:
+    return RECIPES[name] if tuned is None else tuning.with_best_settings(spark, RECIPES[name], tuned)
+
+
 def merge(spark: SparkSession, charts: str, output: str) -> None:
     """Merge chart files into one CSV table per folder, each chart cut at its onset."""
     _show(ingest.merge_charts(read_chart_folder(spark, charts), output).groupBy("folder").count(), "folder")
@@ -99,22 +104,25 @@ def prepare(spark: SparkSession, lines: str, output: str, bundle: str | None = N
 
 def features(spark: SparkSession, lines: str, test_lines: str, output: str) -> None:
     """Build the standardized features of both data sets, as columns and as vectors for other learners."""
-    both = preparation.both_data_sets(read_line_table(spark, lines), read_line_table(spark, test_lines))
-    fitted, matrix = preparation.fit_features(preparation.cut_charts(both), training=preparation.IS_TRAINING)
-    stored = tables.write_parquet(matrix, filesystem.join(output, "feature_matrix"))
-    tables.write_parquet(preparation.assemble_features(stored), filesystem.join(output, "feature_vectors"))
+    data = read_line_table(spark, lines), read_line_table(spark, test_lines)
+    fitted, _ = preparation.publish_feature_matrix(*data, output)
     Bundle(fitted).save(filesystem.join(output, "bundle"))
 
 
-def train(spark: SparkSession, lines: str, test_lines: str, output: str, recipe: str = "boosting") -> None:
+def train(
+    spark: SparkSession, lines: str, test_lines: str, output: str, recipe: str = "boosting", tuned: str | None = None
+) -> None:
     """Train, evaluate and save a model."""
     data = read_line_table(spark, lines), read_line_table(spark, test_lines)
-    _show(analysis.quality(training.train_and_evaluate(*data, output, RECIPES[recipe]), ["data_set"]), "data_set")
+    scored = training.train_and_evaluate(*data, output, _recipe(spark, recipe, tuned))
+    _show(analysis.quality(scored, ["data_set"]), "data_set")
 
 
-def train_folders(spark: SparkSession, charts: str, output: str, recipe: str = "boosting") -> None:
+def train_folders(
+    spark: SparkSession, charts: str, output: str, recipe: str = "boosting", tuned: str | None = None
+) -> None:
     """Train on the chart files of subfolder 'train', evaluate on 'test' and score all other subfolders."""
-    scored = training.train_from_folders(read_chart_folder(spark, charts), output, RECIPES[recipe])
+    scored = training.train_from_folders(read_chart_folder(spark, charts), output, _recipe(spark, recipe, tuned))
     _show(analysis.quality(scored, ["folder"]), "folder")
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # How many pairs of row and tree are walked together, so that their arrays stay in the processor's cache.
@@ -47,10 +48,12 @@ class TreeWalker:
         self.values = nodes["leaf_value"].to_numpy()
         self.thresholds = np.where(nodes["right_categories"].is_null().to_numpy(), nodes["threshold"].to_numpy(), 0.5)
 
-        wanted = list(map(_View, *(nodes[name].filter(is_split).to_pylist() for name in _View._fields)))
-        self.views = {view: number for number, view in enumerate(dict.fromkeys(wanted))}
+        splits = nodes.append_column("place", pa.array(np.arange(nodes.num_rows))).filter(is_split)
+        by_view = splits.group_by(_View._fields, use_threads=False).aggregate([("place", "list")])
+        self.views = [_View(**view) for view in by_view.select(_View._fields).to_pylist()]
         self.view_of = np.zeros(nodes.num_rows, np.intp)
-        self.view_of[is_split] = [self.views[view] for view in wanted]
+        for number, places in enumerate(by_view["place_list"]):
+            self.view_of[places.values.to_numpy()] = number
         self.features = tuple(sorted({view.feature for view in self.views}))
 
     def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
@@ -88,11 +91,7 @@ class TreeWalker:
 
 def _child_places(nodes: pa.Table) -> np.ndarray:
     """The places of each node's two children, -1 for a lost one. A leaf is its own child, so a row stays there."""
-    links = list(zip(*(nodes[name].to_pylist() for name in ("tree_no", "node_no", "left_no", "right_no")), strict=True))
-    places = {(tree_no, node_no): place for place, (tree_no, node_no, _, _) in enumerate(links)}
-    return np.array(
-        [
-            [place if left_no == -1 else places.get((tree_no, child_no), -1) for child_no in (left_no, right_no)]
-            for place, (tree_no, _, left_no, right_no) in enumerate(links)
-        ]
-    )
+    links = nodes.select(["tree_no", "node_no", "left_no", "right_no"]).to_pandas()
+    places = pd.MultiIndex.from_frame(links[["tree_no", "node_no"]])
+    found = [places.get_indexer(pd.MultiIndex.from_frame(links[["tree_no", side]])) for side in ("left_no", "right_no")]
+    return np.column_stack([np.where(links.left_no == -1, links.index, children) for children in found])

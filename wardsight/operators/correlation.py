@@ -1,6 +1,8 @@
 """Pearson correlation of every pair of columns, each on the rows where both have a value."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,15 @@ from pyspark.sql import functions as F
 from wardsight import runtime, schema
 from wardsight.operators.columns import aggregate
 
-_SIDE_MOMENTS = ("low", "high", "mean", "squares")
+# If centering leaves less than this share of a sum of squares, too few of its digits can be trusted.
+MIN_CENTERED_SHARE = 1e-3
+
 _MOMENTS = schema.struct(
     a=schema.LONG,
     b=schema.LONG,
     n=schema.LONG,
     products=schema.DOUBLE,
-    **{f"{moment}_{side}": schema.DOUBLE for side in "ab" for moment in _SIDE_MOMENTS},
+    **{f"{moment}_{side}": schema.DOUBLE for side in "ab" for moment in ("mean", "squares")},
 )
 
 
@@ -24,17 +28,17 @@ def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair, the later column as ``column_a``: the ``line_count`` they share and their ``correlation``.
 
     The correlation is null if either column is constant on the shared rows. Hundreds of SQL aggregates
-    would outgrow code generation, so each Arrow batch is reduced to centered moments, which Spark merges.
+    would outgrow code generation, so each task reduces its rows to centered moments, which Spark merges.
     """
     spark = rows.sparkSession
     runtime.ship_package(spark)
     values = rows.selectExpr(*[f"CAST(`{column}` AS DOUBLE)" for column in columns])
-    moments = runtime.checkpoint(values.mapInArrow(_batch_moments, _MOMENTS))
+    moments = runtime.checkpoint(values.mapInArrow(_task_moments, _MOMENTS))
 
     centers = aggregate(moments, ["a", "b"], {f"center_{side}": f"sum(n * mean_{side}) / sum(n)" for side in "ab"})
     spread_a, spread_b = (f"sqrt(sum(squares_{side} + n * pow(mean_{side} - center_{side}, 2)))" for side in "ab")
     products = "sum(products + n * (mean_a - center_a) * (mean_b - center_b))"
-    both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
+    both_vary = " AND ".join(f"(max(squares_{side}) > 0 OR min(mean_{side}) < max(mean_{side}))" for side in "ab")
     correlation = f"IF({both_vary}, try_divide({products}, {spread_a} * {spread_b}), NULL)"
     # There is one row of centers per pair of columns, however many rows the table has.
     centered = moments.join(F.broadcast(centers), ["a", "b"])
@@ -59,23 +63,52 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(mirrored, ["column_name"], cells)
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        present = [np.isfinite(column) for column in values]
-        rows = []
-        for a in range(len(values)):
-            for b in range(a):
-                shared = np.flatnonzero(present[a] & present[b])
-                if len(shared):
-                    offsets_a, moments_a = _centered(values[a][shared])
-                    offsets_b, moments_b = _centered(values[b][shared])
-                    rows.append((a, b, len(shared), offsets_a @ offsets_b, *moments_a, *moments_b))
-        if rows:
-            yield pa.record_batch([np.array(column) for column in zip(*rows, strict=True)], names=_MOMENTS.names)
-
-
-def _centered(values: np.ndarray) -> tuple[np.ndarray, tuple[float, ...]]:
-    mean = values.sum() / len(values)
-    offsets = values - mean
-    return offsets, (values.min(), values.max(), mean, offsets @ offsets)
+class _Moments(NamedTuple):
+    """Square matrices whose cell (a, b) describes column a on the rows that it shares with column b.
+
+    Where the column is constant, ``mean`` is exactly that value and ``squares`` exactly 0.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Self:
+        """Measure all pairs by matrix products, and then the nearly constant ones again on their own."""
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = np.isfinite(values)
+        flags = present.astype(np.float64)
+        n = flags @ flags.T
+        center = (values.sum(axis=1, where=present) / np.maximum(n.diagonal(), 1))[:, None]
+        offsets = np.where(present, values - center, 0)
+        sums, raw_squares = offsets @ flags.T, offsets**2 @ flags.T
+        shift = sums / np.maximum(n, 1)
+        moments = cls(n, center + shift, raw_squares - sums * shift, offsets @ offsets.T - sums * shift.T)
+
+        doubtful = (n > 0) & (moments.squares <= MIN_CENTERED_SHARE * raw_squares)
+        for a, b in np.argwhere(np.tril(doubtful | doubtful.T, -1)):
+            shared = values[[a, b]].compress(present[a] & present[b], axis=1)
+            means = shared[:, 0] + (shared - shared[:, :1]).mean(axis=1)
+            centered, cells = shared - means[:, None], ([a, b], [b, a])
+            moments.mean[cells], moments.squares[cells] = means, (centered**2).sum(axis=1)
+            moments.products[cells] = centered[0] @ centered[1]
+        return moments
+
+    def merge(self, other: Self) -> Self:
+        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
+        n, gap = self.n + other.n, other.mean - self.mean
+        shift = gap * (other.n / np.maximum(n, 1))
+        squares = self.squares + other.squares + self.n * shift * gap
+        return type(self)(n, self.mean + shift, squares, self.products + other.products + self.n * shift * gap.T)
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = map(_Moments.of, batches)
+    if (first := next(parts, None)) is None:
+        return
+    n, mean, squares, products = reduce(_Moments.merge, parts, first)
+    a, b = np.nonzero(np.tril(n, -1))
+    figures = [n[a, b].astype(np.int64), products[a, b], mean[a, b], squares[a, b], mean[b, a], squares[b, a]]
+    yield pa.record_batch([a, b, *figures], names=_MOMENTS.names)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardsight.operators.columns import aggregate, assign
-from wardsight.operators.series import Series, previous, running_total, total
+from wardsight.operators.series import Series, join_per_key, previous, running_total, total
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: str, label: str) -> DataFrame:
@@ -26,11 +26,21 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: str, label: str) ->
 
 def truncate_at_onset(series: Series, label: str) -> Series:
     """Drop the rows after each series' cut point, so that nothing recorded after the outcome is used."""
-    points = cut_points(series.rows, series.keys, series.order, label)
-    shortened = points.where("last_kept < last_seen").drop("last_seen")
-    return series.attach(shortened).transform(
-        lambda rows: rows.where(f"last_kept IS NULL OR `{series.order}` <= last_kept").drop("last_kept")
-    )
+    marked = series.attach(_early_ends(series.rows, series.keys, series.order, label))
+    return marked.transform(lambda rows: _up_to_end(rows, series.order))
+
+
+def rows_until_onset(rows: DataFrame, keys: Sequence[str], order: str, label: str) -> DataFrame:
+    """`truncate_at_onset` for rows that need no order afterwards, and are shuffled only if very many series are cut."""
+    return _up_to_end(join_per_key(rows, _early_ends(rows, keys, order, label), keys, order), order)
+
+
+def _early_ends(rows: DataFrame, keys: Sequence[str], order: str, label: str) -> DataFrame:
+    return cut_points(rows, keys, order, label).where("last_kept < last_seen").drop("last_seen")
+
+
+def _up_to_end(marked: DataFrame, order: str) -> DataFrame:
+    return marked.where(f"last_kept IS NULL OR `{order}` <= last_kept").drop("last_kept")
 
 
 def flag_changes(series: Series, label: str) -> Series:

@@ -34,9 +34,10 @@ class Sweep:
 
     ``summary`` aggregates one segment. ``carry`` is a window expression over the ``{summary}`` of a
     series' segments. ``result`` is a window expression over a segment's rows, where ``{carried}`` is that
-    segment's carry, or null if the series is in one piece. Templates can name ``{order}`` and the frames
-    ``{before}``, ``{so_far}``, ``{from_here}``, ``{after}`` and ``{whole}``; the two that look ahead run
-    from the end backwards.
+    segment's carry, or null if the series is in one piece. ``{on_first_row}`` and ``{on_last_row}`` are the
+    carry on that row alone; merged into a window's input, they keep it from widening every sorted row.
+    Templates can name ``{order}`` and the frames ``{before}``, ``{so_far}``, ``{from_here}``, ``{after}``
+    and ``{whole}``; the two that look ahead run from the end backwards.
     """
 
     summary: str
@@ -57,7 +58,7 @@ def latest(value: str) -> Sweep:
     return Sweep(
         _last_seen(value),
         "last({summary}, true) OVER {before}",
-        f"coalesce(last({value}, true) OVER {{so_far}}, {{carried}})",
+        f"last(coalesce({value}, {{on_first_row}}), true) OVER {{so_far}}",
     )
 
 
@@ -71,16 +72,17 @@ def upcoming(value: str) -> Sweep:
     return Sweep(
         _first_seen(value),
         "last({summary}, true) OVER {after}",
-        f"coalesce(last({value}, true) OVER {{from_here}}, {{carried}})",
+        f"last(coalesce({value}, {{on_last_row}}), true) OVER {{from_here}}",
     )
 
 
 def latest_or_first(value: str) -> Sweep:
     """Like `latest`, but rows ahead of the series' first value take that value."""
+    seeded = f"coalesce({value}, {{on_first_row}})"
     return Sweep(
         f"named_struct('opening', {_first_seen(value)}, 'closing', {_last_seen(value)})",
         "coalesce(last({summary}.closing, true) OVER {before}, first({summary}.opening, true) OVER {whole})",
-        f"coalesce(last({value}, true) OVER {{so_far}}, {{carried}}, first({value}, true) OVER {{whole}})",
+        f"coalesce(last({seeded}, true) OVER {{so_far}}, first({seeded}, true) OVER {{whole}})",
     )
 
 
@@ -159,6 +161,8 @@ class Series:
                 )
                 .drop("_starts")
             )
+        # A task's facts are far fewer than its rows, so hashing them spares the rows a sort.
+        facts = facts.hint("shuffle_hash")
         return self.transform(lambda rows: rows.repartition(*self.segment_keys).join(facts, self.segment_keys, "left"))
 
     def sweep(self, sweeps: Mapping[str, Sweep]) -> Self:
@@ -170,21 +174,44 @@ class Series:
             rows = rows.repartition(*self.segment_keys).join(F.broadcast(carries), self.segment_keys, "left")
         frames = _frames(self.segment_keys, self.order)
         results = {
-            name: sweep.result.format(carried=slots.get(name, "NULL"), **frames) for name, sweep in sweeps.items()
+            name: sweep.result.format(**_carry_forms(slots.get(name), self.order), **frames)
+            for name, sweep in sweeps.items()
         }
-        return replace(self, segmented=assign(rows, results).drop(*slots.values()))
+        return replace(self, segmented=assign(rows, results).drop("_opens", "_closes", *slots.values()))
 
     def _carries(self, sweeps: Mapping[str, Sweep]) -> DataFrame:
         """One row per segment of a split key, which is at most two per segment start."""
+        order = f"`{self.order}`"
+        extent = {"_opens": f"min({order})", "_closes": f"max({order})"}
         summaries = aggregate(
             self.segmented.where("_is_split"),
             self.segment_keys,
-            {slot: sweep.summary.format(order=f"`{self.order}`") for slot, sweep in sweeps.items()},
+            extent | {slot: sweep.summary.format(order=order) for slot, sweep in sweeps.items()},
         )
         frames = _frames(self.keys, "_segment")
         return assign(summaries, {slot: sweep.carry.format(summary=slot, **frames) for slot, sweep in sweeps.items()})
 
 
+def join_per_key(rows: DataFrame, facts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Left-join a table with at most one row per key, when no sweep follows that would shuffle the rows anyway.
+
+    Facts that are small enough are broadcast, and the rows stay where they are. Others go through `Series.attach`.
+    """
+    facts = runtime.checkpoint(facts)
+    if runtime.fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys), "left")
+    return Series.of(rows, keys, order).attach(facts).rows
+
+
+def _carry_forms(slot: str | None, order: str) -> dict[str, str]:
+    forms = {
+        "carried": slot,
+        "on_first_row": f"IF(`{order}` = _opens, {slot}, NULL)",
+        "on_last_row": f"IF(`{order}` = _closes, {slot}, NULL)",
+    }
+    return forms if slot else dict.fromkeys(forms, "NULL")
+
+
 def _frames(keys: Sequence[str], order: str) -> dict[str, str]:
     window = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)} ORDER BY `{order}`"
     return {

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from wardsight import runtime
 from wardsight.functions.bands import bin_right_closed
 from wardsight.operators import profile
-from wardsight.operators.columns import aggregate, aggregate_to_rows, assign, keep_columns, union_tables
+from wardsight.operators.columns import aggregate, aggregate_to_rows, assign, finite_only, keep_columns, union_tables
 from wardsight.operators.correlation import correlation_pairs
 from wardsight.operators.distribution import Distributions
 from wardsight.operators.rollup import snapshot
-from wardsight.plans.preparation import cut_charts, patient_keys
+from wardsight.plans.preparation import kept_lines, patient_keys
 from wardsight.schema import AGE_EDGES, CHART_COLUMNS, LABEL, LINE, PATIENT, PROFILED_SIGNALS
 from wardsight.sources import filesystem, tables
 
@@ -138,7 +138,7 @@ def headline_figures(cut_lines: DataFrame) -> DataFrame:
 
 def explore(lines: DataFrame, reports: str) -> DataFrame:
     """Publish every profile of the cut ``lines`` as a CSV table in ``reports``, and return the headline figures."""
-    cut_lines = runtime.stage(cut_charts(lines).rows)
+    cut_lines = runtime.stage(finite_only(kept_lines(lines)))
 
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         report = build()

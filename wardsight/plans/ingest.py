@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wardsight import runtime, schema
 from wardsight.functions.names import parent_folder
 from wardsight.operators.columns import aggregate, assign
-from wardsight.operators.series import Series, previous
-from wardsight.plans.preparation import cut_charts, whole_charts
+from wardsight.operators.series import previous
+from wardsight.plans.preparation import kept_lines, whole_charts
 from wardsight.sources import chart_files, filesystem, tables
 
 
@@ -40,18 +40,13 @@ def read_lines(files: DataFrame, output: str) -> DataFrame:
     return good
 
 
-def read_charts(files: DataFrame, output: str) -> Series:
-    """`read_lines`, with each chart cut at its label onset."""
-    return cut_charts(read_lines(files, output))
-
-
 def merge_charts(files: DataFrame, output: str) -> DataFrame:
     """Publish the cut charts as ``merged``, one CSV table per folder, in place of any earlier ones.
 
     Returns them as stored.
     """
     path = filesystem.join(output, "merged")
-    tables.write_csv(read_charts(files, output).rows.select(*schema.MERGED_LINES.names), path, split_by="folder")
+    tables.write_csv(kept_lines(read_lines(files, output)), path, split_by="folder")
     return tables.read_csv(files.sparkSession, path, schema.MERGED_LINES, split_by="folder")
 
 
@@ -64,20 +59,33 @@ def merge_once(files: DataFrame, output: str, folders: Iterable[str] | None = No
     """Store one Parquet table of cut charts per folder, by default for every folder that has a chart file.
 
     A complete table is reused and its files are not parsed. An unfinished one is never read, so the job can
-    be stopped at any point and run again.
+    be stopped at any point and run again. The files are scanned once, however many tables have to be built.
     """
     spark = files.sparkSession
     if folders is None:
         found = files.where(chart_files.IS_CHART).select(parent_folder("file_path")).distinct()
         folders = sorted(folder for (folder,) in found.collect())
+    paths = {folder: filesystem.join(folder_home(output, folder), "merged") for folder in folders}
+    pending = [folder for folder, path in paths.items() if tables.current_version(spark, path) is None]
+    parsed = _parse_by_folder(files, pending) if pending else {}
+
+    def build(folder: str) -> DataFrame:
+        quarantine = filesystem.join(folder_home(output, folder), "quarantine")
+        tables.write_parquet(chart_files.bad_lines(parsed[folder]), quarantine)
+        return kept_lines(chart_files.good_lines(parsed[folder]))
 
     def ensure(folder: str) -> MergedFolder:
-        home = folder_home(output, folder)
-        own = files.where(F.col("file_path").startswith(folder) & (parent_folder("file_path") == folder))
-        path = filesystem.join(home, "merged")
-        return MergedFolder(folder, *tables.materialize_once(spark, path, lambda: read_charts(own, home).rows))
+        return MergedFolder(folder, *tables.materialize_once(spark, paths[folder], partial(build, folder)))
+
+    return runtime.run_together(spark, [partial(ensure, folder) for folder in paths])
+
 
-    return runtime.run_together(spark, [partial(ensure, folder) for folder in folders])
+def _parse_by_folder(files: DataFrame, folders: Sequence[str]) -> dict[str, DataFrame]:
+    """The parsed lines of each folder, stored apart under a digest of its name, which any file system accepts."""
+    folder_of_file = parent_folder("file_path")
+    wanted = files.where(folder_of_file.isin(folders)).withColumn("digest", F.sha2(folder_of_file, 256))
+    parsed = runtime.stage(chart_files.parse_lines(wanted, carry=["digest"]), partition_by="digest")
+    return {folder: parsed.where(F.col("digest") == F.sha2(F.lit(folder), 256)) for folder in folders}
 
 
 def audit_consistency(lines: DataFrame) -> DataFrame:

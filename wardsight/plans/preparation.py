@@ -15,7 +15,7 @@ from wardsight import runtime
 from wardsight.functions.bands import bin_right_closed
 from wardsight.operators import columns, imputation
 from wardsight.operators.columns import aggregate, assign
-from wardsight.operators.onset import truncate_at_onset
+from wardsight.operators.onset import rows_until_onset, truncate_at_onset
 from wardsight.operators.ranking import stratified_folds
 from wardsight.operators.rollup import Rollup, condense
 from wardsight.operators.scaling import Scaler
@@ -56,6 +56,11 @@ def cut_charts(lines: DataFrame) -> Series:
     return truncate_at_onset(Series.of(lines, patient_keys(lines), LINE), LABEL).transform(columns.finite_only)
 
 
+def kept_lines(lines: DataFrame) -> DataFrame:
+    """The unchanged lines that `cut_charts` keeps, for jobs that need not bring each chart's lines together."""
+    return rows_until_onset(lines, patient_keys(lines), LINE, LABEL) if LABEL in lines.columns else lines
+
+
 def with_age_group(charts: Series) -> Series:
     """Narrow charts to those modeled columns that they have, and add each line's ``age_group``."""
     kept = [*charts.segment_keys, LINE, *MODELED_COLUMNS]
@@ -106,6 +111,10 @@ def cohort_means(stretches: DataFrame) -> DataFrame:
     return imputation.fit_cohort_means(stretches, COHORT, SIGNALS, weight="line_count")
 
 
+def _fill_values(stretches: DataFrame) -> DataFrame:
+    return runtime.broadcast_if_small(cohort_means(stretches).drop("line_count"))
+
+
 def roll_up(stretches: DataFrame, means: DataFrame, rollup: Rollup = RECENT_MEAN) -> DataFrame:
     """One unscaled row per patient, with signals that were never measured taken from the cohort ``means``."""
     filled = imputation.fill_from_cohorts(stretches, means, COHORT, SIGNALS)
@@ -125,7 +134,7 @@ class Preparation:
     @classmethod
     def fit(cls, stretches: DataFrame, rollup: Rollup = RECENT_MEAN) -> Self:
         """Fit the cohort means and then the scaler. ``stretches`` is read twice, so it should be stored."""
-        means = runtime.broadcast_if_small(cohort_means(stretches).drop("line_count"))
+        means = _fill_values(stretches)
         return cls(means, Scaler.fit(roll_up(stretches, means, rollup), SCALED_FEATURES), rollup)
 
     @classmethod
@@ -146,15 +155,26 @@ class Preparation:
 
 
 def fit_features(charts: Series, rollup: Rollup = RECENT_MEAN, training: str = "true") -> tuple[Preparation, DataFrame]:
-    """Fit a preparation on the charts that meet the SQL condition ``training``, and apply it to all of them."""
+    """Fit a preparation on the charts that meet the SQL condition ``training``, and apply it to all of them.
+
+    The features are read from a checkpoint with one row per patient, so using them again is cheap.
+    """
     stretches = runtime.checkpoint(condense_charts(charts, rollup.last_lines))
-    preparation = Preparation.fit(stretches.where(training), rollup)
-    return preparation, preparation.features(stretches)
+    means = _fill_values(stretches.where(training))
+    patients = runtime.checkpoint(roll_up(stretches, means, rollup).drop("line_count"))
+    scaler = Scaler.fit(patients.where(training), SCALED_FEATURES)
+    return Preparation(means, scaler, rollup), scaler.apply(patients)
 
 
 def assemble_features(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
-    """Keys, label and one array ``features`` that holds the named features in their order, and nothing else."""
-    return features.selectExpr(*patient_keys(features), LABEL, f"{columns.as_doubles(names)} AS features")
+    """Add the array ``features`` for other learners: the named features in order, without id, label or raw stay."""
+    return assign(features, {"features": columns.as_doubles(names)})
+
+
+def publish_feature_matrix(train_lines: DataFrame, test_lines: DataFrame, output: str) -> tuple[Preparation, DataFrame]:
+    """Publish both data sets' features as ``feature_matrix``, in columns and assembled, by training statistics."""
+    preparation, features = fit_features(cut_charts(both_data_sets(train_lines, test_lines)), training=IS_TRAINING)
+    return preparation, tables.write_parquet(assemble_features(features), filesystem.join(output, "feature_matrix"))
 
 
 def outcomes(rows: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from wardsight.operators.columns import aggregate, assign
 from wardsight.operators.imputation import fill_from_cohorts
 from wardsight.operators.ranking import number_by_numeric_id
 from wardsight.operators.rollup import trailing
-from wardsight.operators.series import Series, latest, latest_or_first, running_total
+from wardsight.operators.series import Series, join_per_key, latest, latest_or_first, running_total
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle, BundleError
-from wardsight.plans.preparation import with_age_group
+from wardsight.plans.preparation import cut_charts, with_age_group
 from wardsight.schema import COHORT, LABEL, LINE, PATIENT, SIGNALS
 from wardsight.sources import filesystem, tables
 
@@ -48,7 +48,8 @@ def publish_folder_predictions(scored: DataFrame, output: str) -> DataFrame:
 
 def score_folders(files: DataFrame, bundle: Bundle, output: str, kind: str | None = None) -> DataFrame:
     """Predict every chart file that has a usable line, and publish each folder's ``predictions``."""
-    return publish_folder_predictions(score_charts(ingest.read_charts(files, output), bundle, kind), output)
+    charts = cut_charts(ingest.read_lines(files, output))
+    return publish_folder_predictions(score_charts(charts, bundle, kind), output)
 
 
 def hourly_features(charts: Series, bundle: Bundle) -> DataFrame:
@@ -87,5 +88,5 @@ def hourly_risk(charts: Series, bundle: Bundle, kind: str | None = None) -> Data
     scored = bundle.model(kind).transform(hourly_features(charts, bundle))
     scored = runtime.stage(scored.select(*keys, LINE, LABEL, "score", "predicted"))
     alerts = aggregate(scored.where("predicted = 1"), keys, {"alert_line": f"min({LINE})"})
-    marked = Series.of(scored, keys, LINE).attach(alerts).rows
+    marked = join_per_key(scored, alerts, keys, LINE)
     return marked.select(*scored.columns, F.col(LINE).eqNullSafe(F.col("alert_line")).alias("first_alert"))

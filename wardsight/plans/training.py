@@ -12,13 +12,13 @@ from wardsight import runtime, schema
 from wardsight.learners import importance
 from wardsight.learners.refit import refit_leaves
 from wardsight.operators import metrics
-from wardsight.operators.columns import union_tables
+from wardsight.operators.columns import finite_only, union_tables
 from wardsight.operators.ranking import rank_report
 from wardsight.operators.series import Series
 from wardsight.operators.weights import labelled
 from wardsight.plans import analysis, ingest
 from wardsight.plans.bundle import Bundle
-from wardsight.plans.preparation import IS_TRAINING, both_data_sets, cut_charts, fit_features, whole_charts
+from wardsight.plans.preparation import IS_TRAINING, both_data_sets, cut_charts, fit_features, kept_lines, whole_charts
 from wardsight.plans.recipes import ONE_OF_EACH_KIND, RECIPES, Recipe
 from wardsight.plans.scoring import publish_folder_predictions, score_with_every_model
 from wardsight.schema import DATA_SETS, LABEL, PATIENT
@@ -36,7 +36,6 @@ def fit_bundle(charts: Series, recipes: Sequence[Recipe], training: str = "true"
     if len({recipe.estimator.kind for recipe in recipes}) < len(recipes):
         raise ValueError("A bundle holds at most one model of each kind.")
     preparation, features = fit_features(charts, first.rollup, training)
-    features = runtime.checkpoint(features)
     patients = labelled(features.where(training), LABEL)
     models = runtime.run_together(
         features.sparkSession, [partial(recipe.estimator.fit, patients, first.task) for recipe in recipes]
@@ -56,7 +55,8 @@ def _stored_cut_charts(train_lines: DataFrame, test_lines: DataFrame, output: st
     spark = train_lines.sparkSession
 
     def ensure(name: str, lines: DataFrame) -> DataFrame:
-        return tables.materialize_once(spark, filesystem.join(output, f"cut_{name}"), lambda: cut_charts(lines).rows)[0]
+        path = filesystem.join(output, f"cut_{name}")
+        return tables.materialize_once(spark, path, lambda: finite_only(kept_lines(lines)))[0]
 
     stored = runtime.run_together(spark, [partial(ensure, "train", train_lines), partial(ensure, "test", test_lines)])
     return whole_charts(both_data_sets(*stored))

@@ -12,7 +12,7 @@ from wardsight.operators.columns import assign, finite_only
 from wardsight.operators.versions import newer_than_stored
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle
-from wardsight.plans.preparation import cut_charts
+from wardsight.plans.preparation import cut_charts, kept_lines
 from wardsight.plans.scoring import score_charts
 from wardsight.schema import INSTANT, LINE, LONG, PATIENT, TEXT
 from wardsight.sources import chart_files, filesystem
@@ -51,7 +51,7 @@ def apply_uploads(snapshot: DataFrame, uploads: DataFrame, output: str) -> DataF
         runtime.run_together(
             spark,
             [
-                lambda: charts.upsert(cut_charts(good).rows, delete=replaced),
+                lambda: charts.upsert(kept_lines(good), delete=replaced),
                 lambda: quarantine.upsert(bad, delete=replaced),
             ],
         )

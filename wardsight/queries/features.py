@@ -53,10 +53,10 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standardized features of the training and the test patients, by statistics of the former."""
-    charts = cut_charts(train_and_test_hours(spark, data_dir))
-    _, features = preparation.fit_features(charts, training=preparation.IS_TRAINING)
-    return features
+    """The standardized features of the training and the test patients, by statistics of the former, as stored."""
+    train, test = table(spark, data_dir, "train_hours"), table(spark, data_dir, "test_hours")
+    _, matrix = preparation.publish_feature_matrix(train, test, runtime.scratch_path(spark, "features"))
+    return matrix.drop("features")
 
 
 def saved_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,9 @@ def saved_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the test patients lie from the training patients, feature by feature, in training deviations."""
-    return analysis.feature_shift(feature_matrix(spark, data_dir).where("data_set = 'test'"))
+    charts = cut_charts(train_and_test_hours(spark, data_dir))
+    _, features = preparation.fit_features(charts, training=preparation.IS_TRAINING)
+    return analysis.feature_shift(features.where("data_set = 'test'"))
 
 
 def fitted_state_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight import runtime, schema
 from wardsight.operators import imputation, onset, rollup
+from wardsight.operators.columns import finite_only
 from wardsight.plans import preparation
-from wardsight.plans.preparation import cut_charts, whole_charts
+from wardsight.plans.preparation import cut_charts, kept_lines, whole_charts
 from wardsight.schema import CHART_COLUMNS, DATA_SETS, LABEL, LINE, MEASUREMENTS, PATIENT, SIGNALS
 from wardsight.sources.catalog import table, train_and_test_hours
 
 
 def onset_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training lines up to each chart's label onset."""
-    return cut_charts(table(spark, data_dir, "train_hours")).rows
+    return finite_only(kept_lines(table(spark, data_dir, "train_hours")))
 
 
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:

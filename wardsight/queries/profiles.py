@@ -8,7 +8,7 @@ from wardsight.operators.columns import assign, finite_only, union_tagged
 from wardsight.operators.distribution import Distributions
 from wardsight.plans import exploration
 from wardsight.plans.exploration import HISTOGRAM_BINS, RELEVANT_PERCENT
-from wardsight.plans.preparation import cut_charts
+from wardsight.plans.preparation import kept_lines
 from wardsight.schema import CHART_COLUMNS, DATA_SETS, LABEL, PATIENT
 from wardsight.sources import tables
 from wardsight.sources.catalog import table
@@ -21,7 +21,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cut_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_charts(table(spark, data_dir, "train_hours")).rows
+    return kept_lines(_lines(spark, data_dir))
 
 
 def explore_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wardsight.sources import filesystem
 from wardsight.sources.filesystem import TemporaryFolder
 
 BROADCAST_ROWS = 50_000
+BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES_SETTING = "spark.wardsight.maxBroadcastBytes"
 CONCURRENT_JOBS = 6
 
+# Results do not depend on these; a session made elsewhere works too.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A chart line takes about 8 bytes in Parquet, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Folds, searches and stream batches repeat more plans than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Training runs hundreds of short queries, and describing each at length would be much of its cost.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _lock = threading.RLock()
 _scratch_roots: dict[str, TemporaryFolder] = {}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
@@ -32,15 +50,7 @@ _shipped_to: set[str] = set()
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this library. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -114,10 +124,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for large tables whose readers each need only some columns."""
+def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for large tables whose readers each need only some columns or partitions."""
     path = scratch_path(frame.sparkSession, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -135,6 +145,14 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(local_frame(frame.sparkSession, rows, frame.schema))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of texts and numbers is small enough to broadcast, by measuring all its rows."""
+    texts = [field.name for field in stored.schema if isinstance(field.dataType, StringType)]
+    row_bytes = " + ".join([str(16 * len(stored.columns)), *(f"zeroifnull(octet_length(`{name}`))" for name in texts)])
+    [(size,)] = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()
+    return size <= int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -20,6 +20,7 @@ PAGE_LINES = 1000
 IS_CHART = f"endswith(file_path, '{SUFFIX}')"
 
 _DECIMAL_NUMBER = r"r'^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
+_PLAIN_LINE = r"r'^(?:(?:NaN|-?+[0-9]++\.?+[0-9]*+)(?:\|(?!\z)|\z))++\z'"
 _JUNK = "CAST('inf' AS DOUBLE)"
 _HEADER_NAMES = as_literals(schema.HEADER_NAMES.values())
 
@@ -90,21 +91,26 @@ def parse_lines(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     pages = _pages(files.where(IS_CHART), source).repartition("file_path", "first_line")
     lines = pages.selectExpr(*source, "width", "places", "first_line", "posexplode(page) AS (offset, text)")
     # Every field is read as a number, junk as infinity. Only junk in a chart column makes the line bad.
-    numbers = rf"""transform(split(text, r'\|'), field -> CASE
+    field_by_field = rf"""transform(split(text, r'\|'), field -> CASE
         WHEN field = 'NaN' THEN NULL
         WHEN field RLIKE {_DECIMAL_NUMBER} THEN CAST(field AS DOUBLE)
         WHEN trim(field) NOT IN ('', 'NaN') THEN {_JUNK} END)"""
-    values, faults = {}, ["size(numbers) != width"]
+    # Nearly all lines hold nothing but simple numbers and NaN, which one check for the whole line proves.
+    numbers = rf"IF(text RLIKE {_PLAIN_LINE}, CAST(split(text, r'\|') AS ARRAY<DOUBLE>), {field_by_field})"
+    # Whatever concerns all columns is done on the array, or the generated code would be too long for the JIT compiler.
+    readings = assign(lines, {"numbers": numbers}).selectExpr(
+        "*",
+        "transform(places, place -> nanvl(get(numbers, place), NULL)) AS readings",
+        f"size(numbers) != width OR exists(readings, reading -> abs(reading) <=> {_JUNK}) AS damaged",
+    )
+    values, faults = {}, ["damaged"]
     for index, (column, data_type) in enumerate(schema.CHART_TYPES.items()):
-        number = f"get(numbers, places[{index}])"
-        if data_type == schema.DOUBLE:
-            values[column] = number
-            faults.append(f"abs({column}) = {_JUNK}")
-        else:
+        values[column] = number = f"get(readings, {index})"
+        if data_type != schema.DOUBLE:
             field = f"substring_index(substring_index(text, '|', places[{index}] + 1), '|', -1)"
             values[column] = _whole_number(field, number, data_type.simpleString())
             faults.append(f"({number} IS NOT NULL AND {column} IS NULL)")
-    return assign(assign(lines, {"numbers": numbers}), values).selectExpr(
+    return assign(readings, values).selectExpr(
         *source,
         f"CAST(first_line + offset AS BIGINT) AS {schema.LINE}",
         *schema.CHART_COLUMNS,

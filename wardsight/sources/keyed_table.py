@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wardsight import runtime, schema
 from wardsight.operators.columns import aggregate, union_tables, union_tagged
-from wardsight.operators.series import Series
+from wardsight.operators.series import join_per_key
 from wardsight.sources import filesystem, tables
 
 MAX_LAYERS = 8
@@ -96,7 +96,7 @@ class KeyedTable:
         if self.order is None:
             compared = stacked.join(changed, list(self.keys), "left")
         else:
-            compared = Series.of(stacked, self.keys, self.order).attach(changed).rows
+            compared = join_per_key(stacked, changed, self.keys, self.order)
         return compared.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
 
 

@@ -8,7 +8,7 @@ from wardsight.operators.columns import aggregate
 from wardsight.operators.versions import newer_than_stored
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle
-from wardsight.plans.preparation import cut_charts
+from wardsight.plans.preparation import cut_charts, kept_lines
 from wardsight.plans.scoring import score_charts
 from wardsight.plans.updates import BAD_UPLOAD_LINES, CHART_KEYS, FILE_VERSIONS, UPLOAD_VERSION
 from wardsight.schema import DOUBLE, INSTANT, INT, LINE, LONG, TEXT
@@ -29,7 +29,7 @@ def merge_files(files: DataFrame, output: str) -> StreamJob:
 
     def absorb(batch: DataFrame) -> None:
         good, bad = ingest.split_lines(batch, carry=["modified_at"])
-        runtime.run_together(spark, [lambda: merged.upsert(cut_charts(good).rows), lambda: quarantine.upsert(bad)])
+        runtime.run_together(spark, [lambda: merged.upsert(kept_lines(good)), lambda: quarantine.upsert(bad)])
 
     return StreamJob(files, absorb, merged, output)
 
