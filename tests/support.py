@@ -79,6 +79,11 @@ def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def write_files(root: Path, texts: Mapping[str, str]) -> str:
     """Store texts byte for byte under their paths beneath ``root``."""
     root.mkdir(parents=True, exist_ok=True)

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.support import plan_of
 from wardsight import runtime
 from wardsight.plans import preparation
 from wardsight.queries import features, lines, profiles, runs
@@ -14,10 +15,6 @@ from wardsight.sources import chart_files, filesystem
 from wardsight.sources.catalog import table
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def large_spark(spark):
     """A session that plans as for large tables, where nothing is broadcast by an estimate."""

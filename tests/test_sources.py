@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.support import column, rows_of, write_files
+from tests.support import column, plan_of, rows_of, write_files
 from wardsight import runtime, schema
 from wardsight.plans import ingest
 from wardsight.sources import chart_files, handover, keyed_table, tables
@@ -196,6 +196,20 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(splitting_s
     assert not superseded & {Path(file).parts[-3] for file in table.read().inputFiles()}
 
 
+@pytest.mark.parametrize(("max_named", "pushed"), [(4, True), (3, False)])
+def test_a_lookup_sees_updates_and_deletes_and_names_few_keys_in_its_scans(
+    spark, tmp_path, monkeypatch, max_named, pushed
+):
+    monkeypatch.setattr(keyed_table, "MIN_SKIPPING_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "MAX_NAMED_KEYS", max_named)
+    table = KeyedTable(spark, str(tmp_path), schema.struct(id=schema.LONG, value=schema.INT), ["id"])
+    table.upsert(spark.range(100).selectExpr("id", "1 AS value"))
+    table.upsert(spark.range(3, 10).selectExpr("id", "2 AS value"), delete=spark.range(1, 2))
+    found = table.lookup(spark.createDataFrame(zip([1, 2, 3, 500]), "id long"))
+    assert rows_of(found) == [(2, 1), (3, 2)]
+    assert ("PushedFilters: [In(id" in plan_of(found)) == pushed
+
+
 def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema.struct(id=schema.LONG), ["id"])
     table.upsert(spark.range(1000))

@@ -41,6 +41,9 @@ FAN_IN = 128
 STORE_OVERHEAD = 40_000_000
 STORE_COST = 40
 
+# Remembered steps also travel with every pass, at about this many lookups per byte.
+SHIPPING_COST = 15
+
 # A Python worker that is sent less than this waits some 40 ms for a delayed TCP acknowledgement on every pass.
 MIN_BLOCK_BYTES = 128 * 1024
 
@@ -145,8 +148,8 @@ class _Shards:
 
     def store_margins_if_due(self, states: States, replay_cost: int) -> States:
         """Checkpoint up-to-date margins once replaying has cost as much as that will; return the states to use."""
-        self.lookups_replayed += self.row_count * replay_cost
-        if not states or self.lookups_replayed < self.store_cost:
+        self.lookups_replayed += self.row_count * replay_cost + SHIPPING_COST * sum(map(len, states.values()))
+        if not states or replay_cost == 0 or self.lookups_replayed < self.store_cost:
             return states
         updated = runtime.checkpoint(self.blocks.mapInArrow(partial(_update, states, self.teams), _PARCELS))
         self.blocks.unpersist()

@@ -192,14 +192,17 @@ class Series:
         return assign(summaries, {slot: sweep.carry.format(summary=slot, **frames) for slot, sweep in sweeps.items()})
 
 
-def join_per_key(rows: DataFrame, facts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def join_per_key(rows: DataFrame, facts: DataFrame, keys: Sequence[str], order: str | None) -> DataFrame:
     """Left-join a table with at most one row per key, when no sweep follows that would shuffle the rows anyway.
 
-    Facts that are small enough are broadcast, and the rows stay where they are. Others go through `Series.attach`.
+    Facts that are small enough are broadcast, and the rows stay where they are. Others are joined by shuffle, in
+    which a huge key is split along ``order``; pass None for it if no key has more than a few rows.
     """
     facts = runtime.checkpoint(facts)
     if runtime.fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), "left")
+    if order is None:
+        return rows.join(facts, list(keys), "left")
     return Series.of(rows, keys, order).attach(facts).rows
 
 

@@ -160,7 +160,7 @@ def explore(lines: DataFrame, reports: str) -> DataFrame:
     headline, *_ = runtime.run_together(
         lines.sparkSession,
         [
-            partial(publish, "headline_figures", partial(headline_figures, cut_lines)),
+            partial(publish, "headline_figures", lambda: runtime.checkpoint(headline_figures(cut_lines))),
             publish_patient_charts,
             publish_signal_charts,
             partial(publish, "column_summary", partial(profile.describe, cut_lines, CHART_COLUMNS)),

@@ -69,13 +69,17 @@ def apply_feed(lines: DataFrame, messages: DataFrame, output: str) -> DataFrame:
 
     ``origin`` tells whether a line was 'kept' from the start, 'updated' or 'inserted'.
     """
+    return _corrected_lines(lines, messages, output).read().drop("sent_at")
+
+
+def _corrected_lines(lines: DataFrame, messages: DataFrame, output: str) -> KeyedTable:
     table = KeyedTable(lines.sparkSession, filesystem.join(output, "lines"), _CORRECTED_LINES, LINE_KEYS)
     if not table.exists():
         unversioned = {"origin": "'kept'", "message_id": "CAST(NULL AS BIGINT)", "sent_at": "CAST(NULL AS TIMESTAMP)"}
         table.upsert(assign(finite_only(lines), unversioned))
     changes = newer_than_stored(finite_only(messages), table.read(), LINE_KEYS, MESSAGE_VERSION, carry=["origin"])
     table.upsert(assign(changes, {"origin": "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"}))
-    return table.read().drop("sent_at")
+    return table
 
 
 def rescore_changed(lines: DataFrame, messages: DataFrame, bundle: Bundle, output: str) -> DataFrame:
@@ -93,7 +97,7 @@ def rescore_changed(lines: DataFrame, messages: DataFrame, bundle: Bundle, outpu
 
     def fresh_scores() -> DataFrame:
         changed = runtime.broadcast_if_small(messages.select(PATIENT).distinct())
-        current = runtime.stage(apply_feed(lines, messages, output).join(changed, PATIENT, "semi"))
+        current = runtime.stage(_corrected_lines(lines, messages, output).lookup(changed))
         return runtime.checkpoint(score_charts(cut_charts(current), bundle).select(*_SCORES.names))
 
     old, new = runtime.run_together(spark, [stored_scores, fresh_scores])

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     location = tables.locate(spark, path)
     if filesystem.find(spark, location, keyed_table.MANIFEST):
         frame = keyed_table.KeyedTable.open(spark, path).read()
-    elif location.rstrip("/").endswith(".parquet") or filesystem.find(spark, location, "{*.parquet,*=*/*.parquet}"):
+    elif _holds_parquet(spark, location):
         frame = tables.read_parquet(spark, location)
     else:
         split_by = "folder" if filesystem.find(spark, location, "folder=*") else None
@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return frame.toDF(*[_OTHER_NAMES.get(name, name) for name in frame.columns])
 
 
+def _holds_parquet(spark: SparkSession, location: str) -> bool:
+    named_so = location.rstrip("/").endswith(".parquet")
+    return named_so or bool(filesystem.find(spark, location, "{*.parquet,*=*/*.parquet}"))
+
+
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
     """The older version folders, finished or not, that the table at ``path`` no longer needs.
 
@@ -41,17 +46,19 @@ def superseded_versions(spark: SparkSession, path: str) -> list[str]:
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """`read_table` with all chart columns, in their declared types; those that the table lacks are null.
 
-    A table without ``line_no`` is taken to list each patient's lines in order, within one file.
+    A table without ``line_no`` is taken to list each patient's lines in order, within one file. Jobs read
+    their lines several times, so any table that is not plain Parquet is converted once.
     """
     frame = read_table(spark, path)
     if schema.PATIENT not in frame.columns:
         raise ValueError(f"The table at {path} has no column {schema.PATIENT}.")
+    is_parquet = _holds_parquet(spark, tables.locate(spark, path))
     if schema.LINE not in frame.columns:
-        is_parquet = "row_index" in frame.select("_metadata.*").columns
         position = F.col("_metadata.row_index") if is_parquet else F.monotonically_increasing_id()
-        frame = runtime.stage(frame.withColumn(schema.LINE, position))
+        frame = frame.withColumn(schema.LINE, position)
     typed = {
         field.name: f"CAST({field.name if field.name in frame.columns else 'NULL'} AS {field.dataType.simpleString()})"
         for field in schema.CHART_LINES
     }
-    return assign(frame, typed).select(*(["folder"] if "folder" in frame.columns else []), *typed)
+    lines = assign(frame, typed).select(*(["folder"] if "folder" in frame.columns else []), *typed)
+    return lines if is_parquet else runtime.stage(lines)

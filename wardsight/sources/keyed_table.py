@@ -1,11 +1,12 @@
 """A published Parquet table that takes upserts and deletes without rewriting the rows that stay."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardsight import runtime, schema
@@ -16,6 +17,13 @@ from wardsight.sources import filesystem, tables
 MAX_LAYERS = 8
 MANIFEST = "layers.json"
 
+# A lookup names up to this many keys in its scans, unless the table is so small that reading all of it is quicker.
+MAX_NAMED_KEYS = 20_000
+MIN_SKIPPING_BYTES = 64 * 2**20
+
+# Parquet skips a row group whose dictionary lacks the wanted keys, so all keys of a row group must fit into it.
+DICTIONARY_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -44,10 +52,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned frame."""
-        layers = self._layers()
-        if not layers:
-            return runtime.local_frame(self.spark, [], self.layout)
-        return self._flatten(layers).where("NOT _deleted").selectExpr(*self.layout.names)
+        return self._current(self._layers(), lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key is in ``wanted``, a stored table of distinct values of that column."""
+        key, layers = self.keys[0], self._layers()
+        if sum(self._sizes(layers)) >= MIN_SKIPPING_BYTES:
+            named = [row[key] for row in wanted.limit(MAX_NAMED_KEYS + 1).collect()]
+            if len(named) <= MAX_NAMED_KEYS:
+                return self._current(layers, lambda rows: rows.where(F.col(key).isin(named)))
+        return self._current(layers, lambda rows: rows.join(wanted, key, "semi"))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """In one step, drop the stored rows of every key found in ``rows`` or ``delete``, and add ``rows``."""
@@ -60,7 +74,7 @@ class KeyedTable:
             layers.append(self._write(changes, f"{version}/changes"))
             if len(layers) > MAX_LAYERS:
                 kept = self._settled(layers)
-                merged = self._flatten(layers[kept:])
+                merged = self._flatten(layers[kept:], lambda rows: rows).orderBy(self._sort_columns())
                 # Deletions matter only while an older layer lies beneath them.
                 layers[kept:] = [self._write(merged if kept else merged.where("NOT _deleted"), f"{version}/merged")]
             manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "order": self.order, "layers": layers}
@@ -74,29 +88,38 @@ class KeyedTable:
         current = tables.current_version(self.spark, self.path)
         return _read_manifest(self.spark, current)["layers"] if current else []
 
+    def _sizes(self, layers: list[str]) -> list[int]:
+        return [filesystem.size(self.spark, filesystem.join(self.path, layer)) for layer in layers]
+
+    def _sort_columns(self) -> list[str]:
+        return [*self.keys, self.order] if self.order else list(self.keys)
+
     def _write(self, rows: DataFrame, layer: str) -> str:
-        rows.write.parquet(filesystem.join(self.path, layer))
+        rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(filesystem.join(self.path, layer))
         return layer
 
     def _settled(self, layers: list[str]) -> int:
         """How many of the oldest layers each outweigh all newer ones together, and are not worth rewriting."""
-        sizes = [filesystem.size(self.spark, filesystem.join(self.path, layer)) for layer in layers]
+        sizes = self._sizes(layers)
         kept = 0
         while kept < len(layers) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
         return kept
 
-    def _flatten(self, layers: list[str]) -> DataFrame:
+    def _current(self, layers: list[str], choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not layers:
+            return runtime.local_frame(self.spark, [], self.layout)
+        return self._flatten(layers, choose_keys).where("NOT _deleted").selectExpr(*self.layout.names)
+
+    def _flatten(self, layers: list[str], choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each chosen key's rows from the newest layer that has any. They are shuffled only if many keys changed."""
         reader = self.spark.read.schema(StructType([*self.layout, StructField("_deleted", schema.BOOLEAN)]))
         frames = [reader.parquet(filesystem.join(self.path, layer)) for layer in layers]
         if len(frames) == 1:
-            return frames[0]
-        stacked = union_tagged(dict(enumerate(frames)), "_layer")
+            return choose_keys(frames[0])
+        stacked = choose_keys(union_tagged(dict(enumerate(frames)), "_layer"))
         changed = aggregate(stacked.where("_layer > 0"), self.keys, {"_newest": "max(_layer)"})
-        if self.order is None:
-            compared = stacked.join(changed, list(self.keys), "left")
-        else:
-            compared = join_per_key(stacked, changed, self.keys, self.order)
+        compared = join_per_key(stacked, changed, self.keys, self.order)
         return compared.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
 
 

@@ -62,8 +62,7 @@ def _line_table(messages: DataFrame, output: str) -> KeyedTable:
 def _store_messages(lines: KeyedTable, batch: DataFrame) -> DataFrame:
     """Upsert a batch, and return the patients it mentions."""
     patients = runtime.broadcast_if_small(batch.select(PATIENT).distinct())
-    stored = lines.read().join(patients, PATIENT, "semi")
-    lines.upsert(newer_than_stored(finite_only(batch), stored, LINE_KEYS, MESSAGE_VERSION))
+    lines.upsert(newer_than_stored(finite_only(batch), lines.lookup(patients), LINE_KEYS, MESSAGE_VERSION))
     return patients
 
 
@@ -75,7 +74,7 @@ def _per_patient(
 
     def absorb(batch: DataFrame) -> None:
         patients = _store_messages(lines, batch)
-        derived.upsert(derive(lines.read().join(patients, PATIENT, "semi")), delete=patients)
+        derived.upsert(derive(lines.lookup(patients)), delete=patients)
 
     return StreamJob(messages, absorb, derived, output)
 
