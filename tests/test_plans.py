@@ -36,6 +36,11 @@ def test_a_cut_alone_shuffles_the_lines_only_if_its_cut_points_are_too_many(larg
     assert re.search(r"ShuffledHashJoin \[patient_id.*_segment", plan_of(lines.onset_cut(splitting_spark, odd_dir)))
 
 
+def test_the_last_lines_are_picked_before_the_shuffle(large_spark, sample_dir):
+    plan = plan_of(lines.last_ten_lines(large_spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_the_parser_is_short_enough_for_the_jit_compiler(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

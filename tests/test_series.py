@@ -1,6 +1,7 @@
 """Sweeps, fills, cuts and roll-ups against brute-force versions, with charts whole and split into segments."""
 
 from itertools import accumulate, groupby, product
+from operator import or_
 from random import Random
 
 import pytest
@@ -51,6 +52,7 @@ def test_every_sweep_matches_brute_force(session, gappy_charts):
         "upcoming": series.upcoming("value"),
         "latest_or_first": series.latest_or_first("value"),
         "running_total": series.running_total(present),
+        "running_bits": series.running_bits(f"1 + {present}"),
         "total": series.total(present),
         "rows_from_end": series.rows_from_end(),
     }
@@ -64,6 +66,7 @@ def test_every_sweep_matches_brute_force(session, gappy_charts):
             "upcoming": carried(values[::-1])[::-1],
             "latest_or_first": carried(carried(values)[::-1])[::-1],
             "running_total": counts,
+            "running_bits": list(accumulate((1 + (value is not None) for value in values), or_)),
             "total": [counts[-1]] * len(values),
             "rows_from_end": list(range(len(values), 0, -1)),
         }
@@ -142,13 +145,14 @@ def test_rollups(spark, how, expected):
         "last gap": [2.0, 4.0, None],
         "single": [9.0],
     }
-    rolled = how.apply(rollup.last_n(series_of(spark, charts), 0).rows, ["key"], [], ["value"])
+    rolled = how.apply(rollup.last_n(series_of(spark, charts).rows, ["key"], "place", 0), ["key"], [], ["value"])
     assert dict(rows_of(rolled, "key", "value")) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("how", [Rollup(0, "weighted"), Rollup(1, "plain"), Rollup(2, "weighted"), Rollup(10, "plain")])
 def test_condensed_rows_roll_up_like_the_lines_they_stand_for(session, gappy_charts, how):
-    filled = rollup.last_n(imputation.two_way_fill(series_of(session, gappy_charts), ["value"]), 0)
+    filled = imputation.two_way_fill(series_of(session, gappy_charts), ["value"])
+    filled = filled.sweep({"from_end": series.rows_from_end()})
     filled = filled.transform(lambda rows: rows.selectExpr("*", "place % 3 AS cohort"))
     stretches = rollup.condense(filled, how.last_lines, ["cohort"], ["cohort", "place"], ["value"])
     direct = rows_of(how.apply(filled.rows, ["key"], ["cohort", "place"], ["value"]))
@@ -156,6 +160,13 @@ def test_condensed_rows_roll_up_like_the_lines_they_stand_for(session, gappy_cha
     assert condensed == [pytest.approx(row) for row in direct]
 
 
+@pytest.mark.parametrize("count", [2, 1200])
+def test_the_last_rows_are_found_for_a_small_and_a_large_limit(splitting_spark, count):
+    rows = splitting_spark.range(1501).selectExpr("IF(id = 7, 'single', 'long') AS key", "id AS place")
+    expected = [("long", place, 1501 - place) for place in range(1501 - count, 1501)] + [("single", 7, 1)]
+    assert rows_of(rollup.last_n(rows, ["key"], "place", count)) == expected
+
+
 def test_an_unknown_kind_of_mean_is_refused():
     with pytest.raises(ValueError, match="median"):
         Rollup(10, "median")

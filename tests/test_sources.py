@@ -1,6 +1,7 @@
 """Chart files, published tables and keyed tables. The chart text, damaged lines included, is made up for the tests."""
 
 import math
+import re
 from pathlib import Path
 from random import Random
 
@@ -196,9 +197,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(splitting_s
     assert not superseded & {Path(file).parts[-3] for file in table.read().inputFiles()}
 
 
-@pytest.mark.parametrize(("max_named", "pushed"), [(4, True), (3, False)])
+@pytest.mark.parametrize(("max_named", "pushed_scans"), [(4, 2), (3, 0)])
 def test_a_lookup_sees_updates_and_deletes_and_names_few_keys_in_its_scans(
-    spark, tmp_path, monkeypatch, max_named, pushed
+    spark, tmp_path, monkeypatch, max_named, pushed_scans
 ):
     monkeypatch.setattr(keyed_table, "MIN_SKIPPING_BYTES", 0)
     monkeypatch.setattr(keyed_table, "MAX_NAMED_KEYS", max_named)
@@ -207,7 +208,7 @@ def test_a_lookup_sees_updates_and_deletes_and_names_few_keys_in_its_scans(
     table.upsert(spark.range(3, 10).selectExpr("id", "2 AS value"), delete=spark.range(1, 2))
     found = table.lookup(spark.createDataFrame(zip([1, 2, 3, 500]), "id long"))
     assert rows_of(found) == [(2, 1), (3, 2)]
-    assert ("PushedFilters: [In(id" in plan_of(found)) == pushed
+    assert len(re.findall(r"PushedFilters: \[.*In\(id", plan_of(found))) == pushed_scans
 
 
 def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):

@@ -4,6 +4,8 @@ These helpers return SQL text. Operators apply them to dozens of columns at once
 expression much faster than it assembles the same one from Column calls.
 """
 
+from collections.abc import Sequence
+
 
 def double(value: float | None) -> str:
     """A literal that holds ``value`` to the last bit."""
@@ -15,6 +17,11 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < CAST('inf' AS DOUBLE), {number}, NULL)"
 
 
+def presence_bits(columns: Sequence[str]) -> str:
+    """One number that tells which of up to 63 columns have a value: bit k is set if column k is not null."""
+    return " | ".join(f"nvl2(`{column}`, {1 << place}L, 0L)" for place, column in enumerate(columns))
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or 0 if the denominator is 0."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardsight.operators.columns import aggregate, assign
 from wardsight.operators.series import Series, rows_from_end
@@ -56,10 +57,17 @@ def snapshot(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     return aggregate(rows, keys, _maxima(columns))
 
 
-def last_n(series: Series, count: int) -> Series:
-    """The final ``count`` rows of each series, or all for 0, numbered backwards in ``from_end``."""
-    numbered = series.sweep({"from_end": rows_from_end()})
-    return numbered.transform(lambda rows: rows.where(f"from_end <= {count}")) if count > 0 else numbered
+def last_n(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The final ``count`` rows of each series, or all for 0, numbered backwards in ``from_end``.
+
+    Spark applies a small limit within each input partition before it shuffles, so a huge series sends few rows.
+    """
+    if 0 < count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc(order))
+        numbered = rows.withColumn("from_end", F.row_number().over(newest_first))
+    else:
+        numbered = Series.of(rows, keys, order).sweep({"from_end": rows_from_end()}).rows
+    return numbered.where(f"from_end <= {count}") if count > 0 else numbered
 
 
 def condense(

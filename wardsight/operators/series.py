@@ -95,6 +95,15 @@ def running_total(value: str = "1") -> Sweep:
     )
 
 
+def running_bits(value: str) -> Sweep:
+    """All bits that a non-null whole number has had set up to and including the row."""
+    return Sweep(
+        f"bit_or({value})",
+        "bit_or({summary}) OVER {before}",
+        f"bit_or({value}) OVER {{so_far}} | coalesce({{carried}}, 0)",
+    )
+
+
 def total(value: str = "1") -> Sweep:
     """The sum of a non-null value over the whole series; by default its number of rows."""
     return Sweep(f"sum({value})", "sum({summary}) OVER {whole}", f"coalesce({{carried}}, sum({value}) OVER {{whole}})")

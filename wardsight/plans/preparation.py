@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from wardsight import runtime
 from wardsight.functions.bands import bin_right_closed
+from wardsight.functions.numbers import presence_bits
 from wardsight.operators import columns, imputation
 from wardsight.operators.columns import aggregate, assign
 from wardsight.operators.onset import rows_until_onset, truncate_at_onset
 from wardsight.operators.ranking import stratified_folds
 from wardsight.operators.rollup import Rollup, condense
 from wardsight.operators.scaling import Scaler
-from wardsight.operators.series import Series, latest, latest_or_first, rows_from_end
+from wardsight.operators.series import Series, latest_or_first, rows_from_end, running_total
 from wardsight.operators.weights import labelled
 from wardsight.schema import AGE_EDGES, COHORT, FEATURES, LABEL, LINE, PATIENT, SCALED_FEATURES, SIGNALS, STATICS
 from wardsight.sources import filesystem, tables
@@ -201,22 +202,33 @@ def features_by_fold(lines: DataFrame, folds: int = FOLDS) -> list[DataFrame]:
     return runtime.run_together(lines.sparkSession, [partial(prepare, fold) for fold in range(folds)])
 
 
-def imputation_sources(charts: Series) -> DataFrame:
-    """Per ``data_set`` and signal, how many cells were observed, carried either way, borrowed or left empty."""
-    sweeps = {name: latest_or_first(name) for name in COHORT}
-    for signal in SIGNALS:
-        sweeps |= {f"{signal}_forward": latest(signal), f"{signal}_either": latest_or_first(signal)}
+def imputation_sources(lines: DataFrame) -> DataFrame:
+    """Per ``data_set`` and signal, how many kept cells were observed, carried either way, borrowed or left empty.
+
+    No signal has to be filled for this: the cells before a patient's first reading are those carried back,
+    and the later gaps those carried forward.
+    """
+    keys = patient_keys(lines)
+    flags = {"age_group": bin_right_closed("age", AGE_EDGES), "present": presence_bits(SIGNALS)}
+    flagged = assign(columns.finite_only(lines), flags).select(*keys, LINE, LABEL, *COHORT, "present")
+    sweeps = {name: latest_or_first(name) for name in COHORT} | {"position": running_total()}
+    tallies, openings = {"cells": "count(*)"}, {}
+    for place, signal in enumerate(SIGNALS):
+        tallies[f"{signal}_own"] = f"sum(getbit(present, {place}))"
+        tallies[f"{signal}_first"] = f"min(IF(getbit(present, {place}) = 1, position, NULL))"
+        openings[f"{signal}_opening"] = f"min({signal}_first) OVER (PARTITION BY {', '.join(keys)})"
+    by_patient_and_cohort = aggregate(cut_charts(flagged).sweep(sweeps).rows, [*keys, *COHORT], tallies)
     counts = [
         {
             "signal_name": f"'{signal}'",
-            "cells": "count(*)",
-            "own": f"count({signal})",
-            "forward": f"count({signal}_forward)",
-            "either": f"count({signal}_either)",
+            "cells": "sum(cells)",
+            "own": f"sum({signal}_own)",
+            "back": f"sum(IF({signal}_first = {signal}_opening, {signal}_first - 1, 0))",
+            "either": f"sum(nvl2({signal}_opening, cells, 0))",
         }
         for signal in SIGNALS
     ]
-    by_cohort = columns.aggregate_to_rows(with_age_group(charts).sweep(sweeps).rows, ["data_set", *COHORT], counts)
+    by_cohort = columns.aggregate_to_rows(assign(by_patient_and_cohort, openings), ["data_set", *COHORT], counts)
     has_mean = """bool_or(data_set = 'train' AND either > 0 AND age_group IS NOT NULL AND gender IS NOT NULL)
         OVER (PARTITION BY age_group, gender, signal_name)"""
     return aggregate(
@@ -224,8 +236,8 @@ def imputation_sources(charts: Series) -> DataFrame:
         ["data_set", "signal_name"],
         {
             "observed": "sum(own)",
-            "carried_forward": "sum(forward - own)",
-            "carried_back": "sum(either - forward)",
+            "carried_forward": "sum(either - own - back)",
+            "carried_back": "sum(back)",
             "from_cohort": "sum(IF(has_mean, cells - either, 0))",
             "unfilled": "sum(IF(has_mean, 0, cells - either))",
         },

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight import runtime, schema
+from wardsight.functions.numbers import presence_bits
 from wardsight.operators.columns import aggregate, assign
 from wardsight.operators.imputation import fill_from_cohorts
 from wardsight.operators.ranking import number_by_numeric_id
 from wardsight.operators.rollup import trailing
-from wardsight.operators.series import Series, join_per_key, latest, latest_or_first, running_total
+from wardsight.operators.series import Series, join_per_key, latest_or_first, running_bits, running_total
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle, BundleError
 from wardsight.plans.preparation import cut_charts, with_age_group
@@ -62,24 +63,25 @@ def hourly_features(charts: Series, bundle: Bundle) -> DataFrame:
     preparation = bundle.preparation
     if preparation.rollup.mean_kind != "plain" or preparation.rollup.last_lines < 1:
         raise BundleError("Hourly features need a bundle that takes the plain mean of a fixed number of lines.")
-    sweeps = {"position": running_total()}
-    for name in (*SIGNALS, *COHORT):
-        sweeps |= {name: latest_or_first(name), f"{name}_so_far": latest(name)}
+    fillable = (*SIGNALS, *COHORT)
+    sweeps = {name: latest_or_first(name) for name in fillable}
+    sweeps |= {"position": running_total(), "seen": running_bits(presence_bits(fillable))}
     filled = with_age_group(charts).sweep(sweeps).rows
 
     own_and_blank = {f"{signal}_own": signal for signal in SIGNALS} | dict.fromkeys(SIGNALS, "CAST(NULL AS DOUBLE)")
-    seen = {f"{name}_so_far": f"{name}_so_far IS NOT NULL" for name in (*SIGNALS, *COHORT)}
-    borrowed = fill_from_cohorts(assign(filled, own_and_blank | seen), preparation.cohort_means, COHORT, SIGNALS)
+    borrowed = fill_from_cohorts(assign(filled, own_and_blank), preparation.cohort_means, COHORT, SIGNALS)
     windows = {name: f"max({name})" for name in (*COHORT, "iculos")} | {"recent_lines": "count(*)"}
     for signal in SIGNALS:
         windows |= {signal: f"avg({signal})", f"{signal}_own": f"sum({signal}_own)"}
     recent = trailing(borrowed, charts.keys, "position", preparation.rollup.last_lines, windows)
 
+    seen = {f"{name}_so_far": f"getbit(seen, {place}) = 1" for place, name in enumerate(fillable)}
     cohort_seen = " AND ".join(f"{name}_so_far" for name in COHORT)
     known = {name: f"IF({name}_so_far, {name}, NULL)" for name in COHORT} | {"iculos_scaled": "CAST(iculos AS DOUBLE)"}
     for name in SIGNALS:
         known[name] = f"CASE WHEN {name}_so_far THEN {name}_own / recent_lines WHEN {cohort_seen} THEN {name} END"
-    return preparation.scaler.apply(assign(recent, known).selectExpr(*charts.keys, LINE, LABEL, *schema.FEATURES))
+    features = assign(assign(recent, seen), known)
+    return preparation.scaler.apply(features.selectExpr(*charts.keys, LINE, LABEL, *schema.FEATURES))
 
 
 def hourly_risk(charts: Series, bundle: Bundle, kind: str | None = None) -> DataFrame:

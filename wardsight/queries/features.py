@@ -84,8 +84,8 @@ def fitted_state_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    charts = cut_charts(table(spark, data_dir, "train_hours").select(PATIENT, LINE, LABEL))
-    return last_n(charts, RECENT_MEAN.last_lines).rows
+    labels = preparation.kept_lines(table(spark, data_dir, "train_hours").select(PATIENT, LINE, LABEL))
+    return last_n(labels, [PATIENT], LINE, RECENT_MEAN.last_lines)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_ten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training patient's ten most recent lines."""
-    recent = rollup.last_n(whole_charts(table(spark, data_dir, "train_hours")), 10)
-    return recent.rows.selectExpr(PATIENT, LINE, "CAST(from_end AS INT) AS from_end", *CHART_COLUMNS)
+    recent = rollup.last_n(table(spark, data_dir, "train_hours"), [PATIENT], LINE, 10)
+    return finite_only(recent).selectExpr(PATIENT, LINE, "CAST(from_end AS INT) AS from_end", *CHART_COLUMNS)
 
 
 def cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,6 @@ def fill_from_saved_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both data sets, how much of each signal is observed, carried within patients or borrowed from cohorts."""
-    counts = preparation.imputation_sources(cut_charts(train_and_test_hours(spark, data_dir)))
+    counts = preparation.imputation_sources(train_and_test_hours(spark, data_dir))
     layout = schema.struct(data_set=schema.TEXT, signal_name=schema.TEXT)
     return runtime.local_frame(spark, product(DATA_SETS, SIGNALS), layout).join(counts, layout.names, "left").fillna(0)
