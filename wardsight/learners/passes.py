@@ -141,10 +141,10 @@ class _Shards:
             gathered = sums.repartition(self.cores, "owner", F.expr(f"shard DIV {FAN_IN}"))
             sums = gathered.sortWithinPartitions("owner", "shard").mapInArrow(partial(_merge, FAN_IN), _PARCELS)
         if sources * self.models <= FAN_IN:
-            return list(_advance(states, sorted(sums.collect())))
+            return list(_advance(states, _collect(sums)))
         gathered = sums.repartitionById(min(self.cores, len(states)), "owner").sortWithinPartitions("owner", "shard")
         outcomes = gathered.mapInArrow(partial(_advance_in_task, states), _PARCELS)
-        return [pickle.loads(parcel.payload) for parcel in outcomes.collect()]
+        return [pickle.loads(parcel.payload) for parcel in _collect(outcomes)]
 
     def store_margins_if_due(self, states: States, replay_cost: int) -> States:
         """Checkpoint up-to-date margins once replaying has cost as much as that will; return the states to use."""
@@ -174,6 +174,11 @@ def _unpack(batches: Batches) -> Iterator[_Parcel]:
             yield _Parcel(owner.as_py(), shard.as_py(), payload.as_buffer())
 
 
+def _collect(parcels: DataFrame) -> list[_Parcel]:
+    """A bounded number of parcels, by owner and shard. Arrow moves their bytes much faster than pickled rows do."""
+    return sorted(_unpack(parcels.toArrow().to_batches()), key=attrgetter("owner", "shard"))
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return tuple(map(np.add, left, right))
 

@@ -1,6 +1,6 @@
 """Summary statistics and missingness of many columns at once. Pass rows through `finite_only` first."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, FractionalType, IntegralType
@@ -22,13 +22,17 @@ SKETCH_LANES = 512
 _KIND_TYPES = {"integer": "BIGINT", "decimal": "DOUBLE", "text": "STRING"}
 
 
+def _cells(rows: DataFrame, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """One row per non-null ``value``, with its column's ``place`` in ``columns`` and its row's ``carry`` columns."""
+    return rows.selectExpr(*carry, f"posexplode({as_doubles(columns)}) AS (place, value)").where("value IS NOT NULL")
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """The ``frequency`` of each non-null ``value`` per ``column_name`` and group.
 
     Readings repeat a lot, so this is far smaller than the rows, and it holds all that a distribution needs.
     """
-    cells = rows.selectExpr(*groups, f"posexplode({as_doubles(columns)}) AS (place, value)").where("value IS NOT NULL")
-    counts = aggregate(cells, ["place", *groups, "value"], {"frequency": "count(*)"})
+    counts = aggregate(_cells(rows, columns, groups), ["place", *groups, "value"], {"frequency": "count(*)"})
     return counts.selectExpr(f"{as_literals(columns)}[place] AS column_name", *groups, "value", "frequency")
 
 
@@ -86,25 +90,22 @@ def describe_text(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _sketch_by_lane(rows: DataFrame, columns: Sequence[str], sketch: Callable[[str], str]) -> DataFrame:
-    """Up to `SKETCH_LANES` rows per ``column_name``, with a ``non_null`` count and a ``sketch`` to be merged."""
-    figures = [
-        {"column_name": repr(column), "non_null": f"count(`{column}`)", "sketch": sketch(f"`{column}`")}
-        for column in columns
-    ]
-    return aggregate_to_rows(assign(rows, {"_lane": f"spark_partition_id() % {SKETCH_LANES}"}), ["_lane"], figures)
+def _sketch_by_lane(rows: DataFrame, columns: Sequence[str], sketch: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Up to `SKETCH_LANES` rows per ``column_name``, with a ``non_null`` count and a ``sketch`` to be merged.
+
+    ``sketch`` is a SQL aggregate over the column's `_cells`.
+    """
+    cells = assign(_cells(rows, columns, carry), {"lane": f"spark_partition_id() % {SKETCH_LANES}"})
+    lanes = aggregate(cells, ["place", "lane"], {"non_null": "count(*)", "sketch": sketch})
+    return lanes.selectExpr(f"{as_literals(columns)}[place] AS column_name", "non_null", "sketch")
 
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and ``quartile`` 1 to 3, an ``estimate`` from a mergeable sketch, in one pass."""
-    lanes = _sketch_by_lane(
-        rows, columns, lambda value: f"kll_sketch_agg_double(CAST({value} AS DOUBLE), {QUANTILE_SKETCH_SIZE})"
-    )
+    lanes = _sketch_by_lane(rows, columns, f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})")
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
     estimates = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), array({shares}))"
-    merged = aggregate(
-        lanes.where("non_null > 0"), ["column_name"], {"non_null": "sum(non_null)", "estimates": estimates}
-    )
+    merged = aggregate(lanes, ["column_name"], {"non_null": "sum(non_null)", "estimates": estimates})
     return (
         _for_every_column(merged, columns, counts=["non_null"])
         .selectExpr("*", "explode(sequence(1, 3)) AS quartile")
@@ -139,9 +140,7 @@ def coverage(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], perce
 def approximate_coverage(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], percent: float) -> DataFrame:
     """Like `coverage`, but from one distinct-count sketch per column, so that no key is shuffled."""
     hashed = assign(rows, {"_key": f"xxhash64({', '.join(keys)})"})
-    lanes = _sketch_by_lane(
-        hashed, ["_key", *columns], lambda value: f"hll_sketch_agg(nvl2({value}, _key, NULL), {DISTINCT_SKETCH_BITS})"
-    )
+    lanes = _sketch_by_lane(hashed, ["_key", *columns], f"hll_sketch_agg(_key, {DISTINCT_SKETCH_BITS})", ["_key"])
     merged = aggregate(
         lanes,
         ["column_name"],
