@@ -15,34 +15,28 @@ from wardsight import runtime
 BATCH_BYTES = 8 * 2**20
 
 
-def map_batches(
-    frame: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
-    layout: str,
-    batch_bytes: int = BATCH_BYTES,
-) -> DataFrame:
-    """Run ``work`` on each partition. It gets non-empty batches and yields columns by name, as in ``layout``.
-
-    A batch holds about ``batch_bytes`` of text plus one row, so memory follows the longest row, not the partition.
-    """
+def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], layout: str) -> DataFrame:
+    """Run ``work`` on each partition. It gets `bounded` batches and yields columns by name, as in ``layout``."""
     runtime.ship_package(frame.sparkSession)
     schema = StructType.fromDDL(layout)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(part for batch in batches for part in _slices(batch, batch_bytes)):
+        for columns in work(bounded(batches)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return frame.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.ones(batch.num_rows, np.int64)
-    for column in batch.columns:
-        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
-            sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    for start, stop in spans_of_size(sizes, batch_bytes):
-        yield batch.slice(start, stop - start)
+def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Non-empty slices with at most `BATCH_BYTES` of text plus one row, so that memory follows the longest row."""
+    for batch in batches:
+        sizes = np.ones(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
+                sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        for start, stop in spans_of_size(sizes, BATCH_BYTES):
+            yield batch.slice(start, stop - start)
 
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:

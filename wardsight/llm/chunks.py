@@ -37,7 +37,7 @@ def cut_before_spaces(texts: pa.Array, never_after: bytes) -> pa.ListArray:
 class ChunkTable:
     """Distinct chunks with their ids. Chunks that it lacks go to ``segment``, and are added while there is room."""
 
-    def __init__(self, segment: Callable[[list[str]], pa.ListArray], known: pa.Table | None = None):
+    def __init__(self, segment: Callable[[pa.Array], pa.ListArray], known: pa.Table | None = None):
         self._segment = segment
         self._chunks = known["chunk"].combine_chunks().cast(pa.string()) if known else pa.array([], pa.string())
         self._ids = known["ids"].combine_chunks().cast(ID_LISTS) if known else pa.array([], ID_LISTS)
@@ -49,7 +49,7 @@ class ChunkTable:
         missing = rows < 0
         fresh = occurrences.dictionary.filter(missing)
         rows[missing] = len(self._chunks) + np.arange(len(fresh))
-        ids = pa.concat_arrays([self._ids, self._segment(fresh.to_pylist())]) if len(fresh) else self._ids
+        ids = pa.concat_arrays([self._ids, self._segment(fresh)]) if len(fresh) else self._ids
         if self._chunks.nbytes + fresh.nbytes + ids.nbytes <= TASK_TABLE_BYTES:
             self._chunks, self._ids = pa.concat_arrays([self._chunks, fresh]), ids
         by_position = ids.take(rows[occurrences.indices.to_numpy()])

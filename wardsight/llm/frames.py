@@ -19,17 +19,18 @@ _earlier_setting: dict[SparkSession, str] = {}
 
 
 def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
-    """``doc_id``, ``text`` and the ``extra`` columns, ready for heavy work on every row.
+    """``doc_id``, ``text`` and the ``extra`` columns, `spread` for heavy work on every row."""
+    return spread(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *extra)
 
-    Only a table in too few parts to occupy half the cores is dealt out anew; a large one is never shuffled.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *extra)
-    spark = docs.sparkSession
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out anew a table of files too few and small to occupy half the cores. A large one is never shuffled."""
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    parts = max(len(docs.inputFiles()), size // split_bytes) if size < cores * split_bytes else cores
-    return texts.repartition(cores) if 0 < 2 * parts < cores else texts
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_cramped = 2 * size < cores * split_bytes and 0 < 2 * len(frame.inputFiles()) < cores
+    return frame.repartition(cores) if is_cramped else frame
 
 
 def words_of(text: Column) -> Column:
@@ -75,3 +76,15 @@ def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     """The rows of ``docs`` whose ``doc_id`` is (or with 'left_anti' is not) in the only column of ``ids``."""
     wanted = lookup(store(ids.toDF("doc_id").distinct()))
     return docs.join(wanted, docs["doc_id"] == wanted["doc_id"], how)
+
+
+def commonest(counts: DataFrame, key: str, count: str, limit: int) -> DataFrame:
+    """The ``limit`` rows of a stored table with the greatest counts, in order; ties go to the smaller key.
+
+    A histogram of the counts gives the least one that qualifies, so the final merge meets few other rows.
+    """
+    floor, wanted = 0, limit
+    for floor, rows in counts.groupBy(count).agg(F.count("*")).orderBy(F.desc(count)).limit(limit).collect():
+        if (wanted := wanted - rows) <= 0:
+            break
+    return counts.where(F.col(count) >= floor).orderBy(F.desc(count), key).limit(limit)

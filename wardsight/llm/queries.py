@@ -3,11 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardsight.llm import language_id, quality, sentence_pieces
+from wardsight.llm import (
+    language_id,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    sentence_pieces,
+    toxicity,
+)
 from wardsight.llm.chunks import tokenizer_file
+from wardsight.llm.odd_sketch import Sketcher
 from wardsight.sources import filesystem
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
+END_ID = 2
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +62,40 @@ def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by pairs of words and a similarity of 0.8."""
+    return near_duplicates.find_groups(table(spark, data_dir, "documents"), Sketcher(shingle_words=2))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a network and a unigram model, learned from six sevenths of them."""
+    is_held_out = held_out(7, 2)
+    scored = language_model.score(table(spark, data_dir, "documents"), ~is_held_out)
+    return scored.select("doc_id", is_held_out, *scored.columns[1:])
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    packed = packing.pack(table(spark, data_dir, "documents"), tokenizer_file(BYTE_PAIR_MODEL), END_ID)
+    return packed.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labels."""
+    docs, is_held_out = table(spark, data_dir, "documents"), held_out(5, 0)
+    scored = toxicity.score(docs, toxicity.fit(docs, table(spark, data_dir, "labels").where(~is_held_out)))
+    return scored.select("doc_id", is_held_out, "score", F.col("toxic").cast("int").alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that resemble an earlier one, and how many those were."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_similar_lines(docs, count_as="n_removed_lines")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for every embedding whose id is divisible by 100."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))

@@ -63,7 +63,7 @@ def chunk_table(docs: DataFrame, model_path: str, size: int = SHARED_CHUNKS) ->
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield {"chunk": batch["chunk"], "ids": _segment(processor, batch["chunk"].to_pylist())}
+            yield {"chunk": batch["chunk"], "ids": _segment(processor, batch["chunk"])}
 
     repeats = map_batches(texts_of(docs).select("text"), count_repeats, "chunk string, repeats long")
     commonest = repeats.groupBy("chunk").agg(F.sum("repeats").alias("repeats")).orderBy(F.desc("repeats"), "chunk")
@@ -95,10 +95,10 @@ def _marked_words(texts: pa.Array) -> pa.ListArray:
     return cut_before_spaces(marked, never_after=b" ")
 
 
-def _segment(processor: SentencePieceProcessor, chunks: list[str]) -> pa.ListArray:
+def _segment(processor: SentencePieceProcessor, chunks: pa.Array) -> pa.ListArray:
     """The library supplies each word's first marker itself, except where nothing else is left to encode."""
     lone_marker = [processor.piece_to_id(MARKER)]
-    segmented = processor.encode([chunk[1:] for chunk in chunks], num_threads=1)
+    segmented = processor.encode([chunk[1:] for chunk in chunks.to_pylist()], num_threads=1)
     return pa.array([ids or lone_marker for ids in segmented], ID_LISTS)
 
 
