@@ -76,8 +76,8 @@ def later_matches(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     A place is ``doc_id``, a ``version`` that hashes the id and text, and ``line_no`` from 0; earlier means less.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100.")
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100, so that matches lie in neighbouring size classes.")
     threshold, texts = _Threshold(percent), texts_of(docs)
     lines = store(_signatures(_lines(texts), _frequency_levels(texts), threshold))
     alike = [F.any_value(name).alias(name) for name in (*_PROFILE, "prefix")]
