@@ -5,6 +5,7 @@ parts between such marks, and its runs of spaced-out letters. A clean text has n
 at least one, so a text is judged by its worst spans (Andrews, Tsochantaridis and Hofmann, 2002).
 """
 
+import pickle
 import random
 import string
 from collections.abc import Iterator
@@ -111,8 +112,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_byte
     examples = examples.agg(F.max("toxic").alias("toxic"))
     earlier = Window.partitionBy("toxic").orderBy(F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
     fits = (F.count("*").over(earlier) < sample_rows) & (F.sum(F.octet_length("text")).over(earlier) < sample_bytes)
-    sample = examples.withColumn("fits", fits).where("fits IS NOT FALSE").toArrow().sort_by("text")
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
+    sample = examples.withColumn("fits", fits).where("fits IS NOT FALSE")
+
+    def train_in_task(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("text")
+        return pa.table({"model": [pickle.dumps(train(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1))]})
+
+    trained = sample.groupBy().applyInArrow(train_in_task, "model binary").collect()
+    return pickle.loads(trained[0].model) if trained else _untrained()
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,10 +154,9 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     toxic text's worst. They are joined by copies in disguise. The negative spans are the commonest of the clean
     texts, and then also those that come closest to the plane.
     """
-    machine, chance = Machine([""], np.zeros(1), -1.0), random.Random(0)
     if toxic.all() or not toxic.any():
-        return ToxicityModel(machine, PRIOR_POOLING)
-    bags = _Bags.of(texts)
+        return _untrained()
+    bags, chance = _Bags.of(texts), random.Random(0)
     spans = np.array(bags.spans, object)
     owners, codes = np.divmod(pc.unique(bags.owners * len(spans) + bags.codes).to_numpy(), max(len(spans), 1))
     in_toxic, in_clean = (np.bincount(codes[toxic[owners] == label], minlength=len(spans)) for label in (True, False))
@@ -170,7 +176,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     witnesses = worst(evidence, WITNESSES_PER_TEXT, min(STRONG_EVIDENCE, evidence.max(initial=0) / 2))
     negatives, margins = _greatest(innocent, in_clean, NEGATIVES_PER_ROUND), in_clean
     if not (len(witnesses) and len(negatives)):
-        return ToxicityModel(machine, PRIOR_POOLING)
+        return _untrained()
     for _ in range(ROUNDS):
         disguised = [_disguised(span, chance) for span in spans[witnesses] for _ in range(DISGUISES)]
         chosen = [*spans[witnesses], *disguised, *spans[negatives]]
@@ -185,6 +191,10 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(machine, _calibrate(bags.worst_two(margins), toxic))
 
 
+def _untrained() -> ToxicityModel:
+    return ToxicityModel(Machine([""], np.zeros(1), bias=-1.0), PRIOR_POOLING)
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
