@@ -49,3 +49,40 @@ def assert_leaves_are_newton_steps(model: Ensemble, cases: pd.DataFrame, setting
                 (value, hessians[members].sum()), rel=tolerance, abs=tolerance
             )
             margins[members] += value
+
+
+def assert_splits_are_the_best(model: Ensemble, cases: pd.DataFrame, settings: Boosting, features: tuple) -> None:
+    """Each split has the gain and cover it states, no other split gains more, and no early leaf could gain."""
+    labels, margins = cases.label.to_numpy(), np.zeros(len(cases))
+    weights = np.where(labels == 1, settings.positive_weight, 1)
+    sides = [
+        ((cases[name] <= point) | (cases[name].isna() & nulls_left)).to_numpy()
+        for name in features
+        for point in cases[name].dropna().unique()
+        for nulls_left in (False, True)
+    ]
+
+    def merit(members: np.ndarray) -> float:
+        gradient, curvature = gradients[members].sum(), hessians[members].sum() + 1
+        step = np.clip(-gradient / curvature, -settings.leaf_cap, settings.leaf_cap)
+        return -2 * gradient * step - curvature * step**2
+
+    def gain(members: np.ndarray, left: np.ndarray) -> float:
+        parts = members & left, members & ~left
+        return sum(map(merit, parts)) - merit(members) if min(hessians[part].sum() for part in parts) >= 1 else 0
+
+    def check(tree: dict[int, Node], node: Node, members: np.ndarray, depth: int) -> None:
+        best = max(gain(members, left) for left in sides) if depth < settings.max_depth else 0
+        assert (node.gain, node.cover) == pytest.approx((best, hessians[members].sum()), rel=1e-5, abs=1e-5)
+        if node.left_no != -1:
+            values = cases[node.feature].to_numpy()
+            left = np.where(np.isnan(values), node.missing_left, values < node.threshold)
+            assert gain(members, left) == pytest.approx(best, rel=1e-5, abs=1e-5)
+            check(tree, tree[node.left_no], members & left, depth + 1)
+            check(tree, tree[node.right_no], members & ~left, depth + 1)
+        margins[members] += node.leaf_value
+
+    for tree in trees_of(model):
+        chance = 1 / (1 + np.exp(-margins))
+        gradients, hessians = weights * (chance - labels), weights * chance * (1 - chance)
+        check(tree, tree[0], np.ones(len(cases), bool), 0)

@@ -1,6 +1,7 @@
 """The learners against brute-force versions and planted signals, however their rows are spread over tasks."""
 
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -8,12 +9,13 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.brute_force import assert_leaves_are_newton_steps, leaves_reached, trees_of
+from tests.brute_force import assert_leaves_are_newton_steps, assert_splits_are_the_best, leaves_reached, trees_of
 from tests.support import column, rows_of
+from wardsight import runtime
 from wardsight.learners import importance, passes
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.binning import Binning
-from wardsight.learners.boosting import Boosting
+from wardsight.learners.boosting import Boosting, GrowingTrees
 from wardsight.learners.ensemble import Ensemble, Node
 from wardsight.learners.forest import Forest
 from wardsight.learners.refit import refit_leaves
@@ -55,7 +57,7 @@ def rows(spark, cases):
 def sharding(request, monkeypatch):
     """Each of the ways in which a pass gets from the shards to the total."""
     if request.param == "merged sums":
-        monkeypatch.setattr(passes, "MAX_TASK_LOAD", 200)
+        monkeypatch.setattr(passes, "MIN_SHARD_ROWS", 180)
         monkeypatch.setattr(passes, "FAN_IN", 3)
 
 
@@ -105,14 +107,13 @@ def test_boosted_leaves_are_exact_bounded_newton_steps(rows, cases, sharding, le
     settings = Boosting(trees=5, max_depth=3, learning_rate=0.3, leaf_cap=leaf_cap)
     model = settings.fit(rows, TASK)
     assert (len(trees_of(model)), model.walker.depth) == (5, 3)
-    assert_leaves_are_newton_steps(model, cases, settings, tolerance=1e-4)
+    assert_leaves_are_newton_steps(model, cases, settings, tolerance=1e-5)
 
 
 def test_storing_margins_does_not_change_the_leaves(rows, cases, monkeypatch):
-    monkeypatch.setattr(passes, "STORE_OVERHEAD", 0)
-    monkeypatch.setattr(passes, "STORE_COST", 5)
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 4)
     settings = Boosting(trees=7, max_depth=3, learning_rate=0.3)
-    assert_leaves_are_newton_steps(settings.fit(rows, TASK), cases, settings, tolerance=1e-4)
+    assert_leaves_are_newton_steps(settings.fit(rows, TASK), cases, settings, tolerance=1e-5)
 
 
 def test_losing_the_cached_blocks_does_not_change_the_model(spark, rows, monkeypatch):
@@ -121,10 +122,11 @@ def test_losing_the_cached_blocks_does_not_change_the_model(spark, rows, monkeyp
     run_pass = passes._Shards.run_pass
 
     def run_pass_after_a_loss(shards, states):
-        spark.catalog.clearCache()
+        shards.blocks.unpersist(blocking=True)
         return run_pass(shards, states)
 
     monkeypatch.setattr(passes._Shards, "run_pass", run_pass_after_a_loss)
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 3)
     assert settings.fit(rows, TASK).nodes.equals(undisturbed.nodes)
 
 
@@ -148,6 +150,36 @@ def test_a_boosted_split_is_the_best_of_all_thresholds_null_sides_and_category_s
     assert tree[0].gain == pytest.approx(best - merit(values.index), rel=1e-3)
 
 
+def test_every_split_of_every_tree_is_the_best_on_that_trees_own_gradients(rows, cases):
+    settings = Boosting(trees=8, max_depth=3, learning_rate=0.3)
+    model = settings.fit(rows, replace(TASK, categories={}))
+    assert len(trees_of(model)) == 8
+    assert_splits_are_the_best(model, cases, settings, TASK.features)
+
+
+def test_the_number_of_bins_is_a_setting(spark):
+    rows = spark.range(1000).selectExpr("id", "double(id) AS x", "int(id >= 370) AS label")
+    models = [Boosting(1, 1, positive_weight=1, bins=n).fit(rows, LearningTask("id", "label", ("x",))) for n in (2, 500)]
+    assert [trees_of(model)[0][0].threshold for model in models] == pytest.approx([500, 370], abs=2)
+
+
+def test_the_number_of_shards_does_not_change_a_boosted_model(rows, monkeypatch):
+    with_two = SMALL_LEARNERS[0].fit(rows, TASK)
+    monkeypatch.setattr(passes, "MIN_SHARD_ROWS", 180)
+    assert SMALL_LEARNERS[0].fit(rows, TASK).nodes.equals(with_two.nodes)
+
+
+def test_shipped_sums_follow_the_tasks_and_not_the_rows(spark):
+    task, settings, shipped = LearningTask("id", "label", ("x",)), Boosting(bins=8), []
+    learner, binning = GrowingTrees(task, settings.shape, [settings.objective]), Binning([np.arange(1, 8)], 8)
+    tasks = runtime.parallelism(spark)
+    for size in (tasks * passes.MIN_SHARD_ROWS, 10 * tasks * passes.MIN_SHARD_ROWS):
+        rows = spark.range(size).selectExpr("id", "double(id % 8) AS x", "int(id % 3 = 0) AS label")
+        with passes._Shards(rows, size, task, binning.encode, [learner]) as shards:
+            shipped.append([len(packed) for _, packed in shards.sums({0: pickle.dumps(learner)}).collect()])
+    assert shipped[0] == shipped[1] and len(shipped[0]) == tasks
+
+
 def test_each_tree_draws_its_own_share_of_the_rows(rows):
     model = Boosting(trees=8, max_depth=1, learning_rate=1e-9, positive_weight=1, subsample=0.5).fit(rows, TASK)
     drawn = [round(4 * tree[0].cover) for tree in trees_of(model)]
@@ -235,7 +267,7 @@ def test_forest_leaves_hold_the_weighted_share_of_positives(rows, cases, class_w
 def test_a_shared_search_scores_like_separate_fits(rows, grid, monkeypatch):
     with monkeypatch.context() as many_shards:
         many_shards.setattr(passes, "MODELS_PER_TASK", 3)
-        many_shards.setattr(passes, "MAX_TASK_LOAD", 900)
+        many_shards.setattr(passes, "MIN_SHARD_ROWS", 200)
         many_shards.setattr(passes, "FAN_IN", 4)
         results = grid.search(rows, TASK, 3).orderBy("candidate").collect()
     assert [row.rank_no for row in sorted(results, key=lambda row: (-row.mean_f1, row.candidate))] == [1, 2, 3, 4]
@@ -249,7 +281,7 @@ def test_a_shared_search_scores_like_separate_fits(rows, grid, monkeypatch):
 
 def test_the_sums_of_many_models_are_merged_on_the_executors(rows, monkeypatch):
     # Workers import their own copy of the module, so this disables merging only in this process.
-    monkeypatch.setattr(passes, "_advance", None)
+    monkeypatch.setattr(passes, "_total", None)
     grid = Grid(Boosting(trees=1, max_depth=1), {"positive_weight": range(1, passes.FAN_IN)})
     assert grid.search(rows, TASK, 3).count() == passes.FAN_IN - 1
 

@@ -87,6 +87,8 @@ def _export(tree_no: int, stump: Stump, task: LearningTask) -> Iterator[Node]:
 class GrowingStumps(Learner):
     """All stumps so far, folded into one value per feature and bin, so that replaying them never gets dearer."""
 
+    replay_grows = False
+
     def __init__(self, settings: AdaBoost, task: LearningTask, binning: Binning):
         self.settings, self.features, self.thresholds = settings, task.features, binning.thresholds
         self.values = np.zeros((len(task.features), BINS))
@@ -96,9 +98,6 @@ class GrowingStumps(Learner):
     def replay(self, block: Block) -> np.ndarray:
         return sum(values.take(codes) for values, codes in zip(self.values, block.codes, strict=True))[None]
 
-    def replay_cost(self) -> int:
-        return 0
-
     def forget(self) -> None:
         self.values = np.zeros_like(self.values)
 

@@ -32,12 +32,13 @@ class Learner(ABC):
     """One or more models in training. A model's margin on a row is the sum of the steps it has taken.
 
     Margins are matrices by model and row. They are stored with the blocks, but brought up to date only now
-    and then. In between, the learner remembers its recent steps and tasks replay them.
+    and then. In between, the learner remembers its recent steps and tasks replay them. If that does not get
+    dearer with each step, ``replay_grows`` is false and margins are never stored.
     """
 
     finished = False
     model_count = 1
-    margin_type: type = np.float64
+    replay_grows = True
 
     @abstractmethod
     def measure(self, block: Block, margins: np.ndarray) -> Sums:
@@ -51,10 +52,6 @@ class Learner(ABC):
     def replay(self, block: Block) -> np.ndarray:
         """What the remembered steps add to each row's margin."""
 
-    @abstractmethod
-    def replay_cost(self) -> int:
-        """About how many array lookups per row `replay` would be spared by `forget`."""
-
     @abstractmethod
     def forget(self) -> None:
         """Drop the remembered steps, which are now part of the stored margins."""
@@ -68,7 +65,7 @@ class HeldOut(Learner):
 
     def __init__(self, learner: Learner, fold: int):
         self.learner, self.fold, self.size = learner, fold, 0
-        self.model_count, self.margin_type = learner.model_count, learner.margin_type
+        self.model_count, self.replay_grows = learner.model_count, learner.replay_grows
 
     def measure(self, block: Block, margins: np.ndarray) -> Sums:
         inside = block.folds == self.fold
@@ -90,8 +87,5 @@ class HeldOut(Learner):
     def replay(self, block: Block) -> np.ndarray:
         return self.learner.replay(block)
 
-    def replay_cost(self) -> int:
-        return self.learner.replay_cost()
-
     def forget(self) -> None:
         self.learner.forget()

@@ -1,10 +1,8 @@
 """Gradient-boosted trees with bounded second-order leaf values.
 
-Spark ML's boosted trees take first-order steps and cannot bound them, and they need a Spark job for every
-level of every tree. Here each pass sums gradient histograms over all rows and deepens several trees by one
-level each: it starts one tree and completes the one that started ``max_depth - 1`` passes before. A tree's
-last splits and all its leaf values therefore rest on the exact gradients after the previous tree; only
-its upper splits were chosen a few trees earlier.
+Spark ML's boosted trees take first-order steps and cannot bound them. Here each pass sums gradient histograms
+over all rows and deepens the current tree by one level. A tree is planted only when the one before it is
+complete, so all its splits, gains, covers and leaf values rest on its own gradients.
 """
 
 import math
@@ -22,26 +20,19 @@ from wardsight.learners.additive import Block, Learner, Sums
 from wardsight.learners.binning import Binning
 from wardsight.learners.ensemble import Ensemble, Node
 from wardsight.learners.objective import Objective
-from wardsight.learners.splits import BINS, best_splits
+from wardsight.learners.splits import MAX_CATEGORIES, best_splits
 from wardsight.learners.task import LearningTask
 from wardsight.learners.validation import Trial
 
 MIN_GAIN = 1e-6
 
-_NODE = np.dtype(
-    [
-        ("tree_no", np.int32),
-        ("left_child", np.int32),
-        ("right_codes", np.uint32),
-        ("value", np.float32),
-        ("gain", np.float32),
-        ("cover", np.float32),
-        ("feature", np.uint16),
-        ("model", np.uint16),
-        ("is_root", np.bool_),
-        ("is_open", np.bool_),
-    ]
-)
+# Derivatives are rounded to multiples of this. Doubles then add hundreds of millions of them without error, so
+# the trees do not depend on how the rows are dealt to tasks.
+DERIVATIVE_STEP = 2.0**-26
+
+_SPLIT_FIELDS = {"feature": "u2", "last_left": "u2", "right_categories": "i8", "missing_right": "?", "gain": "f8"}
+_OTHER_FIELDS = {"tree_no": "i4", "model": "u2", "left_child": "i4", "value": "f8", "cover": "f8"}
+_NODE = np.dtype([*(_SPLIT_FIELDS | _OTHER_FIELDS).items(), ("is_root", "?"), ("is_open", "?")])
 
 
 class Shape(NamedTuple):
@@ -51,12 +42,17 @@ class Shape(NamedTuple):
     max_depth: int
     subsample: float
     min_leaf_cover: float
+    bins: int
     seed: int
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted model. ``leaf_cap`` bounds a leaf's step before the rate; None leaves it unbounded."""
+    """Settings of a boosted model.
+
+    ``leaf_cap`` bounds a leaf's step before the rate; None leaves it unbounded. Splits lie between at most ``bins``
+    bins per feature, of about equal weight.
+    """
 
     kind: ClassVar[str] = "boosting"
 
@@ -68,11 +64,14 @@ class Boosting:
     subsample: float = 1.0
     l2_penalty: float = 1.0
     min_leaf_cover: float = 1.0
+    bins: int = 256
     seed: int = 0
 
     def __post_init__(self):
         if min(self.trees, self.max_depth, self.l2_penalty, self.min_leaf_cover, self.subsample) <= 0:
             raise ValueError("trees, max_depth, l2_penalty, min_leaf_cover and subsample must be positive.")
+        if not 2 <= self.bins < 2**16:
+            raise ValueError("bins must be from 2 to 65,535.")
 
     @property
     def objective(self) -> Objective:
@@ -83,7 +82,7 @@ class Boosting:
     @property
     def shape(self) -> Shape:
         """All other settings."""
-        return Shape(self.trees, self.max_depth, self.subsample, self.min_leaf_cover, self.seed)
+        return Shape(self.trees, self.max_depth, self.subsample, self.min_leaf_cover, self.bins, self.seed)
 
     def fit(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """Train on ``rows``. Each split learns which way a null goes."""
@@ -100,136 +99,120 @@ class Boosting:
         return validation.cross_validate_additive(trials, partial(GrowingTrees, task), rows, task, encode, folds)
 
     def _binning(self, rows: DataFrame, task: LearningTask) -> Binning:
-        if any(codes > BINS for codes in task.categories.values()):
-            raise ValueError(f"A categorical feature may have at most {BINS} codes.")
+        if max(task.categories.values(), default=0) > (most := min(self.bins, MAX_CATEGORIES)):
+            raise ValueError(f"A categorical feature may have at most {most} codes.")
         weight = f"IF(`{task.label}` = 1, {max(round(self.positive_weight), 1)}, 1)"
-        return Binning.fit(rows, task.features, BINS, task.categories, weight)
+        return Binning.fit(rows, task.features, self.bins, task.categories, weight)
 
 
 class GrowingTrees(Learner):
-    """The recent and the unfinished trees of one model per objective, as a single array of nodes.
+    """The recent trees and the unfinished one, of one model per objective, as a single array of nodes.
 
     A split's children are neighbours, and a leaf is its own left child. An open node is a leaf that the
     next pass may split. Each step holds the nodes of the trees that it completed.
     """
 
-    margin_type = np.float32
-
     def __init__(self, task: LearningTask, shape: Shape, objectives: Sequence[Objective]):
         self.shape = shape
         self.model_count = len(objectives)
-        self.objectives = Objective(*np.array(objectives, np.float32).T)
-        self.unordered = [place for place, feature in enumerate(task.features) if feature in task.categories]
+        self.objectives = Objective(*np.array(objectives, np.float64).T)
+        self.unordered = {at: task.categories[name] for at, name in enumerate(task.features) if name in task.categories}
         self.nodes = np.zeros(0, _NODE)
-        self.pass_no = 0
         self.completed = 0
         self._plant()
 
     def measure(self, block: Block, margins: np.ndarray) -> Sums:
-        """Derivatives summed by feature, open node and code, and by the leaves of the oldest unfinished trees."""
+        """Derivatives summed by feature, open node and code."""
         derivatives = self.objectives.of(np.arange(self.model_count)[:, None]).derivatives(block.labels, margins)
-        roots = self._roots(self.nodes["tree_no"] >= self.completed)
-        reached = self._descend(block.codes, roots)
-        nowhere = len(self.nodes)
+        [reached] = self._descend(block.codes, self.nodes["tree_no"] == self.completed, self.depth)
+        counted = self.nodes["is_open"].take(reached)
         if self.shape.subsample < 1:
-            reached = np.where(self._drawn(block.draws, self.nodes["tree_no"][roots[:, :1]]), reached, nowhere)
-        leaf_sums = np.zeros(nowhere + 1, np.complex128)
-        np.add.at(leaf_sums, reached[0].ravel(), derivatives.ravel())
-
-        is_open = np.append(self.nodes["is_open"], False)
-        counted = is_open.take(reached)
-        first_cell = ((is_open.cumsum() - 1) * (BINS + 1)).take(reached[counted])
-        rows = np.broadcast_to(np.arange(len(block.labels)), reached.shape)[counted]
-        derivatives = np.broadcast_to(derivatives, reached.shape)[counted]
-        histograms = np.zeros((len(block.codes), np.count_nonzero(is_open), BINS + 1), np.complex128)
+            counted &= self._drawn(block.draws)
+        first_cell = ((self.nodes["is_open"].cumsum() - 1) * (self.shape.bins + 1)).take(reached[counted])
+        derivatives, rows = np.rint(derivatives[counted] / DERIVATIVE_STEP) * DERIVATIVE_STEP, counted.nonzero()[1]
+        histograms = np.zeros((len(block.codes), self.nodes["is_open"].sum(), self.shape.bins + 1), np.complex128)
         for histogram, codes in zip(histograms, block.codes, strict=True):
             np.add.at(histogram.reshape(-1), first_cell + codes.take(rows), derivatives)
-        return histograms.astype(np.complex64), leaf_sums[:nowhere]
+        return (histograms,)
 
     def advance(self, sums: Sums) -> np.ndarray | None:
-        histograms, node_sums = sums
-        parents = np.flatnonzero(self.nodes["is_open"])
-        self.nodes["is_open"] = False
-        if len(parents):
-            node_sums = np.concatenate([node_sums, self._split(parents, histograms)])
-        self.pass_no += 1
-        trees = self._complete_oldest(node_sums) if self.pass_no - self.completed == self.shape.max_depth else None
-        if self.pass_no < self.shape.trees:
+        self.depth += 1
+        self._split(*sums)
+        if self.nodes["is_open"].any():
+            return None
+        trees = _extract(self.nodes, self.nodes["tree_no"] == self.completed)
+        self.completed += 1
+        self.finished = self.completed == self.shape.trees
+        if not self.finished:
             self._plant()
         return trees
 
     def replay(self, block: Block) -> np.ndarray:
-        reached = self._descend(block.codes, self._roots(self.nodes["tree_no"] < self.completed))
-        return self.nodes["value"].astype(np.float64).take(reached).sum(axis=0)
-
-    def replay_cost(self) -> int:
-        return self._roots(self.nodes["tree_no"] < self.completed).size * self.shape.max_depth
+        reached = self._descend(block.codes, self.nodes["tree_no"] < self.completed, self.shape.max_depth)
+        return self.nodes["value"].take(reached).sum(axis=0)
 
     def forget(self) -> None:
-        self.nodes = _extract(self.nodes, self.nodes["tree_no"] >= self.completed)
-
-    def _roots(self, among: np.ndarray) -> np.ndarray:
-        """The places of the roots among some nodes, by tree (oldest first) and model."""
-        return np.flatnonzero(self.nodes["is_root"] & among).reshape(-1, self.model_count)
+        self.nodes = _extract(self.nodes, self.nodes["tree_no"] == self.completed)
 
-    def _descend(self, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """By tree, model and row, the place of the deepest node that the row reaches."""
+    def _descend(self, codes: np.ndarray, among: np.ndarray, levels: int) -> np.ndarray:
+        """By tree among some nodes, model and row, the place of the node that the row reaches in so many levels."""
         rows = np.arange(codes.shape[1])
-        offsets = self.nodes["feature"].astype(np.intp) * len(rows)
-        left_child, right_codes = self.nodes["left_child"].astype(np.intp), self.nodes["right_codes"].copy()
-        reached = np.empty((*roots.shape, len(rows)), np.intp)
-        for tree, root in enumerate(roots):
-            node = left_child[root, None] + (right_codes[root, None] >> codes[self.nodes["feature"][root]] & 1)
-            for _ in range(1, min(self.pass_no - self.nodes["tree_no"][root[0]], self.shape.max_depth)):
-                goes_right = right_codes.take(node) >> codes.take(offsets.take(node) + rows) & 1
-                node = left_child.take(node) + goes_right
-            reached[tree] = node
-        return reached
-
-    def _drawn(self, draws: np.ndarray, tree_nos: np.ndarray) -> np.ndarray:
-        """Which rows each tree sees, by multiplicative hashing: the same on every pass and after any retry."""
-        keys = (tree_nos.astype(np.uint64) + np.uint64((self.shape.seed << 32) + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        multipliers = ((keys ^ keys >> np.uint64(29)) * keys >> np.uint64(32)).astype(np.uint32) | 1
-        return draws * multipliers[..., None] < np.uint32(self.shape.subsample * 2**32)
-
-    def _append_leaves(self, tree_nos: np.ndarray | int, models: np.ndarray) -> np.ndarray:
+        roots = np.flatnonzero(self.nodes["is_root"] & among).reshape(-1, self.model_count, 1)
+        node = roots.repeat(len(rows), axis=2)
+        offsets, left_child = self.nodes["feature"].astype(np.intp) * len(rows), self.nodes["left_child"].astype(np.intp)
+        goes_right = self._goes_right()
+        for _ in range(levels):
+            code = codes.take(offsets.take(node) + rows)
+            node = left_child.take(node) + goes_right.take(node * goes_right.shape[1] + code)
+        return node
+
+    def _goes_right(self) -> np.ndarray:
+        """By node and code, whether a row goes to the right child."""
+        table = np.arange(self.shape.bins + 1, dtype=np.uint16) > self.nodes["last_left"][:, None]
+        for place, codes in self.unordered.items():
+            splits = self.nodes["feature"] == place
+            table[splits, :codes] = self.nodes["right_categories"][splits, None] >> np.arange(codes) & 1
+        table[:, -1] = self.nodes["missing_right"]
+        return table
+
+    def _drawn(self, draws: np.ndarray) -> np.ndarray:
+        """Which rows the current tree sees, by multiplicative hashing: the same on every pass and after any retry."""
+        [multiplier] = np.random.SeedSequence([self.shape.seed, self.completed]).generate_state(1)
+        return draws * (multiplier | 1) < np.uint32(self.shape.subsample * 2**32)
+
+    def _append_leaves(self, models: np.ndarray) -> np.ndarray:
         leaves = np.zeros(len(models), _NODE)
-        leaves["tree_no"], leaves["model"] = tree_nos, models
+        leaves["tree_no"], leaves["model"], leaves["last_left"] = self.completed, models, self.shape.bins
         leaves["left_child"] = len(self.nodes) + np.arange(len(leaves))
         self.nodes = np.concatenate([self.nodes, leaves])
         return leaves["left_child"]
 
     def _plant(self) -> None:
-        roots = self._append_leaves(self.pass_no, np.arange(self.model_count))
+        roots, self.depth = self._append_leaves(np.arange(self.model_count)), 0
         self.nodes["is_root"][roots] = self.nodes["is_open"][roots] = True
 
-    def _split(self, parents: np.ndarray, histograms: np.ndarray) -> np.ndarray:
-        """Give each parent its best split, if it has one. Returns the summed derivatives of the new nodes."""
+    def _weigh(self, leaves: np.ndarray, sums: np.ndarray) -> None:
+        self.nodes["value"][leaves] = self.objectives.of(self.nodes["model"][leaves]).leaf_values(sums)
+        self.nodes["cover"][leaves] = sums.imag
+
+    def _split(self, histograms: np.ndarray) -> None:
+        """Give each open node its best split, if it has one, and open the children that may be split in turn."""
+        parents = np.flatnonzero(self.nodes["is_open"])
         objective = self.objectives.of(self.nodes["model"][parents])
         splits = best_splits(histograms, objective, self.shape.min_leaf_cover, self.unordered)
+        self._weigh(parents, splits.total)
+        self.nodes["is_open"] = False
+
         worthwhile = splits.gain > MIN_GAIN
         parents = parents[worthwhile]
-        children = self._append_leaves(self.nodes["tree_no"][parents].repeat(2), self.nodes["model"][parents].repeat(2))
-        self.nodes["left_child"][parents] = children[::2]
-        self.nodes["feature"][parents] = splits.feature[worthwhile]
-        self.nodes["right_codes"][parents] = splits.right_codes[worthwhile]
-        self.nodes["gain"][parents] = splits.gain[worthwhile]
-        self.nodes["cover"][parents] = splits.total.imag[worthwhile]
-
-        child_sums = np.column_stack([splits.left, splits.total - splits.left])[worthwhile].ravel()
-        may_deepen = self.pass_no - self.nodes["tree_no"][children] < self.shape.max_depth - 1
-        self.nodes["is_open"][children] = may_deepen & (child_sums.imag >= 2 * self.shape.min_leaf_cover)
-        return child_sums
-
-    def _complete_oldest(self, node_sums: np.ndarray) -> np.ndarray:
-        """Give the oldest unfinished trees their leaf values, and return their nodes."""
-        members = self.nodes["tree_no"] == self.completed
-        leaves = members & (self.nodes["right_codes"] == 0)
-        self.nodes["value"][leaves] = self.objectives.of(self.nodes["model"][leaves]).leaf_values(node_sums[leaves])
-        self.nodes["cover"][leaves] = node_sums[leaves].imag
-        self.completed += 1
-        self.finished = self.completed == self.shape.trees
-        return _extract(self.nodes, members)
+        children = self._append_leaves(self.nodes["model"][parents].repeat(2))
+        self.nodes["left_child"][parents], self.nodes["value"][parents] = children[::2], 0
+        for field in _SPLIT_FIELDS:
+            self.nodes[field][parents] = getattr(splits, field)[worthwhile]
+        sums = np.column_stack([splits.left, splits.total - splits.left])[worthwhile].ravel()
+        self._weigh(children, sums)
+        if self.depth < self.shape.max_depth:
+            self.nodes["is_open"][children] = sums.imag >= 2 * self.shape.min_leaf_cover
 
 
 def _extract(nodes: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -241,17 +224,16 @@ def _extract(nodes: np.ndarray, members: np.ndarray) -> np.ndarray:
 
 def _export(tree: np.ndarray, task: LearningTask, binning: Binning) -> Iterator[Node]:
     """A completed tree's nodes, with codes turned back into feature values."""
-    for node_no, (tree_no, left_no, right_codes, value, gain, cover, place, *_) in enumerate(tree.tolist()):
-        if not right_codes:
+    for node_no, fields in enumerate(tree.tolist()):
+        place, last_left, right_categories, missing_right, gain, tree_no, _, left_no, value, cover, *_ = fields
+        if left_no == node_no:
             yield Node(tree_no, node_no, leaf_value=value, cover=cover)
             continue
-        missing_right, known_right = divmod(right_codes, 1 << BINS)
         feature = task.features[place]
         split = Node(tree_no, node_no, feature, 0.0, left_no, left_no + 1, not missing_right, gain=gain, cover=cover)
         if feature in task.categories:
-            yield split._replace(right_categories=known_right % (1 << task.categories[feature]))
+            yield split._replace(right_categories=right_categories)
         else:
             # Beyond the last threshold, the split parts the nulls from all values.
-            thresholds = [*binning.thresholds[place], sys.float_info.max]
-            last_left = BINS - known_right.bit_count() - 1
-            yield split._replace(threshold=thresholds[min(last_left, len(thresholds) - 1)])
+            thresholds = binning.thresholds[place]
+            yield split._replace(threshold=thresholds[last_left] if last_left < len(thresholds) else sys.float_info.max)

@@ -84,8 +84,8 @@ class Forest:
         row_count = rows.count()
         if row_count == 0:
             return Ensemble.from_nodes(self.kind, [Node(tree_no, 0) for tree_no in range(self.trees)])
-        cores = spark.sparkContext.defaultParallelism
-        partitions = runtime.partition_count(row_count, cores, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
+        # Bootstrap draws depend on the partitions, so their number follows the rows alone, not the cluster.
+        partitions = max(2, min(row_count // MIN_PARTITION_ROWS, 8), math.ceil(row_count / MAX_PARTITION_ROWS))
         weight = balanced_weight(rows, task.label) if self.class_weights == "balanced" else F.lit(1.0)
         # Bootstrap draws follow the order of rows, so fix it: a retried task must draw the same ones.
         ordered = rows.repartition(partitions, task.id_column).sortWithinPartitions(task.id_column)

@@ -1,28 +1,30 @@
 """Training additive models by repeated Spark aggregations over a partitioned table.
 
-The training table is shuffled once into shards and kept as compact numpy blocks, checkpointed and cached.
-In each pass, every task sums a learner's statistics over its own shard; the sums are merged, and the learner
-takes its next step from the total. Rows never leave their shard, and what moves is bounded by the model, not
-by the data. Any number of learners share the same passes, so a grid search takes as many Spark jobs as one
-fit. When they are too many for one task they are dealt into teams, each with its own copy of every shard.
+The training table is shuffled once into one shard per task, and kept as compact numpy blocks, checkpointed and
+cached. In each pass, every task streams its blocks into one set of sums per learner; the sums are merged, and the
+learner takes its next step from the total. Rows never leave their shard, and what moves follows the model and the
+number of tasks, not the data. Any number of learners share the same passes, so a grid search takes as many Spark
+jobs as one fit. When they are too many for one task they are dealt into teams, each with its own copy of the shards.
+
+Like Spark ML's own optimizers, the passes run on an RDD: a fit takes over a thousand of them, and planning each as
+a query would cost more than most of them do.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import groupby
-from operator import attrgetter
+from itertools import count, groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType
 
-from wardsight import runtime, schema
+from wardsight import runtime
 from wardsight.learners.additive import Block, Learner, Sums
 from wardsight.learners.task import LearningTask, as_matrix
 
@@ -31,38 +33,19 @@ MODELS_PER_TASK = 128
 # Below this many rows, a shard's sums cost more to ship than to compute.
 MIN_SHARD_ROWS = 4_000
 
-# The most rows times models that one task works on.
-MAX_TASK_LOAD = 4_000_000
-
 # How many partial sums of a model may be merged in one task, or collected for all models together.
 FAN_IN = 128
 
-# Storing margins costs about as much as this many replay lookups: once, and per row and model.
-STORE_OVERHEAD = 40_000_000
-STORE_COST = 40
-
-# Remembered steps also travel with every pass, at about this many lookups per byte.
-SHIPPING_COST = 15
+# Margins are checkpointed after this many passes. In between, tasks replay the steps taken since.
+PASSES_PER_CHECKPOINT = 24
 
-# A Python worker that is sent less than this waits some 40 ms for a delayed TCP acknowledgement on every pass.
-MIN_BLOCK_BYTES = 128 * 1024
-
-type Batches = Iterator[pa.RecordBatch]
 type Encoder = Callable[[np.ndarray], np.ndarray]
 
 # Pickled learners by number. A task restores only those that it works on.
 type States = dict[int, bytes]
 
-_PARCELS = schema.struct(owner=schema.INT, shard=schema.INT, payload=BinaryType())
-_ARROW_PARCELS = to_arrow_schema(_PARCELS)
-
-
-class _Parcel(NamedTuple):
-    """A row of the frames in a pass: a team's block with its margins, or a learner's sums or outcome."""
-
-    owner: int
-    shard: int
-    payload: bytes
+# A team's block with its margins, or a learner's sums, packed under the number of that owner and of the shard.
+type Parcel = tuple[tuple[int, int], bytes]
 
 
 class _Outcome(NamedTuple):
@@ -71,7 +54,6 @@ class _Outcome(NamedTuple):
     number: int
     state: bytes
     finished: bool
-    replay_cost: int
     step: object
 
 
@@ -86,14 +68,16 @@ def train(rows: DataFrame, task: LearningTask, encode: Encoder, learners: Sequen
         return steps
     states = {number: pickle.dumps(learner) for number, learner in enumerate(learners)}
     with _Shards(rows, row_count, task, encode, learners) as shards:
-        while states:
+        for pass_no in count(1):
             outcomes = shards.run_pass(states)
             for outcome in outcomes:
                 if outcome.step is not None:
                     steps[outcome.number].append(outcome.step)
             states = {outcome.number: outcome.state for outcome in outcomes if not outcome.finished}
-            states = shards.store_margins_if_due(states, sum(outcome.replay_cost for outcome in outcomes))
-    return steps
+            if not states:
+                return steps
+            if pass_no % PASSES_PER_CHECKPOINT == 0 and any(learner.replay_grows for learner in learners):
+                states = shards.store_margins(states)
 
 
 class _Shards:
@@ -103,15 +87,12 @@ class _Shards:
         self, rows: DataFrame, row_count: int, task: LearningTask, encode: Encoder, learners: Sequence[Learner]
     ):
         spark = rows.sparkSession
+        runtime.shared_folder(spark)
         runtime.ship_package(spark)
         self.cores = spark.sparkContext.defaultParallelism
         self.models = sum(learner.model_count for learner in learners)
         self.teams = min(math.ceil(self.models / MODELS_PER_TASK), len(learners))
-        max_rows = MAX_TASK_LOAD // math.ceil(self.models / self.teams)
-        self.count = runtime.partition_count(row_count, self.cores // self.teams, MIN_SHARD_ROWS, max_rows)
-        self.row_count = row_count
-        self.store_cost = STORE_OVERHEAD * self.count * self.teams + STORE_COST * row_count * self.models
-        self.lookups_replayed = 0
+        self.count = max(2, min(row_count // MIN_SHARD_ROWS, runtime.parallelism(spark) // self.teams))
         dealt = (
             rows.selectExpr(
                 f"explode(sequence(0, {self.teams - 1})) AS _team",
@@ -124,7 +105,8 @@ class _Shards:
             .repartitionById(self.teams * self.count, F.expr(f"_team * {self.count} + _shard"))
             .sortWithinPartitions("_hash")
         )
-        self.blocks = runtime.checkpoint(dealt.mapInArrow(partial(_make_blocks, encode), _PARCELS)).persist()
+        made = dealt.mapInArrow(partial(_make_blocks, encode), "team int, shard int, block binary")
+        self.blocks = _stored(made.rdd.map(lambda row: ((row.team, row.shard), bytes(row.block))))
 
     def __enter__(self) -> Self:
         return self
@@ -132,107 +114,103 @@ class _Shards:
     def __exit__(self, *error) -> None:
         self.blocks.unpersist()
 
+    def sums(self, states: States) -> RDD:
+        """One parcel per learner and shard, however many blocks the shard has."""
+        return self.blocks.mapPartitions(partial(_measure, states, self.teams))
+
     def run_pass(self, states: States) -> list[_Outcome]:
         """Measure all shards and advance each learner once. Sums are added in shard order, so results repeat."""
-        sums = self.blocks.mapInArrow(partial(_measure, states, self.teams), _PARCELS)
-        sources = self.count
+        sums, sources = self.sums(states), self.count
         while sources > FAN_IN:
             sources = math.ceil(sources / FAN_IN)
-            gathered = sums.repartition(self.cores, "owner", F.expr(f"shard DIV {FAN_IN}"))
-            sums = gathered.sortWithinPartitions("owner", "shard").mapInArrow(partial(_merge, FAN_IN), _PARCELS)
+            gathered = sums.partitionBy(self.cores, lambda key, fan_in=FAN_IN: key[0] + key[1] // fan_in)
+            sums = gathered.mapPartitions(partial(_merge, FAN_IN))
         if sources * self.models <= FAN_IN:
-            return list(_advance(states, _collect(sums)))
-        gathered = sums.repartitionById(min(self.cores, len(states)), "owner").sortWithinPartitions("owner", "shard")
-        outcomes = gathered.mapInArrow(partial(_advance_in_task, states), _PARCELS)
-        return [pickle.loads(parcel.payload) for parcel in _collect(outcomes)]
-
-    def store_margins_if_due(self, states: States, replay_cost: int) -> States:
-        """Checkpoint up-to-date margins once replaying has cost as much as that will; return the states to use."""
-        self.lookups_replayed += self.row_count * replay_cost + SHIPPING_COST * sum(map(len, states.values()))
-        if not states or replay_cost == 0 or self.lookups_replayed < self.store_cost:
-            return states
-        updated = runtime.checkpoint(self.blocks.mapInArrow(partial(_update, states, self.teams), _PARCELS))
+            return list(_advance(states, sums.collect()))
+        places = {number: place for place, number in enumerate(sorted(states))}
+        gathered = sums.partitionBy(min(self.cores, len(states)), lambda key: places[key[0]])
+        return gathered.mapPartitions(partial(_advance, states)).collect()
+
+    def store_margins(self, states: States) -> States:
+        """Checkpoint up-to-date margins, and return the states to use with them."""
+        updated = _stored(self.blocks.mapPartitions(partial(_update, states, self.teams)))
         self.blocks.unpersist()
-        self.blocks, self.lookups_replayed = updated.persist(), 0
+        self.blocks = updated
         return {number: _forget(state) for number, state in states.items()}
 
 
+def _stored(blocks: RDD) -> RDD:
+    """Cached, and checkpointed in the shared folder so that a lost executor costs no earlier pass."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
+
+
 def _forget(state: bytes) -> bytes:
     learner = pickle.loads(state)
     learner.forget()
     return pickle.dumps(learner)
 
 
-def _pack(owner: int, shard: int, content: object, min_bytes: int = 0) -> pa.RecordBatch:
-    payload = pickle.dumps(content, pickle.HIGHEST_PROTOCOL).ljust(min_bytes)
-    return pa.record_batch([[owner], [shard], [payload]], schema=_ARROW_PARCELS)
+def _pack(sums: Sums) -> bytes:
+    """Sums without their empty cells, of which the histograms of deep nodes mostly consist."""
+    return pickle.dumps([(used := part != 0, part[used]) for part in sums], pickle.HIGHEST_PROTOCOL)
 
 
-def _unpack(batches: Batches) -> Iterator[_Parcel]:
-    for batch in batches:
-        for owner, shard, payload in zip(*batch.columns, strict=True):
-            yield _Parcel(owner.as_py(), shard.as_py(), payload.as_buffer())
-
-
-def _collect(parcels: DataFrame) -> list[_Parcel]:
-    """A bounded number of parcels, by owner and shard. Arrow moves their bytes much faster than pickled rows do."""
-    return sorted(_unpack(parcels.toArrow().to_batches()), key=attrgetter("owner", "shard"))
+def _unpack(packed: bytes) -> Iterator[np.ndarray]:
+    for used, values in pickle.loads(packed):
+        part = np.zeros(used.shape, values.dtype)
+        part[used] = values
+        yield part
 
 
 def _add(left: Sums, right: Sums) -> Sums:
     return tuple(map(np.add, left, right))
 
 
-def _total(parcels: Iterable[_Parcel]) -> Sums:
-    return reduce(_add, (pickle.loads(parcel.payload) for parcel in parcels))
+def _total(parcels: Iterable[Parcel]) -> Sums:
+    return reduce(_add, (tuple(_unpack(packed)) for _, packed in parcels))
 
 
-def _make_blocks(encode: Encoder, batches: Batches) -> Batches:
+def _make_blocks(encode: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         team, hashes, shard, labels, folds = (column.to_numpy() for column in batch.columns[:5])
         features = as_matrix(batch.columns[5:]).reshape(-1, batch.num_rows)
         block = Block(encode(features), labels.astype(np.int8), folds.astype(np.int8), hashes.astype(np.uint32))
-        yield _pack(team[0], shard[0], (block, {}), MIN_BLOCK_BYTES)
+        yield pa.record_batch({"team": team[:1], "shard": shard[:1], "block": [pickle.dumps((block, {}))]})
 
 
-def _with_margins(states: States, teams: int, batches: Batches) -> Iterator[tuple[_Parcel, Block, list]]:
+def _with_margins(states: States, teams: int, parcels: Iterable[Parcel]) -> Iterator[tuple[int, int, Block, list]]:
     """Each block with, for every learner of its team, the learner's number, itself and its up-to-date margins."""
-    for team, parcels in groupby(_unpack(batches), attrgetter("owner")):
+    for (team, shard), blocks in groupby(parcels, itemgetter(0)):
         members = [(number, pickle.loads(state)) for number, state in states.items() if number % teams == team]
-        for parcel in parcels:
-            block, stored = pickle.loads(parcel.payload)
+        for _, packed in blocks:
+            block, stored = pickle.loads(packed)
             current = [(number, learner, stored.get(number, 0) + learner.replay(block)) for number, learner in members]
-            yield parcel, block, current
+            yield team, shard, block, current
 
 
-def _update(states: States, teams: int, batches: Batches) -> Batches:
-    for parcel, block, current in _with_margins(states, teams, batches):
-        stored = {number: margins.astype(learner.margin_type) for number, learner, margins in current}
-        yield _pack(parcel.owner, parcel.shard, (block, stored), MIN_BLOCK_BYTES)
+def _update(states: States, teams: int, parcels: Iterable[Parcel]) -> Iterator[Parcel]:
+    for team, shard, block, current in _with_margins(states, teams, parcels):
+        yield (team, shard), pickle.dumps((block, {number: margins for number, _, margins in current}))
 
 
-def _measure(states: States, teams: int, batches: Batches) -> Batches:
+def _measure(states: States, teams: int, parcels: Iterable[Parcel]) -> list[Parcel]:
     totals = {}
-    for parcel, block, current in _with_margins(states, teams, batches):
+    for _, shard, block, current in _with_margins(states, teams, parcels):
         for number, learner, margins in current:
-            key, sums = (number, parcel.shard), learner.measure(block, margins)
+            key, sums = (number, shard), learner.measure(block, margins)
             totals[key] = _add(totals[key], sums) if key in totals else sums
-    for (number, shard), sums in totals.items():
-        yield _pack(number, shard, sums)
+    return [(key, _pack(sums)) for key, sums in totals.items()]
 
 
-def _merge(fan_in: int, batches: Batches) -> Batches:
-    for (number, source), parcels in groupby(_unpack(batches), lambda parcel: (parcel.owner, parcel.shard // fan_in)):
-        yield _pack(number, source, _total(parcels))
+def _merge(fan_in: int, sums: Iterable[Parcel]) -> Iterator[Parcel]:
+    for key, parcels in groupby(sorted(sums), lambda parcel: (parcel[0][0], parcel[0][1] // fan_in)):
+        yield key, _pack(_total(parcels))
 
 
-def _advance(states: States, sums: Iterable[_Parcel]) -> Iterator[_Outcome]:
-    for number, parcels in groupby(sums, attrgetter("owner")):
+def _advance(states: States, sums: Iterable[Parcel]) -> Iterator[_Outcome]:
+    for number, parcels in groupby(sorted(sums), lambda parcel: parcel[0][0]):
         learner = pickle.loads(states[number])
         step = learner.advance(_total(parcels))
-        yield _Outcome(number, pickle.dumps(learner), learner.finished, learner.replay_cost(), step)
-
-
-def _advance_in_task(states: States, batches: Batches) -> Batches:
-    for outcome in _advance(states, _unpack(batches)):
-        yield _pack(outcome.number, 0, outcome)
+        yield _Outcome(number, pickle.dumps(learner), learner.finished, step)

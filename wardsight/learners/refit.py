@@ -70,8 +70,5 @@ class FreshLeaves(Learner):
         added = (values.take(block.codes[tree_no]) for tree_no, values in self.recent_values.items())
         return sum(added, np.zeros((1, len(block.labels))))
 
-    def replay_cost(self) -> int:
-        return len(self.recent_values) // 2
-
     def forget(self) -> None:
         self.recent_values = {}

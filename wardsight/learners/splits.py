@@ -1,72 +1,62 @@
 """Choosing the splits of boosted trees from histograms of summed derivatives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 
 from wardsight.learners.objective import Objective
 
-# With the code of a null, which comes last, these fill the 32 bits in which a split lists the codes that go right.
-BINS = 31
-
-# Sums travel in single precision, so a side with less than this share of a node's cover may really be empty.
-SUM_PRECISION = 1e-5
+# A split on a category lists the codes that go right in the bits of one number.
+MAX_CATEGORIES = 62
 
 
 class Splits(NamedTuple):
-    """One split per node. ``left`` and ``total`` are the summed derivatives of its left side and of the node."""
+    """One split per node. ``left`` and ``total`` are the summed derivatives of its left side and of the node.
+
+    Codes above ``last_left`` go right or, if the feature is unordered, those whose bit is set in ``right_categories``.
+    """
 
     gain: np.ndarray
     feature: np.ndarray
-    right_codes: np.ndarray
+    last_left: np.ndarray
+    right_categories: np.ndarray
+    missing_right: np.ndarray
     left: np.ndarray
     total: np.ndarray
 
 
-def best_splits(histograms: np.ndarray, objective: Objective, min_cover: float, unordered: Sequence[int]) -> Splits:
+def best_splits(histograms: np.ndarray, objective: Objective, min_cover: float, unordered: Mapping[int, int]) -> Splits:
     """The best split of each node, from sums by feature, node and code. The gain is negative if there is none.
 
-    ``objective`` has one entry per node. The codes of the ``unordered`` features are ranked by their mean
-    gradient, since the best set of categories is a prefix of that order.
+    The last code is that of a null, and ``objective`` has one entry per node. ``unordered`` gives the number of codes
+    of each such feature. They are ranked by their mean gradient, since the best set of them is a prefix of that order.
     """
     total = histograms[0].sum(axis=1)
-    known, missing = histograms[..., :BINS], histograms[..., BINS:]
+    known, missing = histograms[..., :-1], histograms[..., -1:]
     prefixes = known.cumsum(axis=2)
     orders = {}
-    for feature in unordered:
-        sums = known[feature]
-        orders[feature] = np.argsort(sums.real / (sums.imag + objective.l2_penalty[:, None]), axis=1, kind="stable")
-        prefixes[feature] = np.take_along_axis(sums, orders[feature], axis=1).cumsum(axis=1)
-
-    # Nulls go right, and the features that have any are tried once more with their nulls on the left.
-    with_nulls = np.flatnonzero(missing.any(axis=(1, 2)))
-    tried = np.concatenate([np.arange(len(known)), with_nulls])
-    left_sides = np.concatenate([prefixes, prefixes[with_nulls] + missing[with_nulls]])
-    left_sides = left_sides.transpose(1, 0, 2).reshape(len(total), -1)
-    merits = _merits(left_sides, total, objective, min_cover)
-
-    nodes, best = np.arange(len(total)), merits.argmax(axis=1)
-    attempt, last_left = np.divmod(best, BINS)
-    goes_right = np.column_stack([np.arange(BINS) > last_left[:, None], attempt < len(known)])
-    for feature, order in orders.items():
-        chosen = tried[attempt] == feature
-        goes_right[chosen, :BINS] = order[chosen].argsort(axis=1) > last_left[chosen, None]
-    return Splits(
-        gain=merits[nodes, best] - objective.merit(total.real, total.imag),
-        feature=tried[attempt],
-        right_codes=goes_right @ (1 << np.arange(BINS + 1)),
-        left=left_sides[nodes, best],
-        total=total,
-    )
-
-
-def _merits(left_sides: np.ndarray, total: np.ndarray, objective: Objective, min_cover: float) -> np.ndarray:
-    """Per node and possible left side, the merit of both sides together; minus infinity if one is too light."""
-    per_node = objective.of(np.arange(len(total))[:, None])
-    left = left_sides.real.copy(), left_sides.imag.copy()
-    right = total.real[:, None] - left[0], total.imag[:, None] - left[1]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        merits = per_node.merit(*left) + per_node.merit(*right)
-    too_light = np.minimum(left[1], right[1]) < np.maximum(min_cover, SUM_PRECISION * total.imag[:, None])
-    return np.where(too_light, -np.inf, merits)
+    for feature, codes in unordered.items():
+        sums = known[feature, :, :codes]
+        orders[feature] = np.argsort(sums.real / np.maximum(sums.imag, 1e-12), axis=1, kind="stable")
+        prefixes[feature, :, :codes] = np.take_along_axis(sums, orders[feature], axis=1).cumsum(axis=1)
+
+    # Only a code that occurs can end the left side. Nulls go right, and where there are any, also left.
+    occurs = (known != 0) | np.isin(np.arange(len(known)), list(unordered))[:, None, None]
+    tried = np.stack([occurs, occurs & (missing != 0)]).transpose(2, 0, 1, 3).copy()
+    tried[:, 0, 0, 0] = True
+    node, missing_left, feature, last_left = np.nonzero(tried)
+    left = prefixes[feature, node, last_left] + missing_left * missing[feature, node, 0]
+    right, per_split = total[node] - left, objective.of(node)
+    merits = per_split.merit(left.real, left.imag) + per_split.merit(right.real, right.imag)
+    merits[np.minimum(left.imag, right.imag) < min_cover] = -np.inf
+
+    nodes = np.arange(len(total))
+    winners = np.flatnonzero(merits == np.maximum.reduceat(merits, node.searchsorted(nodes))[node])
+    best = winners[node[winners].searchsorted(nodes)]
+    right_categories = np.zeros(len(total), np.int64)
+    for place, order in orders.items():
+        goes_right = (order.argsort(axis=1) > last_left[best, None]) & (feature[best, None] == place)
+        right_categories |= goes_right @ (1 << np.arange(order.shape[1]))
+    gain = merits[best] - objective.merit(total.real, total.imag)
+    return Splits(gain, feature[best], last_left[best], right_categories, missing_left[best] == 0, left[best], total)

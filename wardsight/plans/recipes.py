@@ -43,7 +43,8 @@ ONE_OF_EACH_KIND = (RECIPES["boosting"], RECIPES["adaboost"], RECIPES["forest"])
 # The values that each search tries. Candidates are numbered in this order, the last setting varying fastest.
 GRIDS = {
     "boosting": Grid(
-        RECIPES["boosting"].estimator,
+        # Every pass moves the histograms of 486 models, so the search splits on coarser bins than a single fit.
+        replace(RECIPES["boosting"].estimator, bins=32),
         {
             "learning_rate": (0.1, 0.2, 0.3),
             "trees": (150, 170, 200),

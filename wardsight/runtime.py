@@ -1,7 +1,7 @@
 """Sessions, shared scratch space, and the size-checked ways in and out of the cluster."""
 
 import io
-import math
+import os
 import tempfile
 import threading
 import zipfile
@@ -40,6 +40,8 @@ SESSION_SETTINGS = {
     # Training runs hundreds of short queries, and describing each at length would be much of its cost.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Short Python tasks otherwise spend most of their time waiting on TCP.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
 }
 
 _lock = threading.RLock()
@@ -59,13 +61,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def partition_count(row_count: int, cores: int, min_rows: int, max_rows: int) -> int:
-    """Into how many partitions to deal rows for many passes over them.
-
-    There is one per core while each gets ``min_rows``, but never fewer than two, nor so few that one
-    would hold more than ``max_rows``.
-    """
-    return max(2, min(row_count // min_rows, cores), math.ceil(row_count / max_rows))
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out anew a table of files too few and small to occupy half the cores. A large one is never shuffled."""
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_cramped = 2 * size < cores * split_bytes and 0 < 2 * len(frame._jdf.inputFiles()) < cores
+    return frame.repartition(cores) if is_cramped else frame
 
 
 def shared_folder(spark: SparkSession) -> str:
