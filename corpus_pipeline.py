@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wardsight.llm import line_dedup, near_duplicates, packing, quality, toxicity
 from wardsight.llm.chunks import tokenizer_file
-from wardsight.llm.frames import WORD_CHARACTER, spread, store
+from wardsight.llm.frames import WORD_CHARACTER, store
 from wardsight.llm.queries import BYTE_PAIR_MODEL, END_ID, table
+from wardsight.runtime import spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
