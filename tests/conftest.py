@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from wardsight import runtime
@@ -25,7 +26,9 @@ def spark():
     session = runtime.build_session("wardsight-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
-    runtime.release_scratch(session)
+    if SparkSession.getActiveSession() is not None:
+        runtime.release_scratch(session)
+        session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +43,8 @@ def splitting_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -95,11 +95,12 @@ def write_files(root: Path, texts: Mapping[str, str]) -> str:
 
 @contextmanager
 def stop_before_completing(*versions: Path) -> Iterator[None]:
-    """Make any job fail when it has written one of these table versions, just before it would mark it complete."""
-    create = filesystem.create
+    """Make a job fail the first time it has written each of these table versions, just before marking it complete."""
+    create, waiting = filesystem.create, set(versions)
 
     def create_or_stop(spark: SparkSession, path: str, content: bytes = b"") -> None:
-        if Path(path).name == COMPLETE_MARKER and Path(path).parent in versions:
+        if Path(path).name == COMPLETE_MARKER and Path(path).parent in waiting:
+            waiting.remove(Path(path).parent)
             raise InterruptedError("stopped on purpose")
         create(spark, path, content)
 

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support import plan_of
-from wardsight import runtime
+from wardsight import runtime, schema
 from wardsight.plans import preparation
 from wardsight.queries import features, lines, profiles, runs
 from wardsight.sources import chart_files, filesystem
@@ -50,6 +50,18 @@ def test_the_parser_is_short_enough_for_the_jit_compiler(spark, sample_dir):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue()))) < 8000
 
 
+def test_only_long_files_are_shuffled_for_parsing(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    texts = [("short.psv", None, "HR" + "\n80" * 900), ("long.psv", None, "HR" + "\n80" * 50_000)]
+    parsed = chart_files.parse_lines(runtime.stage(runtime.local_frame(session, texts, schema.CHART_FILES)))
+    short_branch, long_branch = plan_of(parsed).split("Exchange")
+    assert f"<= {chart_files.LONG_FILE_BYTES}" in short_branch and "FileScan" in short_branch
+    assert long_branch.count("FileScan") == 1 and f"> {chart_files.LONG_FILE_BYTES}" in long_branch
+    tasks = parsed.selectExpr("file_path", "spark_partition_id()").distinct().groupBy("file_path").count()
+    assert dict(tasks.collect()) == {"short.psv": 1, "long.psv": 8}
+
+
 def test_an_oversized_chart_is_windowed_by_segment(splitting_spark, odd_dir):
     plan = plan_of(preparation.condense_charts(preparation.cut_charts(table(splitting_spark, odd_dir, "train_hours"))))
     over_lines = re.findall(r"windowspecdefinition\(([^()]*)line_no", plan)

@@ -6,11 +6,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import column, plan_of, rows_of, write_files
 from wardsight import runtime, schema
+from wardsight.operators.series import join_per_key
 from wardsight.plans import ingest
-from wardsight.sources import chart_files, handover, keyed_table, tables
+from wardsight.sources import chart_files, filesystem, handover, keyed_table, tables
 from wardsight.sources.keyed_table import KeyedTable
 
 
@@ -61,8 +63,9 @@ def test_lines_that_only_look_plain_are_still_checked_field_by_field(spark):
     assert column(bad, "line_text", "line_no") == refused
 
 
-def test_lines_keep_their_numbers_across_the_pages_of_a_long_file(spark):
-    size = 2 * chart_files.PAGE_LINES + 1
+@pytest.mark.parametrize("pages", [2, 30])
+def test_lines_keep_their_numbers_across_the_pages_of_a_long_file(spark, pages):
+    size = pages * chart_files.PAGE_LINES + 1
     good, _ = parse(spark, "\n".join(["ICULOS", *map(str, range(1, size + 1))]))
     assert rows_of(good, "line_no", "iculos") == [(hour, hour) for hour in range(1, size + 1)]
 
@@ -85,6 +88,30 @@ def test_a_real_folder_is_read_and_audited(spark, tmp_path):
     ]
 
 
+def test_names_that_spark_hides_are_read_and_a_stream_refuses_them(spark, tmp_path):
+    names = ["train/p1.psv", "train/_p2.psv", "train/.p3.psv", "_new/p4.psv", "_new/.deep/_p5.psv", "_new/.deep/p6.psv"]
+    texts = {name: f"HR\n{number}" for number, name in enumerate(names, 1)} | {"_SUCCESS": ""}
+    root = write_files(tmp_path / "charts [1]", texts)
+    files = chart_files.read_chart_folder(spark, root, include_empty=True)
+    assert dict(rows_of(chart_files.audit_files(files), "file_path", "status")) == {
+        name: "ok" if name in names else "skipped" for name in texts
+    }
+    lines = ingest.read_lines(chart_files.read_chart_folder(spark, root), tmp_path)
+    assert column(lines, "patient_id", "hr") == ["p1", "_p2", ".p3", "p4", "_p5", "p6"]
+    with pytest.raises(ValueError, match="would skip"):
+        chart_files.watch_chart_folder(spark, root)
+
+
+def test_every_folder_gets_a_table_whatever_its_name_or_content(spark, tmp_path):
+    long_name = "\u043f\u0430\u043b\u0430\u0442" * 20
+    texts = {f"{long_name}/p.psv": "HR\n1", "a/b/p.psv": "HR\n2", "a_b/p.psv": "HR\n3", "idle/p.psv": "HR\n"}
+    merged = ingest.merge_charts(chart_files.read_chart_folder(spark, write_files(tmp_path / "in", texts)), tmp_path)
+    for lines in (merged, handover.read_line_table(spark, tmp_path / "merged")):
+        assert column(lines, "folder", "hr") == [long_name, "a/b", "a_b"]
+    [idle] = tmp_path.glob("merged/*/folder=idle/part-*")
+    assert idle.read_text() == ",".join(schema.CHART_LINES.names) + "\n"
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [
         None,
@@ -120,13 +147,17 @@ def test_ordered_csv_is_in_order_across_its_part_files(spark, tmp_path):
     assert len(parts) > 1
     assert {part[0] for part in parts} == {"id"}
     assert [int(line) for part in parts for line in part[1:]] == [n for n in reversed(range(3000)) if n % 3]
+    folder = tables.write_csv(rows, tmp_path, split_by="run", order_by="place", single_file=True)
+    [whole] = Path(folder, "run=b").glob("*.csv")
+    assert whole.read_text().split() == ["id", *(line for part in parts for line in part[1:])]
 
 
 def test_a_new_version_replaces_the_old_one_only_when_it_is_complete(spark, tmp_path):
     tables.write_parquet(spark.range(1), tmp_path)
     with pytest.raises(InterruptedError), tables.new_version(spark, tmp_path) as folder:
-        spark.range(2).write.parquet(folder)
+        spark.range(2).write.parquet(folder, mode="append")
         raise InterruptedError
+    assert not Path(folder).exists()
     assert tables.read_parquet(spark, tmp_path).count() == 1
     tables.write_parquet(spark.range(3), tmp_path)
     assert tables.read_parquet(spark, tmp_path).count() == 3
@@ -177,6 +208,7 @@ def test_other_separators_and_the_nan_token_are_understood(spark, tmp_path):
 def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(splitting_spark, tmp_path, monkeypatch, order):
     spark = splitting_spark
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 30_000)
     layout = schema.struct(key=schema.LONG, value=schema.DOUBLE)
     table, random = KeyedTable(spark, str(tmp_path), layout, ["key"], order), Random(0)
     assert not table.exists()
@@ -194,14 +226,14 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(splitting_s
 
     superseded = {Path(folder).name for folder in handover.superseded_versions(spark, tmp_path)}
     assert superseded
-    assert not superseded & {Path(file).parts[-3] for file in table.read().inputFiles()}
+    assert not superseded & {Path(file).parts[-4] for file in table.read().inputFiles()}
 
 
 @pytest.mark.parametrize(("max_named", "pushed_scans"), [(4, 2), (3, 0)])
 def test_a_lookup_sees_updates_and_deletes_and_names_few_keys_in_its_scans(
     spark, tmp_path, monkeypatch, max_named, pushed_scans
 ):
-    monkeypatch.setattr(keyed_table, "MIN_SKIPPING_BYTES", 0)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1000)
     monkeypatch.setattr(keyed_table, "MAX_NAMED_KEYS", max_named)
     table = KeyedTable(spark, str(tmp_path), schema.struct(id=schema.LONG, value=schema.INT), ["id"])
     table.upsert(spark.range(100).selectExpr("id", "1 AS value"))
@@ -211,6 +243,38 @@ def test_a_lookup_sees_updates_and_deletes_and_names_few_keys_in_its_scans(
     assert len(re.findall(r"PushedFilters: \[.*In\(id", plan_of(found))) == pushed_scans
 
 
+def test_lookups_read_their_own_buckets_and_spread_a_huge_chart(spark, tmp_path, monkeypatch):
+    session, balance = spark.newSession(), []
+    session.conf.set(runtime.BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 300_000)
+    table = KeyedTable(session, str(tmp_path), schema.struct(id=schema.LONG, line=schema.LONG), ["id", "line"])
+    table.upsert(session.range(660_000).selectExpr("IF(id < 600000, id % 60000, -1) AS id", "id AS line"))
+    stored = {Path(file).parent for file in table.read().inputFiles()}
+    few = table.lookup(session.range(2))
+    assert few.count() == 20 and len({Path(file).parent for file in few.inputFiles()}) <= 2 < len(stored) / 4
+
+    def measured_join(*arguments):
+        joined = join_per_key(*arguments)
+        balance.extend(column(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        return joined
+
+    monkeypatch.setattr(keyed_table, "join_per_key", measured_join)
+    assert table.lookup(session.range(-1, 55_000)).count() == 610_000
+    assert len(balance) == 32 and balance[-1] < 2.5 * balance[16]
+
+
+def test_a_writer_finds_its_current_version_without_listing_the_earlier_ones(spark, tmp_path, monkeypatch):
+    table, other = (KeyedTable(spark, str(tmp_path), schema.struct(id=schema.LONG), ["id"]) for _ in range(2))
+    table.upsert(spark.range(1))
+    other.upsert(spark.range(1, 2))
+    monkeypatch.setattr(filesystem, "find", None)
+    table.upsert(spark.range(2, 3))
+    assert column(table.read(), "id") == [0, 1, 2]
+
+
 def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema.struct(id=schema.LONG), ["id"])
     table.upsert(spark.range(1000))

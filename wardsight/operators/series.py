@@ -9,7 +9,6 @@ the order column, so gaps in it do not matter, and they affect only the balance
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -240,7 +239,7 @@ def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[
 
     They are read off a random draw of keys and positions. A segment is a fixed fraction of one task's
     share of the table, so the size of the draw and the number of starts depend on the number of tasks
-    alone, not on the number of rows.
+    alone, not on the number of rows. Only the starts leave the executors.
     """
     spark = rows.sparkSession
     row_count = rows.count()
@@ -250,6 +249,8 @@ def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[
         return {}
     segment_rows = math.ceil(share / SEGMENTS_PER_SHARE)
     step = min(DRAWS_PER_SEGMENT, segment_rows)
-    drawn = rows.select(*keys, order).dropna().sample(step / segment_rows, seed=0).collect()
-    positions = {key: [row[-1] for row in group] for key, group in groupby(sorted(drawn), key=lambda row: row[:-1])}
-    return {key: found[step::step] for key, found in positions.items() if len(found) > step * SEGMENTS_PER_SHARE}
+    drawn = rows.select(*keys, order).dropna().sample(step / segment_rows, seed=0)
+    positions = aggregate(drawn, keys, {"_drawn": f"sort_array(collect_list(`{order}`))"})
+    oversized = positions.where(f"size(_drawn) > {step * SEGMENTS_PER_SHARE}")
+    starts = assign(oversized, {"_drawn": f"filter(_drawn, (at, place) -> place > 0 AND place % {step} = 0)"})
+    return {row[:-1]: row[-1] for row in starts.collect()}

@@ -6,10 +6,10 @@
 from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardsight import runtime, schema
 from wardsight.functions.names import parent_folder
@@ -18,18 +18,19 @@ from wardsight.operators.series import previous
 from wardsight.plans.preparation import kept_lines, whole_charts
 from wardsight.sources import chart_files, filesystem, tables
 
+_FOLDERS = schema.struct(folder=schema.TEXT, fingerprint=schema.TEXT)
 
-class MergedFolder(NamedTuple):
-    """A folder's stored table of cut charts, and whether this run had to build it."""
 
-    folder: str
+class Merged(NamedTuple):
+    """The stored ``lines`` of some folders' cut charts, and per ``folder`` whether this run ``built`` its table."""
+
     lines: DataFrame
-    built: bool
+    folders: DataFrame
 
 
 def split_lines(files: DataFrame, carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The good and the bad lines of ``files``, from a single parse. Both keep the files' ``carry`` columns."""
-    parsed = runtime.stage(chart_files.parse_lines(files, carry))
+    parsed = runtime.stage(chart_files.parse_lines(runtime.spread(files), carry))
     return chart_files.good_lines(parsed, carry), chart_files.bad_lines(parsed, carry)
 
 
@@ -43,49 +44,51 @@ def read_lines(files: DataFrame, output: str) -> DataFrame:
 def merge_charts(files: DataFrame, output: str) -> DataFrame:
     """Publish the cut charts as ``merged``, one CSV table per folder, in place of any earlier ones.
 
-    Returns them as stored.
+    A folder whose charts have no usable line gets a table with only the header. Returns the lines as stored.
     """
     path = filesystem.join(output, "merged")
-    tables.write_csv(kept_lines(read_lines(files, output)), path, split_by="folder")
+    folders = files.where(chart_files.IS_CHART).select(parent_folder("file_path"))
+    tables.write_csv(kept_lines(read_lines(files, output)), path, split_by="folder", groups=folders)
     return tables.read_csv(files.sparkSession, path, schema.MERGED_LINES, split_by="folder")
 
 
-def folder_home(output: str, folder: str) -> str:
-    """Where `merge_once` keeps the ``merged`` and ``quarantine`` tables of a folder."""
-    return filesystem.join(output, "folders", f"name-{quote(folder, safe='')}")
-
-
-def merge_once(files: DataFrame, output: str, folders: Iterable[str] | None = None) -> list[MergedFolder]:
+def merge_once(files: DataFrame, output: str, folders: Iterable[str] | None = None) -> Merged:
     """Store one Parquet table of cut charts per folder, by default for every folder that has a chart file.
 
-    A complete table is reused and its files are not parsed. An unfinished one is never read, so the job can
-    be stopped at any point and run again. The files are scanned once, however many tables have to be built.
+    A complete table is reused and its files are not parsed; if their names or times have changed, the job refuses
+    to go on. All absent tables are built together, as one version of ``merged_folders``, so the number of Spark
+    jobs does not depend on the number of folders. A run that fails removes its version, and one that is killed
+    leaves it unmarked and never read.
     """
-    spark = files.sparkSession
-    if folders is None:
-        found = files.where(chart_files.IS_CHART).select(parent_folder("file_path")).distinct()
-        folders = sorted(folder for (folder,) in found.collect())
-    paths = {folder: filesystem.join(folder_home(output, folder), "merged") for folder in folders}
-    pending = [folder for folder, path in paths.items() if tables.current_version(spark, path) is None]
-    parsed = _parse_by_folder(files, pending) if pending else {}
-
-    def build(folder: str) -> DataFrame:
-        quarantine = filesystem.join(folder_home(output, folder), "quarantine")
-        tables.write_parquet(chart_files.bad_lines(parsed[folder]), quarantine)
-        return kept_lines(chart_files.good_lines(parsed[folder]))
-
-    def ensure(folder: str) -> MergedFolder:
-        return MergedFolder(folder, *tables.materialize_once(spark, paths[folder], partial(build, folder)))
-
-    return runtime.run_together(spark, [partial(ensure, folder) for folder in paths])
-
-
-def _parse_by_folder(files: DataFrame, folders: Sequence[str]) -> dict[str, DataFrame]:
-    """The parsed lines of each folder, stored apart under a digest of its name, which any file system accepts."""
-    folder_of_file = parent_folder("file_path")
-    wanted = files.where(folder_of_file.isin(folders)).withColumn("digest", F.sha2(folder_of_file, 256))
-    parsed = runtime.stage(chart_files.parse_lines(wanted, carry=["digest"]), partition_by="digest")
-    return {folder: parsed.where(F.col("digest") == F.sha2(F.lit(folder), 256)) for folder in folders}
+    spark, path = files.sparkSession, filesystem.join(output, "merged_folders")
+    charts = files.where(chart_files.IS_CHART).withColumn("folder", parent_folder("file_path"))
+    if folders is not None:
+        charts = charts.where(F.col("folder").isin(list(folders)))
+
+    def stored(part: str, layout: StructType) -> DataFrame:
+        places = [filesystem.join(version, part) for version in tables.complete_versions(spark, path)]
+        reader = spark.read.schema(layout).option("recursiveFileLookup", True)
+        return reader.parquet(*places) if places else runtime.local_frame(spark, [], layout)
+
+    delivered = charts.groupBy("folder").agg(tables.fingerprint("file_path", "modified_at"))
+    compared = delivered.join(stored("folders", _FOLDERS).toDF("folder", "earlier"), "folder", "left")
+    compared = runtime.checkpoint(compared.withColumn("built", F.col("earlier").isNull()))
+    [(changed, absent)] = compared.selectExpr("min(IF(earlier != fingerprint, folder, NULL))", "any(built)").collect()
+    if changed is not None:
+        raise ValueError(f"Folder {changed!r} was merged from other input. Give new data a new output folder.")
+    if absent:
+        with tables.new_version(spark, path) as version:
+            _merge_folders(charts, compared.where("built").select(*_FOLDERS.names), version)
+    wanted = runtime.broadcast_if_small(compared.select("folder"))
+    return Merged(stored("lines", schema.MERGED_LINES).join(wanted, "folder", "semi"), compared.select("folder", "built"))
+
+
+def _merge_folders(charts: DataFrame, folders: DataFrame, version: str) -> None:
+    good, bad = split_lines(charts.join(runtime.broadcast_if_small(folders), "folder", "semi"))
+    lines = kept_lines(good).withColumn("table", tables.subfolder_name("folder"))
+    writers = {"lines": lines.write.partitionBy("table"), "quarantine": bad.write, "folders": folders.write}
+    writes = [partial(writer.parquet, filesystem.join(version, part)) for part, writer in writers.items()]
+    runtime.run_together(charts.sparkSession, writes)
 
 
 def audit_consistency(lines: DataFrame) -> DataFrame:

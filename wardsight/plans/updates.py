@@ -20,7 +20,7 @@ from wardsight.sources.keyed_table import KeyedTable
 
 UPLOAD_VERSION = ("uploaded_at", "upload_id")
 MESSAGE_VERSION = ("sent_at", "message_id")
-CHART_KEYS = ("folder", PATIENT)
+CHART_KEYS = (PATIENT, "folder")
 LINE_KEYS = (PATIENT, LINE)
 
 BAD_UPLOAD_LINES = schema.struct(file_path=TEXT, line_no=LONG, line_text=TEXT, upload_id=LONG)
@@ -60,10 +60,16 @@ def apply_uploads(snapshot: DataFrame, uploads: DataFrame, output: str) -> DataF
 
     if not versions.exists():
         store(assign(snapshot, {"uploaded_at": "modified_at", "upload_id": "CAST(NULL AS BIGINT)"}))
-    store(runtime.stage(newer_than_stored(uploads, versions.read(), ["file_path"], UPLOAD_VERSION)))
+    store(unseen_uploads(uploads, versions))
     return charts.read()
 
 
+def unseen_uploads(uploads: DataFrame, versions: KeyedTable) -> DataFrame:
+    """Each file's latest upload, stored, unless the table of `FILE_VERSIONS` already has that one or a later one."""
+    known = versions.lookup(runtime.broadcast_if_small(uploads.select("file_path").distinct()))
+    return runtime.stage(newer_than_stored(uploads, known, ["file_path"], UPLOAD_VERSION))
+
+
 def apply_feed(lines: DataFrame, messages: DataFrame, output: str) -> DataFrame:
     """Upsert ward messages into the stored ``lines`` table, which starts as a copy of ``lines``; return all of it.
 
@@ -77,7 +83,8 @@ def _corrected_lines(lines: DataFrame, messages: DataFrame, output: str) -> Keye
     if not table.exists():
         unversioned = {"origin": "'kept'", "message_id": "CAST(NULL AS BIGINT)", "sent_at": "CAST(NULL AS TIMESTAMP)"}
         table.upsert(assign(finite_only(lines), unversioned))
-    changes = newer_than_stored(finite_only(messages), table.read(), LINE_KEYS, MESSAGE_VERSION, carry=["origin"])
+    stored = table.lookup(runtime.broadcast_if_small(messages.select(PATIENT).distinct()))
+    changes = newer_than_stored(finite_only(messages), stored, LINE_KEYS, MESSAGE_VERSION, carry=["origin"])
     table.upsert(assign(changes, {"origin": "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"}))
     return table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsight.plans import ingest, updates
-from wardsight.runtime import scratch_path
+from wardsight.runtime import scratch_path, spread
 from wardsight.sources import chart_files
 from wardsight.sources.catalog import table
 
@@ -15,8 +15,7 @@ def read_chart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that reading rejects, with the path, line number and text needed to repair them."""
-    _, bad = ingest.split_lines(table(spark, data_dir, "chart_files"))
-    return bad
+    return chart_files.bad_lines(chart_files.parse_lines(spread(table(spark, data_dir, "chart_files"))))
 
 
 def chart_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from wardsight.sources import filesystem
-from wardsight.sources.filesystem import TemporaryFolder
+from wardsight.sources.filesystem import NewFolder
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 64 * 2**20
@@ -45,8 +45,8 @@ SESSION_SETTINGS = {
 }
 
 _lock = threading.RLock()
-_scratch_roots: dict[str, TemporaryFolder] = {}
-_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
+_scratch_roots: dict[str, NewFolder] = {}
+_scoped_scratch: ContextVar[NewFolder | None] = ContextVar("scoped_scratch", default=None)
 _shipped_to: set[str] = set()
 
 
@@ -88,11 +88,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _application_scratch(spark: SparkSession) -> TemporaryFolder:
+def _application_scratch(spark: SparkSession) -> NewFolder:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _scratch_roots:
-            _scratch_roots[application] = TemporaryFolder(spark, shared_folder(spark), "wardsight")
+            _scratch_roots[application] = NewFolder(spark, filesystem.unused_path(shared_folder(spark), "wardsight"))
         return _scratch_roots[application]
 
 
@@ -104,7 +104,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the block puts at a `scratch_path` as soon as it ends, as a job that runs for months must."""
-    folder = TemporaryFolder(spark, _application_scratch(spark).path, "scope")
+    folder = NewFolder(spark, filesystem.unused_path(_application_scratch(spark).path, "scope"))
     token = _scoped_scratch.set(folder)
     try:
         yield

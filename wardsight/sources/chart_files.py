@@ -8,6 +8,7 @@ array expressions instead.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType
 
 from wardsight import runtime, schema
 from wardsight.functions.names import file_stem, parent_folder
@@ -17,35 +18,77 @@ from wardsight.sources import filesystem
 SUFFIX = ".psv"
 PAGE_LINES = 1000
 
+# A file up to this size is parsed by the task that reads it.
+LONG_FILE_BYTES = 128 * 2**10
+HIDDEN_BATCH_BYTES = 32 * 2**20
+
 IS_CHART = f"endswith(file_path, '{SUFFIX}')"
 
 _DECIMAL_NUMBER = r"r'^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
 _PLAIN_LINE = r"r'^(?:(?:NaN|-?+[0-9]++\.?+[0-9]*+)(?:\|(?!\z)|\z))++\z'"
 _JUNK = "CAST('inf' AS DOUBLE)"
+_FILES = schema.struct(path=schema.TEXT, modificationTime=schema.INSTANT, content=BinaryType())
 _HEADER_NAMES = as_literals(schema.HEADER_NAMES.values())
 
 
 def read_chart_folder(spark: SparkSession, root: str, include_empty: bool = False) -> DataFrame:
     """One row per file beneath ``root``: its ``file_path`` from there, ``modified_at`` and ``file_text``.
 
-    Spark lists files of no bytes but does not read them; ``include_empty`` adds them from that listing.
+    Spark lists files of no bytes but does not read them; ``include_empty`` adds them from that listing. It does not
+    even list names that start with '_' or '.', so such folders are named to it, and such files are fetched singly.
     """
-    files = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
+    hidden = list(filesystem.hidden_entries(spark, root))
+    folders = [str(root), *(entry.path for entry in hidden if entry.is_folder)]
+    files = spark.read.load(list(map(filesystem.literal_pattern, folders)), "binaryFile", recursiveFileLookup=True)
     if include_empty:
-        addresses = runtime.local_frame(spark, zip(files.inputFiles()), schema.struct(address=schema.TEXT))
-        listed = addresses.selectExpr("regexp_replace(url_decode(replace(address, '+', '%2B')), ':///', ':/') AS path")
-        files = assign(listed.join(files, "path", "left"), {"content": "coalesce(content, X'')"})
+        files = assign(_listed_paths(files).join(files, "path", "left"), {"content": "coalesce(content, X'')"})
+    files = files.select(*_FILES.names)
+    if hidden_files := [entry for entry in hidden if not entry.is_folder]:
+        files = files.union(_fetched(spark, hidden_files))
     return _as_chart_files(files, root)
 
 
+def _listed_paths(files: DataFrame) -> DataFrame:
+    """The listing behind a file scan as a table, made inside the JVM that already holds it."""
+    spark = files.sparkSession
+    addresses = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    path = "regexp_replace(url_decode(replace(value, '+', '%2B')), ':///', ':/') AS path"
+    return DataFrame(listed, spark).selectExpr(path)
+
+
+def _fetched(spark: SparkSession, entries: Sequence[filesystem.Entry]) -> DataFrame:
+    """Copy files that Spark will not open into a scratch table, a bounded batch at a time. Only charts are read."""
+    path, batch, size = runtime.scratch_path(spark, "hidden"), [], 0
+    for entry in entries:
+        content = filesystem.read(spark, entry.path) if entry.path.endswith(SUFFIX) else b""
+        batch.append((entry.path, entry.modified_at, content))
+        size += len(content)
+        if size >= HIDDEN_BATCH_BYTES or entry is entries[-1]:
+            runtime.local_frame(spark, batch, _FILES).write.parquet(path, mode="append")
+            batch, size = [], 0
+    return spark.read.schema(_FILES).parquet(path)
+
+
 def watch_chart_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_chart_folder` as a stream of the files that arrive, however old their own timestamps are."""
+    """`read_chart_folder` as a stream of the files that arrive, however old their own timestamps are.
+
+    A stream cannot see names that start with '_' or '.', so it refuses to start on a folder with such charts.
+    """
+    for entry in filesystem.hidden_entries(spark, root):
+        if _has_charts(spark, entry.path) if entry.is_folder else entry.path.endswith(SUFFIX):
+            raise ValueError(f"A stream would skip {entry.path}. Rename it, or merge the folder in a batch job.")
     reader = spark.readStream.schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_chart_files(reader.load(str(root), "binaryFile", recursiveFileLookup=True, maxFileAge="36500d"), root)
 
 
+def _has_charts(spark: SparkSession, folder: str) -> bool:
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}"}
+    return not spark.read.load(filesystem.literal_pattern(folder), "binaryFile", **options).isEmpty()
+
+
 def _as_chart_files(files: DataFrame, root: str) -> DataFrame:
     prefix = filesystem.join(filesystem.qualified(files.sparkSession, root), "")
     return files.selectExpr(
@@ -85,10 +128,12 @@ def parse_lines(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A good line has its chart columns, bound by header name, and a null ``bad_text``. A line is bad if it
     has another number of fields than the header, or a chart field that is neither empty, ``NaN`` nor a
-    finite decimal number that fits its column. Files are dealt out in pages, so many tasks share a huge one.
+    finite decimal number that fits its column. Only long files are shuffled: in pages, so many tasks share one.
     """
-    source = ["file_path", *carry]
-    pages = _pages(files.where(IS_CHART), source).repartition("file_path", "first_line")
+    source, charts = ["file_path", *carry], files.where(IS_CHART)
+    is_long = f"octet_length(file_text) > {LONG_FILE_BYTES}"
+    dealt = _pages(charts.where(is_long), source).repartition("file_path", "first_line")
+    pages = _pages(charts.where(f"NOT {is_long}"), source).union(dealt)
     lines = pages.selectExpr(*source, "width", "places", "first_line", "posexplode(page) AS (offset, text)")
     # Every field is read as a number, junk as infinity. Only junk in a chart column makes the line bad.
     field_by_field = rf"""transform(split(text, r'\|'), field -> CASE
@@ -137,7 +182,8 @@ def good_lines(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def bad_lines(parsed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The rejected rows of `parse_lines`, with the path, line number and text needed to repair them."""
-    return parsed.where("bad_text IS NOT NULL").selectExpr("file_path", schema.LINE, "bad_text AS line_text", *carry)
+    # A filter would be pushed into the parser and repeat its work for every column.
+    return parsed.selectExpr("file_path", schema.LINE, "explode(array_compact(array(bad_text))) AS line_text", *carry)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -149,7 +195,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         f"array_contains(header, '{schema.HEADER_NAMES[schema.LABEL]}') AS has_label",
     )
     tallies = aggregate(
-        parse_lines(files),
+        parse_lines(runtime.spread(files)),
         ["file_path"],
         {
             "line_count": "count(*)",

@@ -2,10 +2,22 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    path: str
+    is_folder: bool
+    modified_at: datetime
+
+
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` beneath ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -44,6 +56,18 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def hidden_entries(spark: SparkSession, root: str) -> Iterator[Entry]:
+    """All files and folders beneath ``root`` whose names start with '_' or '.', which Spark's file sources skip."""
+    system, _ = _locate(spark, root)
+    for depth in count():
+        _, level = _locate(spark, join(literal_pattern(root), *["*"] * depth))
+        if not system.globStatus(level):
+            return
+        for status in system.globStatus(level.suffix("/[_.]*")) or ():
+            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            yield Entry(status.getPath().toString(), status.isDirectory(), modified_at)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes stored at or beneath ``path``."""
     system, location = _locate(spark, path)
@@ -70,11 +94,11 @@ def read(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-class TemporaryFolder:
+class NewFolder:
     """A folder that did not exist before this object made it, and the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = unused_path(parent, prefix)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._system, self._location = _locate(spark, self.path)
         if self._system.exists(self._location):
             raise FileExistsError(self.path)

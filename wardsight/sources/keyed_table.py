@@ -1,11 +1,12 @@
 """A published Parquet table that takes upserts and deletes without rewriting the rows that stay."""
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Self
+import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,21 +18,34 @@ from wardsight.sources import filesystem, tables
 MAX_LAYERS = 8
 MANIFEST = "layers.json"
 
-# A lookup names up to this many keys in its scans, unless the table is so small that reading all of it is quicker.
+# A layer is cut into a power of two of buckets, of up to this size while they are not too many.
+BUCKET_BYTES = 64 * 2**20
+MAX_BUCKETS = 2**16
+
+# A lookup in a table with several buckets names up to this many keys in its scans.
 MAX_NAMED_KEYS = 20_000
-MIN_SKIPPING_BYTES = 64 * 2**20
 
 # Parquet skips a row group whose dictionary lacks the wanted keys, so all keys of a row group must fit into it.
 DICTIONARY_BYTES = 16 * 2**20
 
 
-@dataclass(frozen=True)
+class _Layer(NamedTuple):
+    """Changes stored at ``name`` beneath the table, in so many ``buckets``, of which the ``empty`` have no folder."""
+
+    name: str
+    size: int
+    buckets: int
+    empty: list[int]
+
+
+@dataclass
 class KeyedTable:
     """Rows at ``path`` that are replaced by key, by one writer at a time.
 
     Each version stores only a layer of changes and lists the layers in force. For each key, the newest
-    layer that mentions it counts. If a key can have many rows, ``order`` names the column that numbers
-    them, by which a huge key is spread over tasks.
+    layer that mentions it counts. A layer is bucketed by a hash of the first key and sorted, so a lookup opens only
+    its own buckets. If a key can have many rows, ``order`` names the column that numbers them, by which a huge key
+    is spread over tasks.
     """
 
     spark: SparkSession
@@ -39,6 +53,7 @@ class KeyedTable:
     layout: StructType
     keys: Sequence[str]
     order: str | None = None
+    _last_written: str | None = field(default=None, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -48,79 +63,113 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, was stored completely."""
-        return tables.current_version(self.spark, self.path) is not None
+        return tables.current_version(self.spark, self.path, self._last_written) is not None
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned frame."""
-        return self._current(self._layers(), lambda rows: rows)
+        layers = self._layers()
+        return self._live(self._newest(self._stack(layers), layers))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose first key is in ``wanted``, a stored table of distinct values of that column."""
-        key, layers = self.keys[0], self._layers()
-        if sum(self._sizes(layers)) >= MIN_SKIPPING_BYTES:
+        key, layers, touched, named = self.keys[0], self._layers(), None, None
+        if not layers:
+            return self.read()
+        if (buckets := max(layer.buckets for layer in layers)) > 1:
+            touched = [bucket for (bucket,) in wanted.select(self._bucket(buckets)).distinct().collect()]
             named = [row[key] for row in wanted.limit(MAX_NAMED_KEYS + 1).collect()]
-            if len(named) <= MAX_NAMED_KEYS:
-                return self._current(layers, lambda rows: rows.where(F.col(key).isin(named)))
-        return self._current(layers, lambda rows: rows.join(wanted, key, "semi"))
-
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """In one step, drop the stored rows of every key found in ``rows`` or ``delete``, and add ``rows``."""
+        rows = self._stack(layers, touched)
+        if named is not None and len(named) <= MAX_NAMED_KEYS:
+            rows = rows.where(F.col(key).isin(named))
+        elif runtime.fits_broadcast(wanted):
+            rows = rows.join(F.broadcast(wanted), key, "semi")
+        else:
+            along = self._sort_columns()[-1] if self.order or len(self.keys) > 1 else None
+            rows = join_per_key(rows, wanted.selectExpr(f"`{key}`", "true AS _wanted"), [key], along)
+            rows = runtime.stage(rows.where("_wanted").drop("_wanted"))
+        return self._live(self._newest(rows, layers))
+
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
+        """In one step, drop the stored rows of every key found in ``rows`` or ``delete``, and add ``rows``.
+
+        Returns ``rows`` as stored.
+        """
         layers = self._layers()
         changes = rows.selectExpr(*self.layout.names, "false AS _deleted")
         if delete is not None and layers:
             changes = union_tables([changes, delete.selectExpr(*self.keys, "true AS _deleted")])
-        with tables.new_version(self.spark, self.path) as folder:
-            version = folder.rpartition("/")[2]
-            layers.append(self._write(changes, f"{version}/changes"))
-            if len(layers) > MAX_LAYERS:
-                kept = self._settled(layers)
-                merged = self._flatten(layers[kept:], lambda rows: rows).orderBy(self._sort_columns())
-                # Deletions matter only while an older layer lies beneath them.
-                layers[kept:] = [self._write(merged if kept else merged.where("NOT _deleted"), f"{version}/merged")]
+        with runtime.scratch_scope(self.spark), tables.new_version(self.spark, self.path, self._last_written) as folder:
+            version, draft = folder.rpartition("/")[2], runtime.scratch_path(self.spark, "changes")
+            changes.write.parquet(draft)
+            added = self._write(self._reader().parquet(draft), f"{version}/changes", filesystem.size(self.spark, draft))
+            layers = self._compacted([*layers, added], f"{version}/merged")
             manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "order": self.order, "layers": layers}
             filesystem.create(self.spark, filesystem.join(folder, MANIFEST), json.dumps(manifest).encode())
+        self._last_written = folder
+        return self._live(self._stack([added]))
 
     def versions_in_use(self) -> set[str]:
         """The names of the versions that hold the layers in force."""
-        return {layer.partition("/")[0] for layer in self._layers()}
-
-    def _layers(self) -> list[str]:
-        current = tables.current_version(self.spark, self.path)
-        return _read_manifest(self.spark, current)["layers"] if current else []
+        return {layer.name.partition("/")[0] for layer in self._layers()}
 
-    def _sizes(self, layers: list[str]) -> list[int]:
-        return [filesystem.size(self.spark, filesystem.join(self.path, layer)) for layer in layers]
+    def _layers(self) -> list[_Layer]:
+        current = tables.current_version(self.spark, self.path, self._last_written)
+        return [_Layer(*layer) for layer in _read_manifest(self.spark, current)["layers"]] if current else []
 
     def _sort_columns(self) -> list[str]:
         return [*self.keys, self.order] if self.order else list(self.keys)
 
-    def _write(self, rows: DataFrame, layer: str) -> str:
-        rows.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(filesystem.join(self.path, layer))
-        return layer
-
-    def _settled(self, layers: list[str]) -> int:
-        """How many of the oldest layers each outweigh all newer ones together, and are not worth rewriting."""
-        sizes = self._sizes(layers)
-        kept = 0
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.layout[self.keys[0]].dataType)), F.lit(buckets))
+
+    def _stored_layout(self) -> StructType:
+        return StructType([*self.layout, StructField("_deleted", schema.BOOLEAN)])
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._stored_layout())
+
+    def _write(self, rows: DataFrame, name: str, size: int) -> _Layer:
+        """Store a layer of about ``size`` bytes. Sorting by range deals a huge key out over many tasks and files."""
+        buckets, empty = min(2 ** math.ceil(math.log2(max(size / BUCKET_BYTES, 1))), MAX_BUCKETS), []
+        path = filesystem.join(self.path, name)
+        if buckets == 1:
+            writer, path = rows.sortWithinPartitions(self._sort_columns()).write, filesystem.join(path, "bucket=0")
+        else:
+            rows = rows.withColumn("bucket", self._bucket(buckets))
+            empty = sorted(set(range(buckets)) - {bucket for (bucket,) in rows.select("bucket").distinct().collect()})
+            writer = rows.orderBy("bucket", *self._sort_columns()).write.partitionBy("bucket")
+        writer.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
+        return _Layer(name, filesystem.size(self.spark, path), buckets, empty)
+
+    def _compacted(self, layers: list[_Layer], name: str) -> list[_Layer]:
+        """Merge the newest of too many layers. Old ones that outweigh all newer ones are not worth rewriting."""
+        if len(layers) <= MAX_LAYERS:
+            return layers
+        sizes, kept = [layer.size for layer in layers], 0
         while kept < len(layers) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        return kept
-
-    def _current(self, layers: list[str], choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if not layers:
-            return runtime.local_frame(self.spark, [], self.layout)
-        return self._flatten(layers, choose_keys).where("NOT _deleted").selectExpr(*self.layout.names)
-
-    def _flatten(self, layers: list[str], choose_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each chosen key's rows from the newest layer that has any. They are shuffled only if many keys changed."""
-        reader = self.spark.read.schema(StructType([*self.layout, StructField("_deleted", schema.BOOLEAN)]))
-        frames = [reader.parquet(filesystem.join(self.path, layer)) for layer in layers]
-        if len(frames) == 1:
-            return choose_keys(frames[0])
-        stacked = choose_keys(union_tagged(dict(enumerate(frames)), "_layer"))
-        changed = aggregate(stacked.where("_layer > 0"), self.keys, {"_newest": "max(_layer)"})
-        compared = join_per_key(stacked, changed, self.keys, self.order)
-        return compared.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
+        merged = self._newest(self._stack(layers[kept:]), layers[kept:])
+        # Deletions matter only while an older layer lies beneath them.
+        return [*layers[:kept], self._write(merged if kept else merged.where("NOT _deleted"), name, sum(sizes[kept:]))]
+
+    def _stack(self, layers: list[_Layer], touched: Collection[int] | None = None) -> DataFrame:
+        """The rows of the layers, numbered in ``_layer``; with ``touched``, only of those buckets of the finest."""
+        frames = {}
+        for number, layer in enumerate(layers):
+            buckets = range(layer.buckets) if touched is None else (bucket % layer.buckets for bucket in touched)
+            if folders := [f"bucket={bucket}" for bucket in set(buckets).difference(layer.empty)]:
+                frames[number] = self._reader().parquet(*(filesystem.join(self.path, layer.name, at) for at in folders))
+        return union_tagged(frames or {0: runtime.local_frame(self.spark, [], self._stored_layout())}, "_layer")
+
+    def _newest(self, stacked: DataFrame, layers: list[_Layer]) -> DataFrame:
+        """Each key's rows from the newest layer that has any. They are shuffled only if many keys changed."""
+        if len(layers) > 1:
+            changed = aggregate(stacked.where("_layer > 0"), self.keys, {"_newest": "max(_layer)"})
+            stacked = join_per_key(stacked, changed, self.keys, self.order).where("_layer = coalesce(_newest, 0)")
+        return stacked.drop("_layer", "_newest")
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").selectExpr(*self.layout.names)
 
 
 def _read_manifest(spark: SparkSession, version: str) -> dict:

@@ -2,20 +2,23 @@
 
 A published table is a folder of numbered versions (``v00000001`` and so on). Writing adds a version
 and marks it complete last; reading takes the newest complete one. So a new table replaces the old one in
-a single step, a stopped job leaves the old one in force, and nothing is ever overwritten or deleted.
+a single step and a stopped job leaves the old one in force. Nothing is ever overwritten, and the only
+thing deleted is a version that the job itself began and could not finish.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import takewhile
+from functools import partial
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
-from wardsight import schema
+from wardsight import runtime, schema
 from wardsight.operators.columns import finite_only
 from wardsight.sources import filesystem
 
@@ -25,8 +28,8 @@ COMPLETE_MARKER = "_COMPLETE"
 
 _VERSION_DIGITS = 8
 _VERSION_PATTERN = "v" + "[0-9]" * _VERSION_DIGITS
-# The subfolder name of the empty text. URL encoding never yields brackets, so no other value has it.
-_UNNAMED = "(none)"
+_NAMES = "_manifest/names"
+_SOURCE = "_source.json"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -39,16 +42,30 @@ def _version_number(folder: str) -> int:
     return int(folder.rpartition("/v")[2])
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    return sorted(filesystem.find(spark, path, _VERSION_PATTERN), key=_version_number)
+def _version_folder(path: str, number: int) -> str:
+    return filesystem.join(path, f"v{number:0{_VERSION_DIGITS}d}")
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete version at ``path``, if there is one."""
-    for folder in reversed(_versions(spark, path)):
-        if filesystem.exists(spark, filesystem.join(folder, COMPLETE_MARKER)):
-            return folder
-    return None
+def _versions(spark: SparkSession, path: str, since: str | None = None) -> list[str]:
+    """All version folders in order, or those from ``since`` on, which are found by number without a listing."""
+    if since is None:
+        return sorted(filesystem.find(spark, path, _VERSION_PATTERN), key=_version_number)
+    numbered = (_version_folder(path, number) for number in count(_version_number(since)))
+    return list(takewhile(partial(filesystem.exists, spark), numbered)) or _versions(spark, path)
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, filesystem.join(folder, COMPLETE_MARKER))
+
+
+def current_version(spark: SparkSession, path: str, since: str | None = None) -> str | None:
+    """The folder of the newest complete version at ``path``, if any. ``since`` is one known to be complete."""
+    return next(filter(partial(_is_complete, spark), reversed(_versions(spark, path, since))), None)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all complete versions, for a table whose versions add to each other."""
+    return [folder for folder in _versions(spark, path) if _is_complete(spark, folder)]
 
 
 def older_versions(spark: SparkSession, path: str) -> list[str]:
@@ -58,13 +75,17 @@ def older_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give an unused folder to write to, which becomes the current version if the block ends normally."""
-    taken = map(_version_number, _versions(spark, path))
-    folder = filesystem.join(path, f"v{max(taken, default=0) + 1:0{_VERSION_DIGITS}d}")
-    yield folder
-    filesystem.create(spark, filesystem.join(folder, COMPLETE_MARKER))
-    logger.info("Published %s", folder)
+def new_version(spark: SparkSession, path: str, since: str | None = None) -> Iterator[str]:
+    """Make an empty folder to write to. It becomes the current version if the block ends normally, or else goes."""
+    taken = map(_version_number, _versions(spark, path, since))
+    folder = filesystem.NewFolder(spark, _version_folder(path, max(taken, default=0) + 1))
+    try:
+        yield folder.path
+    except BaseException:
+        folder.remove()
+        raise
+    filesystem.create(spark, filesystem.join(folder.path, COMPLETE_MARKER))
+    logger.info("Published %s", folder.path)
 
 
 def locate(spark: SparkSession, path: str) -> str:
@@ -78,7 +99,7 @@ def locate(spark: SparkSession, path: str) -> str:
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Publish ``frame`` as Parquet and return it as stored."""
     with new_version(frame.sparkSession, path) as folder:
-        frame.write.parquet(folder)
+        frame.write.parquet(folder, mode="append")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -87,33 +108,88 @@ def read_parquet(spark: SparkSession, path: str, layout: StructType | None = Non
     return (spark.read.schema(layout) if layout else spark.read).parquet(locate(spark, path))
 
 
-def materialize_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
-    """The Parquet table at ``path``, and whether it had to be built because no complete one was stored."""
-    current = current_version(spark, path)
-    if current is None:
-        return write_parquet(build(), path), True
-    logger.info("Reusing %s", current)
-    return spark.read.parquet(current), False
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that tells sets of rows apart, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28)"))).alias("fingerprint")
+
+
+def materialize_once(source: DataFrame, path: str, build: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, bool]:
+    """The Parquet table ``build(source)`` at ``path``, and whether it had to be built as no complete one was stored.
+
+    A stored table that was built from other rows is refused.
+    """
+    spark = source.sparkSession
 
+    def identify() -> str:
+        return source.agg(fingerprint(*[f"`{name}`" for name in source.columns])).first().fingerprint
 
-def write_csv(frame: DataFrame, path: str, split_by: str | None = None, order_by: str | None = None) -> str:
+    if current := current_version(spark, path):
+        if json.loads(filesystem.read(spark, filesystem.join(current, _SOURCE))) != identify():
+            raise ValueError(f"The table at {path} was built from other input. Give new data a new output folder.")
+        logger.info("Reusing %s", current)
+        return spark.read.parquet(current), False
+    with new_version(spark, path) as folder:
+        identity, _ = runtime.run_together(spark, [identify, lambda: build(source).write.parquet(folder, "append")])
+        filesystem.create(spark, filesystem.join(folder, _SOURCE), json.dumps(identity).encode())
+    return spark.read.parquet(folder), True
+
+
+def subfolder_name(name: str) -> Column:
+    """A short name that any file system accepts: the text itself if it is plain, else its plain part and a digest."""
+    stem = F.regexp_replace(name, "[^A-Za-z0-9-]+", "_").substr(1, 24)
+    abridged = F.concat_ws("~", stem, F.sha2(name, 256).substr(1, 20))
+    return F.when(F.col(name).rlike(r"\A[A-Za-z0-9][\w-]{0,39}\z"), F.col(name)).otherwise(abridged)
+
+
+def write_csv(
+    frame: DataFrame,
+    path: str,
+    split_by: str | None = None,
+    order_by: str | None = None,
+    groups: DataFrame | None = None,
+    single_file: bool = False,
+) -> str:
     """Publish ``frame`` as comma-separated text with a header, and return the folder that holds it.
 
-    Null and non-finite numbers become empty fields. ``split_by`` names a text column that gives each of
-    its values a subfolder. ``order_by`` names a column that is not written, but orders the rows within
-    and across the part files, taken by name.
+    Null and non-finite numbers become empty fields. ``split_by`` names a text column that gives each of its
+    values a `subfolder_name`; the values in the one column of ``groups`` get one even if they have no rows.
+    ``order_by`` names a column that is not written, but orders the rows within and across the part files, taken
+    by name. With ``single_file``, one task writes everything, as one file per subfolder.
     """
-    frame = finite_only(frame)
-    splits = [split_by] if split_by else []
-    if split_by:
-        frame = frame.withColumn(split_by, F.regexp_replace(F.url_encode(split_by), "^$", _UNNAMED))
+    rows, splits = finite_only(frame), [split_by] if split_by else []
+    rows = rows.withColumns({name: subfolder_name(name) for name in splits})
+    rows = rows.repartition(1) if single_file else rows
     if order_by:
-        frame = frame.orderBy(*splits, order_by).drop(order_by)
+        rows = (rows.sortWithinPartitions if single_file else rows.orderBy)(*splits, order_by).drop(order_by)
+    options = {"mode": "append", "lineSep": "\n", **_CSV_DIALECT}
     with new_version(frame.sparkSession, path) as folder:
-        frame.write.partitionBy(*splits).csv(folder, lineSep="\n", **_CSV_DIALECT)
+        jobs = [partial(rows.write.partitionBy(*splits).csv, folder, **options)]
+        jobs += [partial(_list_subfolders, frame.select(name), groups, folder) for name in splits]
+        _, *listings = runtime.run_together(frame.sparkSession, jobs)
+        for names in listings:
+            if groups is not None:
+                header = F.lit(",".join(rows.drop(split_by).columns))
+                unused = names.where("NOT has_rows").select(F.col("subfolder").alias(split_by), header)
+                unused.write.partitionBy(split_by).mode("append").text(folder)
+            if names.isEmpty():
+                rows.limit(0).write.csv(folder, **options)
     return folder
 
 
+def _list_subfolders(used: DataFrame, groups: DataFrame | None, folder: str) -> DataFrame:
+    """Store each subfolder's real name, where readers of the table itself do not see it."""
+    names = used.toDF("name").withColumn("has_rows", F.lit(True))
+    if groups is not None:
+        names = names.union(groups.withColumn("has_rows", F.lit(False)))
+    names = names.groupBy("name").agg(F.bool_or("has_rows").alias("has_rows"))
+    names.withColumn("subfolder", subfolder_name("name")).write.parquet(filesystem.join(folder, _NAMES))
+    return _subfolders(used.sparkSession, folder)
+
+
+def _subfolders(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("name string, has_rows boolean, subfolder string").parquet(filesystem.join(folder, _NAMES))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -130,7 +206,7 @@ def read_csv(
     folder = locate(spark, path)
     # A null token that no field holds keeps the quoted empty string apart from the empty field.
     options = {**_CSV_DIALECT, "sep": separator, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-    if filesystem.exists(spark, filesystem.join(folder, COMPLETE_MARKER)):
+    if _is_complete(spark, folder):
         # Values may hold line breaks, so each part file is read whole. Other tools' files can be huge, and are split.
         options |= {"multiLine": True, "lineSep": "\n"}
     if layout is None:
@@ -142,8 +218,9 @@ def read_csv(
             ]
         )
     frame = finite_only(spark.read.csv(folder, schema=layout, enforceSchema=False, **options))
-    if split_by:
-        frame = frame.withColumn(split_by, F.url_decode(F.replace(split_by, F.lit(_UNNAMED))))
+    if split_by and filesystem.exists(spark, filesystem.join(folder, _NAMES)):
+        names = _subfolders(spark, folder).selectExpr(f"subfolder AS `{split_by}`", "name AS _name")
+        frame = frame.join(runtime.broadcast_if_small(names), split_by).withColumn(split_by, F.col("_name"))
     return frame.selectExpr(*[f"`{name}`" for name in layout.names])
 
 

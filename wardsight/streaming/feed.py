@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wardsight import runtime, schema
 from wardsight.operators.columns import aggregate, finite_only
 from wardsight.operators.onset import cut_points, flag_changes
-from wardsight.operators.versions import newer_than_stored
+from wardsight.operators.versions import latest_versions, newer_than_stored
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import whole_charts
 from wardsight.plans.scoring import score_charts
@@ -59,11 +59,14 @@ def _line_table(messages: DataFrame, output: str) -> KeyedTable:
     return KeyedTable(messages.sparkSession, filesystem.join(output, "lines"), _LINES, LINE_KEYS)
 
 
-def _store_messages(lines: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Upsert a batch, and return the patients it mentions."""
+def _store_messages(lines: KeyedTable, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert a batch, with one lookup. Returns the patients it mentions, and all their current lines."""
     patients = runtime.broadcast_if_small(batch.select(PATIENT).distinct())
-    lines.upsert(newer_than_stored(finite_only(batch), lines.lookup(patients), LINE_KEYS, MESSAGE_VERSION))
-    return patients
+    if not lines.exists():
+        return patients, lines.upsert(latest_versions(finite_only(batch), LINE_KEYS, MESSAGE_VERSION))
+    earlier = runtime.stage(lines.lookup(patients))
+    changed = lines.upsert(newer_than_stored(finite_only(batch), earlier, LINE_KEYS, MESSAGE_VERSION))
+    return patients, earlier.join(changed, list(LINE_KEYS), "anti").unionByName(changed)
 
 
 def _per_patient(
@@ -73,8 +76,8 @@ def _per_patient(
     derived = KeyedTable(messages.sparkSession, filesystem.join(output, name), layout, [PATIENT])
 
     def absorb(batch: DataFrame) -> None:
-        patients = _store_messages(lines, batch)
-        derived.upsert(derive(lines.lookup(patients)), delete=patients)
+        patients, current = _store_messages(lines, batch)
+        derived.upsert(derive(current), delete=patients)
 
     return StreamJob(messages, absorb, derived, output)
 

@@ -5,12 +5,11 @@ from pyspark.sql.types import StructType
 
 from wardsight import runtime, schema
 from wardsight.operators.columns import aggregate
-from wardsight.operators.versions import newer_than_stored
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import cut_charts, kept_lines
 from wardsight.plans.scoring import score_charts
-from wardsight.plans.updates import BAD_UPLOAD_LINES, CHART_KEYS, FILE_VERSIONS, UPLOAD_VERSION
+from wardsight.plans.updates import BAD_UPLOAD_LINES, CHART_KEYS, FILE_VERSIONS, unseen_uploads
 from wardsight.schema import DOUBLE, INSTANT, INT, LINE, LONG, TEXT
 from wardsight.sources import filesystem
 from wardsight.sources.keyed_table import KeyedTable
@@ -45,7 +44,7 @@ def score_uploads(uploads: DataFrame, output: str, bundle: Bundle) -> StreamJob:
     versions = KeyedTable(spark, filesystem.join(output, "file_versions"), FILE_VERSIONS, ["file_path"])
 
     def absorb(batch: DataFrame) -> None:
-        files = runtime.stage(newer_than_stored(batch, versions.read(), ["file_path"], UPLOAD_VERSION))
+        files = unseen_uploads(batch, versions)
         good, bad = ingest.split_lines(files, carry=["upload_id"])
         runtime.run_together(
             spark,
