@@ -28,15 +28,16 @@ COMMANDS = {
     "explore {merged} {output}": EXPLORATION,
     "prepare {lines} {output}": "prepared cohort_means",
     "prepare {lines} {output} --bundle {bundle}": "prepared",
-    "train {merged} {lines} {output} --recipe adaboost": "cut_train cut_test metrics scored_test",
+    "train {merged} {lines} {output} --recipe adaboost --last-lines 0": "cut_train cut_test metrics scored_test",
     "features {merged} {lines} {output}": "feature_matrix",
     "compare {lines} {lines} {output}": "comparison",
-    "tune {merged} {output} --learner forest": "candidates best",
+    "tune {merged} {output} --learner forest --signals hr dbp --line-counts 0 4": "candidates best",
     "tune-rollup {lines} {output} --learner adaboost": "rollups",
     "cross-validate {lines} {output} --learner boosting": "out_of_fold fold_scores",
     "refit {lines} {bundle} {output}": "",
     "analyze {trained}/scored_test {bundle} {output}": "subgroups split_importance impurity_importance",
-    "score {charts} {bundle} {output}": "predictions quarantine",
+    "score {charts} {bundle} {output} --single-file": "predictions quarantine",
+    "explain {lines} {bundle} {output}": "contributions",
     "backtest {lines} {bundle} {output}": "hourly_risk alert_lead_times",
     "apply-uploads {charts} {data}/chart_uploads.parquet {output}": "charts quarantine",
     "apply-feed {lines} {data}/hour_feed.parquet {output} --bundle {bundle}": "lines scores score_changes",

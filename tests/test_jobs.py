@@ -1,5 +1,6 @@
 """What the batch jobs store, what they reuse, and how they recover. The chart text is made up for the tests."""
 
+import csv
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_table, rows_of, stop_before_completing, write_files
-from wardsight import runtime, schema
+from wardsight import cli, runtime, schema
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.boosting import Boosting
 from wardsight.learners.ensemble import Ensemble, Node
 from wardsight.learners.forest import Forest
 from wardsight.learners.validation import Grid
-from wardsight.plans import ingest, preparation, training, tuning, updates
+from wardsight.plans import ingest, preparation, selection, training, tuning, updates
 from wardsight.plans.bundle import Bundle, BundleError
 from wardsight.plans.recipes import RECIPES, Recipe
 from wardsight.plans.scoring import score_charts
@@ -59,7 +60,7 @@ def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
 
 def test_only_absent_and_unfinished_tables_are_merged(spark, tmp_path):
     ingest.merge_once(chart_table(spark, {"train/p.psv": "HR\n1"}), tmp_path)
-    spark.range(5).write.parquet(f"{ingest.folder_home(tmp_path, 'test')}/merged/v00000001")
+    spark.range(5).write.parquet(f"{tmp_path}/merged_folders/v00000002/lines")
 
     texts = {
         "train/p.psv": "HR\n9",
@@ -69,15 +70,45 @@ def test_only_absent_and_unfinished_tables_are_merged(spark, tmp_path):
         "stray/p.bak": "HR\n4",
     }
     merged = ingest.merge_once(chart_table(spark, texts), tmp_path)
-    assert [(folder, built, rows_of(lines, "hr")) for folder, lines, built in merged] == [
-        ("", True, []),
-        ("test", True, [(3.0,)]),
-        ("train", False, [(1.0,)]),
-        ("train/inner", True, [(2.0,)]),
-    ]
+    assert rows_of(merged.folders) == [("", True), ("test", True), ("train", False), ("train/inner", True)]
+    assert rows_of(merged.lines, "folder", "hr") == [("test", 3.0), ("train", 1.0), ("train/inner", 2.0)]
     stored = runtime.stage(chart_table(spark, texts))
     unreadable = stored.withColumn("file_text", F.raise_error("parsed again").cast("string"))
-    assert not any(folder.built for folder in ingest.merge_once(unreadable, tmp_path))
+    assert ingest.merge_once(unreadable, tmp_path).folders.where("built").isEmpty()
+    with pytest.raises(ValueError, match="'test' was merged from other input"):
+        ingest.merge_once(chart_table(spark, texts | {"test/q.psv": "HR\n5"}), tmp_path)
+
+
+def test_nothing_of_a_failed_merge_survives(spark, tmp_path, monkeypatch):
+    merge_folders = ingest._merge_folders
+
+    def merge_and_fail(*arguments):
+        merge_folders(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(ingest, "_merge_folders", merge_and_fail)
+    with pytest.raises(InterruptedError):
+        ingest.merge_once(chart_table(spark, {"test/p.psv": "HR\n1"}), tmp_path)
+    assert not list(tmp_path.glob("*/*"))
+
+
+def test_merging_takes_as_many_jobs_for_40_folders_as_for_2(spark, tmp_path):
+    context, jobs = spark.sparkContext, []
+    for folders in (2, 40):
+        files = chart_table(spark, {f"ward{n % folders}/p{n}.psv": "HR\n1" for n in range(40)})
+        context.setLocalProperty("spark.jobGroup.id", f"merging {folders}")
+        assert ingest.merge_once(files, tmp_path / str(folders)).lines.count() == 40
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"merging {folders}")))
+    # Spark lists more than 32 folders with one job of its own.
+    assert 0 < jobs[0] <= jobs[1] <= jobs[0] + 1
+
+
+def test_the_merge_of_an_empty_folder_can_be_explored(spark, tmp_path):
+    cli.merge(spark, write_files(tmp_path / "in", {}), tmp_path)
+    cli.explore(spark, tmp_path / "merged", tmp_path)
+    assert rows_of(tables.read_csv(spark, tmp_path / "headline_figures").where("figure = 'lines'"), "amount") == [(0,)]
 
 
 def test_preparation_ignores_absent_columns_and_stores_its_means(spark, tmp_path):
@@ -132,7 +163,10 @@ def test_test_data_never_influences_the_model(spark, odd_dir, tmp_path, recipe):
 def test_a_restarted_training_reuses_its_cut_tables(spark, odd_dir, tmp_path):
     train, test = table(spark, odd_dir, "train_hours"), table(spark, odd_dir, "test_hours")
     scored = training.train_and_evaluate(train, test, tmp_path, QUICK_RECIPES[0])
-    again = training.train_and_evaluate(train.limit(0), test.limit(0), tmp_path, QUICK_RECIPES[0])
+    again = training.train_and_evaluate(train.repartition(3), test, tmp_path, QUICK_RECIPES[0])
+    assert len(list(tmp_path.glob("cut_*/v*"))) == 2
+    with pytest.raises(ValueError, match="other input"):
+        training.train_and_evaluate(train.withColumn("hr", train.hr + 1), test, tmp_path, QUICK_RECIPES[0])
     assert_same_table(scored.toArrow(), again.toArrow())
     stored = tables.read_csv(spark, tmp_path / "scored_test", scored.schema)
     assert_same_table(stored.toArrow(), scored.where("data_set = 'test'").toArrow())
@@ -180,6 +214,28 @@ def test_a_recipe_takes_over_the_settings_that_won_a_search(spark, odd_dir, tmp_
         tuning.with_best_settings(spark, RECIPES["forest"], tmp_path)
 
 
+def test_a_model_of_other_signals_over_five_lines_is_tuned_trained_saved_and_used(spark, sample_dir, tmp_path):
+    train, test = table(spark, sample_dir, "train_hours"), table(spark, sample_dir, "test_hours")
+    tuning.tune(train, tmp_path, QUICK_GRIDS[0], ["platelets", "potassium", "shoe_size"], [5])
+    scored = training.train_and_evaluate(train, test, tmp_path, tuning.with_best_settings(spark, QUICK_RECIPES[0], tmp_path))
+    loaded = Bundle.load(spark, tmp_path / "bundle")
+    assert loaded.feature_names == ("potassium", "platelets", "iculos_scaled", "age_group", "gender")
+    assert loaded.preparation.rollup.last_lines == 5
+    again = score_charts(preparation.cut_charts(test), loaded)
+    assert_same_table(again.toArrow(), scored.where("data_set = 'test'").select(again.columns).toArrow())
+
+
+@pytest.mark.parametrize(("folder", "signals"), [("odd_dir", ["lactate", "hr", "shoe_size"]), ("empty_dir", None)])
+def test_tuning_training_and_scoring_publish_one_ordered_file(request, spark, tmp_path, folder, signals):
+    lines = [table(spark, request.getfixturevalue(folder), name) for name in ("train_hours", "test_hours")]
+    scored = selection.tune_train_score(*lines, tmp_path, QUICK_GRIDS[1], signals, [0, 3]).orderBy("row_no").collect()
+    assert {row.signals for row in scored} == ({"hr,lactate"} if signals else set())
+    assert tables.read_csv(spark, tmp_path / "candidates").count() == 4
+    [file] = tmp_path.glob("predictions/*/*.csv")
+    with file.open(newline="") as text:
+        assert list(csv.reader(text)) == [["id", "prediction"], *([row.patient_id, str(row.predicted)] for row in scored)]
+
+
 def test_the_published_vectors_hold_the_features_in_order_and_nothing_else(spark, odd_dir, tmp_path):
     lines = [table(spark, odd_dir, name) for name in ("train_hours", "test_hours")]
     preparation.publish_feature_matrix(*lines, tmp_path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardsight import runtime, schema
 from wardsight.learners.ensemble import PROBABILITY
-from wardsight.plans import analysis, exploration, ingest, preparation, scoring, training, tuning, updates
+from wardsight.plans import analysis, exploration, ingest, preparation, scoring, selection, training, tuning, updates
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.recipes import GRIDS, RECIPES, Recipe
 from wardsight.sources import chart_files, filesystem, tables
@@ -51,6 +51,10 @@ ARGUMENTS = {
     "tuned": {"help": "output folder of a `tune` run, whose best settings replace those of the recipe"},
     "learner": {"help": "which kind of model", "choices": GRIDS},
     "model": {"help": "which of the bundle's models to use, by default its first", "choices": PROBABILITY},
+    "signals": {"help": "the measurements to model", "nargs": "*", "choices": schema.MEASUREMENTS, "metavar": "NAME"},
+    "last_lines": {"help": "how many of a chart's last lines to average; 0 means all", "type": int},
+    "line_counts": {"help": "the numbers of last lines to try; 0 means all", "type": int, "nargs": "+"},
+    "single_file": {"help": "write one prediction file per folder, however large", "action": "store_true"},
     "job": {"help": "which table to keep up to date", "choices": STREAMS},
     "every": {"help": "keep running, with one batch per interval such as '1 minute'; by default catch up and stop"},
 }
@@ -66,8 +70,12 @@ def _publish(report: DataFrame, output: str, name: str) -> DataFrame:
     return report
 
 
-def _recipe(spark: SparkSession, name: str, tuned: str | None) -> Recipe:
-    return RECIPES[name] if tuned is None else tuning.with_best_settings(spark, RECIPES[name], tuned)
+def _recipe(
+    spark: SparkSession, name: str, tuned: str | None, signals: Sequence[str] | None, last_lines: int | None
+) -> Recipe:
+    recipe = RECIPES[name] if tuned is None else tuning.with_best_settings(spark, RECIPES[name], tuned)
+    recipe = recipe if signals is None else recipe.with_signals(signals)
+    return recipe if last_lines is None else recipe.with_last_lines(last_lines)
 
 
 def merge(spark: SparkSession, charts: str, output: str) -> None:
@@ -110,19 +118,33 @@ def features(spark: SparkSession, lines: str, test_lines: str, output: str) -> N
 
 
 def train(
-    spark: SparkSession, lines: str, test_lines: str, output: str, recipe: str = "boosting", tuned: str | None = None
+    spark: SparkSession,
+    lines: str,
+    test_lines: str,
+    output: str,
+    recipe: str = "boosting",
+    tuned: str | None = None,
+    signals: Sequence[str] | None = None,
+    last_lines: int | None = None,
 ) -> None:
     """Train, evaluate and save a model."""
     data = read_line_table(spark, lines), read_line_table(spark, test_lines)
-    scored = training.train_and_evaluate(*data, output, _recipe(spark, recipe, tuned))
+    scored = training.train_and_evaluate(*data, output, _recipe(spark, recipe, tuned, signals, last_lines))
     _show(analysis.quality(scored, ["data_set"]), "data_set")
 
 
 def train_folders(
-    spark: SparkSession, charts: str, output: str, recipe: str = "boosting", tuned: str | None = None
+    spark: SparkSession,
+    charts: str,
+    output: str,
+    recipe: str = "boosting",
+    tuned: str | None = None,
+    signals: Sequence[str] | None = None,
+    last_lines: int | None = None,
 ) -> None:
     """Train on the chart files of subfolder 'train', evaluate on 'test' and score all other subfolders."""
-    scored = training.train_from_folders(read_chart_folder(spark, charts), output, _recipe(spark, recipe, tuned))
+    chosen = _recipe(spark, recipe, tuned, signals, last_lines)
+    scored = training.train_from_folders(read_chart_folder(spark, charts), output, chosen)
     _show(analysis.quality(scored, ["folder"]), "folder")
 
 
@@ -132,9 +154,31 @@ def compare(spark: SparkSession, lines: str, test_lines: str, output: str) -> No
     _show(training.compare_learners(*data, output), "data_set", "rank_no")
 
 
-def tune(spark: SparkSession, lines: str, output: str, learner: str = "boosting") -> None:
+def tune(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    learner: str = "boosting",
+    signals: Sequence[str] = schema.SIGNALS,
+    line_counts: Sequence[int] = (preparation.RECENT_MEAN.last_lines,),
+) -> None:
     """Search a learner's grid by cross-validated F1."""
-    _show(tuning.tune(read_line_table(spark, lines), output, GRIDS[learner]).where("rank_no <= 10"), "rank_no")
+    results = tuning.tune(read_line_table(spark, lines), output, GRIDS[learner], signals, line_counts)
+    _show(results.where("rank_no <= 10"), "rank_no")
+
+
+def tune_train_score(
+    spark: SparkSession,
+    lines: str,
+    test_lines: str,
+    output: str,
+    learner: str = "adaboost",
+    signals: Sequence[str] | None = None,
+    line_counts: Sequence[int] = selection.LINE_COUNTS,
+) -> None:
+    """Choose signals by coverage, search roll-up lengths and settings, save the winner and write its predictions."""
+    data = read_line_table(spark, lines), read_line_table(spark, test_lines)
+    analysis.quality(selection.tune_train_score(*data, output, GRIDS[learner], signals, line_counts), []).show()
 
 
 def tune_rollup(spark: SparkSession, lines: str, output: str, learner: str = "forest") -> None:
@@ -163,15 +207,25 @@ def analyze(spark: SparkSession, scored: str, bundle: str, output: str) -> None:
     _show(report, *runs, "slice_by", "slice_no")
 
 
-def score(spark: SparkSession, charts: str, bundle: str, output: str, model: str | None = None) -> None:
+def score(
+    spark: SparkSession, charts: str, bundle: str, output: str, model: str | None = None, single_file: bool = False
+) -> None:
     """Predict sepsis for new chart files, with one prediction table per folder in numeric id order."""
-    predictions = scoring.score_folders(read_chart_folder(spark, charts), Bundle.load(spark, bundle), output, model)
+    inputs = read_chart_folder(spark, charts), Bundle.load(spark, bundle)
+    predictions = scoring.score_folders(*inputs, output, model, single_file)
     _show(predictions.groupBy("folder", "prediction").count(), "folder", "prediction")
 
 
+def explain(spark: SparkSession, lines: str, bundle: str, output: str, model: str | None = None) -> None:
+    """Split each patient's score into the Shapley contributions of the features."""
+    charts = preparation.cut_charts(read_line_table(spark, lines))
+    contributions = scoring.explain_scores(charts, Bundle.load(spark, bundle), model)
+    tables.write_parquet(contributions, filesystem.join(output, "contributions"))
+
+
 def backtest(spark: SparkSession, lines: str, bundle: str, output: str, model: str | None = None) -> None:
     """Score every hour of each chart from what was known by then, and tell how early the model warns."""
-    charts = preparation.cut_charts(read_line_table(spark, lines))
+    charts = preparation.whole_charts(read_line_table(spark, lines))
     hourly = scoring.hourly_risk(charts, Bundle.load(spark, bundle), model)
     hourly = tables.write_parquet(hourly, filesystem.join(output, "hourly_risk"))
     leads = _publish(analysis.alert_lead_times(hourly, charts.keys), output, "alert_lead_times")
@@ -234,11 +288,13 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     train_folders,
     compare,
     tune,
+    tune_train_score,
     tune_rollup,
     cross_validate,
     refit,
     analyze,
     score,
+    explain,
     backtest,
     apply_uploads,
     apply_feed,

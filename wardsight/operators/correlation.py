@@ -30,6 +30,11 @@ def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null if either column is constant on the shared rows. Hundreds of SQL aggregates
     would outgrow code generation, so each task reduces its rows to centered moments, which Spark merges.
     """
+    return _lower_triangle(rows, columns).where("column_a != column_b")
+
+
+def _lower_triangle(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`correlation_pairs`, with each column also paired with itself."""
     spark = rows.sparkSession
     runtime.ship_package(spark)
     values = rows.selectExpr(*[f"CAST(`{column}` AS DOUBLE)" for column in columns])
@@ -45,21 +50,22 @@ def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     merged = aggregate(centered, ["a", "b"], {"line_count": "sum(n)", "correlation": correlation})
     pairs = runtime.local_frame(
         spark,
-        [(a, b, columns[a], columns[b]) for a in range(len(columns)) for b in range(a)],
+        [(a, b, columns[a], columns[b]) for a in range(len(columns)) for b in range(a + 1)],
         schema.struct(a=schema.LONG, b=schema.LONG, column_a=schema.TEXT, column_b=schema.TEXT),
     )
     return pairs.join(merged, ["a", "b"], "left").drop("a", "b").fillna({"line_count": 0})
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The square, symmetric form of `correlation_pairs`: one row per ``column_name``, with 1 on the diagonal."""
-    mirrored = correlation_pairs(rows, columns).selectExpr(
-        "stack(2, column_a, column_b, column_b, column_a) AS (column_name, other)", "correlation"
+    """The square, symmetric form of `correlation_pairs`: one row per ``column_name``.
+
+    The diagonal is 1, or null for a column that is constant or has no value.
+    """
+    mirrored = _lower_triangle(rows, columns).selectExpr(
+        "stack(2, column_a, column_b, column_b, column_a) AS (column_name, other)",
+        "IF(column_a = column_b, rint(correlation), correlation) AS correlation",
     )
-    cells = {
-        column: f"IF(column_name = '{column}', 1D, max(IF(other = '{column}', correlation, NULL)))"
-        for column in columns
-    }
+    cells = {column: f"max(IF(other = '{column}', correlation, NULL))" for column in columns}
     return aggregate(mirrored, ["column_name"], cells)
 
 
@@ -88,7 +94,7 @@ class _Moments(NamedTuple):
         moments = cls(n, center + shift, raw_squares - sums * shift, offsets @ offsets.T - sums * shift.T)
 
         doubtful = (n > 0) & (moments.squares <= MIN_CENTERED_SHARE * raw_squares)
-        for a, b in np.argwhere(np.tril(doubtful | doubtful.T, -1)):
+        for a, b in np.argwhere(np.tril(doubtful | doubtful.T)):
             shared = values[[a, b]].compress(present[a] & present[b], axis=1)
             means = shared[:, 0] + (shared - shared[:, :1]).mean(axis=1)
             centered, cells = shared - means[:, None], ([a, b], [b, a])
@@ -109,6 +115,6 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     if (first := next(parts, None)) is None:
         return
     n, mean, squares, products = reduce(_Moments.merge, parts, first)
-    a, b = np.nonzero(np.tril(n, -1))
+    a, b = np.nonzero(np.tril(n))
     figures = [n[a, b].astype(np.int64), products[a, b], mean[a, b], squares[a, b], mean[b, a], squares[b, a]]
     yield pa.record_batch([a, b, *figures], names=_MOMENTS.names)

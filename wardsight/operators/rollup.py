@@ -36,6 +36,8 @@ class Rollup:
     mean_kind: str = "plain"
 
     def __post_init__(self):
+        if self.last_lines < 0:
+            raise ValueError("last_lines must be positive, or 0 for all lines.")
         if self.mean_kind not in MEANS:
             raise ValueError(f"Unknown kind of mean {self.mean_kind!r}; choose from {', '.join(MEANS)}.")
 
@@ -71,16 +73,17 @@ def last_n(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> Data
 
 
 def condense(
-    series: Series, last_lines: int, cohort: Sequence[str], statics: Sequence[str], signals: Sequence[str]
+    series: Series, last_lines: Sequence[int], cohort: Sequence[str], statics: Sequence[str], signals: Sequence[str]
 ) -> DataFrame:
     """Merge the rows that neither a cohort mean nor a `Rollup` can tell apart.
 
     ``series`` has ``from_end`` and is filled both ways, so a signal is null on all of a series' rows or on
-    none. Per cohort it shrinks to at most three rows: the last line, the rest of the last ``last_lines``,
+    none. Per cohort it shrinks to a few rows: the last line, what each number of ``last_lines`` adds to that,
     and everything older. Each holds its ``line_count`` and its signal means. Fitting, refitting per fold
     and rolling up can then work on a few rows per series instead of on every line.
     """
-    stretch = f"CASE WHEN from_end = 1 THEN 1 WHEN from_end <= {last_lines} THEN 2 ELSE {max(last_lines, 1) + 1} END"
+    ends = sorted({1, *last_lines} - {0}, reverse=True)
+    stretch = f"CASE {' '.join(f'WHEN from_end > {end} THEN {end + 1}' for end in ends)} ELSE 1 END"
     peaks = _maxima([column for column in statics if column not in cohort])
     means = {signal: f"sum(`{signal}`) / count(*)" for signal in signals}
     return series.transform(

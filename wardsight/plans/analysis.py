@@ -41,12 +41,13 @@ def quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quality_by_subgroup(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`quality` by stay, heart rate and temperature band, gender and age group; empty subgroups included."""
-    bands = {column: assign_band(column, edges) for column, edges in _BAND_EDGES.items()}
+    bands = {column: assign_band(column, edges) for column, edges in _BAND_EDGES.items() if column in scored.columns}
     banded = assign(scored.where(JUDGEABLE), bands)
     slices = [
         Slice({"slice_by": column, "slice_no": number}, f"{column} = {number}")
         for column, numbers in _SLICE_NUMBERS.items()
         for number in numbers
+        if column in scored.columns
     ]
     return metrics.with_measures(metrics.confusion_by_slice(banded, keys, LABEL, slices))
 
@@ -61,21 +62,26 @@ def quality_by_stay(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
 
 
 def alert_lead_times(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From scored lines, per patient with an onset or an alert: the first line of each, and how they relate.
+    """From the scored lines of uncut charts, per patient with an onset or an alert: the first line of each.
 
-    ``outcome`` is 'early', 'at_onset' or 'late' if there are both, else 'missed' or 'false_alarm'.
+    ``outcome`` is 'early', 'at_onset' or 'late' if there are both, else 'missed' or 'false_alarm'. ``lead_lines``
+    counts lines by their ``position`` in the chart, as line numbers may have gaps.
     """
     firsts = {
-        "onset_line": f"min(IF({LABEL} = 1, {LINE}, NULL))",
-        "alert_line": f"min(IF(predicted = 1, {LINE}, NULL))",
+        f"{event}_{name}": f"min(IF({flag} = 1, {place}, NULL))"
+        for name, place in (("line", LINE), ("position", "position"))
+        for event, flag in (("onset", LABEL), ("alert", "predicted"))
     }
     patients = aggregate(hourly.where(f"{LABEL} = 1 OR predicted = 1"), keys, firsts)
     outcome = """CASE WHEN alert_line IS NULL THEN 'missed' WHEN onset_line IS NULL THEN 'false_alarm'
         WHEN alert_line < onset_line THEN 'early' WHEN alert_line = onset_line THEN 'at_onset' ELSE 'late' END"""
-    return assign(patients, {"lead_lines": "try_subtract(onset_line, alert_line)", "outcome": outcome})
+    lead = "onset_position - alert_position AS lead_lines"
+    return patients.selectExpr(*keys, "onset_line", "alert_line", lead, f"{outcome} AS outcome")
 
 
-def analyze(scored: DataFrame, nodes: DataFrame, reports: str, keys: Sequence[str] = ()) -> DataFrame:
+def analyze(
+    scored: DataFrame, nodes: DataFrame, reports: str, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Publish `quality_by_subgroup` and the feature importances of the models in ``nodes``; return the former."""
 
     def publish_subgroups() -> DataFrame:
@@ -84,8 +90,8 @@ def analyze(scored: DataFrame, nodes: DataFrame, reports: str, keys: Sequence[st
         return report
 
     importances = {
-        "split_importance": importance.split_importance(nodes, FEATURES),
-        "impurity_importance": importance.impurity_importance(nodes, FEATURES),
+        "split_importance": importance.split_importance(nodes, features),
+        "impurity_importance": importance.impurity_importance(nodes, features),
     }
     writes = [partial(tables.write_csv, report, filesystem.join(reports, name)) for name, report in importances.items()]
     return runtime.run_together(scored.sparkSession, [publish_subgroups, *writes])[0]

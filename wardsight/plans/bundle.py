@@ -17,7 +17,7 @@ from wardsight.plans.preparation import RECENT_MEAN, Preparation, condense_chart
 from wardsight.sources import filesystem, tables
 
 _MANIFEST = "manifest.json"
-_PARTS = {"cohorts": schema.COHORT_MEANS, "scaler": schema.SCALER, "trees": schema.TREE_NODES}
+_PARTS = ("cohorts", "scaler", "trees")
 
 
 class BundleError(ValueError):
@@ -34,7 +34,8 @@ class Bundle:
 
     def __post_init__(self):
         used = {feature for model in self.models.values() for feature in model.walker.features}
-        if unknown := (used - set(self.feature_names)) | (set(self.feature_names) - set(schema.FEATURES)):
+        built = schema.features_of(self.preparation.signals)
+        if unknown := (used - set(self.feature_names)) | (set(self.feature_names) - set(built)):
             raise BundleError(f"The bundle names unknown features: {', '.join(sorted(unknown))}.")
 
     @classmethod
@@ -63,7 +64,9 @@ class Bundle:
         manifest = json.loads(filesystem.read(spark, filesystem.join(folder, _MANIFEST)))
         if manifest["bytes"] != _part_sizes(spark, folder):
             raise BundleError(f"The bundle at {folder} is incomplete: its parts are not those that were saved.")
-        parts = [spark.read.schema(layout).parquet(filesystem.join(folder, name)) for name, layout in _PARTS.items()]
+        layouts = schema.cohort_means_of(manifest.get("signals", schema.SIGNALS)), schema.SCALER, schema.TREE_NODES
+        paths = (filesystem.join(folder, name) for name in _PARTS)
+        parts = [spark.read.schema(layout).parquet(path) for path, layout in zip(paths, layouts, strict=True)]
         return cls.from_tables(*parts, manifest["models"], manifest["features"], Rollup(**manifest["rollup"]))
 
     def save(self, path: str) -> None:
@@ -78,6 +81,7 @@ class Bundle:
             writes = [partial(part.write.parquet, filesystem.join(folder, name)) for name, part in parts.items()]
             runtime.run_together(spark, writes)
             manifest = {
+                "signals": self.preparation.signals,
                 "features": self.feature_names,
                 "rollup": asdict(self.preparation.rollup),
                 "models": list(self.models),
@@ -99,7 +103,8 @@ class Bundle:
 
     def features(self, charts: Series) -> DataFrame:
         """One row of model features per chart. Nothing is fitted, so no patient affects another."""
-        return self.preparation.features(condense_charts(charts, self.preparation.rollup.last_lines))
+        preparation = self.preparation
+        return preparation.features(condense_charts(charts, [preparation.rollup.last_lines], preparation.signals))
 
 
 def _part_sizes(spark: SparkSession, folder: str) -> dict[str, int]:

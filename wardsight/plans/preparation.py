@@ -11,7 +11,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from wardsight import runtime
+from wardsight import runtime, schema
 from wardsight.functions.bands import bin_right_closed
 from wardsight.functions.numbers import presence_bits
 from wardsight.operators import columns, imputation
@@ -22,11 +22,9 @@ from wardsight.operators.rollup import Rollup, condense
 from wardsight.operators.scaling import Scaler
 from wardsight.operators.series import Series, latest_or_first, rows_from_end, running_total
 from wardsight.operators.weights import labelled
-from wardsight.schema import AGE_EDGES, COHORT, FEATURES, LABEL, LINE, PATIENT, SCALED_FEATURES, SIGNALS, STATICS
+from wardsight.schema import AGE_EDGES, COHORT, FEATURES, LABEL, LINE, PATIENT, SIGNALS, STATICS
 from wardsight.sources import filesystem, tables
 
-FILLED_COLUMNS = (*SIGNALS, "age", *COHORT)
-MODELED_COLUMNS = (*FILLED_COLUMNS, "iculos", LABEL)
 RECENT_MEAN = Rollup(last_lines=10, mean_kind="plain")
 RECENT_WEIGHTED_MEAN = Rollup(last_lines=10, mean_kind="weighted")
 FOLDS = 3
@@ -62,22 +60,26 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return rows_until_onset(lines, patient_keys(lines), LINE, LABEL) if LABEL in lines.columns else lines
 
 
-def with_age_group(charts: Series) -> Series:
+def with_age_group(charts: Series, signals: Sequence[str] = SIGNALS) -> Series:
     """Narrow charts to those modeled columns that they have, and add each line's ``age_group``."""
-    kept = [*charts.segment_keys, LINE, *MODELED_COLUMNS]
+    kept = [*charts.segment_keys, LINE, *signals, "age", *STATICS]
     age_group = {"age_group": bin_right_closed("age", AGE_EDGES)}
     return charts.transform(lambda lines: assign(columns.keep_columns(lines, kept), age_group))
 
 
-def _fill_within_patients(charts: Series) -> DataFrame:
-    modeled = with_age_group(charts)
-    present = [name for name in MODELED_COLUMNS if name in modeled.segmented.columns]
-    filled = imputation.two_way_fill(modeled, [name for name in present if name in FILLED_COLUMNS])
+def _fill_within_patients(charts: Series, signals: Sequence[str] = SIGNALS) -> DataFrame:
+    modeled = with_age_group(charts, signals)
+    present = [name for name in (*signals, "age", *STATICS) if name in modeled.segmented.columns]
+    filled = imputation.two_way_fill(modeled, [name for name in present if name not in ("iculos", LABEL)])
     return filled.rows.selectExpr(*charts.keys, LINE, *present)
 
 
-def _signals_of(lines: DataFrame) -> list[str]:
-    return columns.other_columns(lines, [*patient_keys(lines), LINE, "age", *STATICS])
+def _signals_of(rows: DataFrame) -> tuple[str, ...]:
+    return schema.measurements_among(rows.columns)
+
+
+def _fit_scaler(patients: DataFrame) -> Scaler:
+    return Scaler.fit(patients, (*_signals_of(patients), "iculos_scaled"))
 
 
 def prepare_training_lines(charts: Series, output: str) -> DataFrame:
@@ -91,25 +93,34 @@ def prepare_training_lines(charts: Series, output: str) -> DataFrame:
 
 def prepare_lines(charts: Series, cohort_means: DataFrame) -> DataFrame:
     """Fill charts within each patient and then from cohort means that were fitted elsewhere."""
-    filled = _fill_within_patients(charts)
+    filled = _fill_within_patients(charts, _signals_of(cohort_means))
     means = runtime.broadcast_if_small(columns.finite_only(cohort_means))
     return imputation.fill_from_cohorts(filled, means, COHORT, _signals_of(filled))
 
 
-def condense_charts(charts: Series, last_lines: int = RECENT_MEAN.last_lines) -> DataFrame:
-    """Fill charts within each patient and `condense` them to a few *stretches* each, in one sorted pass."""
-    sweeps = {name: latest_or_first(name) for name in (*SIGNALS, *COHORT)} | {"from_end": rows_from_end()}
-    return condense(with_age_group(charts).sweep(sweeps), last_lines, COHORT, STATICS, SIGNALS)
+def condense_charts(
+    charts: Series, last_lines: Sequence[int] = (RECENT_MEAN.last_lines,), signals: Sequence[str] = SIGNALS
+) -> DataFrame:
+    """Fill charts within each patient and `condense` them to a few *stretches* each, in one sorted pass.
 
+    The stretches can be rolled up over all lines or any number of ``last_lines``. All later steps work on the
+    ``signals`` that they find in them.
+    """
+    sweeps = {name: latest_or_first(name) for name in (*signals, *COHORT)} | {"from_end": rows_from_end()}
+    return condense(with_age_group(charts, signals).sweep(sweeps), last_lines, COHORT, STATICS, signals)
 
-def stored_stretches(lines: DataFrame) -> DataFrame:
-    """Cut and condense ``lines``, and checkpoint the result for the several passes that fitting takes."""
-    return runtime.checkpoint(condense_charts(cut_charts(lines)))
+
+def stored_stretches(lines: DataFrame, last_lines: Sequence[int] = (), signals: Sequence[str] = SIGNALS) -> DataFrame:
+    """Cut and condense ``lines``, and checkpoint the result for the several passes that fitting takes.
+
+    Beside ``last_lines``, they always serve the standard roll-up, by which `outcomes` are defined.
+    """
+    return runtime.checkpoint(condense_charts(cut_charts(lines), (RECENT_MEAN.last_lines, *last_lines), signals))
 
 
 def cohort_means(stretches: DataFrame) -> DataFrame:
     """Each signal's mean per age group and gender. It is a mean over lines, so long stays weigh more."""
-    return imputation.fit_cohort_means(stretches, COHORT, SIGNALS, weight="line_count")
+    return imputation.fit_cohort_means(stretches, COHORT, _signals_of(stretches), weight="line_count")
 
 
 def _fill_values(stretches: DataFrame) -> DataFrame:
@@ -118,8 +129,8 @@ def _fill_values(stretches: DataFrame) -> DataFrame:
 
 def roll_up(stretches: DataFrame, means: DataFrame, rollup: Rollup = RECENT_MEAN) -> DataFrame:
     """One unscaled row per patient, with signals that were never measured taken from the cohort ``means``."""
-    filled = imputation.fill_from_cohorts(stretches, means, COHORT, SIGNALS)
-    patients = rollup.apply(filled, patient_keys(stretches), STATICS, SIGNALS, weight="line_count")
+    filled = imputation.fill_from_cohorts(stretches, means, COHORT, _signals_of(stretches))
+    patients = rollup.apply(filled, patient_keys(stretches), STATICS, _signals_of(stretches), weight="line_count")
     # The stay is scaled as a copy, because reports slice by its raw value.
     return assign(patients, {"iculos_scaled": "CAST(iculos AS DOUBLE)"})
 
@@ -136,7 +147,7 @@ class Preparation:
     def fit(cls, stretches: DataFrame, rollup: Rollup = RECENT_MEAN) -> Self:
         """Fit the cohort means and then the scaler. ``stretches`` is read twice, so it should be stored."""
         means = _fill_values(stretches)
-        return cls(means, Scaler.fit(roll_up(stretches, means, rollup), SCALED_FEATURES), rollup)
+        return cls(means, _fit_scaler(roll_up(stretches, means, rollup)), rollup)
 
     @classmethod
     def from_tables(cls, means: DataFrame, scaler: DataFrame, rollup: Rollup = RECENT_MEAN) -> Self:
@@ -145,25 +156,32 @@ class Preparation:
             means.sparkSession,
             [
                 partial(runtime.broadcast_if_small, columns.finite_only(means)),
-                partial(Scaler.from_table, scaler, SCALED_FEATURES),
+                partial(Scaler.from_table, scaler, (*_signals_of(means), "iculos_scaled")),
             ],
         )
         return cls(lookup, statistics, rollup)
 
+    @property
+    def signals(self) -> tuple[str, ...]:
+        """The measurements that it turns into features."""
+        return _signals_of(self.cohort_means)
+
     def features(self, stretches: DataFrame) -> DataFrame:
         """One row per patient: keys, cohort, raw stay and label, then the scaled features."""
         return self.scaler.apply(roll_up(stretches, self.cohort_means, self.rollup)).drop("line_count")
 
 
-def fit_features(charts: Series, rollup: Rollup = RECENT_MEAN, training: str = "true") -> tuple[Preparation, DataFrame]:
+def fit_features(
+    charts: Series, rollup: Rollup = RECENT_MEAN, training: str = "true", signals: Sequence[str] = SIGNALS
+) -> tuple[Preparation, DataFrame]:
     """Fit a preparation on the charts that meet the SQL condition ``training``, and apply it to all of them.
 
     The features are read from a checkpoint with one row per patient, so using them again is cheap.
     """
-    stretches = runtime.checkpoint(condense_charts(charts, rollup.last_lines))
+    stretches = runtime.checkpoint(condense_charts(charts, [rollup.last_lines], signals))
     means = _fill_values(stretches.where(training))
     patients = runtime.checkpoint(roll_up(stretches, means, rollup).drop("line_count"))
-    scaler = Scaler.fit(patients.where(training), SCALED_FEATURES)
+    scaler = _fit_scaler(patients.where(training))
     return Preparation(means, scaler, rollup), scaler.apply(patients)
 
 

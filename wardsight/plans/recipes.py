@@ -1,6 +1,8 @@
 """The standard sepsis models, and the grids in which their settings are searched."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from typing import Self
 
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.boosting import Boosting
@@ -9,7 +11,7 @@ from wardsight.learners.task import LearningTask
 from wardsight.learners.validation import Estimator, Grid
 from wardsight.operators.rollup import Rollup
 from wardsight.plans.preparation import RECENT_MEAN, RECENT_WEIGHTED_MEAN
-from wardsight.schema import AGE_GROUPS, COHORT, FEATURES, LABEL, PATIENT, SIGNALS
+from wardsight.schema import AGE_GROUPS, COHORT, FEATURES, LABEL, MEASUREMENTS, PATIENT, SIGNALS, measurements_among
 
 # Where a learner needs a number for a null, a z-score gets the training mean and a cohort column its own code.
 SEPSIS = LearningTask(
@@ -26,6 +28,20 @@ class Recipe:
     rollup: Rollup = RECENT_MEAN
     task: LearningTask = SEPSIS
 
+    @property
+    def signals(self) -> tuple[str, ...]:
+        """The measurements among its features."""
+        return measurements_among(self.task.features)
+
+    def with_signals(self, signals: Iterable[str]) -> Self:
+        """The same recipe on other measurements. Names that are none are ignored."""
+        others = (name for name in self.task.features if name not in MEASUREMENTS)
+        return replace(self, task=replace(self.task, features=(*measurements_among(signals), *others)))
+
+    def with_last_lines(self, last_lines: int) -> Self:
+        """The same recipe over so many of each chart's last lines, or all for 0."""
+        return replace(self, rollup=replace(self.rollup, last_lines=last_lines))
+
 
 # The settings of the five standard models.
 RECIPES = {

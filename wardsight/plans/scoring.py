@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight import runtime, schema
-from wardsight.functions.numbers import presence_bits
-from wardsight.operators.columns import aggregate, assign
+from wardsight.functions.numbers import double, presence_bits
+from wardsight.learners.shapley import Explainer
+from wardsight.operators.columns import aggregate, as_doubles, as_literals, assign
 from wardsight.operators.imputation import fill_from_cohorts
 from wardsight.operators.ranking import number_by_numeric_id
 from wardsight.operators.rollup import trailing
@@ -13,7 +14,7 @@ from wardsight.operators.series import Series, join_per_key, latest_or_first, ru
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle, BundleError
 from wardsight.plans.preparation import cut_charts, with_age_group
-from wardsight.schema import COHORT, LABEL, LINE, PATIENT, SIGNALS
+from wardsight.schema import COHORT, LABEL, LINE, PATIENT
 from wardsight.sources import filesystem, tables
 
 
@@ -30,27 +31,44 @@ def score_with_every_model(features: DataFrame, bundle: Bundle) -> DataFrame:
     return features.withColumns(scores).selectExpr(*features.columns, stacked)
 
 
-def export_predictions(predictions: DataFrame, group: str, path: str) -> DataFrame:
+def explain_scores(charts: Series, bundle: Bundle, kind: str | None = None) -> DataFrame:
+    """One row per chart and ``feature``: its ``amount``, and its Shapley ``contribution`` to the model's score.
+
+    A chart's contributions add up to its score less the ``base_score``, which is the score when nothing is known.
+    """
+    features, names = bundle.features(charts), bundle.feature_names
+    explainer = Explainer(bundle.model(kind), names)
+    explained = features.withColumn("shares", explainer.contributions(features.sparkSession))
+    return explained.selectExpr(
+        *charts.keys,
+        f"inline(arrays_zip({as_literals(names)}, {as_doubles(names)}, shares)) AS (feature, amount, contribution)",
+        f"{double(explainer.base_score)} AS base_score",
+    )
+
+
+def export_predictions(predictions: DataFrame, group: str, path: str, single_file: bool = False) -> DataFrame:
     """Publish ``id`` and ``prediction`` as one CSV table per ``group``, in numeric id order.
 
-    Returns them with their ``row_no`` in that order.
+    A large table is several part files, unless ``single_file`` is set. Returns the rows with their ``row_no``.
     """
     stored = runtime.checkpoint(predictions.select(group, "id", "prediction"))
     numbered = runtime.checkpoint(number_by_numeric_id(stored, [group], "id").select(*stored.columns, "row_no"))
-    tables.write_csv(numbered, path, split_by=group, order_by="row_no")
+    tables.write_csv(numbered, path, split_by=group, order_by="row_no", single_file=single_file)
     return numbered
 
 
-def publish_folder_predictions(scored: DataFrame, output: str) -> DataFrame:
+def publish_folder_predictions(scored: DataFrame, output: str, single_file: bool = False) -> DataFrame:
     """`export_predictions` for scored chart files, as the table ``predictions``."""
     predictions = scored.withColumnsRenamed({PATIENT: "id", "predicted": "prediction"})
-    return export_predictions(predictions, "folder", filesystem.join(output, "predictions"))
+    return export_predictions(predictions, "folder", filesystem.join(output, "predictions"), single_file)
 
 
-def score_folders(files: DataFrame, bundle: Bundle, output: str, kind: str | None = None) -> DataFrame:
+def score_folders(
+    files: DataFrame, bundle: Bundle, output: str, kind: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Predict every chart file that has a usable line, and publish each folder's ``predictions``."""
     charts = cut_charts(ingest.read_lines(files, output))
-    return publish_folder_predictions(score_charts(charts, bundle, kind), output)
+    return publish_folder_predictions(score_charts(charts, bundle, kind), output, single_file)
 
 
 def hourly_features(charts: Series, bundle: Bundle) -> DataFrame:
@@ -60,35 +78,36 @@ def hourly_features(charts: Series, bundle: Bundle) -> DataFrame:
     chart so far gives what filling the whole chart gives; until then the column is null on every line. So
     one fill, one note of what has been seen and one trailing window are enough.
     """
-    preparation = bundle.preparation
+    preparation, signals = bundle.preparation, bundle.preparation.signals
     if preparation.rollup.mean_kind != "plain" or preparation.rollup.last_lines < 1:
         raise BundleError("Hourly features need a bundle that takes the plain mean of a fixed number of lines.")
-    fillable = (*SIGNALS, *COHORT)
+    fillable = (*signals, *COHORT)
     sweeps = {name: latest_or_first(name) for name in fillable}
     sweeps |= {"position": running_total(), "seen": running_bits(presence_bits(fillable))}
-    filled = with_age_group(charts).sweep(sweeps).rows
+    filled = with_age_group(charts, signals).sweep(sweeps).rows
 
-    own_and_blank = {f"{signal}_own": signal for signal in SIGNALS} | dict.fromkeys(SIGNALS, "CAST(NULL AS DOUBLE)")
-    borrowed = fill_from_cohorts(assign(filled, own_and_blank), preparation.cohort_means, COHORT, SIGNALS)
+    own_and_blank = {f"{signal}_own": signal for signal in signals} | dict.fromkeys(signals, "CAST(NULL AS DOUBLE)")
+    borrowed = fill_from_cohorts(assign(filled, own_and_blank), preparation.cohort_means, COHORT, signals)
     windows = {name: f"max({name})" for name in (*COHORT, "iculos")} | {"recent_lines": "count(*)"}
-    for signal in SIGNALS:
+    for signal in signals:
         windows |= {signal: f"avg({signal})", f"{signal}_own": f"sum({signal}_own)"}
     recent = trailing(borrowed, charts.keys, "position", preparation.rollup.last_lines, windows)
 
     seen = {f"{name}_so_far": f"getbit(seen, {place}) = 1" for place, name in enumerate(fillable)}
     cohort_seen = " AND ".join(f"{name}_so_far" for name in COHORT)
     known = {name: f"IF({name}_so_far, {name}, NULL)" for name in COHORT} | {"iculos_scaled": "CAST(iculos AS DOUBLE)"}
-    for name in SIGNALS:
+    for name in signals:
         known[name] = f"CASE WHEN {name}_so_far THEN {name}_own / recent_lines WHEN {cohort_seen} THEN {name} END"
     features = assign(assign(recent, seen), known)
-    return preparation.scaler.apply(features.selectExpr(*charts.keys, LINE, LABEL, *schema.FEATURES))
+    features = features.selectExpr(*charts.keys, LINE, "position", LABEL, *schema.features_of(signals))
+    return preparation.scaler.apply(features)
 
 
 def hourly_risk(charts: Series, bundle: Bundle, kind: str | None = None) -> DataFrame:
     """Score every line by what was known then, and mark each patient's ``first_alert``."""
     keys = list(charts.keys)
     scored = bundle.model(kind).transform(hourly_features(charts, bundle))
-    scored = runtime.stage(scored.select(*keys, LINE, LABEL, "score", "predicted"))
+    scored = runtime.stage(scored.select(*keys, LINE, "position", LABEL, "score", "predicted"))
     alerts = aggregate(scored.where("predicted = 1"), keys, {"alert_line": f"min({LINE})"})
     marked = join_per_key(scored, alerts, keys, LINE)
     return marked.select(*scored.columns, F.col(LINE).eqNullSafe(F.col("alert_line")).alias("first_alert"))

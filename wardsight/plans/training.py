@@ -8,11 +8,11 @@ from itertools import product
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardsight import runtime, schema
+from wardsight import runtime
 from wardsight.learners import importance
 from wardsight.learners.refit import refit_leaves
 from wardsight.operators import metrics
-from wardsight.operators.columns import finite_only, union_tables
+from wardsight.operators.columns import finite_only
 from wardsight.operators.ranking import rank_report
 from wardsight.operators.series import Series
 from wardsight.operators.weights import labelled
@@ -35,7 +35,7 @@ def fit_bundle(charts: Series, recipes: Sequence[Recipe], training: str = "true"
         raise ValueError("The models of one bundle must share their roll-up and features.")
     if len({recipe.estimator.kind for recipe in recipes}) < len(recipes):
         raise ValueError("A bundle holds at most one model of each kind.")
-    preparation, features = fit_features(charts, first.rollup, training)
+    preparation, features = fit_features(charts, first.rollup, training, first.signals)
     patients = labelled(features.where(training), LABEL)
     models = runtime.run_together(
         features.sparkSession, [partial(recipe.estimator.fit, patients, first.task) for recipe in recipes]
@@ -43,7 +43,7 @@ def fit_bundle(charts: Series, recipes: Sequence[Recipe], training: str = "true"
     return Bundle(preparation, first.task.features, {model.kind: model for model in models}), features
 
 
-def _save_and_reload(bundle: Bundle, output: str) -> Bundle:
+def save_and_reload(bundle: Bundle, output: str) -> Bundle:
     """Publish ``bundle``. Going on with the stored copy proves that it is usable."""
     path = filesystem.join(output, "bundle")
     bundle.save(path)
@@ -51,12 +51,12 @@ def _save_and_reload(bundle: Bundle, output: str) -> Bundle:
 
 
 def _stored_cut_charts(train_lines: DataFrame, test_lines: DataFrame, output: str) -> Series:
-    """Both data sets, cut at onset and kept in ``output``, where a restarted job finds them."""
+    """Both data sets, cut at onset and kept in ``output``, where a job restarted on the same data finds them."""
     spark = train_lines.sparkSession
 
     def ensure(name: str, lines: DataFrame) -> DataFrame:
         path = filesystem.join(output, f"cut_{name}")
-        return tables.materialize_once(spark, path, lambda: finite_only(kept_lines(lines)))[0]
+        return tables.materialize_once(lines, path, lambda source: finite_only(kept_lines(source)))[0]
 
     stored = runtime.run_together(spark, [partial(ensure, "train", train_lines), partial(ensure, "test", test_lines)])
     return whole_charts(both_data_sets(*stored))
@@ -65,7 +65,7 @@ def _stored_cut_charts(train_lines: DataFrame, test_lines: DataFrame, output: st
 def _train_and_publish(charts: Series, recipe: Recipe, output: str, source: str) -> tuple[Bundle, DataFrame]:
     """The shared end of the training jobs. The column ``source`` tells 'train' charts from 'test' and other ones."""
     fitted, features = fit_bundle(charts, [recipe], training=f"{source} = 'train'")
-    bundle = _save_and_reload(fitted, output)
+    bundle = save_and_reload(fitted, output)
     scored = runtime.checkpoint(bundle.model().transform(features))
     reports = {"metrics": analysis.quality(scored, [source]), "scored_test": scored.where(f"{source} = 'test'")}
     writes = [partial(tables.write_csv, report, filesystem.join(output, name)) for name, report in reports.items()]
@@ -88,14 +88,12 @@ def train_from_folders(files: DataFrame, output: str, recipe: Recipe = RECIPES["
     the `analysis.analyze` reports for folder 'test', and the ``predictions`` of each held-out folder.
     """
     spark = files.sparkSession
-    merged = [folder.lines for folder in ingest.merge_once(files, output)]
-    lines = union_tables([runtime.local_frame(spark, [], schema.MERGED_LINES), *merged])
-    bundle, scored = _train_and_publish(whole_charts(lines), recipe, output, "folder")
-    held_out = scored.where("folder != 'train'")
+    bundle, scored = _train_and_publish(whole_charts(ingest.merge_once(files, output).lines), recipe, output, "folder")
+    held_out, names = scored.where("folder != 'train'"), bundle.feature_names
     runtime.run_together(
         spark,
         [
-            partial(analysis.analyze, scored.where("folder = 'test'"), bundle.nodes(spark), output),
+            partial(analysis.analyze, scored.where("folder = 'test'"), bundle.nodes(spark), output, (), names),
             partial(publish_folder_predictions, held_out, output),
         ],
     )
@@ -124,7 +122,7 @@ def compare_learners(
 
 def rank_features(train_lines: DataFrame, output: str, recipes: Sequence[Recipe]) -> DataFrame:
     """Train models, save them as ``bundle``, and give the impurity importances of the saved ones."""
-    bundle = _save_and_reload(fit_bundle(cut_charts(train_lines), recipes)[0], output)
+    bundle = save_and_reload(fit_bundle(cut_charts(train_lines), recipes)[0], output)
     return importance.impurity_importance(bundle.nodes(train_lines.sparkSession), bundle.feature_names)
 
 

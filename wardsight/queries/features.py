@@ -9,7 +9,7 @@ from wardsight.operators import weights
 from wardsight.operators.columns import aggregate_to_rows, finite_only, union_tables
 from wardsight.operators.rollup import Rollup, last_n
 from wardsight.operators.scaling import scaling_statistics
-from wardsight.plans import analysis, preparation
+from wardsight.plans import analysis, preparation, selection
 from wardsight.plans.bundle import Bundle
 from wardsight.plans.preparation import RECENT_MEAN, RECENT_WEIGHTED_MEAN, Preparation, cut_charts
 from wardsight.schema import COHORT, LABEL, LINE, PATIENT, SCALED_FEATURES, SIGNALS
@@ -59,6 +59,12 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.drop("features")
 
 
+def relevant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both data sets' features over the last five lines, from the measurements that most training patients have."""
+    train, test = table(spark, data_dir, "train_hours"), table(spark, data_dir, "test_hours")
+    return selection.chosen_features(train, test, last_lines=5)
+
+
 def saved_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the test patients by the saved fill values and scaler."""
     saved = Preparation.from_tables(table(spark, data_dir, "saved_cohorts"), table(spark, data_dir, "saved_scaler"))

@@ -67,10 +67,12 @@ FROM (SELECT a.name AS column_a, b.name AS column_b, cells[a.place] AS x, cells[
       LEFT JOIN (SELECT [{each("{0}::DOUBLE", CHART_COLUMNS)}] AS cells FROM ({TRAIN_LINES_SQL})) ON true)
 GROUP BY column_a, column_b"""
 
+_DIAGONAL = "{{column_name: '{0}', other: '{0}', correlation: IF(min({0}) < max({0}), 1, NULL)}}"
 CORRELATION_MATRIX_SQL = f"""
-SELECT column_name, {each("IF(column_name = '{0}', 1, max(correlation) FILTER (other = '{0}')) AS {0}", CHART_COLUMNS)}
+SELECT column_name, {each("max(correlation) FILTER (other = '{0}') AS {0}", CHART_COLUMNS)}
 FROM (SELECT unnest([column_a, column_b]) AS column_name, unnest([column_b, column_a]) AS other, correlation
-      FROM ({CORRELATION_PAIRS_SQL}))
+      FROM ({CORRELATION_PAIRS_SQL})
+      UNION ALL SELECT unnest([{each(_DIAGONAL, CHART_COLUMNS)}], recursive := true) FROM ({TRAIN_LINES_SQL}))
 GROUP BY column_name"""
 
 PATIENT_OBSERVATION_COUNTS_SQL = f"""

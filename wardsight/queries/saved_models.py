@@ -10,7 +10,7 @@ from wardsight.operators.series import Series
 from wardsight.operators.weights import labelled
 from wardsight.plans import analysis, scoring, training, updates
 from wardsight.plans.bundle import Bundle
-from wardsight.plans.preparation import cut_charts
+from wardsight.plans.preparation import cut_charts, whole_charts
 from wardsight.runtime import checkpoint, scratch_path
 from wardsight.schema import FEATURES, LABEL, PATIENT
 from wardsight.sources import tables
@@ -68,12 +68,19 @@ def f1_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosting model's score for every hour of the cut test charts, from what was known by then."""
-    return scoring.hourly_risk(_test_charts(spark, data_dir), saved_bundle(spark, data_dir, "boosting"))
+    bundle = saved_bundle(spark, data_dir, "boosting")
+    return scoring.hourly_risk(_test_charts(spark, data_dir), bundle).drop("position")
 
 
 def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test patient with sepsis or an alert, by how many lines the first alert came before the onset."""
-    return analysis.alert_lead_times(hourly_risk_backtest(spark, data_dir), [PATIENT])
+    charts = whole_charts(table(spark, data_dir, "test_hours"))
+    return analysis.alert_lead_times(scoring.hourly_risk(charts, saved_bundle(spark, data_dir, "boosting")), [PATIENT])
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test patient's boosting score, split into the Shapley contributions of the features."""
+    return scoring.explain_scores(_test_charts(spark, data_dir), saved_bundle(spark, data_dir, "boosting"))
 
 
 def rescore_changed_patients(spark: SparkSession, data_dir: str) -> DataFrame:

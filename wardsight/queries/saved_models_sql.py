@@ -79,32 +79,39 @@ _NEIGHBOURS = """last_value({0} IGNORE NULLS) OVER so_far AS {0}_earlier,
     last_value({0} IGNORE NULLS) OVER from_here AS {0}_later,
     min(IF({0} IS NULL, NULL, line_no)) OVER from_here AS {0}_later_line"""
 _KNOWN_THEN = "coalesce(past.{0}_earlier, IF(past.{0}_later_line <= present.line_no, past.{0}_later, NULL)) AS {0}"
-_CHARTS_SO_FAR = f"""
+
+
+def _hourly_scores(charts: str) -> str:
+    """The boosting score of every line, from its chart up to there."""
+    so_far = f"""
     WITH lines AS MATERIALIZED (
         SELECT patient_id, line_no, iculos, sepsis_label, row_number() OVER chart AS place, {each(_NEIGHBOURS, _FILLED)}
-        FROM (SELECT *, {AGE_GROUP_SQL} AS age_group FROM ({lines_sql.CUT_TEST_LINES_SQL})) {lines_sql.windows()}
+        FROM (SELECT *, {AGE_GROUP_SQL} AS age_group FROM ({charts})) {lines_sql.windows()}
     )
     SELECT patient_id, present.line_no, present.sepsis_label, past.iculos, {each(_KNOWN_THEN, _FILLED)}
     FROM (SELECT patient_id, line_no, sepsis_label, place - unnest(range(10)) AS place FROM lines) present
     JOIN lines past USING (patient_id, place)"""
-_HOURLY_MEANS = f"""
+    means = f"""
     SELECT patient_id, line_no, sepsis_label, {each("max({0}) AS {0}", ("age_group", "gender", "iculos"))},
            {each("avg({0}) AS {0}", SIGNALS)}
-    FROM ({lines_sql.filled_from_cohorts(_CHARTS_SO_FAR, lines_sql.SAVED_COHORTS_SQL)})
+    FROM ({lines_sql.filled_from_cohorts(so_far, lines_sql.SAVED_COHORTS_SQL)})
     GROUP BY patient_id, line_no, sepsis_label"""
+    return scores(scaled(means, "FROM saved_scaler", "patient_id, line_no"), "patient_id, line_no, sepsis_label")
+
 
 HOURLY_RISK_SQL = f"""
 SELECT * EXCLUDE (model_name), predicted = 1 AND sum(predicted) OVER so_far = 1 AS first_alert
-FROM ({scores(scaled(_HOURLY_MEANS, "FROM saved_scaler", "patient_id, line_no"), "patient_id, line_no, sepsis_label")})
-{lines_sql.windows()}"""
+FROM ({_hourly_scores(lines_sql.CUT_TEST_LINES_SQL)}) {lines_sql.windows()}"""
 
 ALERT_LEAD_TIMES_SQL = f"""
-SELECT *, onset_line - alert_line AS lead_lines,
-       coalesce(['late', 'at_onset', 'early'][sign(lead_lines) + 2],
-                IF(alert_line IS NULL, 'missed', 'false_alarm')) AS outcome
+SELECT *, coalesce(['late', 'at_onset', 'early'][sign(lead_lines) + 2],
+                   IF(alert_line IS NULL, 'missed', 'false_alarm')) AS outcome
 FROM (SELECT patient_id, min(line_no) FILTER (sepsis_label = 1) AS onset_line,
-             max(line_no) FILTER (first_alert) AS alert_line
-      FROM ({HOURLY_RISK_SQL}) GROUP BY patient_id)
+             min(line_no) FILTER (predicted = 1) AS alert_line,
+             min(place) FILTER (sepsis_label = 1) - min(place) FILTER (predicted = 1) AS lead_lines
+      FROM (SELECT *, row_number() OVER chart AS place
+            FROM ({_hourly_scores(lines_sql.TEST_LINES_SQL)}) {lines_sql.windows()})
+      GROUP BY patient_id)
 WHERE coalesce(onset_line, alert_line) IS NOT NULL"""
 
 RESCORED_PATIENTS_SQL = f"""

@@ -1,5 +1,7 @@
 """The columns of a chart, their roles in the models, and the schemas of the input tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -77,6 +79,21 @@ def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def measurements_among(names: Iterable[str]) -> tuple[str, ...]:
+    """Those of the names that are `MEASUREMENTS`, in table order."""
+    return tuple(filter(set(names).__contains__, MEASUREMENTS))
+
+
+def features_of(signals: Iterable[str]) -> tuple[str, ...]:
+    """The features of a model of these signals."""
+    return (*signals, "iculos_scaled", *COHORT)
+
+
+def cohort_means_of(signals: Iterable[str]) -> StructType:
+    """The schema of the fill values of these signals."""
+    return struct(age_group=INT, gender=INT, **dict.fromkeys(signals, DOUBLE))
+
+
 CHART_TYPES = dict.fromkeys(CHART_COLUMNS, DOUBLE) | {"gender": INT, "iculos": LONG, LABEL: INT}
 
 CHART_LINES = struct(patient_id=TEXT, line_no=LONG, **CHART_TYPES)
@@ -96,7 +113,7 @@ SCORED_PATIENTS = struct(
     **dict.fromkeys(SCALED_FEATURES, DOUBLE),
     predicted=INT,
 )
-COHORT_MEANS = struct(age_group=INT, gender=INT, **dict.fromkeys(SIGNALS, DOUBLE))
+COHORT_MEANS = cohort_means_of(SIGNALS)
 SCALER = struct(feature=TEXT, center=DOUBLE, spread=DOUBLE)
 TREE_NODES = struct(
     model_name=TEXT,
