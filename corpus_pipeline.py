@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wardsight.llm import line_dedup, near_duplicates, packing, quality, toxicity
 from wardsight.llm.chunks import tokenizer_file
-from wardsight.llm.frames import WORD_CHARACTER, store
+from wardsight.llm.frames import WORD_CHARACTER
 from wardsight.llm.queries import BYTE_PAIR_MODEL, END_ID, table
-from wardsight.runtime import spread
+from wardsight.runtime import scratch_path, scratch_scope, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to ``documents``, writing each result to the shared folder and reading it for the next."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
