@@ -98,7 +98,8 @@ def test_all_five_alert_outcomes_and_leads_across_gaps(spark):
 
 
 def test_the_diagonal_is_null_for_constant_and_empty_columns(spark):
-    rows = spark.createDataFrame([(1, 1, 0.1, None), (2, 3, 0.1, None), (3, 2, 0.1, None)], "a int, b int, c double, d int")
+    values = [(1, 1, 0.1, None), (2, 3, 0.1, None), (3, 2, 0.1, None)]
+    rows = spark.createDataFrame(values, "a int, b int, c double, d int")
     assert rows_of(correlation_matrix(rows, rows.columns)) == [
         ("a", 1.0, pytest.approx(0.5), None, None),
         ("b", pytest.approx(0.5), 1.0, None, None),
@@ -176,7 +177,8 @@ def test_run_disagreement(result_of, judged):
     expected = {}
     for (a, of_a), (b, of_b) in combinations(judged.groupby("run_name"), 2):
         both = of_a.merge(of_b, on="patient_id")
-        hits = Counter(zip(both.predicted_x == both.sepsis_label_x, both.predicted_y == both.sepsis_label_y, strict=True))
+        right = both.predicted_x == both.sepsis_label_x, both.predicted_y == both.sepsis_label_y
+        hits = Counter(zip(*right, strict=True))
         f1 = 2 * (both.predicted_x @ both.sepsis_label_x) / max((both.predicted_x + both.sepsis_label_x).sum(), 1)
         if len(both):
             expected[a, b] = {"patients": len(both), "only_a_right": hits[1, 0], "both_wrong": hits[0, 0], "f1_a": f1}
@@ -254,7 +256,8 @@ def test_the_written_reports_describe_the_cut_lines(spark, odd_dir, train, tmp_p
     values = train[list(CHART_COLUMNS)]
     summary = pd.DataFrame({"non_null": values.count(), "mean": values.mean(), "maximum": values.max()})
     assert_close(report("column_summary", "column_name"), summary)
-    assert report("correlations", "column_a", "column_b").correlation["sbp", "hr"] == pytest.approx(train.sbp.corr(train.hr))
+    correlations = report("correlations", "column_a", "column_b").correlation
+    assert correlations["sbp", "hr"] == pytest.approx(train.sbp.corr(train.hr))
     frequencies = report("signal_histograms", "chart", "group_value").frequency
     assert frequencies["hr", 0].sum() == train.hr[train.sepsis_label == 0].count()
     assert frequencies["hr", 1].sum() == train.hr[train.sepsis_label == 1].count()

@@ -217,7 +217,8 @@ def test_a_recipe_takes_over_the_settings_that_won_a_search(spark, odd_dir, tmp_
 def test_a_model_of_other_signals_over_five_lines_is_tuned_trained_saved_and_used(spark, sample_dir, tmp_path):
     train, test = table(spark, sample_dir, "train_hours"), table(spark, sample_dir, "test_hours")
     tuning.tune(train, tmp_path, QUICK_GRIDS[0], ["platelets", "potassium", "shoe_size"], [5])
-    scored = training.train_and_evaluate(train, test, tmp_path, tuning.with_best_settings(spark, QUICK_RECIPES[0], tmp_path))
+    recipe = tuning.with_best_settings(spark, QUICK_RECIPES[0], tmp_path)
+    scored = training.train_and_evaluate(train, test, tmp_path, recipe)
     loaded = Bundle.load(spark, tmp_path / "bundle")
     assert loaded.feature_names == ("potassium", "platelets", "iculos_scaled", "age_group", "gender")
     assert loaded.preparation.rollup.last_lines == 5
@@ -233,7 +234,8 @@ def test_tuning_training_and_scoring_publish_one_ordered_file(request, spark, tm
     assert tables.read_csv(spark, tmp_path / "candidates").count() == 4
     [file] = tmp_path.glob("predictions/*/*.csv")
     with file.open(newline="") as text:
-        assert list(csv.reader(text)) == [["id", "prediction"], *([row.patient_id, str(row.predicted)] for row in scored)]
+        header, *lines = csv.reader(text)
+    assert (header, lines) == (["id", "prediction"], [[row.patient_id, str(row.predicted)] for row in scored])
 
 
 def test_the_published_vectors_hold_the_features_in_order_and_nothing_else(spark, odd_dir, tmp_path):

@@ -159,7 +159,8 @@ def test_every_split_of_every_tree_is_the_best_on_that_trees_own_gradients(rows,
 
 def test_the_number_of_bins_is_a_setting(spark):
     rows = spark.range(1000).selectExpr("id", "double(id) AS x", "int(id >= 370) AS label")
-    models = [Boosting(1, 1, positive_weight=1, bins=n).fit(rows, LearningTask("id", "label", ("x",))) for n in (2, 500)]
+    task = LearningTask("id", "label", ("x",))
+    models = [Boosting(trees=1, max_depth=1, positive_weight=1, bins=bins).fit(rows, task) for bins in (2, 500)]
     assert [trees_of(model)[0][0].threshold for model in models] == pytest.approx([500, 370], abs=2)
 
 

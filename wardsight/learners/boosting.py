@@ -159,8 +159,8 @@ class GrowingTrees(Learner):
         rows = np.arange(codes.shape[1])
         roots = np.flatnonzero(self.nodes["is_root"] & among).reshape(-1, self.model_count, 1)
         node = roots.repeat(len(rows), axis=2)
-        offsets, left_child = self.nodes["feature"].astype(np.intp) * len(rows), self.nodes["left_child"].astype(np.intp)
-        goes_right = self._goes_right()
+        offsets = self.nodes["feature"].astype(np.intp) * len(rows)
+        left_child, goes_right = self.nodes["left_child"].astype(np.intp), self._goes_right()
         for _ in range(levels):
             code = codes.take(offsets.take(node) + rows)
             node = left_child.take(node) + goes_right.take(node * goes_right.shape[1] + code)

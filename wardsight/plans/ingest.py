@@ -80,7 +80,8 @@ def merge_once(files: DataFrame, output: str, folders: Iterable[str] | None = No
         with tables.new_version(spark, path) as version:
             _merge_folders(charts, compared.where("built").select(*_FOLDERS.names), version)
     wanted = runtime.broadcast_if_small(compared.select("folder"))
-    return Merged(stored("lines", schema.MERGED_LINES).join(wanted, "folder", "semi"), compared.select("folder", "built"))
+    lines = stored("lines", schema.MERGED_LINES).join(wanted, "folder", "semi")
+    return Merged(lines, compared.select("folder", "built"))
 
 
 def _merge_folders(charts: DataFrame, folders: DataFrame, version: str) -> None:
