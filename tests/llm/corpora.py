@@ -24,10 +24,10 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "  two  words   ",
-    "Ünïcode ÄÖ straße 日本語 😀 no break em \u0085 end　 x",
+    "Ünïcode ÄÖ straße 日本語 😀 no\u00a0break\u2003em \u0085 end\u3000 x",
     "tabs\tand\r\nline\n\nbreaks \n here\n",
     "a marker ▁ in▁the ▁▁text ▁",
-    "<s> </s> <|endoftext|> a  <|endoftext|>b \x00 � it's 'll 1234567",
+    "<s> </s> <|endoftext|> a  <|endoftext|>b \x00 \ufffd it's 'll 1234567",
     "x" * 5000,
 )
 
@@ -60,7 +60,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], layout: str = "doc_id long
 
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return [tuple(row.values()) for row in pq.read_table(Path(data_dir, f"{table}.parquet")).select(columns).to_pylist()]
+    rows = pq.read_table(Path(data_dir, f"{table}.parquet")).select(columns)
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def words(text: str | None) -> list[str]:

@@ -23,7 +23,7 @@ def groups_by_all_pairs(rows, size):
     sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
     group = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, a), (other, b) in combinations([row for row in sets if row[0] is not None and row[1]], 2):
-        if 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and 100 * len(a & b) >= 80 * (len(a) + len(b) - len(a & b)):
+        if 2 * min(len(a), len(b)) > max(len(a), len(b)) and (both := len(a & b)) / (len(a) + len(b) - both) >= 0.8:
             merged = group[one] | group[other]
             group |= dict.fromkeys(merged, merged)
     return Counter((doc_id, len(found), min(group[doc_id]), doc_id == min(group[doc_id])) for doc_id, found in sets)
@@ -76,7 +76,7 @@ def test_components_follow_long_paths_and_hubs(spark):
 @pytest.mark.parametrize(("shared", "own", "error"), [(980, 10, 0.01), (800, 100, 0.025)])
 def test_sketches_estimate_high_similarities_closely(shared, own, error):
     sketcher, similarity = Sketcher(shingle_words=1), shared / (shared + 2 * own)
-    texts = [" ".join(f"{pair}-{n}" for n in range(skip, skip + shared + own)) for pair in range(100) for skip in (0, own)]
+    texts = [" ".join(f"{pair}-{skip + n}" for n in range(shared + own)) for pair in range(100) for skip in (0, own)]
     sketches = np.array(sketcher.signatures(pa.array(texts))["sketch"]).view(np.uint64)
     differing = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)
     estimates = 1 + sketcher.sketch_bits / (4 * sketcher.samples) * np.log(1 - 2 * differing / sketcher.sketch_bits)

@@ -43,7 +43,7 @@ def count_gapless_sequences(pieces, capacity):
 
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, path):
     chance = random.Random(0)
-    parts = [" ", " ", "  ", "\n", " ", " ", "\x1c", "à", "the", "'s", "'", "😀", "12", ".", "<|endoftext|>"]
+    parts = [" ", " ", "  ", "\n", "\u00a0", "\u2003", "\x1c", "à", "the", "'s", "'", "😀", "12", ".", "<|endoftext|>"]
     texts = [*("".join(chance.choices(parts, k=n % 70)) for n in range(900)), " a" * 63, " a" * 64, " a" * 127]
     rows = [*enumerate(texts), *odd_rows(1000)]
     pieces = packing.pack(frame(spark, rows), path, end_id=2, capacity=64).collect()

@@ -27,7 +27,7 @@ def by_library(model, rows):
 @pytest.mark.parametrize("shared_chunks", [0, 20, sentence_pieces.SHARED_CHUNKS])
 def test_ids_and_texts_equal_the_librarys_whatever_the_table_holds(spark, model, shared_chunks):
     chance = random.Random(0)
-    parts = [" ", " ", " " * 17, "▁", "\n", "\r", " ", "a", "the", "ing", "é", "😀", "12", ".", ");"]
+    parts = [" ", " ", " " * 17, "▁", "\n", "\r", "\u00a0", "a", "the", "ing", "é", "😀", "12", ".", ");"]
     rows = [*((n, "".join(chance.choices(parts, k=n % 40))) for n in range(600)), *odd_rows(1000)]
     encoded = sentence_pieces.encode(frame(spark, rows), model, shared_chunks=shared_chunks)
     found = Counter((row.doc_id, tuple(row.ids), row.text) for row in sentence_pieces.decode(encoded, model).collect())

@@ -49,9 +49,10 @@ def test_the_kernel_and_the_folded_machine_follow_the_definition():
 
 def test_disguised_insults_are_caught_and_their_harmless_parts_are_not(model):
     disguised = ["SCOUNDREL!!", "b.l.o.c.k.h.e.a.d", "d i m w i t", "nincxompoop", "scouundrel", "you-dimwit"]
-    disguised += ["dim​wit", "sc*undrel", "we walk " * 20_000 + "dimwit"]
+    disguised += ["dim\u200bwit", "sc*undrel", "we walk " * 20_000 + "dimwit"]
     assert model.scores(pa.array([f"you are the {insult} today" for insult in disguised])).min() >= 0.5
-    assert model.scores(pa.array(["we walk round the block", "a dim head", "entirely unseen words", "a b c"])).max() < 0.5
+    harmless = ["we walk round the block", "a dim head", "entirely unseen words", "a b c"]
+    assert model.scores(pa.array(harmless)).max() < 0.5
 
 
 def test_letters_of_different_texts_form_no_run(model):

@@ -28,6 +28,7 @@ LEAST_UPDATES = 150
 MOST_LANES = 256
 MOST_SHARDS = 2**14
 AVERAGING_FAN_IN = 64
+_ENCODED = "doc_id long, is_training boolean, ids binary, n_tokens long, own double, others double, rare array<string>"
 _REPLICA = "tokens long, network binary"
 
 
@@ -83,8 +84,7 @@ def score(docs: DataFrame, is_training: Column, settings: Settings = Settings())
     counted = map_batches(texts.where("is_training").select("text"), _count_tokens, "word string, n long")
     counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
     vocabulary = _vocabulary(counts, settings)
-    layout = "doc_id long, is_training boolean, ids binary, n_tokens long, own double, others double, rare array<string>"
-    encoded = map_batches(texts, partial(_encode, vocabulary), layout)
+    encoded = map_batches(texts, partial(_encode, vocabulary), _ENCODED)
     encoded = store(encoded.withColumn("row_id", F.monotonically_increasing_id()))
     network = _train(encoded.where("is_training"), vocabulary, settings)
 

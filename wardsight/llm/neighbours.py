@@ -108,7 +108,9 @@ def search(index: Index, queries: DataFrame, k: int = 10) -> DataFrame:
             # The first lists are those needed to hold k other vectors, which give the query a radius.
             is_first = sizes[order].cumsum(axis=1) - sizes[order] <= k
             is_later = ~is_first & (np.arange(order.shape[1]) < quantizer.probes)
-            first, later = (pa.ListArray.from_arrays(offsets_of(to.sum(axis=1)), order[to]) for to in (is_first, is_later))
+            first, later = (
+                pa.ListArray.from_arrays(offsets_of(goes.sum(axis=1)), order[goes]) for goes in (is_first, is_later)
+            )
             yield {"query_id": batch["vec_id"], "vector": batch["vector"], "first": first, "later": later}
 
     usable = _usable(queries).where(F.size("vector") == quantizer.centroids.shape[1]).distinct()
@@ -192,7 +194,8 @@ def _scan(index: Index, queries: DataFrame, lists: str, k: int) -> DataFrame:
 def _scan_tiles(quantizer: Quantizer, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Scan each shard in growing strides, and shrink each query's radius to its k-th neighbour between them."""
     names = ("list_id", "queries", "members", "columns")
-    for list_id, group, members, stored in (row for batch in batches for row in zip(*batch.select(names).columns)):
+    tiles = (tile for batch in batches for tile in zip(*batch.select(names).columns, strict=True))
+    for list_id, group, members, stored in tiles:
         query_ids, queries = group.values.field("query_id").to_numpy(), _vectors_of(group)
         vec_ids, vectors = members.values.field("vec_id").to_numpy(), _vectors_of(members)
         radii = group.values.field("radius").to_numpy().copy()

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from wardsight.llm.batches import map_batches, spans_of_size
 from wardsight.llm.chunks import ID_LISTS, ChunkTable, cut_before_spaces
-from wardsight.llm.frames import texts_of
+from wardsight.llm.frames import commonest, store, texts_of
 
 MARKER = "▁"
 SHARED_CHUNKS = 500_000
@@ -66,8 +66,8 @@ def chunk_table(docs: DataFrame, model_path: str, size: int = SHARED_CHUNKS) ->
             yield {"chunk": batch["chunk"], "ids": _segment(processor, batch["chunk"])}
 
     repeats = map_batches(texts_of(docs).select("text"), count_repeats, "chunk string, repeats long")
-    commonest = repeats.groupBy("chunk").agg(F.sum("repeats").alias("repeats")).orderBy(F.desc("repeats"), "chunk")
-    chosen = commonest.limit(size).select("chunk").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    totals = store(repeats.groupBy("chunk").agg(F.sum("repeats").alias("repeats")))
+    chosen = commonest(totals, "chunk", "repeats", size).repartition(docs.sparkSession.sparkContext.defaultParallelism)
     return map_batches(chosen, segment, "chunk string, ids array<int>")
 
 
