@@ -35,8 +35,8 @@ class Strings:
         self.count, self.sizes = len(strings), np.fromiter(map(len, strings), np.int64, len(strings)) + 2
         marked = "\x02" + "\x03\x02".join(strings) + "\x03" + "\0" * _PADDING
         self._points = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-        self.owners = np.repeat(np.arange(self.count), self.sizes)
-        self.room = self.sizes[self.owners] - positions_within(self.sizes)
+        self.owners = np.repeat(np.arange(self.count, dtype=np.int32), self.sizes)
+        self.room = self.sizes.cumsum(dtype=np.int32).repeat(self.sizes) - np.arange(len(self.owners), dtype=np.int32)
         squares = sum(weight**2 * np.maximum(self.sizes - pattern[-1], 0) for pattern, weight in PATTERNS.items())
         self.scales = 1 / np.sqrt(np.maximum(squares, 1))
         self._hashes = {(): np.uint32(0)}
@@ -47,7 +47,8 @@ class Strings:
 
     def features(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The string, slot and summed weight of each distinct subsequence of each string."""
-        keys = [(self.owners << SLOT_BITS | self.slots(pattern))[self.room > pattern[-1]] for pattern in PATTERNS]
+        bases = self.owners.astype(np.int64) << SLOT_BITS
+        keys = [(bases | self.slots(pattern))[self.room > pattern[-1]] for pattern in PATTERNS]
         weights = np.repeat(list(PATTERNS.values()), list(map(len, keys)))
         distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
         owners, slots = np.divmod(distinct, 2**SLOT_BITS)
@@ -94,7 +95,9 @@ class Machine:
         """Minimize the squared hinge loss in the landmarks' span (Williams and Seeger, 2001), by Newton steps."""
         strengths, directions = np.linalg.eigh(kernel(landmarks, landmarks))
         whitening = directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
-        points = signs[:, None] * np.column_stack([kernel(strings, landmarks) @ whitening, np.ones(len(strings))])
+        points = np.ones((len(strings), whitening.shape[1] + 1))
+        np.matmul(kernel(strings, landmarks), whitening, out=points[:, :-1])
+        points *= signs[:, None]
 
         def loss(plane: np.ndarray) -> float:
             return plane @ plane + costs @ np.maximum(1 - points @ plane, 0) ** 2
@@ -102,8 +105,9 @@ class Machine:
         plane = np.zeros(points.shape[1])
         for _ in range(NEWTON_STEPS):
             support = points @ plane < 1
-            weighted = points[support] * np.sqrt(costs[support, None])
-            target = np.linalg.solve(weighted.T @ weighted + np.eye(len(plane)), costs[support] @ points[support])
+            weighted = points[support]
+            weighted *= np.sqrt(costs[support, None])
+            target = np.linalg.solve(weighted.T @ weighted + np.eye(len(plane)), (costs * support) @ points)
             earlier, plane = plane, min((plane + (target - plane) / 2**halvings for halvings in range(5)), key=loss)
             if loss(plane) > 0.995 * loss(earlier):
                 break

@@ -73,6 +73,13 @@ class _Bags:
         occurrences = np.concatenate([owners, *other_owners]), np.concatenate([of_words[words.codes], of_others])
         return cls(len(texts), encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), *occurrences)
 
+    def memberships(self) -> tuple[np.ndarray, np.ndarray]:
+        """``owners`` and ``codes`` without repeated occurrences."""
+        keys = self.owners.astype(np.int64) << 32 | self.codes
+        keys.sort()
+        keys = keys[np.diff(keys, prepend=-1) != 0]
+        return (keys >> 32).astype(np.int32), keys.astype(np.int32)
+
     def worst_two(self, margins: np.ndarray) -> np.ndarray:
         """For each text, the two greatest margins among its occurrences, held to [-1, 1], and a constant 1."""
         notable = np.flatnonzero((margins > -1)[self.codes])
@@ -158,7 +165,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         return _untrained()
     bags, chance = _Bags.of(texts), random.Random(0)
     spans = np.array(bags.spans, object)
-    owners, codes = np.divmod(pc.unique(bags.owners * len(spans) + bags.codes).to_numpy(), max(len(spans), 1))
+    pa.default_memory_pool().release_unused()
+    owners, codes = bags.memberships()
     in_toxic, in_clean = (np.bincount(codes[toxic[owners] == label], minlength=len(spans)) for label in (True, False))
     evidence = _evidence(bags.spans, in_toxic, in_clean)
     is_suspect = (in_toxic > 2 * in_clean) & (spans != "")
@@ -232,5 +240,10 @@ def _evidence(spans: list[str], in_toxic: np.ndarray, in_clean: np.ndarray) -> n
         inside = strings.room >= length
         owners = strings.owners[inside]
         parts = pa.array(strings.hashes(tuple(range(length)))[inside]).dictionary_encode().indices.to_numpy()
-        np.maximum.at(evidence, owners, ratio(*(np.bincount(parts, n[owners]) for n in (in_toxic, in_clean)))[parts])
+        toxic, clean = (np.bincount(parts, counts[owners]) for counts in (in_toxic, in_clean))
+        # A part must mark a family of spans. What it owes to a single one says nothing about the others.
+        from_one = np.zeros(len(toxic), in_toxic.dtype)
+        np.maximum.at(from_one, parts, in_toxic[owners])
+        np.maximum.at(evidence, owners, ratio(toxic - from_one, clean)[parts])
+        pa.default_memory_pool().release_unused()
     return evidence
