@@ -1,9 +1,11 @@
 """DataFrame steps and expressions that the corpus operators share."""
 
+import operator
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +21,16 @@ _earlier_setting: dict[SparkSession, str] = {}
 
 
 def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
-    """``doc_id``, ``text`` and the ``extra`` columns, `spread` for heavy work on every row."""
-    return spread(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *extra)
+    """``doc_id``, ``text`` and the ``extra`` columns, spread for heavy work on every row."""
+    return runtime.spread(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *extra)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal out anew a table of files too few and small to occupy half the cores. A large one is never shuffled."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_cramped = 2 * size < cores * split_bytes and 0 < 2 * len(frame.inputFiles()) < cores
-    return frame.repartition(cores) if is_cramped else frame
-
-
-def words_of(text: Column) -> Column:
-    """The words of a text as an array. Splitting at one literal character is much faster than at a pattern."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def words_of(text: Column, lower_case: bool = False) -> Column:
+    """The words of a text column as an array. Patterns are slow, so only a text with unusual white space meets one."""
+    is_unusual = reduce(operator.or_, (text.contains(blank) for blank in "\t\v\f\r"))
+    spaced = F.when(is_unusual, F.regexp_replace(text, r"[\x09-\x0D]", " "))
+    spaced = spaced.when(text.contains("\n"), F.replace(text, F.lit("\n"), F.lit(" "))).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced) if lower_case else spaced, " "), "")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

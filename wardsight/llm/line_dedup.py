@@ -11,6 +11,7 @@ there; one earlier match *settles* a line, and settled lines are not joined with
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ WIDE_LINE_WORDS = 72
 QUARTERS = ("bits_1", "bits_2", "bits_3")
 
 # The prefix words are joined in this many successive shares, so the shuffle holds only one of them at a time.
-WAVES = 3
+WAVES = 2
 
 _DIGEST = ["digest", "check_digest"]
 _PROFILE = ["n", "bits", *QUARTERS]
@@ -78,24 +79,20 @@ def later_matches(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100, so that matches lie in neighbouring size classes.")
-    threshold, texts = _Threshold(percent), texts_of(docs)
-    lines = store(_signatures(_lines(texts), _frequency_levels(texts), threshold))
-    alike = [F.any_value(name).alias(name) for name in (*_PROFILE, "prefix")]
-    sets = lines.groupBy(*_DIGEST).agg(F.min("place").alias("place"), F.count("*").alias("copies"), *alike)
-    sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    threshold, texts = _Threshold(percent), _lines(texts_of(docs))
+    lines = _signatures(texts, _frequency_levels(texts), threshold)
+    lines = store(lines.withColumn("set_id", F.monotonically_increasing_id()))
 
-    settled = _verified(docs, sets, _neighbours_in_crowds(sets, threshold), threshold)
-    marks = settled.withColumn("settled", F.lit(True))
-    if runtime.fits_broadcast(marks):
-        marked = sets.join(F.broadcast(marks), "set_id", "left")
-    else:
-        marked = store(sets.join(marks, "set_id", "left"))
-    waves = [store(_prefix_join(marked, wave, threshold).distinct()) for wave in range(WAVES)]
-    matched = settled.union(_verified(docs, sets, reduce(DataFrame.union, waves), threshold))
+    earliest = F.min(F.struct("place.*", F.col("set_id").alias("first_id"))).alias("earliest")
+    repeated = lines.groupBy(*_DIGEST).agg(earliest, F.count("*").alias("copies")).where("copies > 1")
+    lines = _annotated(lines, store(repeated.select(*_DIGEST, "earliest.*")), _DIGEST)
+    copies = lines.where("first_id IS NOT NULL AND place != struct(doc_id, version, line_no)").select("set_id", "place")
+    sets = lines.where("first_id IS NULL OR first_id = set_id").select("set_id", "place", *_PROFILE, "prefix")
 
-    judged = sets.join(lookup(store(matched.distinct().withColumn("matched", F.lit(True)))), "set_id", "left")
-    affected = judged.where("matched OR copies > 1").selectExpr(*_DIGEST, "IF(matched, NULL, place) AS survivor")
-    return lines.join(store(affected), _DIGEST).where("NOT place <=> survivor").select("place")
+    settled = _verified(docs, sets, _neighbours_in_crowds(sets, threshold), threshold)
+    marked = _annotated(sets, settled.selectExpr("set_id", "true AS settled"), ["set_id"])
+    waves = [store(_prefix_join(marked, wave, threshold)) for wave in range(WAVES)]
+    return copies.union(settled).union(_verified(docs, sets, reduce(DataFrame.union, waves), threshold)).select("place")
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 80, count_as: str | None = None) -> DataFrame:
@@ -114,10 +111,17 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, count_as: str | Non
     changes = {"text": F.when(removed.isNull(), docs["text"]).otherwise(_without_lines(docs["text"], removed))}
     if count_as:
         changes[count_as] = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
-    columns = {name: docs[number] for number, name in enumerate(docs.columns)} | changes
+    columns = {name: docs[f"`{name}`"] for name in docs.columns} | changes
     return docs.join(losses, same_row, "left").select(*(value.alias(name) for name, value in columns.items()))
 
 
+def _annotated(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join that is cheap to read again and again: by broadcast if the stored facts allow it, else stored."""
+    if runtime.fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), keys, "left")
+    return store(rows.join(facts, keys, "left"))
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -130,8 +134,8 @@ def _version(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
 
 
-def _tokens(text: Column | str) -> Column:
-    return words_of(F.lower(text))
+def _tokens() -> Column:
+    return words_of(F.col("line"), lower_case=True)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -144,10 +148,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_levels(texts: DataFrame) -> bytes:
+def _frequency_levels(lines: DataFrame) -> bytes:
     """For each hash slot, the logarithm of how often its words occur in the whole corpus: one megabyte in all."""
     slot = F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
-    counts = texts.select(F.explode(_tokens("text")).alias("word")).groupBy(slot).count()
+    counts = lines.select(F.explode(_tokens()).alias("word")).groupBy(slot).count()
     level = F.least(F.floor(LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
     levels = bytearray(RARITY_SLOTS)
     for value, _, slots in counts.groupBy(level, F.col("slot") % 256).agg(F.collect_list("slot")).collect():
@@ -164,16 +168,16 @@ def _signatures(lines: DataFrame, levels: bytes, threshold: _Threshold) -> DataF
         level = F.ascii(F.substring(F.lit(levels), slot + 1, 1).cast("string")).cast("long")
         return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
 
-    def bitmap(keys: str) -> Column:
-        return F.expr(f"aggregate({keys}, 0L, (bits, key) -> bits ^ shiftleft(1L, int(key & 63)))")
+    def bitmap(among: str) -> Column:
+        return F.expr(f"aggregate({among}, 0L, (bits, key) -> bits ^ shiftleft(1L, int(key & 63)))")
 
-    hashes = F.array_distinct(F.transform(_tokens("line"), lambda word: F.xxhash64(word)))
+    keys = F.transform(F.transform(_tokens(), lambda word: F.xxhash64(word)), key)
     n = F.size("keys").cast("long")
     quarters = [
         F.when(n >= WIDE_LINE_WORDS, bitmap(f"filter(keys, key -> key & 192 = {64 * number})")).alias(name)
         for number, name in enumerate(QUARTERS, 1)
     ]
-    return lines.select("place", F.sort_array(F.transform(hashes, key)).alias("keys")).select(
+    return lines.select("place", F.sort_array(F.array_distinct(keys)).alias("keys")).select(
         "place",
         F.xxhash64("keys").alias("digest"),
         F.hash("keys").alias("check_digest"),
@@ -232,29 +236,27 @@ def _prefix_join(marked: DataFrame, wave: int, threshold: _Threshold) -> DataFra
     smaller = side(_indexed(postings, threshold), keys((own_class, lane), (widest_class, lane)), "smaller")
     one, other = ({name: F.col(f"{frame}.{name}") for name in larger.columns} for frame in ("larger", "smaller"))
     in_order = (other["n"] < one["n"]) | ((other["n"] == one["n"]) & (other["set_id"] < one["set_id"]))
-    may_remove = [~late["settled"] & (late["doc_id"] >= early["doc_id"]) for late, early in ((one, other), (other, one))]
+    may_remove = [~late["settled"] & (late["doc_id"] >= early["doc_id"]) for late, early in permutations((one, other))]
     wanted = (one["key"] == other["key"]) & in_order & threshold.may_match(one, other) & (may_remove[0] | may_remove[1])
     return larger.join(smaller.hint("merge"), wanted).select(one["set_id"].alias("one"), other["set_id"].alias("other"))
 
 
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The later ``set_id`` of each pair whose words really match. Only the lines of these pairs are read again."""
+    """The later ``set_id`` and ``place`` of each pair whose words really match. Only their lines are read again."""
     pairs = store(pairs.toDF("one", "other").distinct())
-    ids = pairs.select(F.explode(F.array("one", "other")).alias("set_id"))
     if pairs.isEmpty():
-        return ids
-    places = store(sets.select("set_id", "place.*").join(ids.distinct(), "set_id", "left_semi"))
+        return sets.select("set_id", "place").limit(0)
+    ids = lookup(pairs.select(F.explode(F.array("one", "other")).alias("set_id")))
+    places = store(sets.select("set_id", "place.*").join(ids, "set_id", "left_semi"))
     versions = lookup(places.select("version"))
     lines = _lines(docs.join(versions, _version(docs) == versions["version"], "left_semi"))
     found = lines.join(lookup(places), F.col("place") == F.struct("doc_id", "version", "line_no"))
-    found = store(found.select("set_id", "place", "line").distinct())
-
-    both = pairs.join(found.toDF("one", "place", "line"), "one")
-    both = both.join(found.toDF("other", "other_place", "other_line"), "other")
-    words = F.array(*(F.array_distinct(_tokens(line)) for line in ("line", "other_line")))
-
-    def match(two: Column) -> Column:
-        shared = F.size(F.array_intersect(two[0], two[1])).cast("long")
-        return threshold.suffices(shared, F.size(two[0]).cast("long") + F.size(two[1]))
-
-    return store(both.where(bind(words, match)).selectExpr("IF(place > other_place, one, other) AS set_id").distinct())
+    found = found.withColumn("words", F.array_distinct(_tokens()))
+    found = store(found.select("set_id", "place", F.size("words").cast("long"), F.concat_ws(" ", "words")).distinct())
+
+    both = pairs.join(found.toDF("one", "place", "n", "words"), "one")
+    both = both.join(found.toDF("other", "other_place", "other_n", "other_words"), "other")
+    shared = F.size(F.array_intersect(F.split("words", " "), F.split("other_words", " "))).cast("long")
+    matches = both.where(threshold.suffices(shared, F.col("n") + F.col("other_n")))
+    later = "IF(place > other_place, one, other) AS set_id", "greatest(place, other_place) AS place"
+    return store(matches.selectExpr(*later).distinct())
