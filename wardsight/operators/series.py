@@ -127,10 +127,14 @@ class Series:
     segment_starts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
-        """Find the oversized keys of ``rows`` and segment them. ``rows`` is read repeatedly, so it should be stored."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str, min_split_rows: int | None = None) -> Self:
+        """Find the oversized keys of ``rows`` and segment them. ``rows`` is read repeatedly, so it should be stored.
+
+        ``min_split_rows`` overrides the session's setting for how small a key is never split.
+        """
         keys = tuple(keys)
-        starts = _segment_starts(rows, keys, order)
+        min_rows = min_split_rows or int(rows.sparkSession.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
+        starts = _segment_starts(rows, keys, order, min_rows)
         if not starts:
             return cls(rows, keys, order, None)
         layout = StructType([rows.schema[key] for key in keys]).add("_starts", ArrayType(rows.schema[order].dataType))
@@ -234,7 +238,7 @@ def _frames(keys: Sequence[str], order: str) -> dict[str, str]:
     }
 
 
-def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[tuple, list]:
+def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str, min_rows: int) -> dict[tuple, list]:
     """For each oversized key, the order values at which its second and later segments begin.
 
     They are read off a random draw of keys and positions. A segment is a fixed fraction of one task's
@@ -243,7 +247,6 @@ def _segment_starts(rows: DataFrame, keys: tuple[str, ...], order: str) -> dict[
     """
     spark = rows.sparkSession
     row_count = rows.count()
-    min_rows = int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(MIN_SPLIT_ROWS)))
     share = max(row_count // runtime.parallelism(spark), min_rows)
     if row_count <= share:
         return {}
