@@ -12,6 +12,7 @@ from wardsight.llm.batches import offsets_of, spans_of_size
 
 END = 0
 SCORING_WINDOW_TOKENS = 4096
+SAFE_LOGIT = 75
 
 
 class Network(NamedTuple):
@@ -62,28 +63,32 @@ class Network(NamedTuple):
     def gradients(self, previous: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[Self, np.ndarray]:
         """Backpropagate the loss of one window (step, lane), stopping at its start. Also returns the last state."""
         carried, states, memos = (previous != END)[..., None].astype(state.dtype), [], []
+        carried = carried.repeat(state.shape[1], axis=2)
         for tokens, keeps in zip(previous, carried, strict=True):
             state, memo = self._step(tokens, state * keeps)
             states.append(state)
             memos.append(memo)
-        d_heads = np.zeros_like(self.heads)
+        # With the dtype object of an unpickled array, `np.add.at` would be some thirty times slower.
+        d_inputs, d_recurrent, d_heads = (np.zeros(weights.shape, weights.dtype.type) for weights in self)
         _, d_states = self._predict(np.concatenate(states), targets.ravel(), d_heads)
 
-        before, update, reset, candidate, recalled = map(np.stack, zip(*memos, strict=True))
-        to_candidate = (1 - update) * (1 - candidate**2)
-        to_update = (before - candidate) * update * (1 - update)
-        to_reset = to_candidate * recalled * reset * (1 - reset)
-        d_gates = np.stack([to_update, to_reset, to_candidate * reset], axis=1)
-        d_states, d_later, backward = d_states.reshape(before.shape), 0, self.recurrent.transpose(0, 2, 1).copy()
-        for step in reversed(range(len(previous))):
-            d_states[step] += d_later
-            d_gates[step] *= d_states[step]
-            d_later = (d_states[step] * update[step] + (d_gates[step] @ backward).sum(axis=0)) * carried[step]
-
-        d_recurrent = (before.transpose(0, 2, 1)[:, None] @ d_gates).sum(axis=0)
-        d_inputs, units = np.zeros_like(self.inputs), state.shape[1]
-        cells = (previous.reshape(-1, 1).astype(np.intp) * units + np.arange(units)).ravel()
-        for total, terms in zip(d_inputs, (d_gates[:, 0], d_gates[:, 1], to_candidate * d_states), strict=True):
+        d_states, d_later, backward = d_states.reshape(carried.shape), 0, self.recurrent.transpose(0, 2, 1).copy()
+        d_fed = np.empty((3, *carried.shape), d_inputs.dtype)
+        for step, (before, update, reset, candidate, recalled) in reversed(list(enumerate(memos))):
+            d_state, d_gates = d_states[step] + d_later, d_fed[:, step]
+            d_kept = d_state * update
+            d_replaced = d_state - d_kept
+            d_candidate = d_replaced * (1 - candidate * candidate)
+            np.multiply(d_replaced * update, before - candidate, out=d_gates[0])
+            np.multiply(d_candidate, reset, out=d_gates[2])
+            np.multiply(d_gates[2] * recalled, 1 - reset, out=d_gates[1])
+            d_recurrent += before.T @ d_gates
+            d_later = sum(d_gates @ backward, d_kept) * carried[step]
+            # The candidate's input, unlike its recurrent part, does not pass the reset gate.
+            d_gates[2] = d_candidate
+
+        cells = (previous.reshape(-1, 1).astype(np.intp) * state.shape[1] + np.arange(state.shape[1])).ravel()
+        for total, terms in zip(d_inputs, d_fed, strict=True):
             np.add.at(total.reshape(-1), cells, terms.ravel())
         return Network(d_inputs, d_recurrent, d_heads), state
 
@@ -100,33 +105,36 @@ class Network(NamedTuple):
         count, classes = len(targets), self.heads.shape[1]
         class_of, member = np.divmod(targets, classes)
         # Every state meets two heads. Sorted by head, each head's work is one matrix product.
-        order = class_of.argsort(kind="stable")
+        order, place = class_of.argsort(kind="stable"), np.empty(count, np.intp)
+        place[order] = np.arange(count)
         rows = np.ones((2 * count, states.shape[1] + 1), states.dtype)
-        rows[:count, :-1], rows[count:, :-1] = states[order], states
+        rows[count:, :-1] = states
+        rows[:count] = rows[count:].take(order, axis=0)
         edges = [*offsets_of(np.bincount(class_of, minlength=classes)).tolist(), 2 * count]
         spans = [(head, slice(*edges[head : head + 2])) for head in np.flatnonzero(np.diff(edges)).tolist()]
-        chosen = np.concatenate([member[order], class_of]), np.arange(2 * count)
+        chosen = np.arange(0, 2 * count * classes, classes) + np.concatenate([member[order], class_of])
 
-        logits = np.empty((classes, 2 * count), states.dtype)
+        logits, heads = np.empty((2 * count, classes), states.dtype), self.heads.transpose(0, 2, 1).copy()
         for head, span in spans:
-            np.matmul(self.heads[head], rows[span].T, out=logits[:, span])
-        logits -= logits.max(axis=0)
-        picked = logits[chosen]
+            np.matmul(rows[span], heads[head], out=logits[span])
+        # States lie in [-1, 1], so small weights prove that the exponentials are safe as they are.
+        if np.abs(heads).sum(axis=1).max() > SAFE_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
+        picked = logits.take(chosen)
         odds = np.exp(logits, out=logits)
-        total = odds.sum(axis=0)
-        within, scores = np.split(picked - np.log(total), 2)
-        scores[order] += within
+        total = odds @ np.ones(classes, odds.dtype)
+        within, of_class = np.split(picked - np.log(total), 2)
         if d_heads is None:
-            return scores, None
+            return of_class + within[place], None
 
-        errors, d_rows = np.divide(odds, total, out=odds), np.empty_like(rows)
-        errors[chosen] -= 1
+        # The errors are these odds over their total. Dividing the narrower rows instead saves a pass.
+        odds.reshape(-1)[chosen] -= total
+        rows /= total[:, None]
         for head, span in spans:
-            np.matmul(errors[:, span], rows[span], out=d_heads[head])
-            np.matmul(errors[:, span].T, self.heads[head], out=d_rows[span])
-        d_states = d_rows[count:, :-1].copy()
-        d_states[order] += d_rows[:count, :-1]
-        return scores, d_states
+            np.matmul(odds[span].T, rows[span], out=d_heads[head])
+            np.matmul(odds[span], self.heads[head], out=rows[span])
+        d_rows = rows[:, :-1] / total[:, None]
+        return of_class + within[place], d_rows[count:] + d_rows.take(place, axis=0)
 
 
 class Trainer:
@@ -155,7 +163,13 @@ class Trainer:
         for weights, gradient, (mean, square) in zip(self.network, gradients, self._moments, strict=True):
             # The offset keeps unused weights' moments out of the slow subnormal range.
             gradient += 1e-12
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
             # Gradients are sums over tokens, so this large epsilon damps the steps of rarely seen words.
-            weights -= rate * mean / (np.sqrt(square) + 0.3)
+            step = np.sqrt(square, out=gradient)
+            step += 3
+            np.divide(mean, step, out=step)
+            step *= rate
+            weights -= step
