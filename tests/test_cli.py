@@ -32,6 +32,7 @@ COMMANDS = {
     "features {merged} {lines} {output}": "feature_matrix",
     "compare {lines} {lines} {output}": "comparison",
     "tune {merged} {output} --learner forest --signals hr dbp --line-counts 0 4": "candidates best",
+    "tune-train-score {lines} {lines} {output} --learner forest --line-counts 5": "candidates metrics predictions",
     "tune-rollup {lines} {output} --learner adaboost": "rollups",
     "cross-validate {lines} {output} --learner boosting": "out_of_fold fold_scores",
     "refit {lines} {bundle} {output}": "",

@@ -203,7 +203,8 @@ def analyze(spark: SparkSession, scored: str, bundle: str, output: str) -> None:
     """Report quality by stay, gender, age, heart rate and temperature, and the model's feature importances."""
     patients = read_table(spark, scored)
     runs = ["run_name"] if "run_name" in patients.columns else []
-    report = analysis.analyze(patients.distinct(), Bundle.load(spark, bundle).nodes(spark), output, runs)
+    saved = Bundle.load(spark, bundle)
+    report = analysis.analyze(patients.distinct(), saved.nodes(spark), output, runs, saved.feature_names)
     _show(report, *runs, "slice_by", "slice_no")
 
 
@@ -316,7 +317,7 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Callable[..., None],
             if parameter.default is parameter.empty:
                 subcommand.add_argument(name, **ARGUMENTS[name])
             else:
-                subcommand.add_argument(f"--{name}", default=parameter.default, **ARGUMENTS[name])
+                subcommand.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **ARGUMENTS[name])
     values = vars(parser.parse_args(arguments))
     return values.pop("command"), values
 
