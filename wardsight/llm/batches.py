@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from wardsight import runtime
 
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
+type Work = Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]
 
-def map_batches(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], layout: str) -> DataFrame:
+
+def map_batches(frame: DataFrame, work: Work, layout: str) -> DataFrame:
     """Run ``work`` on each partition. It gets `bounded` batches and yields columns by name, as in ``layout``."""
     runtime.ship_package(frame.sparkSession)
     schema = StructType.fromDDL(layout)
@@ -37,6 +39,7 @@ def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, stop in spans_of_size(sizes, BATCH_BYTES):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
@@ -87,9 +90,9 @@ class Words:
         codes = encoded.indices.to_numpy()
         kept = is_word[codes]
         sizes = np.diff(offsets_of(kept)[parts.offsets.to_numpy()])
-        return cls(encoded.dictionary.filter(is_word), (np.cumsum(is_word) - 1)[codes[kept]], sizes)
+        return cls(encoded.dictionary.filter(is_word), (is_word.cumsum(dtype=np.int32) - 1)[codes[kept]], sizes)
 
     @property
     def owners(self) -> np.ndarray:
         """The number of each word's text."""
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from wardsight.llm.batches import binary_rows, utf8_of
 
 ID_LISTS = pa.list_(pa.int32())
-TASK_TABLE_BYTES = 48 * 2**20
+TASK_TABLE_BYTES = 32 * 2**20
 SPACE = ord(" ")
 
 
@@ -45,7 +45,10 @@ class ChunkTable:
     def encode(self, chunked: pa.ListArray) -> pa.ListArray:
         """For each list of chunks, their ids end to end."""
         occurrences = chunked.flatten().dictionary_encode()
-        rows = pc.index_in(occurrences.dictionary, self._chunks).fill_null(-1).to_numpy().copy()
+        # Hashing the batch's few chunks takes less memory than hashing the table.
+        codes = pc.index_in(self._chunks, occurrences.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(occurrences.dictionary), -1, np.int32)
+        rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         missing = rows < 0
         fresh = occurrences.dictionary.filter(missing)
         rows[missing] = len(self._chunks) + np.arange(len(fresh))
