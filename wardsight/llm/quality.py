@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -102,11 +102,12 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
     text = F.coalesce(text, F.lit(""))
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
 
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
-
     def count(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, residue = parts["words"], parts["lines"], parts["residue"]
+
+        def characters(pattern: str) -> Column:
+            return F.length(residue) - F.length(F.regexp_replace(residue, pattern, ""))
+
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -123,7 +124,9 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    return bind(F.struct(words_of(text).alias("words"), lines.alias("lines")), count)
+    # Special characters are counted in the little that is left without small letters and spaces.
+    residue = F.regexp_replace(text, "[a-z ]+", "")
+    return bind(F.struct(words_of(text).alias("words"), lines.alias("lines"), residue.alias("residue")), count)
 
 
 def _trails_off(line: Column) -> Column:
@@ -133,27 +136,33 @@ def _trails_off(line: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Sorting brings equal windows together. Their hashes go first, as most texts have no two alike; the other
-    texts are settled on the words themselves.
+    Sorting brings equal windows together: first by a hash above their start, in one number, and then the few that
+    tie by the words themselves.
     """
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def tied(items: Column, key: Callable[[Column], Column]) -> Column:
+        """The items that share their key with another; those in the middle of a run come twice."""
+
+        def pairs(ordered: Column) -> Column:
+            ties = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: key(ordered[i]) == key(ordered[i - 1]))
+            return F.flatten(F.transform(ties, lambda i: F.array(ordered[i - 1], ordered[i])))
+
+        return bind(F.sort_array(items), lambda ordered: F.when(F.size(ordered) > 1, pairs(ordered)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        ties = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda i: ordered[i]["words"] == ordered[i - 1]["words"])
-        return F.sort_array(F.flatten(F.transform(ties, lambda i: F.array(ordered[i - 1]["at"], ordered[i]["at"]))))
+    def hashed(hashes: Column) -> Column:
+        shifted = F.arrays_zip(*(F.slice(hashes, step + 1, n_windows) for step in range(REPEAT_WINDOW)))
+        return F.transform(shifted, lambda five, start: F.shiftleft(F.xxhash64(five), 31).bitwiseOR(start))
 
     def covered(at: Column) -> Column:
         fresh = F.transform(at, lambda start, i: F.least(F.get(at, i + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("at")))
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(bind(bind(F.sort_array(windows), repeated_starts), covered))
-    )
+    suspects = tied(bind(F.transform(words, lambda word: F.xxhash64(word)), hashed), lambda x: F.shiftright(x, 31))
+    starts = F.array_distinct(F.transform(suspects, lambda x: x.bitwiseAND(2**31 - 1).cast("int")))
+    spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at")))
+    repeated = F.sort_array(tied(spelled, lambda item: item["words"])["at"])
+    return F.coalesce(F.when(n_windows > 1, bind(repeated, covered)), F.lit(0))
