@@ -26,11 +26,16 @@ def texts_of(docs: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def words_of(text: Column, lower_case: bool = False) -> Column:
-    """The words of a text column as an array. Patterns are slow, so only a text with unusual white space meets one."""
+    """The words of a text column as an array."""
+    return F.array_remove(split_at_blanks(text, lower_case), "")
+
+
+def split_at_blanks(text: Column, lower_case: bool = False) -> Column:
+    """The words of a text column, among empty strings. Only a text with unusual white space meets a slow pattern."""
     is_unusual = reduce(operator.or_, (text.contains(blank) for blank in "\t\v\f\r"))
     spaced = F.when(is_unusual, F.regexp_replace(text, r"[\x09-\x0D]", " "))
     spaced = spaced.when(text.contains("\n"), F.replace(text, F.lit("\n"), F.lit(" "))).otherwise(text)
-    return F.array_remove(F.split(F.lower(spaced) if lower_case else spaced, " "), "")
+    return F.split(F.lower(spaced) if lower_case else spaced, " ")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight import runtime
-from wardsight.llm.frames import WORD_CHARACTER, bind, lookup, store, texts_of, words_of
+from wardsight.llm.frames import WORD_CHARACTER, bind, lookup, split_at_blanks, store, texts_of, words_of
 
 # Words are counted in this many hash slots. Words that share one look commoner, which costs time but no match.
 RARITY_SLOTS = 2**20
@@ -79,8 +79,8 @@ def later_matches(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100, so that matches lie in neighbouring size classes.")
-    threshold, texts = _Threshold(percent), _lines(texts_of(docs))
-    lines = _signatures(texts, _frequency_levels(texts), threshold)
+    threshold, texts = _Threshold(percent), texts_of(docs)
+    lines = _signatures(_lines(texts), _frequency_levels(texts), threshold)
     lines = store(lines.withColumn("set_id", F.monotonically_increasing_id()))
 
     earliest = F.min(F.struct("place.*", F.col("set_id").alias("first_id"))).alias("earliest")
@@ -134,10 +134,6 @@ def _version(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
 
 
-def _tokens() -> Column:
-    return words_of(F.col("line"), lower_case=True)
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """The ``place`` and text of every ``line`` that has a word."""
     return (
@@ -148,10 +144,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_levels(lines: DataFrame) -> bytes:
+def _frequency_levels(texts: DataFrame) -> bytes:
     """For each hash slot, the logarithm of how often its words occur in the whole corpus: one megabyte in all."""
     slot = F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
-    counts = lines.select(F.explode(_tokens()).alias("word")).groupBy(slot).count()
+    words = texts.select(F.explode(split_at_blanks(F.col("text"), lower_case=True)).alias("word"))
+    counts = words.groupBy(slot).count()
     level = F.least(F.floor(LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
     levels = bytearray(RARITY_SLOTS)
     for value, _, slots in counts.groupBy(level, F.col("slot") % 256).agg(F.collect_list("slot")).collect():
@@ -169,21 +166,21 @@ def _signatures(lines: DataFrame, levels: bytes, threshold: _Threshold) -> DataF
         return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
 
     def bitmap(among: str) -> Column:
-        return F.expr(f"aggregate({among}, 0L, (bits, key) -> bits ^ shiftleft(1L, int(key & 63)))")
+        return F.expr(f"aggregate({among}, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))")
 
-    keys = F.transform(F.transform(_tokens(), lambda word: F.xxhash64(word)), key)
-    n = F.size("keys").cast("long")
+    # What feeds a lambda is interpreted, so repeated and empty words go in a projection of their own.
+    hashes = F.transform(split_at_blanks(F.col("line"), lower_case=True), lambda word: F.xxhash64(word))
+    sets = lines.select("place", F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"))
     quarters = [
-        F.when(n >= WIDE_LINE_WORDS, bitmap(f"filter(keys, key -> key & 192 = {64 * number})")).alias(name)
-        for number, name in enumerate(QUARTERS, 1)
+        F.when(F.size("hashes") >= WIDE_LINE_WORDS, bitmap(f"filter(hashes, hash -> hash & 192 = {mark})")).alias(name)
+        for mark, name in zip((64, 128, 192), QUARTERS, strict=True)
     ]
-    return lines.select("place", F.sort_array(F.array_distinct(keys)).alias("keys")).select(
-        "place",
+    keys, n = F.sort_array(F.transform("hashes", key)).alias("keys"), F.size("keys").cast("long")
+    return sets.select("place", keys, bitmap("hashes").alias("bits"), *quarters).select(
+        *("place", "bits", *QUARTERS),
         F.xxhash64("keys").alias("digest"),
         F.hash("keys").alias("check_digest"),
         n.alias("n"),
-        bitmap("keys").alias("bits"),
-        *quarters,
         F.slice("keys", 1, (n - F.ceil(n * threshold.percent / 100) + 1).cast("int")).alias("prefix"),
     )
 
@@ -251,7 +248,7 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, threshold: _Th
     versions = lookup(places.select("version"))
     lines = _lines(docs.join(versions, _version(docs) == versions["version"], "left_semi"))
     found = lines.join(lookup(places), F.col("place") == F.struct("doc_id", "version", "line_no"))
-    found = found.withColumn("words", F.array_distinct(_tokens()))
+    found = found.withColumn("words", F.array_distinct(words_of(F.col("line"), lower_case=True)))
     found = store(found.select("set_id", "place", F.size("words").cast("long"), F.concat_ws(" ", "words")).distinct())
 
     both = pairs.join(found.toDF("one", "place", "n", "words"), "one")
