@@ -25,6 +25,9 @@ PROTECTED_HEADERS = (
     *("proxy-connection", "te", "trailer", "upgrade"),
 )
 
+# A URL with more than one task's share of all instants, and more than this many, is cut into ranges of time.
+MIN_SPLIT_INSTANTS = 256
+
 # A response with more revisits than this is sent to several tasks.
 REVISITS_PER_COPY = 64
 
@@ -84,7 +87,8 @@ def _as_of(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     asked = revisits.selectExpr("canonical_url", "captured_at AS at", "0 AS answers")
     offered = responses.selectExpr("canonical_url", "original_at AS at", "1 AS answers")
     events = store(asked.union(offered).dropna().distinct().withColumn("turn", F.expr("2 * unix_micros(at) + answers")))
-    swept = Series.of(events, ["canonical_url"], "turn").sweep({"original_at": latest("IF(answers = 1, at, NULL)")})
+    history = Series.of(events, ["canonical_url"], "turn", MIN_SPLIT_INSTANTS)
+    swept = history.sweep({"original_at": latest("IF(answers = 1, at, NULL)")})
     return store(swept.rows.where("answers = 0").selectExpr("canonical_url", "at AS captured_at", "original_at"))
 
 
