@@ -154,7 +154,7 @@ def test_condensed_rows_roll_up_like_the_lines_they_stand_for(session, gappy_cha
     filled = imputation.two_way_fill(series_of(session, gappy_charts), ["value"])
     filled = filled.sweep({"from_end": series.rows_from_end()})
     filled = filled.transform(lambda rows: rows.selectExpr("*", "place % 3 AS cohort"))
-    stretches = rollup.condense(filled, how.last_lines, ["cohort"], ["cohort", "place"], ["value"])
+    stretches = rollup.condense(filled, [how.last_lines], ["cohort"], ["cohort", "place"], ["value"])
     direct = rows_of(how.apply(filled.rows, ["key"], ["cohort", "place"], ["value"]))
     condensed = rows_of(how.apply(stretches, ["key"], ["cohort", "place"], ["value"], weight="line_count"))
     assert condensed == [pytest.approx(row) for row in direct]
