@@ -50,6 +50,12 @@ def test_the_sample_documents_lose_the_same_lines_as_by_all_pairs(spark, sample_
     assert Counter(map(tuple, queries.deduplicated_lines(spark, sample_dir).collect())) == expected
 
 
+def test_repeated_and_reordered_lines_go_when_nothing_may_be_broadcast(splitting_spark):
+    rows = [(3, "a b c\n \nc b a a"), (1, "x y\n \nA b c"), (1, "x y\n \nA b c"), (2, "x y\nx y z"), (4, None)]
+    cleaned = line_dedup.remove_similar_lines(frame(splitting_spark, rows), count_as="removed")
+    assert Counter(map(tuple, cleaned.select("doc_id", "text", "removed").collect())) == cleaned_by_all_pairs(rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert line_dedup.remove_similar_lines(frame(spark, [])).collect() == []
 

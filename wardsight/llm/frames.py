@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardsight import runtime
+from wardsight.sources.filesystem import NewFolder
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,6 +68,19 @@ def store(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         return runtime.stage(frame, partition_by)
 
 
+@contextmanager
+def stored_briefly(frame: DataFrame, options: dict[str, str]) -> Iterator[DataFrame]:
+    """Like `store`, with Parquet ``options``, for a large table that is removed as soon as the block ends."""
+    spark = frame.sparkSession
+    folder = NewFolder(spark, runtime.scratch_path(spark, "brief"))
+    try:
+        with _releasing_shuffles(spark):
+            frame.write.options(**options).parquet(folder.path, mode="append")
+        yield spark.read.schema(frame.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 def lookup(stored: DataFrame) -> DataFrame:
     """A stored table of numbers and texts as a join side: broadcast if its measured size allows, else shuffled."""
     return F.broadcast(stored) if runtime.fits_broadcast(stored) else stored

@@ -5,19 +5,21 @@ lines must share a word near the start of both (Xiao, Wang, Lin and Yu, 2008). S
 Length, position and bitmap filters, none of which can lose a match, run inside the join, and what passes is
 verified on the words themselves.
 
-Equal sets collapse first. Where very many lines share a prefix word, each is first tried against its predecessor
-there; one earlier match *settles* a line, and settled lines are not joined with each other.
+Texts are split into words once, and repeated lines collapse before the join. Where very many lines share a prefix
+word, each is first tried against its predecessor there; one earlier match *settles* a line, and settled lines are
+not joined with each other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight import runtime
-from wardsight.llm.frames import WORD_CHARACTER, bind, lookup, split_at_blanks, store, texts_of, words_of
+from wardsight.llm.frames import bind, lookup, split_at_blanks, store, stored_briefly, texts_of, words_of
 
 # Words are counted in this many hash slots. Words that share one look commoner, which costs time but no match.
 RARITY_SLOTS = 2**20
@@ -40,6 +42,8 @@ QUARTERS = ("bits_1", "bits_2", "bits_3")
 # The prefix words are joined in this many successive shares, so the shuffle holds only one of them at a time.
 WAVES = 2
 
+# Word hashes are too varied for Parquet's dictionaries and statistics to repay the time that they take.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 _DIGEST = ["digest", "check_digest"]
 _PROFILE = ["n", "bits", *QUARTERS]
 
@@ -79,15 +83,13 @@ def later_matches(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100, so that matches lie in neighbouring size classes.")
-    threshold, texts = _Threshold(percent), texts_of(docs)
-    lines = _signatures(_lines(texts), _frequency_levels(texts), threshold)
-    lines = store(lines.withColumn("set_id", F.monotonically_increasing_id()))
-
-    earliest = F.min(F.struct("place.*", F.col("set_id").alias("first_id"))).alias("earliest")
-    repeated = lines.groupBy(*_DIGEST).agg(earliest, F.count("*").alias("copies")).where("copies > 1")
-    lines = _annotated(lines, store(repeated.select(*_DIGEST, "earliest.*")), _DIGEST)
-    copies = lines.where("first_id IS NOT NULL AND place != struct(doc_id, version, line_no)").select("set_id", "place")
-    sets = lines.where("first_id IS NULL OR first_id = set_id").select("set_id", "place", *_PROFILE, "prefix")
+    threshold = _Threshold(percent)
+    with stored_briefly(_hashed(_lines(texts_of(docs))), _PLAIN_PARQUET) as stored:
+        lines = stored.where("n > 0")
+        repeats = store(_repeats(lines))
+        sign = partial(_signatures, levels=_frequency_levels(lines), threshold=threshold)
+        sets = store(_signed_without(lines, repeats.selectExpr("set_id", "true AS skipped"), sign))
+    copies = repeats.where("is_later").select("set_id", "place")
 
     settled = _verified(docs, sets, _neighbours_in_crowds(sets, threshold), threshold)
     marked = _annotated(sets, settled.selectExpr("set_id", "true AS settled"), ["set_id"])
@@ -122,6 +124,14 @@ def _annotated(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     return store(rows.join(facts, keys, "left"))
 
 
+def _signed_without(lines: DataFrame, skipped: DataFrame, sign: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The signatures of all but the ``skipped`` lines. If that takes a shuffle, the signatures move, not the words."""
+    if runtime.fits_broadcast(skipped):
+        return sign(lines.join(F.broadcast(skipped), "set_id", "left_anti"))
+    # The optimizer would push an anti join back beneath the signatures.
+    return sign(lines).join(skipped, "set_id", "left").where("skipped IS NULL").drop("skipped")
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -135,20 +145,42 @@ def _version(docs: DataFrame) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The ``place`` and text of every ``line`` that has a word."""
+    """The ``place`` and text of every ``line`` that is not empty."""
     return (
         docs.select(docs["doc_id"].cast("long"), _version(docs).alias("version"), "text")
         .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD_CHARACTER))
+        .where(F.col("line") != "")
         .select(F.struct("doc_id", "version", "line_no").alias("place"), "line")
     )
 
 
-def _frequency_levels(texts: DataFrame) -> bytes:
-    """For each hash slot, the logarithm of how often its words occur in the whole corpus: one megabyte in all."""
-    slot = F.xxhash64("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
-    words = texts.select(F.explode(split_at_blanks(F.col("text"), lower_case=True)).alias("word"))
-    counts = words.groupBy(slot).count()
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Per line, a ``set_id``, the ``hashes`` of its ``n`` distinct words, and a 96-bit digest of them."""
+    words = split_at_blanks(F.col("line"), lower_case=True)
+    hashes = F.array_remove(F.transform(words, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    return lines.select("place", F.array_distinct(hashes).alias("hashes")).select(
+        *("place", "hashes"),
+        F.monotonically_increasing_id().alias("set_id"),
+        F.size("hashes").cast("long").alias("n"),
+        F.xxhash64("hashes").alias("digest"),
+        F.hash("hashes").alias("check_digest"),
+    )
+
+
+def _repeats(lines: DataFrame) -> DataFrame:
+    """All but the first of the lines with one digest. ``is_later`` is false where a repeated row has that first."""
+    repeated = store(lines.groupBy(*_DIGEST).count().where("count > 1").select(*_DIGEST))
+    members = store(lines.select("set_id", "place", *_DIGEST).join(lookup(repeated), _DIGEST, "left_semi"))
+    earliest = F.min(F.struct("place.*", F.col("set_id").alias("first_id"))).alias("earliest")
+    firsts = store(members.groupBy(*_DIGEST).agg(earliest).select(*_DIGEST, "earliest.*"))
+    others = members.join(lookup(firsts), _DIGEST).where("set_id != first_id")
+    return others.selectExpr("set_id", "place", "place != struct(doc_id, version, line_no) AS is_later")
+
+
+def _frequency_levels(lines: DataFrame) -> bytes:
+    """For each hash slot, the logarithm of how many of all lines have its words: one megabyte in all."""
+    words = lines.select(F.explode("hashes").alias("word"))
+    counts = words.groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count()
     level = F.least(F.floor(LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
     levels = bytearray(RARITY_SLOTS)
     for value, _, slots in counts.groupBy(level, F.col("slot") % 256).agg(F.collect_list("slot")).collect():
@@ -158,7 +190,7 @@ def _frequency_levels(texts: DataFrame) -> bytes:
 
 
 def _signatures(lines: DataFrame, levels: bytes, threshold: _Threshold) -> DataFrame:
-    """Per line, a 96-bit digest of its set, its size ``n``, its parity bitmaps, and the keys of its ``prefix``."""
+    """The `_hashed` lines with, in place of their words, parity bitmaps and the keys of their ``prefix``."""
 
     def key(word_hash: Column) -> Column:
         slot = word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
@@ -168,21 +200,14 @@ def _signatures(lines: DataFrame, levels: bytes, threshold: _Threshold) -> DataF
     def bitmap(among: str) -> Column:
         return F.expr(f"aggregate({among}, 0L, (bits, hash) -> bits ^ shiftleft(1L, int(hash & 63)))")
 
-    # What feeds a lambda is interpreted, so repeated and empty words go in a projection of their own.
-    hashes = F.transform(split_at_blanks(F.col("line"), lower_case=True), lambda word: F.xxhash64(word))
-    sets = lines.select("place", F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit("")))).alias("hashes"))
     quarters = [
         F.when(F.size("hashes") >= WIDE_LINE_WORDS, bitmap(f"filter(hashes, hash -> hash & 192 = {mark})")).alias(name)
         for mark, name in zip((64, 128, 192), QUARTERS, strict=True)
     ]
-    keys, n = F.sort_array(F.transform("hashes", key)).alias("keys"), F.size("keys").cast("long")
-    return sets.select("place", keys, bitmap("hashes").alias("bits"), *quarters).select(
-        *("place", "bits", *QUARTERS),
-        F.xxhash64("keys").alias("digest"),
-        F.hash("keys").alias("check_digest"),
-        n.alias("n"),
-        F.slice("keys", 1, (n - F.ceil(n * threshold.percent / 100) + 1).cast("int")).alias("prefix"),
-    )
+    # Keys that cannot be null are sorted as plain numbers.
+    keys, n = F.sort_array(F.transform("hashes", lambda word: F.coalesce(key(word), F.lit(0)))), F.col("n")
+    prefix = F.slice(keys, 1, (n - F.ceil(n * threshold.percent / 100) + 1).cast("int"))
+    return lines.select("set_id", "place", "n", bitmap("hashes").alias("bits"), *quarters, prefix.alias("prefix"))
 
 
 def _postings(sets: DataFrame) -> DataFrame:
