@@ -23,6 +23,8 @@ from wardsight.llm.frames import bind, lookup, split_at_blanks, store, stored_br
 
 # Words are counted in this many hash slots. Words that share one look commoner, which costs time but no match.
 RARITY_SLOTS = 2**20
+PAGE_BITS = 16
+RARITY_PAGES = RARITY_SLOTS >> PAGE_BITS
 LEVELS_PER_DOUBLING = 3
 
 # A word's key is its level of frequency, from 0 to 127, above this many bits of its hash.
@@ -177,24 +179,33 @@ def _repeats(lines: DataFrame) -> DataFrame:
     return others.selectExpr("set_id", "place", "place != struct(doc_id, version, line_no) AS is_later")
 
 
-def _frequency_levels(lines: DataFrame) -> bytes:
-    """For each hash slot, the logarithm of how many of all lines have its words: one megabyte in all."""
+def _slot(word_hash: Column) -> tuple[Column, Column]:
+    """The page of a word's hash slot, and its offset there."""
+    return word_hash.bitwiseAND(RARITY_PAGES - 1), F.shiftrightunsigned(word_hash, 64 - PAGE_BITS).cast("int")
+
+
+def _frequency_levels(lines: DataFrame) -> Column:
+    """For each hash slot, the logarithm of how many of all lines have its words: one megabyte in all.
+
+    It is an array of pages, because Spark would spell out a single binary literal in every description of the plan.
+    """
+    page, offset = _slot(F.col("word"))
     words = lines.select(F.explode("hashes").alias("word"))
-    counts = words.groupBy(F.col("word").bitwiseAND(RARITY_SLOTS - 1).alias("slot")).count()
+    counts = words.groupBy((offset * RARITY_PAGES + page).alias("slot")).count()
     level = F.least(F.floor(LEVELS_PER_DOUBLING * F.log2("count")), F.lit(127))
     levels = bytearray(RARITY_SLOTS)
     for value, _, slots in counts.groupBy(level, F.col("slot") % 256).agg(F.collect_list("slot")).collect():
         for number in slots:
             levels[number] = value
-    return bytes(levels)
+    return F.array(*(F.lit(bytes(levels[first::RARITY_PAGES])) for first in range(RARITY_PAGES)))
 
 
-def _signatures(lines: DataFrame, levels: bytes, threshold: _Threshold) -> DataFrame:
+def _signatures(lines: DataFrame, levels: Column, threshold: _Threshold) -> DataFrame:
     """The `_hashed` lines with, in place of their words, parity bitmaps and the keys of their ``prefix``."""
 
     def key(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), slot + 1, 1).cast("string")).cast("long")
+        page, offset = _slot(word_hash)
+        level = F.ascii(F.substring(levels[page], offset + 1, 1).cast("string")).cast("long")
         return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - HASH_BITS))
 
     def bitmap(among: str) -> Column:
