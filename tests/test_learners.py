@@ -11,7 +11,6 @@ import pytest
 
 from tests.brute_force import assert_leaves_are_newton_steps, assert_splits_are_the_best, leaves_reached, trees_of
 from tests.support import column, rows_of
-from wardsight import runtime
 from wardsight.learners import importance, passes
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.binning import Binning
@@ -61,6 +60,28 @@ def sharding(request, monkeypatch):
         monkeypatch.setattr(passes, "FAN_IN", 3)
 
 
+@pytest.fixture
+def finely_shuffled_rows(spark, cases, monkeypatch):
+    """Rows that would fill any number of shards, in a session with far more shuffle partitions than cores."""
+    monkeypatch.setattr(passes, "MIN_SHARD_ROWS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5 * spark.sparkContext.defaultParallelism)
+    return session.createDataFrame(pa.table(cases))
+
+
+@pytest.fixture
+def tasks_per_core(monkeypatch):
+    """The set of how many tasks per core each pass took."""
+    seen, sums = set(), passes._Shards.sums
+
+    def counted_sums(shards, states):
+        seen.add(shards.blocks.getNumPartitions() / shards.cores)
+        return sums(shards, states)
+
+    monkeypatch.setattr(passes._Shards, "sums", counted_sums)
+    return seen
+
+
 def f1_of(model: Ensemble, rows) -> float:
     return metrics.with_measures(metrics.confusion(model.transform(rows), [], "label")).first().f1
 
@@ -173,7 +194,7 @@ def test_the_number_of_shards_does_not_change_a_boosted_model(rows, monkeypatch)
 def test_shipped_sums_follow_the_tasks_and_not_the_rows(spark):
     task, settings, shipped = LearningTask("id", "label", ("x",)), Boosting(bins=8), []
     learner, binning = GrowingTrees(task, settings.shape, [settings.objective]), Binning([np.arange(1, 8)], 8)
-    tasks = runtime.parallelism(spark)
+    tasks = spark.sparkContext.defaultParallelism
     for size in (tasks * passes.MIN_SHARD_ROWS, 10 * tasks * passes.MIN_SHARD_ROWS):
         rows = spark.range(size).selectExpr("id", "double(id % 8) AS x", "int(id % 3 = 0) AS label")
         with passes._Shards(rows, size, task, binning.encode, [learner]) as shards:
@@ -181,6 +202,16 @@ def test_shipped_sums_follow_the_tasks_and_not_the_rows(spark):
     assert shipped[0] == shipped[1] and len(shipped[0]) == tasks
 
 
+def test_a_pass_is_one_wave_of_tasks_whatever_the_shuffle_partitions(finely_shuffled_rows, tasks_per_core):
+    Boosting(trees=1, max_depth=2).fit(finely_shuffled_rows, TASK)
+    assert tasks_per_core == {1}
+
+
+def test_shards_stay_bounded_and_come_in_whole_waves():
+    sizes = (10, 20_000, 6_000_000, 12_000_001, 1_200_000_000)
+    assert [passes._shard_count(size, cores=12) for size in sizes] == [2, 5, 12, 24, 1200]
+
+
 def test_each_tree_draws_its_own_share_of_the_rows(rows):
     model = Boosting(trees=8, max_depth=1, learning_rate=1e-9, positive_weight=1, subsample=0.5).fit(rows, TASK)
     drawn = [round(4 * tree[0].cover) for tree in trees_of(model)]

@@ -1,6 +1,6 @@
 """Training additive models by repeated Spark aggregations over a partitioned table.
 
-The training table is shuffled once into one shard per task, and kept as compact numpy blocks, checkpointed and
+The training table is shuffled once into one shard per core, and kept as compact numpy blocks, checkpointed and
 cached. In each pass, every task streams its blocks into one set of sums per learner; the sums are merged, and the
 learner takes its next step from the total. Rows never leave their shard, and what moves follows the model and the
 number of tasks, not the data. Any number of learners share the same passes, so a grid search takes as many Spark
@@ -32,6 +32,10 @@ MODELS_PER_TASK = 128
 
 # Below this many rows, a shard's sums cost more to ship than to compute.
 MIN_SHARD_ROWS = 4_000
+MIN_SHARDS = 2
+
+# Starting a task costs as much as measuring many thousand rows, so a core gets a further shard only beyond this.
+MAX_SHARD_ROWS = 1_000_000
 
 # How many partial sums of a model may be merged in one task, or collected for all models together.
 FAN_IN = 128
@@ -92,7 +96,7 @@ class _Shards:
         self.cores = spark.sparkContext.defaultParallelism
         self.models = sum(learner.model_count for learner in learners)
         self.teams = min(math.ceil(self.models / MODELS_PER_TASK), len(learners))
-        self.count = max(2, min(row_count // MIN_SHARD_ROWS, runtime.parallelism(spark) // self.teams))
+        self.count = _shard_count(row_count, max(self.cores // self.teams, 1))
         dealt = (
             rows.selectExpr(
                 f"explode(sequence(0, {self.teams - 1})) AS _team",
@@ -139,6 +143,12 @@ class _Shards:
         return {number: _forget(state) for number, state in states.items()}
 
 
+def _shard_count(row_count: int, cores: int) -> int:
+    """As many shards as keep ``cores`` busy, in the fewest waves of tasks."""
+    waves = math.ceil(row_count / (cores * MAX_SHARD_ROWS))
+    return max(MIN_SHARDS, min(row_count // MIN_SHARD_ROWS, waves * cores))
+
+
 def _stored(blocks: RDD) -> RDD:
     """Cached, and checkpointed in the shared folder so that a lost executor costs no earlier pass."""
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
