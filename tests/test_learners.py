@@ -318,6 +318,21 @@ def test_the_sums_of_many_models_are_merged_on_the_executors(rows, monkeypatch):
     assert grid.search(rows, TASK, 3).count() == passes.FAN_IN - 1
 
 
+def test_a_long_training_stops_collecting_sums_and_gives_the_same_model(rows, monkeypatch):
+    settings, collected, total = Boosting(trees=2, max_depth=2), [], passes._total
+    expected = settings.fit(rows, TASK)
+
+    def counted_total(parcels):
+        collected.append(total(parcels))
+        return collected[-1]
+
+    monkeypatch.setattr(passes, "_total", counted_total)
+    monkeypatch.setattr(passes, "MIN_SHARD_ROWS", 180)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 100)
+    assert settings.fit(rows, TASK).nodes.equals(expected.nodes)
+    assert len(collected) == 1
+
+
 def test_a_value_on_the_threshold_goes_right_and_a_null_where_the_split_says(spark):
     def stump(tree_no: int, missing_left: bool, value: float) -> list[Node]:
         return [Node(tree_no, 0, "x", 2.0, 7, 3, missing_left), Node(tree_no, 7), Node(tree_no, 3, leaf_value=value)]

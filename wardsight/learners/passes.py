@@ -40,6 +40,10 @@ MAX_SHARD_ROWS = 1_000_000
 # How many partial sums of a model may be merged in one task, or collected for all models together.
 FAN_IN = 128
 
+# Collecting the sums spares a pass its second stage. Once a training has collected this much, tasks merge them and
+# only the learners come back. A table with too few rows for more than `MIN_SHARDS` is exempt.
+MAX_COLLECTED_BYTES = 128 * 2**20
+
 # Margins are checkpointed after this many passes. In between, tasks replay the steps taken since.
 PASSES_PER_CHECKPOINT = 24
 
@@ -97,6 +101,7 @@ class _Shards:
         self.models = sum(learner.model_count for learner in learners)
         self.teams = min(math.ceil(self.models / MODELS_PER_TASK), len(learners))
         self.count = _shard_count(row_count, max(self.cores // self.teams, 1))
+        self.collectable_bytes = MAX_COLLECTED_BYTES if row_count // MIN_SHARD_ROWS > MIN_SHARDS else math.inf
         dealt = (
             rows.selectExpr(
                 f"explode(sequence(0, {self.teams - 1})) AS _team",
@@ -129,8 +134,10 @@ class _Shards:
             sources = math.ceil(sources / FAN_IN)
             gathered = sums.partitionBy(self.cores, lambda key, fan_in=FAN_IN: key[0] + key[1] // fan_in)
             sums = gathered.mapPartitions(partial(_merge, FAN_IN))
-        if sources * self.models <= FAN_IN:
-            return list(_advance(states, sums.collect()))
+        if sources * self.models <= FAN_IN and self.collectable_bytes > 0:
+            parcels = sums.collect()
+            self.collectable_bytes -= sum(len(packed) for _, packed in parcels)
+            return list(_advance(states, parcels))
         places = {number: place for place, number in enumerate(sorted(states))}
         gathered = sums.partitionBy(min(self.cores, len(states)), lambda key: places[key[0]])
         return gathered.mapPartitions(partial(_advance, states)).collect()
