@@ -7,9 +7,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 from wardsight import runtime, schema
-from wardsight.plans import preparation
+from wardsight.plans import ingest, preparation
 from wardsight.queries import features, lines, profiles, runs
 from wardsight.sources import chart_files, filesystem
 from wardsight.sources.catalog import table
@@ -69,6 +69,16 @@ def test_an_oversized_chart_is_windowed_by_segment(splitting_spark, odd_dir):
     assert all("_segment" in keys for keys in over_lines)
 
 
+def test_the_audit_counts_distinct_hours_exactly_without_shuffling_each_hour(large_spark):
+    hours = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 63, -1, None, 2**63 - 1, 0]
+    rows = [("a", line, hour, float(line % 3), line % 2, 0) for line, hour in enumerate(hours)]
+    layout = "patient_id string, line_no long, iculos long, age double, gender int, sepsis_label int"
+    audit = ingest.audit_consistency(large_spark.createDataFrame([*rows, ("b", 0, None, None, None, None)], layout))
+    assert not re.search(r"Exchange hashpartitioning.*iculos", plan_of(audit))
+    found = rows_of(audit, "patient_id", "line_count", "null_hours", "repeated_hours", "ages", "genders")
+    assert found == [("a", 13, 1, 3, 3, 2), ("b", 1, 1, 0, 0, 0)]
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

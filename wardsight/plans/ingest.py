@@ -3,7 +3,7 @@
 ``files`` is a table of ``file_path`` and ``file_text``, as `chart_files.read_chart_folder` gives for a folder.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wardsight import runtime, schema
 from wardsight.functions.names import parent_folder
 from wardsight.operators.columns import aggregate, assign
-from wardsight.operators.series import previous
+from wardsight.operators.series import Series, previous
 from wardsight.plans.preparation import kept_lines, whole_charts
 from wardsight.sources import chart_files, filesystem, tables
 
@@ -99,20 +99,38 @@ def audit_consistency(lines: DataFrame) -> DataFrame:
     """
     charts = whole_charts(lines)
     stepped = charts.sweep({"last_hour": previous("iculos"), "last_label": previous(schema.LABEL)})
-    counts = aggregate(
-        stepped.rows,
-        charts.keys,
-        {
-            "line_count": "count(*)",
-            "null_hours": "count_if(iculos IS NULL)",
-            "repeated_hours": "count(iculos) - count(DISTINCT iculos)",
-            "backward_steps": "count_if(iculos < last_hour)",
-            "forward_jumps": "count_if(try_subtract(iculos, 1) > last_hour)",
-            "ages": "count(DISTINCT age)",
-            "genders": "count(DISTINCT gender)",
-            "null_labels": f"count_if({schema.LABEL} IS NULL)",
-            "label_drops": f"count_if({schema.LABEL} = 0 AND last_label = 1)",
-        },
+    tallies = {
+        "line_count": "count(*)",
+        "null_hours": "count_if(iculos IS NULL)",
+        "backward_steps": "count_if(iculos < last_hour)",
+        "forward_jumps": "count_if(try_subtract(iculos, 1) > last_hour)",
+        "null_labels": f"count_if({schema.LABEL} IS NULL)",
+        "label_drops": f"count_if({schema.LABEL} = 0 AND last_label = 1)",
+    }
+    counts = _tally_with_distinct_values(stepped, tallies).selectExpr(
+        *charts.keys,
+        *("line_count", "null_hours", "line_count - null_hours - hours AS repeated_hours"),
+        *("backward_steps", "forward_jumps", "ages", "genders", "null_labels", "label_drops"),
     )
     faults = "null_hours + repeated_hours + backward_steps + forward_jumps + null_labels + label_drops"
     return assign(counts, {"consistent": f"ages = 1 AND genders = 1 AND {faults} = 0"})
+
+
+def _tally_with_distinct_values(charts: Series, tallies: Mapping[str, str]) -> DataFrame:
+    """Per chart, the SQL counts ``tallies`` and its exact numbers of distinct ``hours``, ``ages`` and ``genders``.
+
+    A distinct count would hold an entry for nearly every line. Here 64 hours share one, as the bits of a number.
+    """
+    values = ("hour_block", "age", "gender")
+    blocks = aggregate(
+        assign(charts.segmented, {"hour_block": "shiftright(iculos, 6)"}),
+        [*charts.segment_keys, *values],
+        {**tallies, "hour_bits": "bit_or(shiftleft(1L, int(iculos & 63)))"},
+    )
+    by_value = blocks.groupingSets([[*charts.keys, value] for value in values], *charts.keys, *values).agg(
+        F.expr("grouping(hour_block) = 0 AS is_by_hour"),
+        F.expr("zeroifnull(bit_count(bit_or(hour_bits))) AS hours"),
+        *(F.sum(name).alias(name) for name in tallies),
+    )
+    totals = {name: f"sum(IF(is_by_hour, {name}, 0))" for name in (*tallies, "hours")}
+    return aggregate(by_value, charts.keys, totals | {"ages": "count(age)", "genders": "count(gender)"})
