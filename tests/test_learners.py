@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests.brute_force import assert_leaves_are_newton_steps, assert_splits_are_the_best, leaves_reached, trees_of
 from tests.support import column, rows_of
-from wardsight.learners import importance, passes
+from wardsight.learners import forest, importance, passes
 from wardsight.learners.adaboost import AdaBoost
 from wardsight.learners.binning import Binning
 from wardsight.learners.boosting import Boosting, GrowingTrees
@@ -286,6 +287,20 @@ def test_forest_leaves_hold_the_weighted_share_of_positives(rows, cases, class_w
     assert model.transform(rows).first().probability == pytest.approx(expected, abs=0.02)
 
 
+def test_a_large_forest_stores_no_node_per_row_and_tree_and_is_the_same_for_it(rows, monkeypatch):
+    stores_nodes, fit = [], RandomForestRegressor.fit
+
+    def watched_fit(regressor, dataset):
+        stores_nodes.append(regressor.getCacheNodeIds())
+        return fit(regressor, dataset)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    expected = Forest(trees=3).fit(rows, TASK)
+    monkeypatch.setattr(forest, "MAX_CACHED_NODE_IDS", 1000)
+    assert Forest(trees=3).fit(rows, TASK).nodes.equals(expected.nodes)
+    assert stores_nodes == [True, False]
+
+
 @pytest.mark.parametrize(
     "grid",
     [

@@ -37,6 +37,10 @@ CLASS_WEIGHTS = ("balanced", "none")
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 
+# Keeping each row's node in every tree saves walking the trees, but nearly triples what a task stores and reads.
+# It is done for up to this many rows times trees in a partition. The forest is the same either way.
+MAX_CACHED_NODE_IDS = 2**24
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -97,7 +101,7 @@ class Forest:
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(self._feature_count(task)),
-            cacheNodeIds=True,
+            cacheNodeIds=row_count * self.trees <= partitions * MAX_CACHED_NODE_IDS,
             seed=self.seed,
         )
         grid = double(ROUNDING_NOISE)
