@@ -282,3 +282,23 @@ def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
     table.upsert(spark.range(998, 1003))
     assert spark.read.parquet(f"{tables.current_version(spark, tmp_path)}/changes").count() == 5
     assert (before.count(), table.read().count()) == (1000, 1003)
+
+
+def test_reading_after_many_changes_joins_only_the_older_lines_of_changed_charts(spark, tmp_path, monkeypatch):
+    session, joined_rows = spark.newSession(), []
+    session.conf.set(runtime.BROADCAST_BYTES_SETTING, "100")
+    layout = schema.struct(id=schema.LONG, line=schema.LONG, value=schema.INT)
+    table = KeyedTable(session, str(tmp_path), layout, ["id", "line"])
+    old = {(chart, line): 1 for chart in (*range(20), None) for line in (*range(9), None)}
+    new = {(chart, line): 2 for chart in (3, 4, 77) for line in range(5, 15)}
+    for values in (old, new):
+        table.upsert(runtime.local_frame(session, [(*key, value) for key, value in values.items()], layout))
+
+    def measured_join(rows, *arguments):
+        joined_rows.append(rows.count())
+        return join_per_key(rows, *arguments)
+
+    monkeypatch.setattr(keyed_table, "join_per_key", measured_join)
+    expected = [(*key, value) for key, value in (old | new).items()]
+    assert sorted(rows_of(table.read()), key=str) == sorted(expected, key=str)
+    assert joined_rows == [20]

@@ -67,8 +67,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned frame."""
-        layers = self._layers()
-        return self._live(self._newest(self._stack(layers), layers))
+        key, layers = self.keys[0], self._layers()
+        rows = self._stack(layers)
+        if (touched := self._touched_first_keys(rows, layers)) is None:
+            return self._live(self._newest(rows, layers))
+        untouched = rows.where("_layer = 0").join(touched, key, "anti")
+        return self._live(untouched).union(self._live(self._newest(rows.join(touched, key, "semi"), layers)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose first key is in ``wanted``, a stored table of distinct values of that column."""
@@ -161,11 +165,24 @@ class KeyedTable:
                 frames[number] = self._reader().parquet(*(filesystem.join(self.path, layer.name, at) for at in folders))
         return union_tagged(frames or {0: runtime.local_frame(self.spark, [], self._stored_layout())}, "_layer")
 
+    def _touched_first_keys(self, stacked: DataFrame, layers: list[_Layer]) -> DataFrame | None:
+        """The first keys of all changes as a broadcast, if they fit into one while the whole keys do not."""
+        changes = stacked.where("_layer > 0").select(*self.keys, "_layer")
+        if len(layers) < 2 or len(self.keys) < 2 or runtime.fits_broadcast(changes):
+            return None
+        touched = runtime.checkpoint(changes.select(self.keys[0]).distinct())
+        return F.broadcast(touched) if runtime.fits_broadcast(touched) else None
+
     def _newest(self, stacked: DataFrame, layers: list[_Layer]) -> DataFrame:
-        """Each key's rows from the newest layer that has any. They are shuffled only if many keys changed."""
-        if len(layers) > 1:
-            changed = aggregate(stacked.where("_layer > 0"), self.keys, {"_newest": "max(_layer)"})
-            stacked = join_per_key(stacked, changed, self.keys, self.order).where("_layer = coalesce(_newest, 0)")
+        """Each key's rows from the newest layer that has any.
+
+        Nothing can replace the last layer's rows, so they never move. The others are shuffled if many keys changed.
+        """
+        if (last := len(layers) - 1) > 0:
+            changes = stacked.where(" AND ".join(["_layer > 0", *(f"`{key}` IS NOT NULL" for key in self.keys)]))
+            changed = aggregate(changes, self.keys, {"_newest": "max(_layer)"})
+            older = join_per_key(stacked.where(f"_layer < {last}"), changed, self.keys, self.order)
+            stacked = union_tables([older.where("_layer = coalesce(_newest, 0)"), changes.where(f"_layer = {last}")])
         return stacked.drop("_layer", "_newest")
 
     def _live(self, rows: DataFrame) -> DataFrame:
