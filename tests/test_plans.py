@@ -6,10 +6,11 @@ from contextlib import redirect_stdout
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import plan_of, rows_of
 from wardsight import runtime, schema
-from wardsight.plans import ingest, preparation
+from wardsight.plans import ingest, preparation, updates
 from wardsight.queries import features, lines, profiles, runs
 from wardsight.sources import chart_files, filesystem
 from wardsight.sources.catalog import table
@@ -112,6 +113,18 @@ def test_a_lookup_is_broadcast_only_within_its_bound(large_spark, max_rows, broa
     assert joined.count() == 10
 
 
+def test_the_lines_beneath_a_feed_are_written_once(spark, odd_dir, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def counted_write(writer, path, **options):
+        write(writer, path, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    stored, no_messages = table(spark, odd_dir, "train_hours"), table(spark, odd_dir, "hour_feed").limit(0)
+    assert updates.apply_feed(stored, no_messages, str(tmp_path)).count() == sum(written) == stored.count()
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert runtime.scratch_path(spark, "example").startswith(runtime.shared_folder(spark))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wardsight import runtime, schema
-from wardsight.operators.columns import assign, finite_only
+from wardsight.operators.columns import assign, finite_only, keep_columns
 from wardsight.operators.versions import newer_than_stored
 from wardsight.plans import ingest
 from wardsight.plans.bundle import Bundle
@@ -33,6 +33,9 @@ _SCORES = schema.struct(patient_id=TEXT, score=schema.DOUBLE)
 # A file of the snapshot wins against every upload of the same instant.
 _SNAPSHOT_UPLOAD_ID = 2**63 - 1
 
+# About what a chart line takes in Parquet.
+_LINE_BYTES = 8
+
 
 def apply_uploads(snapshot: DataFrame, uploads: DataFrame, output: str) -> DataFrame:
     """Replace, insert and withdraw whole charts in the stored ``charts`` table, and return all of it.
@@ -82,7 +85,7 @@ def _corrected_lines(lines: DataFrame, messages: DataFrame, output: str) -> Keye
     table = KeyedTable(lines.sparkSession, filesystem.join(output, "lines"), _CORRECTED_LINES, LINE_KEYS)
     if not table.exists():
         unversioned = {"origin": "'kept'", "message_id": "CAST(NULL AS BIGINT)", "sent_at": "CAST(NULL AS TIMESTAMP)"}
-        table.upsert(assign(finite_only(lines), unversioned))
+        table.upsert(assign(finite_only(lines), unversioned), size=lines.count() * _LINE_BYTES)
     stored = table.lookup(runtime.broadcast_if_small(messages.select(PATIENT).distinct()))
     changes = newer_than_stored(finite_only(messages), stored, LINE_KEYS, MESSAGE_VERSION, carry=["origin"])
     table.upsert(assign(changes, {"origin": "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"}))
@@ -104,7 +107,8 @@ def rescore_changed(lines: DataFrame, messages: DataFrame, bundle: Bundle, outpu
 
     def fresh_scores() -> DataFrame:
         changed = runtime.broadcast_if_small(messages.select(PATIENT).distinct())
-        current = runtime.stage(_corrected_lines(lines, messages, output).lookup(changed))
+        modeled = [*LINE_KEYS, *bundle.preparation.signals, "age", *schema.STATICS]
+        current = runtime.stage(keep_columns(_corrected_lines(lines, messages, output).lookup(changed), modeled))
         return runtime.checkpoint(score_charts(cut_charts(current), bundle).select(*_SCORES.names))
 
     old, new = runtime.run_together(spark, [stored_scores, fresh_scores])

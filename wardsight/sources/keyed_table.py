@@ -93,19 +93,22 @@ class KeyedTable:
             rows = runtime.stage(rows.where("_wanted").drop("_wanted"))
         return self._live(self._newest(rows, layers))
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, size: int | None = None) -> DataFrame:
         """In one step, drop the stored rows of every key found in ``rows`` or ``delete``, and add ``rows``.
 
-        Returns ``rows`` as stored.
+        Returns ``rows`` as stored. They are first written as a draft, to be measured. If they are cheap to read
+        repeatedly, give their rough ``size`` as Parquet instead; it decides only the number of buckets.
         """
         layers = self._layers()
         changes = rows.selectExpr(*self.layout.names, "false AS _deleted")
         if delete is not None and layers:
             changes = union_tables([changes, delete.selectExpr(*self.keys, "true AS _deleted")])
         with runtime.scratch_scope(self.spark), tables.new_version(self.spark, self.path, self._last_written) as folder:
-            version, draft = folder.rpartition("/")[2], runtime.scratch_path(self.spark, "changes")
-            changes.write.parquet(draft)
-            added = self._write(self._reader().parquet(draft), f"{version}/changes", filesystem.size(self.spark, draft))
+            if size is None:
+                changes.write.parquet(draft := runtime.scratch_path(self.spark, "changes"))
+                changes, size = self._reader().parquet(draft), filesystem.size(self.spark, draft)
+            version = folder.rpartition("/")[2]
+            added = self._write(changes, f"{version}/changes", size)
             layers = self._compacted([*layers, added], f"{version}/merged")
             manifest = {"layout": self.layout.jsonValue(), "keys": self.keys, "order": self.order, "layers": layers}
             filesystem.create(self.spark, filesystem.join(folder, MANIFEST), json.dumps(manifest).encode())
