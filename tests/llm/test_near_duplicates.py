@@ -62,6 +62,23 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 7, 8, None])
 
 
+def test_sets_that_share_many_bands_meet_in_one_bucket(spark):
+    family = [(node, [band for band in range(40) if band != node]) for node in range(-1, 30)]
+    others = [(50, [100, 101]), (51, [101, 102]), (52, [102]), (53, [103])]
+    members = near_duplicates._bucket_members(spark.createDataFrame(family + others, "node long, bands array<long>"))
+    expected = [*((node, -1) for node, _ in family), (50, 50), (51, 50), (51, 51), (52, 51)]
+    assert sorted(map(tuple, members.collect())) == expected
+
+
+def test_few_links_take_few_tasks_whatever_the_shuffle_partitions(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    found = components(session.range(300).where("id % 3 > 0").selectExpr("id", "id - 1"))
+    assert dict(found.collect()) == {node: node - node % 3 for node in range(300) if node % 3}
+    assert len(found.inputFiles()) <= cores
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates.find_groups(frame(spark, [])).collect() == []
 

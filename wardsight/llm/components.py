@@ -1,10 +1,15 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsight.llm.frames import lookup, store
 
+# The steps are many and their rows narrow, so their tasks follow the links, not shuffle partitions sized for texts.
+LINKS_PER_TASK = 500_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """For links given as two id columns, each ``node`` with the smaller ``root`` that is least in its component.
@@ -12,8 +17,10 @@ def components(links: DataFrame) -> DataFrame:
     Roots themselves have no row. Every step aggregates before it joins, so no task gathers a node's neighbours.
     """
     edges = store(_downward(links))
-    while not _are_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / LINKS_PER_TASK))
+    while not _are_stars(edges, tasks):
+        moved = store(_large_star(edges, tasks).coalesce(tasks))
+        edges = store(_small_star(moved, tasks).coalesce(tasks))
     return edges
 
 
@@ -22,24 +29,24 @@ def _downward(links: DataFrame) -> DataFrame:
     return ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return lookup(store(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))))
+def _least_neighbours(edges: DataFrame, name: str, tasks: int) -> DataFrame:
+    return lookup(store(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")).coalesce(tasks)))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Move each edge's lower end on to its own least neighbour."""
-    moved = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    moved = edges.join(_least_neighbours(edges, "root", tasks), "root", "left")
     return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link each node, and its smaller neighbours, to the least of them."""
-    joined = edges.join(_least_neighbours(edges, "node"), "node")
+    joined = edges.join(_least_neighbours(edges, "node", tasks), "node")
     return _downward(joined.selectExpr("IF(root = least, node, root)", "least"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether no node has two roots, or both has a root and is one."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, is_upper)")
     roles = ends.groupBy("id").agg(F.expr("sum(is_upper) + 1 - min(is_upper) AS roles"))
-    return roles.where("roles > 1").count() == 0
+    return roles.where("roles > 1").coalesce(tasks).count() == 0

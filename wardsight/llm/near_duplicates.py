@@ -3,7 +3,8 @@
 Only connectivity matters, so a group of copies is never expanded into its pairs:
 
 1. Documents with the same set of shingles collapse into one.
-2. Each member of a band's bucket is tried against the bucket's first member.
+2. Each member of a band's bucket is tried against the bucket's first member. Buckets with the same first member
+   are merged, so that near copies, which share most bands, do not meet again in each of them.
 3. Buckets that still span several groups are cut into tiles of bounded size, in which the sketches of members
    of different groups are compared. Each member is tried against its likeliest partners there.
 4. Where that left candidates untried and groups apart, the tiles are formed again with their texts, and all
@@ -63,12 +64,10 @@ def keep_first(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
 
 def _connect(docs: DataFrame, sets: DataFrame, copies: DataFrame, sketcher: Sketcher) -> DataFrame:
     """The `components` of the links between ``sets``, together with the given links of exact ``copies``."""
-    entries = sets.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("partner"), F.count("*").alias("n"))
-    members = store(entries.join(lookup(store(buckets.where("n > 1").drop("n"))), "bucket"))
+    members = _bucket_members(sets)
     sketches = sets.select("node", "n_shingles", "sketch")
 
-    tried = store(_verified(members.where("node <> partner").select("node", "partner").distinct(), sketches, sketcher))
+    tried = store(_verified(members.where("node <> bucket").toDF("node", "partner"), sketches, sketcher))
     groups = components(copies.union(_confirmed(docs, tried, sketcher)))
 
     tiles = _tiles(members, groups, sketches)
@@ -85,6 +84,14 @@ def _connect(docs: DataFrame, sets: DataFrame, copies: DataFrame, sketcher: Sket
     return _extended(groups, map_batches(tiles, partial(_link_in_tiles, sketcher), _LINKS))
 
 
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """Each ``node`` once per ``bucket``, which is named by its first member. Sets that share a band share a bucket."""
+    entries = sets.select("node", F.explode("bands").alias("band"))
+    bands = entries.groupBy("band").agg(F.min("node").alias("bucket"), F.count("*").alias("n"))
+    shared = lookup(store(bands.where("n > 1").drop("n")))
+    return store(entries.join(shared, "band").select("node", "bucket").distinct())
+
+
 def _extended(groups: DataFrame, links: DataFrame) -> DataFrame:
     links = store(links)
     return groups if links.isEmpty() else components(groups.union(links))
