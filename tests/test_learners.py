@@ -262,6 +262,11 @@ def test_adaboost_matches_brute_force(rows, cases, sharding, rate):
         assert math.exp(stump.log_loss) == pytest.approx(np.exp(-rate * signs * margins).mean())
 
 
+def test_each_stump_takes_one_wave_of_tasks(finely_shuffled_rows, tasks_per_core):
+    assert len(AdaBoost(rounds=2).stumps(finely_shuffled_rows, TASK)) == 2
+    assert tasks_per_core == {1}
+
+
 def test_adaboost_stops_at_a_perfect_stump(rows):
     stumps = AdaBoost().stumps(rows.withColumn("label", (rows.strong > 1).cast("int")), TASK)
     bound = 26 * math.log(2)
