@@ -331,6 +331,12 @@ def test_a_shared_search_scores_like_separate_fits(rows, grid, monkeypatch):
         assert row.mean_f1 == pytest.approx((row.f1_fold0 + row.f1_fold1 + row.f1_fold2) / 3)
 
 
+def test_all_rates_and_folds_of_a_search_share_one_wave_of_tasks(finely_shuffled_rows, tasks_per_core):
+    grid = Grid(AdaBoost(rounds=2), {"learning_rate": (0.5, 1.0)})
+    assert grid.search(finely_shuffled_rows, TASK, 3).count() == 2
+    assert tasks_per_core == {1}
+
+
 def test_the_sums_of_many_models_are_merged_on_the_executors(rows, monkeypatch):
     # Workers import their own copy of the module, so this disables merging only in this process.
     monkeypatch.setattr(passes, "_total", None)
