@@ -229,6 +229,13 @@ def test_refitted_leaves_are_newton_steps_on_the_old_splits(spark, rows, cases,
     assert reached[model.walker.roots].tolist() == [900] * 4
 
 
+def test_each_refitted_tree_takes_one_wave_of_tasks(finely_shuffled_rows, cases, tasks_per_core):
+    old = Ensemble.from_nodes("boosting", [Node(0, 0, "strong", 0.1, 1, 2), Node(0, 1), Node(0, 2)])
+    _, reached = refit_leaves(old, finely_shuffled_rows, "id", "label", Boosting().objective)
+    assert reached.tolist() == [900, (cases.strong < 0.1).sum(), (cases.strong > 0.1).sum()]
+    assert tasks_per_core == {1}
+
+
 def test_one_adaboost_stump_worked_by_hand(spark):
     labels = [(0.0, 0)] * 3 + [(0.0, 1)] + [(1.0, 1)] * 3 + [(1.0, 0)]
     rows = spark.createDataFrame([(place, *row) for place, row in enumerate(labels)], "id int, x double, label int")
