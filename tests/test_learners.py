@@ -208,6 +208,16 @@ def test_a_pass_is_one_wave_of_tasks_whatever_the_shuffle_partitions(finely_shuf
     assert tasks_per_core == {1}
 
 
+def test_small_batches_are_joined_into_few_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(passes, "MIN_SHARD_ROWS", 45_000)
+    task, settings = LearningTask("id", "label", ("x",)), Boosting(bins=8)
+    learner, binning = GrowingTrees(task, settings.shape, [settings.objective]), Binning([np.arange(1, 8)], 8)
+    rows = spark.range(90_000).selectExpr("id", "double(id % 8) AS x", "int(id % 3 = 0) AS label")
+    with passes._Shards(rows, 90_000, task, binning.encode, [learner]) as shards:
+        sizes = [len(pickle.loads(packed)[0].labels) for _, packed in shards.blocks.collect()]
+    assert (len(sizes), max(sizes), sum(sizes)) == (4, 30_000, 90_000)
+
+
 def test_shards_stay_bounded_and_come_in_whole_waves():
     sizes = (10, 20_000, 6_000_000, 12_000_001, 1_200_000_000)
     assert [passes._shard_count(size, cores=12) for size in sizes] == [2, 5, 12, 24, 1200]

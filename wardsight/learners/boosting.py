@@ -30,6 +30,9 @@ MIN_GAIN = 1e-6
 # the trees do not depend on how the rows are dealt to tasks.
 DERIVATIVE_STEP = 2.0**-26
 
+# How many pairs of row and model are worked on together, so that their arrays stay in the processor's cache.
+PAIRS_AT_ONCE = 32_768
+
 _SPLIT_FIELDS = {"feature": "u2", "last_left": "u2", "right_categories": "i8", "missing_right": "?", "gain": "f8"}
 _OTHER_FIELDS = {"tree_no": "i4", "model": "u2", "left_child": "i4", "value": "f8", "cover": "f8"}
 _NODE = np.dtype([*(_SPLIT_FIELDS | _OTHER_FIELDS).items(), ("is_root", "?"), ("is_open", "?")])
@@ -123,17 +126,21 @@ class GrowingTrees(Learner):
 
     def measure(self, block: Block, margins: np.ndarray) -> Sums:
         """Derivatives summed by feature, open node and code."""
-        derivatives = self.objectives.of(np.arange(self.model_count)[:, None]).derivatives(block.labels, margins)
-        [reached] = self._descend(block.codes, self.nodes["tree_no"] == self.completed, self.depth)
-        counted = self.nodes["is_open"].take(reached)
+        codes, labels = block.codes, block.labels
         if self.shape.subsample < 1:
-            counted &= self._drawn(block.draws)
-        first_cell = ((self.nodes["is_open"].cumsum() - 1) * (self.shape.bins + 1)).take(reached[counted])
-        derivatives, rows = np.rint(derivatives[counted] / DERIVATIVE_STEP) * DERIVATIVE_STEP, counted.nonzero()[1]
-        histograms = np.zeros((len(block.codes), self.nodes["is_open"].sum(), self.shape.bins + 1), np.complex128)
-        for histogram, codes in zip(histograms, block.codes, strict=True):
-            np.add.at(histogram.reshape(-1), first_cell + codes.take(rows), derivatives)
-        return (histograms,)
+            drawn = np.flatnonzero(self._drawn(block.draws))
+            codes, labels, margins = (part.take(drawn, axis=-1) for part in (codes, labels, margins))
+        is_open, width = self.nodes["is_open"], self.shape.bins + 1
+        # The rows of closed leaves are summed in a spare node, which is cheaper than picking out the others.
+        first_cells = is_open * is_open.cumsum() * width
+        histograms = np.zeros((len(codes), 1 + is_open.sum(), width), np.complex128)
+        for models, reached in self._descend(codes, self.nodes["tree_no"] == self.completed, self.depth):
+            parts = self.objectives.of(models[:, None]).derivatives(labels, margins[models]).view(np.float64)
+            derivatives = (np.rint(parts / DERIVATIVE_STEP) * DERIVATIVE_STEP).view(np.complex128).ravel()
+            first_cell = first_cells.take(reached)
+            for histogram, code in zip(histograms, codes, strict=True):
+                np.add.at(histogram.reshape(-1), (first_cell + code).ravel(), derivatives)
+        return (histograms[:, 1:],)
 
     def advance(self, sums: Sums) -> np.ndarray | None:
         self.depth += 1
@@ -148,23 +155,29 @@ class GrowingTrees(Learner):
         return trees
 
     def replay(self, block: Block) -> np.ndarray:
-        reached = self._descend(block.codes, self.nodes["tree_no"] < self.completed, self.shape.max_depth)
-        return self.nodes["value"].take(reached).sum(axis=0)
+        added = np.zeros((self.model_count, len(block.labels)))
+        values = self.nodes["value"].copy()
+        for models, reached in self._descend(block.codes, self.nodes["tree_no"] < self.completed, self.shape.max_depth):
+            added[models[0] : models[-1] + 1] += values.take(reached)
+        return added
 
     def forget(self) -> None:
         self.nodes = _extract(self.nodes, self.nodes["tree_no"] == self.completed)
 
-    def _descend(self, codes: np.ndarray, among: np.ndarray, levels: int) -> np.ndarray:
-        """By tree among some nodes, model and row, the place of the node that the row reaches in so many levels."""
+    def _descend(self, codes: np.ndarray, among: np.ndarray, levels: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tree after tree among some nodes, runs of models and, by model and row, the node so many levels down."""
         rows = np.arange(codes.shape[1])
-        roots = np.flatnonzero(self.nodes["is_root"] & among).reshape(-1, self.model_count, 1)
-        node = roots.repeat(len(rows), axis=2)
-        offsets = self.nodes["feature"].astype(np.intp) * len(rows)
-        left_child, goes_right = self.nodes["left_child"].astype(np.intp), self._goes_right()
-        for _ in range(levels):
-            code = codes.take(offsets.take(node) + rows)
-            node = left_child.take(node) + goes_right.take(node * goes_right.shape[1] + code)
-        return node
+        features, left_child = self.nodes["feature"].astype(np.intp), self.nodes["left_child"].astype(np.intp)
+        offsets, goes_right = features * len(rows), self._goes_right()
+        run = max(PAIRS_AT_ONCE // max(len(rows), 1), 1)
+        runs = np.split(np.arange(self.model_count), range(run, self.model_count, run))
+        for roots in np.flatnonzero(self.nodes["is_root"] & among).reshape(-1, self.model_count):
+            for models in runs:
+                node = roots[models, None]
+                for level in range(levels):
+                    code = codes.take(offsets.take(node) + rows) if level else codes[features[roots[models]]]
+                    node = left_child.take(node) + goes_right.take(node * goes_right.shape[1] + code)
+                yield models, np.broadcast_to(node, (len(models), len(rows)))
 
     def _goes_right(self) -> np.ndarray:
         """By node and code, whether a row goes to the right child."""

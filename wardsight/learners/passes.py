@@ -37,6 +37,9 @@ MIN_SHARDS = 2
 # Starting a task costs as much as measuring many thousand rows, so a core gets a further shard only beyond this.
 MAX_SHARD_ROWS = 1_000_000
 
+# Every block costs a pass its own set of histograms, so Arrow batches are joined until they have this many rows.
+BLOCK_ROWS = 30_000
+
 # How many partial sums of a model may be merged in one task, or collected for all models together.
 FAN_IN = 128
 
@@ -189,8 +192,19 @@ def _total(parcels: Iterable[Parcel]) -> Sums:
     return reduce(_add, (tuple(_unpack(packed)) for _, packed in parcels))
 
 
-def _make_blocks(encode: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    waiting = []
     for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _make_blocks(encode: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _joined(batches, BLOCK_ROWS):
         team, hashes, shard, labels, folds = (column.to_numpy() for column in batch.columns[:5])
         features = as_matrix(batch.columns[5:]).reshape(-1, batch.num_rows)
         block = Block(encode(features), labels.astype(np.int8), folds.astype(np.int8), hashes.astype(np.uint32))
