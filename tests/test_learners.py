@@ -1,5 +1,6 @@
 """The learners against brute-force versions and planted signals, however their rows are spread over tasks."""
 
+import gc
 import math
 import pickle
 from dataclasses import replace
@@ -218,6 +219,15 @@ def test_small_batches_are_joined_into_few_bounded_blocks(spark, monkeypatch):
     assert (len(sizes), max(sizes), sum(sizes)) == (4, 30_000, 90_000)
 
 
+def test_workers_do_not_search_their_modules_for_garbage_between_passes(rows):
+    settings, binning = Boosting(bins=8), Binning([np.arange(1, 6)] * 4, 8)
+    learner = GrowingTrees(TASK, settings.shape, [settings.objective])
+    with passes._Shards(rows, 900, TASK, binning.encode, [learner]) as shards:
+        sums = shards.sums({0: pickle.dumps(learner)})
+        searched = sums.map(lambda _: any(each is vars(np) for each in gc.get_objects())).collect()
+    assert searched == [False, False]
+
+
 def test_shards_stay_bounded_and_come_in_whole_waves():
     sizes = (10, 20_000, 6_000_000, 12_000_001, 1_200_000_000)
     assert [passes._shard_count(size, cores=12) for size in sizes] == [2, 5, 12, 24, 1200]

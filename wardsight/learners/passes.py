@@ -10,10 +10,11 @@ Like Spark ML's own optimizers, the passes run on an RDD: a fit takes over a tho
 a query would cost more than most of them do.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import count, groupby
 from operator import itemgetter
 from typing import NamedTuple, Self
@@ -211,6 +212,13 @@ def _make_blocks(encode: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"team": team[:1], "shard": shard[:1], "block": [pickle.dumps((block, {}))]})
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded modules from the garbage collection that a worker runs after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def _with_margins(states: States, teams: int, parcels: Iterable[Parcel]) -> Iterator[tuple[int, int, Block, list]]:
     """Each block with, for every learner of its team, the learner's number, itself and its up-to-date margins."""
     for (team, shard), blocks in groupby(parcels, itemgetter(0)):
@@ -227,6 +235,7 @@ def _update(states: States, teams: int, parcels: Iterable[Parcel]) -> Iterator[P
 
 
 def _measure(states: States, teams: int, parcels: Iterable[Parcel]) -> list[Parcel]:
+    _settle_worker()
     totals = {}
     for _, shard, block, current in _with_margins(states, teams, parcels):
         for number, learner, margins in current:
