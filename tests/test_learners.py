@@ -153,6 +153,26 @@ def test_losing_the_cached_blocks_does_not_change_the_model(spark, rows, monkeyp
     assert settings.fit(rows, TASK).nodes.equals(undisturbed.nodes)
 
 
+@pytest.mark.parametrize("loses_blocks", [False, True])
+def test_a_large_search_replays_few_trees_and_scores_the_same(rows, monkeypatch, loses_blocks):
+    grid = Grid(Boosting(trees=7, max_depth=2, subsample=0.75), {"learning_rate": (0.3, 0.9)})
+    expected = sorted(grid.search(rows, TASK, 3).collect())
+    run_pass, replayed, used = passes._Shards.run_pass, [], set()
+
+    def watched_pass(shards, states):
+        replayed.extend(len(set(pickle.loads(state).learner.nodes["tree_no"])) - 1 for state in states.values())
+        used.add(shards.blocks)
+        if loses_blocks:
+            shards.blocks.unpersist(blocking=True)
+        return run_pass(shards, states)
+
+    monkeypatch.setattr(passes._Shards, "run_pass", watched_pass)
+    monkeypatch.setattr(passes, "MIN_CACHED_MARGINS", 5_000)
+    assert sorted(grid.search(rows, TASK, 3).collect()) == expected
+    assert max(replayed) == 2
+    assert not any(blocks.is_cached for blocks in used)
+
+
 @pytest.mark.parametrize("feature", TASK.features)
 def test_a_boosted_split_is_the_best_of_all_thresholds_null_sides_and_category_sets(rows, cases, feature):
     weights = np.where(cases.label == 1, 8, 1)
