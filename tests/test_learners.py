@@ -14,7 +14,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from tests.brute_force import assert_leaves_are_newton_steps, assert_splits_are_the_best, leaves_reached, trees_of
 from tests.support import column, rows_of
 from wardsight.learners import forest, importance, passes
-from wardsight.learners.adaboost import AdaBoost
+from wardsight.learners.adaboost import AdaBoost, GrowingStumps
+from wardsight.learners.additive import Block
 from wardsight.learners.binning import Binning
 from wardsight.learners.boosting import Boosting, GrowingTrees
 from wardsight.learners.ensemble import Ensemble, Node
@@ -325,6 +326,22 @@ def test_adaboost_stays_finite_at_a_wild_rate(rows):
     assert np.isfinite([stump[1:] for stump in stumps]).all()
 
 
+@pytest.mark.parametrize("size", [6, 900])
+def test_rates_that_grow_together_get_the_stumps_they_would_get_alone(cases, size):
+    binning, some = Binning([np.arange(-8, 24) / 4] * 4, 255), cases.fillna(0).groupby("label").head(size)
+    labels = some.label.to_numpy(np.int8)
+    block = Block(binning.encode(some[list(TASK.features)].to_numpy().T), labels, labels, labels)
+
+    def grown(rates: list[float]) -> list[list]:
+        learner, steps = GrowingStumps(TASK, binning, 30, rates), []
+        while not learner.finished:
+            steps.append(learner.advance(learner.measure(block, learner.replay(block))) or {})
+        return [[step[model] for step in steps if model in step] for model in range(len(rates))]
+
+    rates = [5.0, 0.5, 20.0, 1.0]
+    assert grown(rates) == [grown([rate])[0] for rate in rates]
+
+
 def test_readings_that_differ_only_by_rounding_share_a_bin(spark):
     rows = spark.createDataFrame(zip([0.3, 0.1 + 0.2, 1.3, None] * 5), "x double")
     binning = Binning.fit(rows, ["x"], 8, categories={})

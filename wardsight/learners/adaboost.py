@@ -5,7 +5,8 @@ Each stump comes from one pass that sums the row weights by feature, bin and cla
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from typing import ClassVar, NamedTuple, Self
 
@@ -53,8 +54,9 @@ class AdaBoost:
     def stumps(self, rows: DataFrame, task: LearningTask) -> list[Stump]:
         """Train on ``rows``. There are fewer stumps than asked for only if one is perfect or no split exists."""
         filled, binning = _fill_and_bin(rows, task)
-        [stumps] = passes.train(filled, task, binning.encode, [GrowingStumps(self, task, binning)])
-        return stumps
+        learner = GrowingStumps(task, binning, self.rounds, [self.learning_rate])
+        [steps] = passes.train(filled, task, binning.encode, [learner])
+        return [step[0] for step in steps]
 
     def fit(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """The `stumps` as a model."""
@@ -66,10 +68,9 @@ class AdaBoost:
         """The confusion cells per ``candidate`` and held-out ``fold``."""
         filled, binning = _fill_and_bin(rows, task)
         longest = max(candidate.rounds for candidate in candidates)
-        trials = [Trial(replace(candidate, rounds=longest), None, candidate.rounds) for candidate in candidates]
-        return validation.cross_validate_additive(
-            trials, lambda settings, _: GrowingStumps(settings, task, binning), filled, task, binning.encode, folds
-        )
+        trials = [Trial(longest, candidate.learning_rate, candidate.rounds) for candidate in candidates]
+        start = partial(GrowingStumps, task, binning)
+        return validation.cross_validate_additive(trials, start, filled, task, binning.encode, folds)
 
 
 def _fill_and_bin(rows: DataFrame, task: LearningTask) -> tuple[DataFrame, Binning]:
@@ -85,39 +86,59 @@ def _export(tree_no: int, stump: Stump, task: LearningTask) -> Iterator[Node]:
 
 
 class GrowingStumps(Learner):
-    """All stumps so far, folded into one value per feature and bin, so that replaying them never gets dearer."""
+    """All stumps so far, folded into one value per feature and bin, so that replaying them never gets dearer.
+
+    There is one model per rate, and a row's bins are looked up once for all of them. Each step holds the new
+    stumps by model; a model that has stopped stays as it is.
+    """
 
     replay_grows = False
 
-    def __init__(self, settings: AdaBoost, task: LearningTask, binning: Binning):
-        self.settings, self.features, self.thresholds = settings, task.features, binning.thresholds
-        self.values = np.zeros((len(task.features), BINS))
-        self.log_loss = 0.0
+    def __init__(self, task: LearningTask, binning: Binning, rounds: int, rates: Sequence[float]):
+        self.features, self.thresholds = task.features, binning.thresholds
+        self.rounds, self.rates, self.model_count = rounds, rates, len(rates)
+        self.values = np.zeros((len(task.features), BINS, len(rates)))
+        self.log_losses = [0.0] * len(rates)
+        self.growing = list(range(len(rates)))
         self.count = 0
 
     def replay(self, block: Block) -> np.ndarray:
-        return sum(values.take(codes) for values, codes in zip(self.values, block.codes, strict=True))[None]
+        margins = np.zeros((len(block.labels), self.model_count))
+        for feature in np.flatnonzero(self.values.any(axis=(1, 2))):
+            margins += self.values[feature].take(block.codes[feature], axis=0)
+        return margins.T.copy()
 
     def forget(self) -> None:
         self.values = np.zeros_like(self.values)
 
     def measure(self, block: Block, margins: np.ndarray) -> Sums:
-        """Weight by feature, bin and class. Dividing by the current loss keeps it finite at any rate."""
-        errors = np.where(block.labels == 1, -margins[0], margins[0])
-        weights = np.exp(self.settings.learning_rate * errors - self.log_loss)
+        """Per growing model, weight by feature, class and bin. Dividing by its loss keeps it finite at any rate."""
+        errors = margins * (1.0 - 2 * block.labels)
+        weights = [np.exp(self.rates[model] * errors[model] - self.log_losses[model]) for model in self.growing]
         classes = block.labels.astype(np.intp) * BINS
-        sums = [np.bincount(classes + codes, weights, 2 * BINS) for codes in block.codes]
-        return (np.reshape(sums, (-1, 2, BINS)),)
+        sums = np.empty((len(weights), len(block.codes), 2 * BINS))
+        for feature, codes in enumerate(block.codes):
+            cells = classes + codes
+            sums[:, feature] = [np.bincount(cells, each, 2 * BINS) for each in weights]
+        return tuple(sums.reshape(len(weights), -1, 2, BINS))
+
+    def advance(self, sums: Sums) -> dict[int, Stump] | None:
+        measured = list(zip(self.growing, sums, strict=True))
+        stumps = {model: stump for model, weights in measured if (stump := self._add_stump(model, weights))}
+        self.count += 1
+        self.finished = self.count == self.rounds or not self.growing
+        return stumps or None
 
-    def advance(self, sums: Sums) -> Stump | None:
-        [weights] = sums
+    def _add_stump(self, model: int, weights: np.ndarray) -> Stump | None:
+        """Give a model its best stump. It stops growing if there is none, or if that one is perfect."""
+        rate = self.rates[model]
         weights = weights / (weights[0].sum() or 1)
         # Each side is summed on its own: a difference of sums would turn an absent class into rounding noise.
         sides = np.stack([weights.cumsum(axis=2)[..., :-1], weights[..., ::-1].cumsum(axis=2)[..., -2::-1]])
         covers = sides.sum(axis=2)
         possible = (covers > 0).all(axis=0)
         if not possible.any():
-            self.finished = True
+            self.growing.remove(model)
             return None
         impurity = (2 * sides[:, :, 0] * sides[:, :, 1] / np.where(covers > 0, covers, 1)).sum(axis=0)
         feature, last_left = np.unravel_index(np.where(possible, impurity, np.inf).argmin(), impurity.shape)
@@ -125,13 +146,13 @@ class GrowingStumps(Learner):
         chosen, cover = sides[:, feature, :, last_left], covers[:, feature, last_left]
         shares = np.maximum(chosen / cover[:, None], MIN_SHARE)
         values = np.log(shares[:, 1] / shares[:, 0]) / 2
-        self.values[feature] += np.where(np.arange(BINS) <= last_left, *values)
-        shrinkage = math.log((chosen * np.exp(self.settings.learning_rate * np.outer(values, (1, -1)))).sum())
+        self.values[feature, :, model] += np.where(np.arange(BINS) <= last_left, *values)
+        shrinkage = math.log((chosen * np.exp(rate * np.outer(values, (1, -1)))).sum())
         # Up to rate 2 a stump cannot raise the loss, so an apparent rise is rounding.
-        self.log_loss += min(shrinkage, 0.0) if self.settings.learning_rate <= 2 else shrinkage
-        self.count += 1
-        self.finished = self.count == self.settings.rounds or not chosen.min(axis=1).any()
+        self.log_losses[model] += min(shrinkage, 0.0) if rate <= 2 else shrinkage
+        if not chosen.min(axis=1).any():
+            self.growing.remove(model)
 
         gain = max(2 * chosen.sum(axis=0).prod() - impurity[feature, last_left], 0.0)
-        threshold = float(self.thresholds[feature][last_left])
-        return Stump(self.features[feature], threshold, *values.tolist(), *cover.tolist(), float(gain), self.log_loss)
+        threshold, log_loss = float(self.thresholds[feature][last_left]), self.log_losses[model]
+        return Stump(self.features[feature], threshold, *values.tolist(), *cover.tolist(), float(gain), log_loss)
