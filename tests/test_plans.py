@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import plan_of, rows_of
 from wardsight import runtime, schema
+from wardsight.operators import imputation
 from wardsight.plans import ingest, preparation, updates
 from wardsight.queries import features, lines, profiles, runs
 from wardsight.sources import chart_files, filesystem
@@ -70,6 +71,15 @@ def test_an_oversized_chart_is_windowed_by_segment(splitting_spark, odd_dir):
     assert all("_segment" in keys for keys in over_lines)
 
 
+def test_leading_gaps_are_filled_without_aggregating_the_whole_chart(spark):
+    readings = {"a": [None, 2.0, None, 3.0], "b": [None, None], "c": [None, None, 7.0], "d": [None]}
+    lines = [(key, line, value) for key, values in readings.items() for line, value in enumerate(values)]
+    charts = preparation.whole_charts(spark.createDataFrame(lines, "patient_id string, line_no long, hr double"))
+    filled = imputation.two_way_fill(charts, ["hr"]).rows
+    assert not re.search(r"\bfirst\(", plan_of(filled))
+    assert [row.hr for row in sorted(filled.collect())] == [2.0, 2.0, 2.0, 3.0, None, None, 7.0, 7.0, 7.0, None]
+
+
 def test_the_audit_counts_distinct_hours_exactly_without_shuffling_each_hour(large_spark):
     hours = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 63, -1, None, 2**63 - 1, 0]
     rows = [("a", line, hour, float(line % 3), line % 2, 0) for line, hour in enumerate(hours)]

@@ -81,7 +81,8 @@ def latest_or_first(value: str) -> Sweep:
     return Sweep(
         f"named_struct('opening', {_first_seen(value)}, 'closing', {_last_seen(value)})",
         "coalesce(last({summary}.closing, true) OVER {before}, first({summary}.opening, true) OVER {whole})",
-        f"coalesce(last({seeded}, true) OVER {{so_far}}, first({seeded}, true) OVER {{whole}})",
+        # Spark ends the search for an nth value where it finds it, but runs `first` over all rows.
+        f"coalesce(last({seeded}, true) OVER {{so_far}}, nth_value({seeded}, 1) IGNORE NULLS OVER {{whole}})",
     )
 
 
