@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import plan_of, rows_of
 from wardsight import runtime, schema
 from wardsight.operators import imputation
-from wardsight.plans import ingest, preparation, updates
+from wardsight.plans import ingest, preparation, tuning, updates
 from wardsight.queries import features, lines, profiles, runs
 from wardsight.sources import chart_files, filesystem
 from wardsight.sources.catalog import table
@@ -80,6 +80,18 @@ def test_leading_gaps_are_filled_without_aggregating_the_whole_chart(spark):
     assert [row.hr for row in sorted(filled.collect())] == [2.0, 2.0, 2.0, 3.0, None, None, 7.0, 7.0, 7.0, None]
 
 
+def test_a_search_rolls_its_patients_up_once(spark, odd_dir, monkeypatch):
+    stretches = preparation.stored_stretches(table(spark, odd_dir, "train_hours"), signals=["hr"])
+    folds = preparation.patient_folds(stretches)
+    features = preparation.Preparation.fit(stretches).features(stretches).drop("sepsis_label")
+    expected = rows_of(folds.join(features, "patient_id"))
+    roll_up, calls = preparation.roll_up, []
+    monkeypatch.setattr(preparation, "roll_up", lambda *given: calls.append(given) or roll_up(*given))
+    found = rows_of(tuning.folded_features(stretches, folds, preparation.RECENT_MEAN))
+    assert found == [pytest.approx(row) for row in expected]
+    assert len(calls) == 1
+
+
 def test_the_audit_counts_distinct_hours_exactly_without_shuffling_each_hour(large_spark):
     hours = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 63, -1, None, 2**63 - 1, 0]
     rows = [("a", line, hour, float(line % 3), line % 2, 0) for line, hour in enumerate(hours)]
