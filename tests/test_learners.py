@@ -277,6 +277,22 @@ def test_each_refitted_tree_takes_one_wave_of_tasks(finely_shuffled_rows, cases,
     assert tasks_per_core == {1}
 
 
+def test_a_refitting_pass_reads_the_leaves_of_only_a_few_trees(rows, cases, monkeypatch):
+    stumps = [[Node(tree, 0, "strong", tree / 4 - 0.9, 1, 2), Node(tree, 1), Node(tree, 2)] for tree in range(8)]
+    old, settings = Ensemble.from_nodes("boosting", sum(stumps, [])), Boosting(learning_rate=0.5)
+    sums, widths = passes._Shards.sums, []
+
+    def watched_sums(shards, states):
+        widths.append(max(len(pickle.loads(packed)[0].codes) for _, packed in shards.blocks.collect()))
+        return sums(shards, states)
+
+    monkeypatch.setattr(passes._Shards, "sums", watched_sums)
+    monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 3)
+    model, _ = refit_leaves(old, rows, "id", "label", settings.objective)
+    assert_leaves_are_newton_steps(model, cases, settings, tolerance=1e-10)
+    assert widths == [3] * 6 + [2] * 2
+
+
 def test_one_adaboost_stump_worked_by_hand(spark):
     labels = [(0.0, 0)] * 3 + [(0.0, 1)] + [(1.0, 1)] * 3 + [(1.0, 0)]
     rows = spark.createDataFrame([(place, *row) for place, row in enumerate(labels)], "id int, x double, label int")

@@ -14,6 +14,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import cache, partial, reduce
 from itertools import count, groupby
 from operator import itemgetter
@@ -84,9 +85,12 @@ def train(rows: DataFrame, task: LearningTask, encode: Encoder, learners: Sequen
         return steps
     states = {number: pickle.dumps(learner) for number, learner in enumerate(learners)}
     replay_grows = any(learner.replay_grows for learner in learners)
+    in_turn = all(learner.reads_codes_in_turn for learner in learners)
     with _Shards(rows, row_count, task, encode, learners) as shards:
-        caches_margins = replay_grows and row_count * shards.models >= MIN_CACHED_MARGINS
+        caches_margins = replay_grows and not in_turn and row_count * shards.models >= MIN_CACHED_MARGINS
         for pass_no in count(1):
+            if in_turn and (pass_no - 1) % PASSES_PER_CHECKPOINT == 0:
+                shards.narrow(pass_no - 1, PASSES_PER_CHECKPOINT)
             outcomes = shards.run_pass(states)
             shards.release_superseded()
             for outcome in outcomes:
@@ -102,7 +106,10 @@ def train(rows: DataFrame, task: LearningTask, encode: Encoder, learners: Sequen
 
 
 class _Shards:
-    """The cached blocks of one training, and the Spark jobs that run over them."""
+    """The cached blocks of one training, and the Spark jobs that run over them.
+
+    Passes read ``blocks``, which are the ``whole`` ones unless they were narrowed.
+    """
 
     def __init__(
         self, rows: DataFrame, row_count: int, task: LearningTask, encode: Encoder, learners: Sequence[Learner]
@@ -128,14 +135,14 @@ class _Shards:
             .sortWithinPartitions("_hash")
         )
         made = dealt.mapInArrow(partial(_make_blocks, encode), "team int, shard int, block binary")
-        self.blocks = _stored(made.rdd.map(lambda row: ((row.team, row.shard), bytes(row.block))))
+        self.blocks = self.whole = _stored(made.rdd.map(lambda row: ((row.team, row.shard), bytes(row.block))))
         self.superseded: list[RDD] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        self.superseded.append(self.blocks)
+        self.superseded.extend({self.blocks, self.whole})
         self.release_superseded()
 
     def release_superseded(self) -> None:
@@ -162,11 +169,15 @@ class _Shards:
         gathered = sums.partitionBy(min(self.cores, len(states)), lambda key: places[key[0]])
         return gathered.mapPartitions(partial(_advance, states)).collect()
 
+    def narrow(self, first: int, codes: int) -> None:
+        """Until margins are next stored, let passes read only so many of each row's ``codes``, from ``first`` on."""
+        self.blocks = _cached(self.whole.mapValues(partial(_narrow, first, codes)))
+
     def store_margins(self, states: States, keep: Callable[[RDD], RDD]) -> States:
         """Have ``keep`` hold up-to-date margins, and return the states to use with them."""
-        updated = keep(self.blocks.mapPartitions(partial(_update, states, self.teams)))
-        self.superseded.append(self.blocks)
-        self.blocks = updated
+        updated = keep(self.whole.mapPartitions(partial(_update, states, self.teams)))
+        self.superseded.extend({self.blocks, self.whole})
+        self.blocks = self.whole = updated
         return {number: _forget(state) for number, state in states.items()}
 
 
@@ -255,6 +266,11 @@ def _update(states: States, teams: int, parcels: Iterable[Parcel]) -> Iterator[P
         yield (team, shard), pickle.dumps((block, {number: margins for number, _, margins in current}))
 
 
+def _narrow(first: int, codes: int, packed: bytes) -> bytes:
+    block, margins = pickle.loads(packed)
+    return pickle.dumps((replace(block, codes=block.codes[first : first + codes], first_code=first), margins))
+
+
 def _measure(states: States, teams: int, parcels: Iterable[Parcel]) -> list[Parcel]:
     _settle_worker()
     totals = {}

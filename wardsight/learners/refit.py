@@ -49,13 +49,15 @@ def _leaf_codes(walker: TreeWalker, starts: np.ndarray, code_type: np.dtype, mat
 class FreshLeaves(Learner):
     """Works on codes that name the leaf reached in each tree. A step is a tree's row counts and derivative sums."""
 
+    reads_codes_in_turn = True
+
     def __init__(self, objective: Objective, sizes: np.ndarray):
         self.objective, self.sizes = objective, sizes
         self.tree_no = 0
         self.recent_values: dict[int, np.ndarray] = {}
 
     def measure(self, block: Block, margins: np.ndarray) -> Sums:
-        leaves, size = block.codes[self.tree_no], self.sizes[self.tree_no]
+        leaves, size = block.codes[self.tree_no - block.first_code], self.sizes[self.tree_no]
         sums = np.zeros(size, np.complex128)
         np.add.at(sums, leaves, self.objective.derivatives(block.labels, margins[0]))
         return np.bincount(leaves, minlength=size), sums
@@ -67,7 +69,7 @@ class FreshLeaves(Learner):
         return sums
 
     def replay(self, block: Block) -> np.ndarray:
-        added = (values.take(block.codes[tree_no]) for tree_no, values in self.recent_values.items())
+        added = (values.take(block.codes[tree - block.first_code]) for tree, values in self.recent_values.items())
         return sum(added, np.zeros((1, len(block.labels))))
 
     def forget(self) -> None:
