@@ -13,6 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tests.brute_force import assert_leaves_are_newton_steps, assert_splits_are_the_best, leaves_reached, trees_of
 from tests.support import column, rows_of
+from wardsight import runtime
 from wardsight.learners import forest, importance, passes
 from wardsight.learners.adaboost import AdaBoost, GrowingStumps
 from wardsight.learners.additive import Block
@@ -386,6 +387,24 @@ def test_a_large_forest_stores_no_node_per_row_and_tree_and_is_the_same_for_it(r
     assert stores_nodes == [True, False]
 
 
+def test_forests_that_fill_the_cores_are_grown_in_turn(spark, rows, monkeypatch):
+    growing, at_once, fit = [], [], RandomForestRegressor.fit
+
+    def watched_fit(regressor, dataset):
+        growing.append(regressor)
+        at_once.append(len(growing))
+        model = fit(regressor, dataset)
+        growing.remove(regressor)
+        return model
+
+    candidates = [Forest(trees=3, max_depth=2)]
+    expected = rows_of(Forest.cross_validate(candidates, rows, TASK, 3))
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched_fit)
+    monkeypatch.setattr(runtime, "BUSY_TASKS_PER_CORE", 1 / spark.sparkContext.defaultParallelism)
+    assert rows_of(Forest.cross_validate(candidates, rows, TASK, 3)) == expected
+    assert at_once == [1, 1, 1]
+
+
 @pytest.mark.parametrize(
     "grid",
     [

@@ -106,7 +106,8 @@ class Forest:
         )
         grid = double(ROUNDING_NOISE)
         rounded = {name: f"rint({value} / {grid}) * {grid} + 0D" for name, value in task.filled_features().items()}
-        model = regressor.fit(assembler.transform(assign(ordered, rounded)).withColumn("_weight", weight))
+        with runtime.taking_turns(spark, partitions):
+            model = regressor.fit(assembler.transform(assign(ordered, rounded)).withColumn("_weight", weight))
         path = runtime.scratch_path(spark, "forest")
         model.save(path)
         return _convert(spark.read.parquet(filesystem.join(path, "data")), task)

@@ -26,6 +26,9 @@ BROADCAST_BYTES = 64 * 2**20
 BROADCAST_BYTES_SETTING = "spark.wardsight.maxBroadcastBytes"
 CONCURRENT_JOBS = 6
 
+# So many tasks keep a core busy while some of the jobs that they belong to are between two stages.
+BUSY_TASKS_PER_CORE = 2
+
 # Results do not depend on these; a session made elsewhere works too.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,6 +51,8 @@ _lock = threading.RLock()
 _scratch_roots: dict[str, NewFolder] = {}
 _scoped_scratch: ContextVar[NewFolder | None] = ContextVar("scoped_scratch", default=None)
 _shipped_to: set[str] = set()
+_turns = threading.Condition()
+_tasks_in_turn: list[int] = []
 
 
 def build_session(name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -163,6 +168,24 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
         return [job.result() for job in running]
 
 
+@contextmanager
+def taking_turns(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Hold back a block whose stages have so many ``tasks`` while other such blocks keep all cores busy.
+
+    It is for jobs that cache much: more of them at once would only push each other's rows out of memory.
+    """
+    enough = BUSY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with _turns:
+        _turns.wait_for(lambda: sum(_tasks_in_turn) < enough)
+        _tasks_in_turn.append(tasks)
+    try:
+        yield
+    finally:
+        with _turns:
+            _tasks_in_turn.remove(tasks)
+            _turns.notify_all()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, unless it was already submitted as an archive."""
     package = Path(__file__).parent
