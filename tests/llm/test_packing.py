@@ -3,17 +3,22 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations_with_replacement
+from pathlib import Path
+from unittest.mock import Mock
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import frame, odd_rows, sample_rows
-from wardsight.llm import configurations, packing, queries
+from wardsight.llm import byte_pairs, configurations, packing, queries
+from wardsight.llm.batches import BATCH_BYTES
 from wardsight.llm.chunks import tokenizer_file
+from wardsight.llm.frames import store
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +63,28 @@ def test_the_sample_is_packed_tightly(spark, sample_dir, path):
     assert count_gapless_sequences(pieces, 1024) <= 1.01 * sum(piece.length for piece in pieces) / 1024
 
 
+def test_the_tasks_of_a_worker_share_one_tokenizer(path, monkeypatch):
+    definition, texts = Path(path).read_text(encoding="utf-8"), pa.array(["one short text"])
+    expected = byte_pairs.BytePairEncoder(definition).encode(texts)
+    monkeypatch.setattr(byte_pairs, "Tokenizer", Mock(wraps=Tokenizer))
+    assert byte_pairs.BytePairEncoder(definition).encode(texts) == expected
+    byte_pairs.Tokenizer.from_str.assert_not_called()
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(2000, numPartitions=1).selectExpr("rpad(string(id), 10000, ' a') AS text")
+    rows, sizes = zip(*store(texts.mapInArrow(measure, "rows long, size long")).collect(), strict=True)
+    assert sum(rows) == 2000
+    assert max(sizes) < BATCH_BYTES + 20_000
+    assert spark.conf.get(setting) == before
+
+
 def test_an_empty_table_gives_no_pieces(spark, path):
     assert packing.pack(frame(spark, []), path, end_id=2).collect() == []
 

@@ -1,6 +1,7 @@
 """Byte-level BPE through a table of distinct chunks, several times faster than tokenizing every occurrence."""
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,7 @@ class BytePairEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer's JSON ``definition``."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level vocabulary spells each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._tokenizer, self._token_bytes = _load(definition)
         self._table = ChunkTable(self._segment)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -42,6 +39,17 @@ class BytePairEncoder:
         return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
 
 
+@lru_cache(1)
+def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer and its tokens' lengths, once per process, as loading them for every task fragments its heap."""
+    tokenizer = Tokenizer.from_str(definition)
+    vocabulary = tokenizer.get_vocab()
+    # A byte-level vocabulary spells each byte as one character.
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return tokenizer, token_bytes
+
+
 def require_byte_level(definition: str) -> None:
     """Refuse a tokenizer that could treat a chunk differently inside a text than alone."""
     settings = json.loads(definition)

@@ -22,6 +22,9 @@ from wardsight.llm.batches import binary_rows, map_batches, offsets_of, position
 from wardsight.llm.byte_pairs import BytePairEncoder, require_byte_level
 from wardsight.llm.frames import lookup, store, texts_of
 
+# Tokenizing takes over ten times a text's size in working memory.
+TOKENIZED_BYTES = 2**20
+
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids")
 _COUNTED_PIECES = "doc_id long, piece int, start long, length long, ids binary, rank_in_task long"
 _SLOTS = "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, first_offset long"
@@ -39,7 +42,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     require_byte_level(definition)
     cut = partial(_cut_into_pieces, definition, end_id, capacity)
-    pieces = store(map_batches(texts_of(docs), cut, _COUNTED_PIECES).withColumn("task", F.spark_partition_id()))
+    counted = map_batches(texts_of(docs), cut, _COUNTED_PIECES, TOKENIZED_BYTES)
+    pieces = store(counted.withColumn("task", F.spark_partition_id()))
     counts = store(pieces.groupBy("length", "task").agg(F.count("*").alias("n")))
 
     histogram = np.zeros(capacity + 1, np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsight import runtime
-from wardsight.llm.batches import Words, bounded, map_batches, positions_within
+from wardsight.llm.batches import Words, bounded, map_batches, positions_within, release_memory, share_heap
 from wardsight.llm.frames import texts_of
 from wardsight.llm.string_kernel import Machine, Strings
 
@@ -122,8 +122,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_byte
     sample = examples.withColumn("fits", fits).where("fits IS NOT FALSE")
 
     def train_in_task(rows: pa.Table) -> pa.Table:
+        share_heap()
         rows = rows.sort_by("text")
-        return pa.table({"model": [pickle.dumps(train(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1))]})
+        model = train(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1)
+        release_memory()
+        return pa.table({"model": [pickle.dumps(model)]})
 
     trained = sample.groupBy().applyInArrow(train_in_task, "model binary").collect()
     return pickle.loads(trained[0].model) if trained else _untrained()
@@ -165,7 +168,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         return _untrained()
     bags, chance = _Bags.of(texts), random.Random(0)
     spans = np.array(bags.spans, object)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     owners, codes = bags.memberships()
     in_toxic, in_clean = (np.bincount(codes[toxic[owners] == label], minlength=len(spans)) for label in (True, False))
     evidence = _evidence(bags.spans, in_toxic, in_clean)
@@ -245,5 +248,5 @@ def _evidence(spans: list[str], in_toxic: np.ndarray, in_clean: np.ndarray) -> n
         from_one = np.zeros(len(toxic), in_toxic.dtype)
         np.maximum.at(from_one, parts, in_toxic[owners])
         np.maximum.at(evidence, owners, ratio(toxic - from_one, clean)[parts])
-        pa.default_memory_pool().release_unused()
+        release_memory()
     return evidence
