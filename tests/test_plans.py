@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import plan_of, rows_of
 from wardsight import runtime, schema
 from wardsight.operators import imputation
+from wardsight.operators.series import MIN_SPLIT_ROWS_SETTING
 from wardsight.plans import ingest, preparation, tuning, updates
 from wardsight.queries import features, lines, profiles, runs
 from wardsight.sources import chart_files, filesystem
@@ -26,6 +27,18 @@ def large_spark(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def lopsided_lines(spark):
+    """A stored chart that is long enough to be split, with its onset on line 350, and a short one."""
+    session = spark.newSession()
+    session.conf.set(MIN_SPLIT_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    rows = [("long", line, {120: 60.0, 300: 90.0}.get(line), int(line >= 350)) for line in range(400)]
+    layout = "patient_id string, line_no long, hr double, sepsis_label int"
+    return runtime.stage(session.createDataFrame([*rows, ("short", 0, None, 0), ("short", 1, 70.0, 0)], layout))
+
+
 def test_cutting_filling_and_rolling_up_shuffle_the_lines_once(large_spark, sample_dir):
     plan = plan_of(features.saved_feature_matrix(large_spark, sample_dir))
     shuffled = re.findall(r"Exchange hashpartitioning.*\n[ :+-]*(\w+)", plan)
@@ -71,6 +84,12 @@ def test_an_oversized_chart_is_windowed_by_segment(splitting_spark, odd_dir):
     assert all("_segment" in keys for keys in over_lines)
 
 
+def test_carried_values_are_read_from_split_charts_alone(lopsided_lines):
+    filled = imputation.two_way_fill(preparation.whole_charts(lopsided_lines), ["hr"]).rows
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(patient_id,long\).*hr:double", plan_of(filled))
+    assert [row.hr for row in sorted(filled.collect())] == [60.0] * 300 + [90.0] * 100 + [70.0] * 2
+
+
 def test_leading_gaps_are_filled_without_aggregating_the_whole_chart(spark):
     readings = {"a": [None, 2.0, None, 3.0], "b": [None, None], "c": [None, None, 7.0], "d": [None]}
     lines = [(key, line, value) for key, values in readings.items() for line, value in enumerate(values)]

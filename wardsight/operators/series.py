@@ -126,6 +126,7 @@ class Series:
     keys: tuple[str, ...]
     order: str
     segment_starts: DataFrame | None
+    split_keys: tuple[tuple, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str, min_split_rows: int | None = None) -> Self:
@@ -146,7 +147,7 @@ class Series:
         for bit in reversed(range(max(map(len, starts.values())).bit_length())):
             reached = f"get(_starts, _segment + {2**bit - 1}) <= `{order}`"
             located = assign(located, {"_segment": f"_segment + IF({reached}, {2**bit}, 0)"})
-        return cls(located.drop("_starts"), keys, order, table)
+        return cls(located.drop("_starts"), keys, order, table, tuple(starts))
 
     @property
     def rows(self) -> DataFrame:
@@ -192,12 +193,20 @@ class Series:
         }
         return replace(self, segmented=assign(rows, results).drop("_opens", "_closes", *slots.values()))
 
+    def _split_rows(self) -> DataFrame:
+        """The rows of split keys. Naming those keys lets the scan pass over all other rows."""
+        rows = self.segmented.where("_is_split")
+        for key, values in zip(self.keys, zip(*self.split_keys, strict=True), strict=True):
+            if all(isinstance(value, str | int) for value in values):
+                rows = rows.where(F.col(f"`{key}`").isin(*values))
+        return rows
+
     def _carries(self, sweeps: Mapping[str, Sweep]) -> DataFrame:
         """One row per segment of a split key, which is at most two per segment start."""
         order = f"`{self.order}`"
         extent = {"_opens": f"min({order})", "_closes": f"max({order})"}
         summaries = aggregate(
-            self.segmented.where("_is_split"),
+            self._split_rows(),
             self.segment_keys,
             extent | {slot: sweep.summary.format(order=order) for slot, sweep in sweeps.items()},
         )
