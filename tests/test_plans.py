@@ -90,6 +90,12 @@ def test_carried_values_are_read_from_split_charts_alone(lopsided_lines):
     assert [row.hr for row in sorted(filled.collect())] == [60.0] * 300 + [90.0] * 100 + [70.0] * 2
 
 
+def test_a_cut_at_onset_does_not_widen_the_read_of_carried_values(lopsided_lines):
+    filled = imputation.two_way_fill(preparation.cut_charts(lopsided_lines), ["hr"]).rows
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(patient_id,long\).*hr:double", plan_of(filled))
+    assert [row.hr for row in sorted(filled.collect())] == [60.0] * 300 + [90.0] * 51 + [70.0] * 2
+
+
 def test_leading_gaps_are_filled_without_aggregating_the_whole_chart(spark):
     readings = {"a": [None, 2.0, None, 3.0], "b": [None, None], "c": [None, None, 7.0], "d": [None]}
     lines = [(key, line, value) for key, values in readings.items() for line, value in enumerate(values)]
