@@ -17,6 +17,7 @@ from wardsight import runtime
 from wardsight.learners import forest, importance, passes
 from wardsight.learners.adaboost import AdaBoost, GrowingStumps
 from wardsight.learners.additive import Block
+from wardsight.learners.bagging import BaggedTree
 from wardsight.learners.binning import Binning
 from wardsight.learners.boosting import Boosting, GrowingTrees
 from wardsight.learners.ensemble import Ensemble, Node
@@ -405,6 +406,94 @@ def test_forests_that_fill_the_cores_are_grown_in_turn(spark, rows, monkeypatch)
     assert at_once == [1, 1, 1]
 
 
+@pytest.fixture
+def forests_in_passes(monkeypatch):
+    monkeypatch.setattr(forest, "MIN_ROWS_IN_PASSES", 1)
+
+
+def test_a_forest_on_many_rows_takes_one_pass_per_level_for_all_its_trees(spark, monkeypatch):
+    run_pass, growing = passes._Shards.run_pass, []
+
+    def watched_pass(shards, states):
+        growing.append(len(states))
+        return run_pass(shards, states)
+
+    monkeypatch.setattr(passes._Shards, "run_pass", watched_pass)
+    rows = spark.range(60_000).selectExpr("id", "double(id % 20) AS x", "int(id % 20 > id % 23) AS label")
+    model = Forest(trees=5, max_depth=3).fit(rows, LearningTask("id", "label", ("x",)))
+    assert growing == [5, 5, 5]
+    assert [tree[0].cover for tree in trees_of(model)] == pytest.approx([60_000] * 5, rel=0.02)
+
+
+@pytest.mark.parametrize("class_weights", ["balanced", "none"])
+@pytest.mark.parametrize("depth", [0, 6])
+def test_trees_grown_in_passes_match_brute_force(rows, cases, forests_in_passes, monkeypatch, class_weights, depth):
+    run_pass, tried, samples = passes._Shards.run_pass, {}, {}
+    draws = np.array(column(rows.selectExpr("id", "xxhash64(id) AS bits"), "bits", "id")).astype(np.uint32)
+
+    def watched_pass(shards, states):
+        for tree in map(pickle.loads, states.values()):
+            samples[tree.tree_no] = tree.times_drawn(draws)
+            for node_no in range(tree.first_open, len(tree.nodes)):
+                tried[tree.tree_no, node_no] = {TASK.features[feature] for feature in tree.tried[:, node_no]}
+        return run_pass(shards, states)
+
+    monkeypatch.setattr(passes._Shards, "run_pass", watched_pass)
+    model = Forest(trees=3, max_depth=depth, class_weights=class_weights).fit(rows, TASK)
+    values = {name: cases[name].fillna(TASK.fill(name)).to_numpy() for name in TASK.features}
+    labels = cases.label.to_numpy()
+
+    def impurity(weights) -> float:
+        return 2 * (weights @ labels) * (weights @ (1 - labels)) / (weights.sum() or 1)
+
+    def gain(weights, left) -> float:
+        return impurity(weights) - impurity(weights * left) - impurity(weights * ~left)
+
+    def check(tree: dict[int, Node], node: Node, weights, level: int) -> None:
+        names = tried[node.tree_no, node.node_no] if level < depth else ()
+        gains = [gain(weights, values[name] < point) for name in names for point in np.unique(values[name])]
+        assert (node.cover, node.gain) == pytest.approx((weights.sum(), max(gains, default=0)), abs=1e-9)
+        if node.left_no == -1:
+            assert node.leaf_value == pytest.approx(weights @ labels / weights.sum())
+            return
+        left = values[node.feature] < node.threshold
+        assert node.feature in names and node.gain == pytest.approx(gain(weights, left))
+        assert node.missing_left == (TASK.fill(node.feature) < node.threshold)
+        check(tree, tree[node.left_no], weights * left, level + 1)
+        check(tree, tree[node.right_no], weights * ~left, level + 1)
+
+    by_class = 450 / np.bincount(labels) if class_weights == "balanced" else np.ones(2)
+    for tree_no, tree in enumerate(trees_of(model)):
+        check(tree, tree[0], samples[tree_no] * by_class[labels], 0)
+    assert (len(trees_of(model)), model.walker.depth) == (3, depth)
+    assert {len(names) for names in tried.values()} == {2}
+    assert depth == 0 or len(set(map(frozenset, tried.values()))) == 6
+
+
+def test_trees_draw_independent_bootstrap_samples():
+    draws = np.random.default_rng(0).integers(2**32, size=200_000, dtype=np.uint32)
+    trees = [BaggedTree(TASK, Binning([], 8), (1, 1), 3, 2, seed, tree_no) for seed in (0, -1) for tree_no in range(20)]
+    samples = np.array([tree.times_drawn(draws) for tree in trees])
+    poisson = [math.exp(-1) / math.factorial(times) for times in range(5)]
+    for sample in samples:
+        assert np.bincount(sample)[:5] / len(draws) == pytest.approx(poisson, abs=0.005)
+    assert np.corrcoef(samples) == pytest.approx(np.eye(len(trees)), abs=0.015)
+
+
+def test_a_forest_grown_in_passes_does_not_depend_on_its_shards(rows, forests_in_passes, monkeypatch):
+    expected = Forest(trees=4, max_depth=3).fit(rows, TASK)
+    monkeypatch.setattr(passes, "MODELS_PER_TASK", 3)
+    monkeypatch.setattr(passes, "MIN_SHARD_ROWS", 180)
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    assert Forest(trees=4, max_depth=3).fit(rows.repartition(5, "noise"), TASK).nodes.equals(expected.nodes)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_forest_grown_in_passes_does_not_split_a_single_class(rows, forests_in_passes, label):
+    model = Forest(trees=3).fit(rows.where(f"label = {label}"), TASK)
+    assert model.nodes["leaf_value"].to_pylist() == [label] * 3
+
+
 @pytest.mark.parametrize(
     "grid",
     [

@@ -1,6 +1,9 @@
-"""Random forests, grown by Spark ML.
+"""Random forests, grown by Spark ML or, on large tables, in `passes`.
 
-They are grown as regression trees on the 0/1 label. For such a label the variance is half the Gini
+Spark ML takes each row through all trees in turn and stores its draws for each of them, which makes deep levels
+slow on many rows. The passes take a block of rows through one tree at a time, and store a byte per feature.
+
+Spark ML grows them as regression trees on the 0/1 label. For such a label the variance is half the Gini
 impurity and a node's mean is its weighted share of positives, so the splits and leaves are those of a
 classification forest. Spark's classifier would also merge sibling leaves that favour the same class, which
 loses their different shares.
@@ -23,17 +26,27 @@ from pyspark.sql import functions as F
 
 from wardsight import runtime
 from wardsight.functions.numbers import double
-from wardsight.learners import validation
+from wardsight.learners import passes, validation
+from wardsight.learners.bagging import BaggedTree
+from wardsight.learners.binning import Binning
 from wardsight.learners.ensemble import Ensemble, Node
 from wardsight.learners.task import ROUNDING_NOISE, LearningTask
 from wardsight.operators import metrics
 from wardsight.operators.columns import as_literals, assign
-from wardsight.operators.weights import balanced_weight
+from wardsight.operators.weights import balanced_class_weights, balanced_weight
 from wardsight.sources import filesystem
 
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 CLASS_WEIGHTS = ("balanced", "none")
 
+# A split chooses among the edges of so many bins per feature.
+BINS = 32
+
+# From this many rows on, a forest is grown in passes. A pass holds the counts of a whole level, so forests beyond
+# this depth are left to Spark ML, which works a level off in parts.
+MIN_ROWS_IN_PASSES = 50_000
+MAX_DEPTH_IN_PASSES = 10
+
 MIN_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 
@@ -84,10 +97,24 @@ class Forest:
 
     def _grow(self, rows: DataFrame, task: LearningTask) -> Ensemble:
         """A forest in which the splits, too, hold their share of positives as ``leaf_value``."""
-        spark = rows.sparkSession
         row_count = rows.count()
         if row_count == 0:
             return Ensemble.from_nodes(self.kind, [Node(tree_no, 0) for tree_no in range(self.trees)])
+        if row_count >= MIN_ROWS_IN_PASSES and self.trees > 0 and 0 <= self.max_depth <= MAX_DEPTH_IN_PASSES:
+            return self._grow_in_passes(rows, task)
+        return self._grow_by_spark_ml(rows, row_count, task)
+
+    def _grow_in_passes(self, rows: DataFrame, task: LearningTask) -> Ensemble:
+        weights = balanced_class_weights(rows, task.label) if self.class_weights == "balanced" else (1.0, 1.0)
+        filled = assign(rows, task.filled_features())
+        binning = Binning.fit(filled, task.features, BINS, categories={})
+        start = partial(BaggedTree, task, binning, weights, self.max_depth, self._feature_count(task), self.seed)
+        with runtime.taking_turns(rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism):
+            trees = passes.train(filled, task, binning.encode, [start(tree_no) for tree_no in range(self.trees)])
+        return Ensemble.from_nodes(self.kind, (node for levels in trees for level in levels for node in level))
+
+    def _grow_by_spark_ml(self, rows: DataFrame, row_count: int, task: LearningTask) -> Ensemble:
+        spark = rows.sparkSession
         # Bootstrap draws depend on the partitions, so their number follows the rows alone, not the cluster.
         partitions = max(2, min(row_count // MIN_PARTITION_ROWS, 8), math.ceil(row_count / MAX_PARTITION_ROWS))
         weight = balanced_weight(rows, task.label) if self.class_weights == "balanced" else F.lit(1.0)
@@ -100,6 +127,7 @@ class Forest:
             weightCol="_weight",
             numTrees=self.trees,
             maxDepth=self.max_depth,
+            maxBins=BINS,
             featureSubsetStrategy=str(self._feature_count(task)),
             cacheNodeIds=row_count * self.trees <= partitions * MAX_CACHED_NODE_IDS,
             seed=self.seed,

@@ -14,8 +14,14 @@ def positive_weight(label: str, weight: float) -> Column:
     return F.when(F.col(label) == 1, float(weight)).otherwise(1.0)
 
 
-def balanced_weight(rows: DataFrame, label: str) -> Column:
-    """The weight that gives each class of ``rows`` half of the total. Counts the classes right away."""
+def balanced_class_weights(rows: DataFrame, label: str) -> tuple[float, float]:
+    """The weights of a negative and of a positive row that give each class of ``rows`` half of the total."""
     negatives, positives = rows.selectExpr(f"count_if(`{label}` = 0)", f"count_if(`{label}` = 1)").first()
     half = (negatives + positives) / 2
-    return F.when(F.col(label) == 1, half / max(positives, 1)).otherwise(half / max(negatives, 1))
+    return half / max(negatives, 1), half / max(positives, 1)
+
+
+def balanced_weight(rows: DataFrame, label: str) -> Column:
+    """The weight that gives each class of ``rows`` half of the total. Counts the classes right away."""
+    negative, positive = balanced_class_weights(rows, label)
+    return F.when(F.col(label) == 1, positive).otherwise(negative)
